@@ -1,17 +1,41 @@
 """The queries stated a second time, in DuckDB SQL, as an independent check of their results.
 
-``NAME.sql`` lies beside the code of query ``NAME`` and reads views named after the input tables. A
-first line such as ``-- uses: answered_requests`` names other ``.sql`` files that hold shared
-``name AS (...)`` definitions.
+``NAME.sql`` lies beside the code of query ``NAME`` and reads views named after the input tables. It
+is written for plainness, not for scale. A first line such as ``-- uses: answered`` names other
+``.sql`` files that hold shared ``name AS (...)`` definitions, and ``@name(argument)`` stands for
+one of the ``SHORTHANDS``.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
+SHORTHANDS = {
+    "lower": "translate(ARG, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')",
+    "header": "coalesce([h.value FOR h IN headers IF @lower(h.name) = ARG][1], '')",
+    # Bytes as text, with U+FFFD for each longest start of a character that is not completed.
+    "utf8": """coalesce(try(decode(ARG)), array_to_string([
+        coalesce(try(decode(unhex(piece))), chr(65533)) FOR piece IN regexp_extract_all(hex(ARG),
+        'E0(?:[AB].(?:[89AB].)?)?|ED(?:[89].(?:[89AB].)?)?|E.(?:[89AB].){0,2}'
+        || '|F0(?:[9AB].(?:[89AB].){0,2})?|F4(?:8.(?:[89AB].){0,2})?|F[1-3](?:[89AB].){0,3}'
+        || '|(?:C[2-9A-F]|D.)[89AB].|..')], ''))""",
+    "base64url": """CASE WHEN regexp_full_match(ARG, '[A-Za-z0-9_-]*') AND length(ARG) % 4 <> 1
+        THEN try(from_base64(translate(ARG, '-_', '+/') || repeat('=', (4 - length(ARG) % 4) % 4)))
+        END""",
+    # DuckDB allows NaN, Infinity and trailing commas. The way through VARIANT lets last keys win.
+    "json": r"""CASE WHEN json_valid(ARG) AND NOT regexp_matches(
+        regexp_replace(ARG, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]')
+        THEN coalesce(try(ARG::JSON::VARIANT::JSON), 'null'::JSON) END""",
+    "text": "CASE WHEN json_type(ARG) = 'VARCHAR' THEN json_extract_string(ARG, '$') END",
+    "integer": "CASE WHEN json_type(ARG) LIKE '%BIGINT' THEN try_cast(ARG::VARCHAR AS BIGINT) END",
+    "texts": """CASE WHEN json_type(ARG) = 'ARRAY' THEN [json_extract_string(item, '$')
+        FOR item IN json_extract(ARG, '$[*]') IF json_type(item) = 'VARCHAR'] END""",
+}
+
 
 @cache
 def _files() -> dict[str, str]:
@@ -26,8 +50,15 @@ def _definitions(name: str) -> list[str]:
     return list(dict.fromkeys(needed for use in used for needed in [*_definitions(use), use]))
 
 
+def _written_out(sql: str) -> str:
+    def expansion(use: re.Match[str]) -> str:
+        return "(" + _written_out(SHORTHANDS[use[1]]).replace("ARG", f"({use[2]})") + ")"
+
+    return re.sub(r"@(\w+)\(([^()]*)\)", expansion, sql)
+
+
 def statement(name: str) -> str:
     """One self-contained statement that gives the rows of query ``name``."""
     definitions = ",\n".join(_files()[needed] for needed in _definitions(name))
     body = _files()[name]
-    return f"WITH {definitions}\nSELECT * FROM (\n{body})" if definitions else body
+    return _written_out(f"WITH {definitions}\nSELECT * FROM (\n{body})" if definitions else body)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsift.functions.text import ascii_lower
 
 
+@cache
 def header(name: str) -> Column:
     """The first value sent under an ASCII name, whatever its case; empty if absent or null."""
     headers, wanted = F.col("headers"), name.lower()

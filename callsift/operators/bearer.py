@@ -7,6 +7,7 @@ what the caller says about itself.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from callsift.functions.headers import header
 from callsift.functions.json_values import JsonField
 from callsift.functions.text import non_empty
 from callsift.functions.times import epoch_micros
-from callsift.operators.parsing import with_computed_once, with_json, with_segment_text
+from callsift.operators.columns import Steps, computed_once, with_steps
+from callsift.operators.parsing import segment_text_steps, with_json
 
 # The rejection messages that callers see, in the order of the checks.
 BAD_HEADER = "Invalid Authorization header"
@@ -35,32 +37,42 @@ def validate_bearer(requests: DataFrame, only: Column | None = None) -> DataFram
     With ``only``, rows outside that condition are spared the decoding: they are neither accepted
     nor given an error.
     """
-    checked = F.lit(True) if only is None else only
-    parts, text, payload = F.col("_segments"), F.col("claims_json"), F.col("claims")
-    decoded = (
-        requests.withColumn("_authorization", F.when(checked, header("authorization")))
-        .withColumn("token", tokens.bearer_token(F.col("_authorization")))
-        .withColumn("_segments", tokens.segments(F.col("token")))
-        .transform(with_segment_text, F.when(F.size(parts) == 3, F.get(parts, 1)), "claims_json")
-        .transform(with_json, "claims_json", "claims")
-    )
-    has_claims = json_values.is_object(payload)
-    accepted = has_claims | F.is_variant_null(payload)
-    auth_error = (
-        F.when(F.col("_authorization").isNull(), F.lit(None))
+    sent = header("authorization")
+    chosen = {"_authorization": sent if only is None else F.when(only, sent)}
+    decoded = with_steps(requests, [chosen, *_shape_checks()])
+    return with_steps(with_json(decoded, "claims_json", "claims"), _payload_check())
+
+
+@cache
+def _shape_checks() -> Steps:
+    sent, parts = F.col("_authorization"), F.col("_segments")
+    error = (
+        F.when(sent.isNull(), F.lit(None))
         .when(parts.isNull(), BAD_HEADER)
         .when(F.size(parts) != 3, BAD_FORMAT)
-        .when(text.isNull(), BAD_ENCODING)
-        .when(~accepted, BAD_PAYLOAD)
+        .when(F.col("claims_json").isNull(), BAD_ENCODING)
     )
-    return decoded.withColumns(
+    return [
+        {"token": tokens.bearer_token(sent)},
+        {"_segments": tokens.segments(F.col("token"))},
+        *segment_text_steps(F.when(F.size(parts) == 3, F.get(parts, 1)), "claims_json"),
+        {"auth_error": error},
+    ]
+
+
+@cache
+def _payload_check() -> Steps:
+    text, payload = F.col("claims_json"), F.col("claims")
+    has_claims = json_values.is_object(payload)
+    accepted = has_claims | F.is_variant_null(payload)
+    return [
         {
             "token_accepted": accepted,
-            "auth_error": auth_error,
+            "auth_error": F.coalesce("auth_error", F.when(text.isNotNull() & ~accepted, BAD_PAYLOAD)),
             "claims": F.when(has_claims, payload),
             "claims_json": F.when(has_claims, text),
         }
-    ).drop("_authorization", "_segments")
+    ]
 
 
 def extract_claims(validated: DataFrame, fields: Mapping[str, JsonField]) -> DataFrame:
@@ -69,6 +81,7 @@ def extract_claims(validated: DataFrame, fields: Mapping[str, JsonField]) -> Dat
     return validated.withColumns({name: field.read(claims) for name, field in fields.items()})
 
 
+@cache
 def claim(path: str, type: str = "string") -> Column:
     """One claim of a validated request; null if it is absent or has another type."""
     return JsonField(path, type).read(F.col("claims"))
@@ -81,7 +94,7 @@ def subject() -> Column:
 
 def with_subject(validated: DataFrame) -> DataFrame:
     """The validated requests that claim a subject, with it as ``sub``."""
-    return with_computed_once(validated, "sub", subject()).where(F.col("sub").isNotNull())
+    return validated.withColumn("sub", computed_once(subject())).where(F.col("sub").isNotNull())
 
 
 def is_expired(exp: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from callsift.functions import json_values
 from callsift.functions.json_values import JsonField
 from callsift.functions.text import byte_length, utf8_text
+from callsift.operators.columns import Steps, with_steps
 from callsift.operators.parsing import with_json
 
 # The messages that callers see. Clients match on them, so the misspelling stays.
@@ -24,33 +26,33 @@ def decode_bodies(calls: DataFrame, fields: Mapping[str, JsonField] | None = Non
     column per chosen field. A rejected row gets nulls there, and says why in ``client_error`` and
     ``error_detail``. A ``body_read_error``, even an empty one, rejects the row unread.
     """
-    read_error, body, payload = F.col("body_read_error"), F.col("body"), F.col("payload")
-    text, detail = F.col("payload_json"), F.col("error_detail")
-    readable = read_error.isNull() & (byte_length(body) > 0)
-    labelled = (
-        calls.withColumn("payload_json", F.when(readable, utf8_text(body)))
-        .transform(with_json, "payload_json", "payload")
-        .withColumn(
-            "error_detail",
-            F.when(read_error.isNotNull(), read_error)
-            .when(text.isNull(), "empty body")
-            .when(payload.isNull(), "malformed JSON")
-            .when(
-                ~(json_values.is_object(payload) | F.is_variant_null(payload)), "not a JSON object"
-            ),
-        )
+    body = F.col("body")
+    readable = F.col("body_read_error").isNull() & (byte_length(body) > 0)
+    texts = calls.withColumn("payload_json", F.when(readable, utf8_text(body)))
+    parsed = with_json(texts, "payload_json", "payload")
+    return with_steps(parsed, _label_steps(tuple((fields or {}).items())))
+
+
+@cache
+def _label_steps(fields: tuple[tuple[str, JsonField], ...]) -> Steps:
+    read_error, detail = F.col("body_read_error"), F.col("error_detail")
+    text, payload = F.col("payload_json"), F.col("payload")
+    problem = (
+        F.when(read_error.isNotNull(), read_error)
+        .when(text.isNull(), "empty body")
+        .when(payload.isNull(), "malformed JSON")
+        .when(~(json_values.is_object(payload) | F.is_variant_null(payload)), "not a JSON object")
     )
-    client_error = F.when(read_error.isNotNull(), READ_FAILED).when(
-        detail.isNotNull(), DECODE_FAILED
-    )
-    return labelled.withColumns(
+    message = F.when(read_error.isNotNull(), READ_FAILED).when(detail.isNotNull(), DECODE_FAILED)
+    return [
+        {"error_detail": problem},
         {
-            "client_error": client_error,
-            "payload": F.when(detail.isNull(), payload),
-            "payload_json": F.when(detail.isNull(), text),
-            **{name: field.read(payload) for name, field in (fields or {}).items()},
-        }
-    )
+            "client_error": message,
+            "payload": F.when(is_decoded(), payload),
+            "payload_json": F.when(is_decoded(), text),
+            **{name: field.read(payload) for name, field in fields},
+        },
+    ]
 
 
 def is_decoded() -> Column:

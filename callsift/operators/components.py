@@ -52,7 +52,7 @@ def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
         F.struct(other.alias("node"), one.alias("neighbour")),
     )
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_links):
             yield from _groups_in_chunk(chunk).to_batches()
 
@@ -67,7 +67,7 @@ def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
             "neighbour",
             F.xxhash64(F.lit(seed), "neighbour").alias("neighbour_rank"),
         )
-        .mapInArrow(contract, "node string, group string, group_rank bigint")
+        .mapInArrow(find_groups, "node string, group string, group_rank bigint")
         .withColumns(
             {
                 "component": F.first("group").over(best_first),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.headers import header
 from callsift.functions.text import ascii_lower, string_array
+from callsift.operators.columns import Steps, with_steps
 from callsift.operators.lookup import lookup
 
 
@@ -28,6 +30,8 @@ class CorsPolicy:
 
 DEFAULT_POLICY = CorsPolicy()
 
+_POLICY_COLUMNS = ("allowed_origins", "allowed_methods", "allowed_headers")
+
 
 def classify_cors(requests: DataFrame, policy: CorsPolicy = DEFAULT_POLICY) -> DataFrame:
     """Judge all requests by one policy.
@@ -36,9 +40,7 @@ def classify_cors(requests: DataFrame, policy: CorsPolicy = DEFAULT_POLICY) -> D
     judged method in lower case: for a preflight, the one it asks for), ``cors_denial`` (the first
     of ``origin``, ``method`` and ``headers`` that fails, else null) and ``cors_allowed``.
     """
-    any_origin = "*" in policy.origins
-    origin_allowed = F.lit(True) if any_origin else _origin_listed(_lowered(policy.origins))
-    return _judge(requests, origin_allowed, _lowered(policy.methods), _lowered(policy.headers))
+    return with_steps(requests, _fixed_policy_steps(policy))
 
 
 def classify_cors_by_policy(
@@ -48,20 +50,24 @@ def classify_cors_by_policy(
 
     ``default`` fills in for a missing row or a null list. An empty list allows nothing.
     """
-    defaults = {
-        "allowed_origins": default.origins,
-        "allowed_methods": default.methods,
-        "allowed_headers": default.headers,
-    }
     lowered = policies.select(
         "function_name",
-        *[F.transform(F.array_compact(name), ascii_lower).alias(name) for name in defaults],
-    )
-    origins, methods, headers = (
-        F.coalesce(name, _lowered(entries)) for name, entries in defaults.items()
+        *[F.transform(F.array_compact(name), ascii_lower).alias(name) for name in _POLICY_COLUMNS],
     )
     with_policy = lookup(requests, lowered, ["function_name"], spread_by=["request_id"])
-    return _judge(with_policy, _origin_listed(origins), methods, headers).drop(*defaults)
+    return with_steps(with_policy, _own_policy_steps(default)).drop(*_POLICY_COLUMNS)
+
+
+@cache
+def _fixed_policy_steps(policy: CorsPolicy) -> Steps:
+    origins, methods, headers = map(_lowered, astuple(policy))
+    return _steps(F.lit(True) if "*" in policy.origins else _origin_listed(origins), methods, headers)
+
+
+@cache
+def _own_policy_steps(default: CorsPolicy) -> Steps:
+    origins, methods, headers = map(F.coalesce, _POLICY_COLUMNS, map(_lowered, astuple(default)))
+    return _steps(_origin_listed(origins), methods, headers)
 
 
 def _lowered(entries: tuple[str, ...]) -> Column:
@@ -84,9 +90,7 @@ def _origin_listed(origins: Column) -> Column:
     return F.exists(origins, matches)
 
 
-def _judge(
-    requests: DataFrame, origin_allowed: Column, methods: Column, headers: Column
-) -> DataFrame:
+def _steps(origin_allowed: Column, methods: Column, headers: Column) -> Steps:
     asked_method = header("access-control-request-method")
     asked_headers = F.split(ascii_lower(header("access-control-request-headers")), "[, ]")
     origin, kind, method = F.col("origin"), F.col("cors_kind"), F.col("cors_method")
@@ -100,16 +104,16 @@ def _judge(
         .when(~method_allowed, "method")
         .when(preflight & ~headers_allowed, "headers")
     )
-    return (
-        requests.withColumn("origin", header("origin"))
-        .withColumn(
-            "cors_kind",
-            F.when((F.col("method") == "OPTIONS") & (asked_method != ""), "preflight")
-            .when(origin != "", "actual")
-            .otherwise("none"),
-        )
-        .withColumn("cors_method", F.when(preflight, asked_method).otherwise(F.col("method")))
-        .withColumn("cors_method", ascii_lower(method))
-        .withColumn("cors_denial", F.when(kind != "none", denial))
-        .withColumn("cors_allowed", (kind != "none") & F.col("cors_denial").isNull())
+    which_kind = (
+        F.when((F.col("method") == "OPTIONS") & (asked_method != ""), "preflight")
+        .when(origin != "", "actual")
+        .otherwise("none")
     )
+    return [
+        {"origin": header("origin")},
+        {"cors_kind": which_kind},
+        {"cors_method": F.when(preflight, asked_method).otherwise(F.col("method"))},
+        {"cors_method": ascii_lower(method)},
+        {"cors_denial": F.when(kind != "none", denial)},
+        {"cors_allowed": (kind != "none") & F.col("cors_denial").isNull()},
+    ]

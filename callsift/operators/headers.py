@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.secrets import MASK
 from callsift.functions.text import ascii_lower
-from callsift.operators.parsing import with_computed_once
+from callsift.operators.columns import computed_once, with_steps
 
 CREDENTIAL_HEADERS = ("authorization", "cookie", "x-api-key")
 
@@ -44,9 +44,9 @@ def merge_headers(requests: DataFrame, masked: Sequence[str] = CREDENTIAL_HEADER
             F.when(name.isin(*masked), hidden).otherwise(values).alias("header_values"),
         )
 
-    return (
-        requests.withColumn("_entries", F.sort_array(F.transform("headers", sortable)))
-        .withColumn("_starts", F.array_compact(F.transform(entries, index_if_first)))
-        .transform(with_computed_once, "merged_headers", F.transform(starts, merged))
-        .drop("_entries", "_starts")
-    )
+    steps = [
+        {"_entries": F.sort_array(F.transform("headers", sortable))},
+        {"_starts": F.array_compact(F.transform(entries, index_if_first))},
+        {"merged_headers": computed_once(F.transform(starts, merged))},
+    ]
+    return with_steps(requests, steps)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.json_values import JsonField
-from callsift.operators.parsing import with_computed_once, with_json
+from callsift.operators.columns import Steps, computed_once, with_steps
+from callsift.operators.parsing import with_json
 
 # The date and time in front of a printed line.
 STAMP = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -27,7 +30,7 @@ _ERROR_MESSAGE = r"(?s)\AError: (.*?), ErrorMessage: (.*)\z"
 
 def trimmed_line() -> Column:
     """``line`` without the spaces and carriage returns that log shippers leave at its end."""
-    return F.rtrim(F.col("line"), F.lit(" \r"))
+    return F.expr(r"trim(TRAILING ' \r' FROM line)")
 
 
 def with_access_entry(lines: DataFrame) -> DataFrame:
@@ -36,6 +39,11 @@ def with_access_entry(lines: DataFrame) -> DataFrame:
     Its fields are ``method``, ``path`` (without the query), ``peer_ip``, ``status_code``,
     ``response_bytes`` and ``duration_ns``. A line whose numbers exceed 64 bits is not well-formed.
     """
+    return with_steps(lines, _access_steps())
+
+
+@cache
+def _access_steps() -> Steps:
     # One regex run rewrites a match to its parts, which hold no spaces, and all else to blanks.
     parts = F.regexp_replace(
         "line",
@@ -53,12 +61,11 @@ def with_access_entry(lines: DataFrame) -> DataFrame:
         duration.alias("duration_ns"),
     )
     well_formed = size.isNotNull() & duration.isNotNull()
-    return (
-        lines.withColumn("_parts", F.split(parts, " ", -1))
-        .withColumn("_duration_ns", F.when(part["unit"] != "", _nanoseconds(part)))
-        .transform(with_computed_once, "access", F.when(well_formed, entry))
-        .drop("_parts", "_duration_ns")
-    )
+    return [
+        {"_parts": F.split(parts, " ", -1)},
+        {"_duration_ns": F.when(part["unit"] != "", _nanoseconds(part))},
+        {"access": computed_once(F.when(well_formed, entry))},
+    ]
 
 
 def access_entries(lines: DataFrame) -> DataFrame:
@@ -84,20 +91,21 @@ def with_record(lines: DataFrame) -> DataFrame:
     A message of the form ``Error: C, ErrorMessage: D`` also gives ``client_error`` and
     ``error_detail``.
     """
-    line, record, message = F.col("line"), F.col("_record"), F.col("message")
-    opens_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.expr(r"startswith(trim(LEADING ' \t\r\n' FROM line), '{')")
+    candidates = lines.withColumn("record", F.when(opens_object, F.col("line")))
+    return with_steps(with_json(candidates, "record", "record"), _record_steps()).drop("record")
+
+
+@cache
+def _record_steps() -> Steps:
+    fields, message = ("level", "message"), F.col("message")
     is_record = F.col("level").isNotNull() & message.isNotNull()
     is_error = message.rlike(_ERROR_MESSAGE)
-    return (
-        lines.withColumn("_record", F.when(opens_object, line))
-        .transform(with_json, "_record", "_record")
-        .withColumns({name: JsonField(name).read(record) for name in ("level", "message")})
-        .withColumns({name: F.when(is_record, F.col(name)) for name in ("level", "message")})
-        .withColumns(
-            {
-                "client_error": F.when(is_error, F.regexp_extract(message, _ERROR_MESSAGE, 1)),
-                "error_detail": F.when(is_error, F.regexp_extract(message, _ERROR_MESSAGE, 2)),
-            }
-        )
-        .drop("_record")
-    )
+    return [
+        {name: JsonField(name).read(F.col("record")) for name in fields},
+        {name: F.when(is_record, F.col(name)) for name in fields},
+        {
+            "client_error": F.when(is_error, F.regexp_extract(message, _ERROR_MESSAGE, 1)),
+            "error_detail": F.when(is_error, F.regexp_extract(message, _ERROR_MESSAGE, 2)),
+        },
+    ]

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import tokens
 from callsift.functions.text import utf8_text
-
-
-def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of recomputing.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per mention. It does not push one below the generator that makes the column, while filters on
-    other columns still reach the scan.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
+from callsift.operators.columns import Steps, computed_once, with_steps
 
 
 def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -30,24 +23,26 @@ def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
     ``spark.sql.variant.allowDuplicateKeys``.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_steps(df, _json_steps(text, name))
+
+
+@cache
+def _json_steps(text: str, name: str) -> Steps:
     seal, sealed = F.col("_seal"), F.col("_sealed")
     wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), seal, F.lit('"]'))
     whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    value = F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
-    return (
-        df.withColumn("_seal", F.sha2(text, 256))
-        .withColumn("_sealed", F.try_parse_json(wrapped))
-        .transform(with_computed_once, name, value)
-        .drop("_seal", "_sealed")
-    )
+    return [
+        {"_seal": F.sha2(text, 256)},
+        {"_sealed": F.try_parse_json(wrapped)},
+        {name: computed_once(F.when(whole, F.try_variant_get(sealed, "$[0]", "variant")))},
+    ]
 
 
-def with_segment_text(df: DataFrame, segment: Column, name: str) -> DataFrame:
-    """Add ``name``: the text in a token segment, null unless it is unpadded URL-safe base64."""
+def segment_text_steps(segment: Column, name: str) -> Steps:
+    """Steps that add ``name``: a token segment's text, null unless it is unpadded base64url."""
     encoded, decoded = F.col("_encoded"), F.col("_decoded")
-    return (
-        df.withColumn("_encoded", segment)
-        .withColumn("_decoded", tokens.decode_leniently(encoded))
-        .withColumn(name, F.when(tokens.is_strict_base64url(encoded, decoded), utf8_text(decoded)))
-        .drop("_encoded", "_decoded")
-    )
+    return [
+        {"_encoded": segment},
+        {"_decoded": tokens.decode_leniently(encoded)},
+        {name: F.when(tokens.is_strict_base64url(encoded, decoded), utf8_text(decoded))},
+    ]

@@ -63,9 +63,10 @@ def peer_features(requests: DataFrame) -> DataFrame:
         return F.when(F.col("facet") == list(facets).index(facet), F.col("hits"))
 
     requests_seen = F.sum(hits("minutes"))
+    values = F.array(*facets.values()).alias("values")
     return (
-        distinct_requests(with_token_flaw(answered), "peer_ip", F.array(*facets.values()).alias("all"))
-        .select("peer_ip", F.posexplode("all").alias("facet", "value"))
+        distinct_requests(with_token_flaw(answered), "peer_ip", values)
+        .select("peer_ip", F.posexplode_outer("values").alias("facet", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("peer_ip", "facet", "value")
         .agg(F.count("*").alias("hits"))

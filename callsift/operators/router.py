@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,7 @@ def process_requests(
     )
 
 
+@cache
 def outcome() -> Column:
     """The outcome that follows from a request's CORS, route and token columns."""
     return (
@@ -81,6 +83,7 @@ def outcome() -> Column:
     )
 
 
+@cache
 def has_outcome(name: str) -> Column:
     """Whether an answered request ended in the named one of ``OUTCOMES``."""
     if name not in OUTCOMES:
@@ -88,6 +91,7 @@ def has_outcome(name: str) -> Column:
     return F.col("outcome") == name
 
 
+@cache
 def _outcome_before_token() -> Column:
     return (
         F.when(F.col("cors_kind") == "preflight", "preflight")
@@ -96,6 +100,7 @@ def _outcome_before_token() -> Column:
     )
 
 
+@cache
 def _response() -> dict[str, Column]:
     auth_error = F.when(has_outcome("unauthorized"), F.col("auth_error"))
     message = auth_error.when(has_outcome("not_found"), NOT_FOUND_MESSAGE)

@@ -9,12 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import non_empty, string_array
 from callsift.operators import lookup
+from callsift.operators.columns import Steps, with_steps
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,11 @@ def match_routes(requests: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES)
     ``requires_token``, ``has_handler`` and ``method_allowed``. Unmatched rows stay, with a null
     route and all flags false.
     """
+    return with_steps(requests, _route_steps(tuple(routes)))
+
+
+@cache
+def _route_steps(routes: tuple[Route, ...]) -> Steps:
     path = F.col("path")
     position = F.when(F.lit(False), F.lit(None).cast("int"))
     parameter = F.when(F.lit(False), F.lit(None).cast("string"))
@@ -69,11 +76,7 @@ def match_routes(requests: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES)
         "array<struct<route_id:string,methods:array<string>,"
         "requires_token:boolean,has_handler:boolean>>"
     )
-    return (
-        requests.withColumn("_route", position)
-        .withColumns(_labels(F.get(rules, F.col("_route")), parameter))
-        .drop("_route")
-    )
+    return [{"_route": position}, _labels(F.get(rules, F.col("_route")), parameter)]
 
 
 def match_route_table(requests: DataFrame, rules: DataFrame) -> DataFrame:

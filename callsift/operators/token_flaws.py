@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from callsift.functions import json_values, tokens
 from callsift.functions.json_values import JsonField
 from callsift.functions.text import ascii_lower
-from callsift.operators.parsing import with_json, with_segment_text
+from callsift.operators.columns import computed_once, with_steps
+from callsift.operators.parsing import segment_text_steps, with_json
 
 HEAD, PAYLOAD, SIGNATURE = range(3)
 
@@ -24,7 +25,7 @@ def with_token_flaw(validated: DataFrame) -> DataFrame:
     It is the first of ``unreadable_header``, ``no_algorithm``, ``algorithm_none`` and
     ``empty_signature`` that applies.
     """
-    head = F.col("_head")
+    head = F.col("token_head")
     algorithm = JsonField("alg").read(head)
     flaw = (
         F.when(F.col("token").isNull(), F.lit(None))
@@ -33,10 +34,6 @@ def with_token_flaw(validated: DataFrame) -> DataFrame:
         .when(ascii_lower(F.col("_algorithm")) == "none", "algorithm_none")
         .when(token_segment(SIGNATURE) == "", "empty_signature")
     )
-    return (
-        with_segment_text(validated, token_segment(HEAD), "_head")
-        .transform(with_json, "_head", "_head")
-        .withColumn("_algorithm", algorithm)
-        .withColumn("flaw", flaw)
-        .drop("_head", "_algorithm")
-    )
+    decoded = with_steps(validated, segment_text_steps(token_segment(HEAD), "token_head"))
+    parsed = with_json(decoded, "token_head", "token_head")
+    return with_steps(parsed, [{"_algorithm": algorithm}, {"flaw": computed_once(flaw)}]).drop(head)

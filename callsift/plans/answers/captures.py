@@ -18,6 +18,8 @@ from callsift.sources.responses import write_responses
 from callsift.sources.scratch import checkpointed, new_folder, stored
 from callsift.sources.tables import load, together, write_table
 
+INVALID_LINES = "reason string, lines bigint"
+
 _LATEST_RESPONSES = (
     "request_id bigint, merge_action string, ts timestamp_ntz, function_name string, "
     "body_bytes int, outcome string, status_code int, day date"

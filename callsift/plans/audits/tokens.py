@@ -15,6 +15,7 @@ from callsift.functions import json_values
 from callsift.functions.text import fingerprint, lower_hex
 from callsift.functions.times import day_of
 from callsift.operators.bearer import claim, is_expired, subject, validate_bearer
+from callsift.operators.columns import computed_once
 from callsift.operators.copies import distinct_requests
 from callsift.operators.ordered import scan_in_order
 from callsift.operators.router import has_outcome, process_requests
@@ -157,7 +158,7 @@ def claim_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         validate_bearer(load(spark, data_dir, "requests")).where(claims.isNotNull()),
         "ts",
         fingerprint(F.col("token")).alias("token"),
-        F.map_entries(types).alias("types"),
+        computed_once(F.map_entries(types)).alias("types"),
     )
     # A token has one set of claims, so counting per token first needs no distinct count later.
     per_token = requests.groupBy("token", "types").agg(

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from callsift.functions.secrets import redact
 from callsift.functions.text import fingerprint
+from callsift.operators.columns import computed_once
 from callsift.operators.copies import distinct_lines
 from callsift.operators.crashes import crash_cause
 from callsift.operators.log_lines import with_record
 from callsift.operators.lookup import with_key_totals
-from callsift.operators.parsing import with_computed_once
 from callsift.sources.scratch import checkpointed
 from callsift.sources.tables import load
 
@@ -52,7 +52,7 @@ def with_template(wordings: DataFrame, min_variants: int = 3) -> DataFrame:
         with_key_totals(words, ["source", "length", "place", "word"], ["id"], support=one)
         .groupBy("id", "source")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"))
-        .transform(with_computed_once, "median", median)
+        .withColumn("median", computed_once(median))
         .select("id", "source", F.array_join(F.transform("words", kept_or_wildcard), " ").alias("text"))
     )
     believed = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from callsift.functions import json_values as js
 from callsift.functions.headers import with_lower_case_names
-from callsift.operators.parsing import with_computed_once, with_json
+from callsift.operators.columns import Steps, computed_once, with_steps
+from callsift.operators.parsing import with_json
 from callsift.sources import schemas
 
 REQUIRED_FIELDS = ("request_id", "ts", "function_name", "method", "path")
@@ -32,6 +33,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``missing_field`` or ``bad_value``, and the request's columns are null. Spark's JSON reader is
     no help here: it converts between types and accepts text after the object.
     """
+    return with_steps(with_json(lines, "line", "line"), _request_steps()).drop("line")
+
+
+@cache
+def _request_steps() -> Steps:
     readers = {
         "request_id": js.as_integer,
         "ts": _as_time,
@@ -43,7 +49,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "body": _as_bytes,
         "body_read_error": js.as_string,
     }
-    document, sent = F.col("_document"), F.col("_sent")
+    sent = F.col("_sent")
     as_variants = "struct<" + ",".join(f"{name}:variant" for name in readers) + ">"
     complete = reduce(and_, [js.is_present(sent[name]) for name in REQUIRED_FIELDS])
     well_typed = reduce(
@@ -54,14 +60,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(~complete, "missing_field")
         .when(~well_typed, "bad_value")
     )
-    return (
-        with_json(lines, "line", "_document")
-        .withColumn("_sent", F.try_variant_get(document, "$", as_variants))
-        .withColumns({name: read(sent[name]) for name, read in readers.items()})
-        .transform(with_computed_once, "fault", fault)
-        .withColumns({name: F.when(is_valid(), F.col(name)) for name in readers})
-        .drop("line", "_document", "_sent")
-    )
+    return [
+        {"_sent": F.try_variant_get("line", "$", as_variants)},
+        {name: read(sent[name]) for name, read in readers.items()},
+        {"fault": computed_once(fault)},
+        {name: F.when(is_valid(), F.col(name)) for name in readers},
+    ]
 
 
 def is_valid() -> Column:

@@ -2,6 +2,9 @@
 
 Spark's variant casts are generous: they turn ``7`` into ``"7"`` and ``1.5`` into ``1``. Tokens and
 bodies are written by callers, so here a value of the wrong type reads as null instead.
+
+``schema_of_variant`` is only ever given scalars. On a deeply nested value it overflows the stack,
+which takes the whole executor down.
 """
 
 from __future__ import annotations
@@ -46,17 +49,18 @@ def is_object(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether the value is a string; false if it is absent."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    return as_string(value).isNotNull()
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string's text."""
-    return F.when(is_string(value), _cast(value, "string"))
+    """A JSON string's text. Every value casts to ``string``, but only a string to ``binary``."""
+    return _cast(value, "binary").cast("string")
 
 
 def as_integer(value: Column) -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", _cast(value, "bigint"))
+    number = _cast(value, "bigint")
+    return F.when(F.schema_of_variant(F.when(number.isNotNull(), value)) == "BIGINT", number)
 
 
 def as_double(value: Column) -> Column:
@@ -66,7 +70,7 @@ def as_double(value: Column) -> Column:
 
 def as_boolean(value: Column) -> Column:
     """JSON ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", _cast(value, "boolean"))
+    return F.when(type_name(value) == "boolean", _cast(value, "boolean"))
 
 
 def elements(value: Column) -> Column:
@@ -81,24 +85,19 @@ def members(value: Column) -> Column:
 
 def as_strings(value: Column) -> Column:
     """The string elements of an array, in order; its other elements are skipped."""
-    return F.filter(elements(value), is_string).cast("array<string>")
+    return F.array_compact(_cast(value, "array<binary>")).cast("array<string>")
 
 
 def type_name(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    names = {
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "ARRAY": "array",
-        "OBJECT": "object",
-        "VOID": "null",
-    }
-    family = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    lookup = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
-    return F.try_element_at(lookup, family)
+    return (
+        F.when(is_string(value), "string")
+        .when(F.is_variant_null(value), "null")
+        .when(is_object(value), "object")
+        .when(elements(value).isNotNull(), "array")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 _READERS = {

@@ -23,7 +23,10 @@ def with_segment(profiles: DataFrame, segments: int = 8) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     as_vector = array_to_vector(F.array(*OUTCOMES))
     weighted = profiles.groupBy(*OUTCOMES).count().withColumn("features", as_vector)
-    means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=1, solver="row"
+    )
     model = means.fit(checkpointed(weighted))
     return model.transform(profiles.withColumn("features", as_vector)).drop("features")
 

@@ -94,8 +94,11 @@ def for_each_batch(
     adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
 
     def store_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch), _setting(batch.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
-            store(batch, number)
+        with cached(batch):
+            # State is saved only as the batch is read, and ``store`` may find nothing left to do.
+            batch.write.format("noop").mode("append").save()
+            with _setting(batch.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
+                store(batch, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(store_cached)
     return start(rows.sparkSession, writer, settings)

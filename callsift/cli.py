@@ -139,7 +139,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--policies", help="a cors_policies table with each function's own policy")
     sub.add_argument("--handler", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
     sub.add_argument("--context", type=json.loads, help="JSON that the handler gets first")
-    sub.add_argument("--debug", action="store_true", help="show a handler's failure in its response")
+    sub.add_argument("--debug", action="store_true", help="put a failure's stack in the response")
 
     sub = command(answer_invocations, "source", "output")
     sub.add_argument("--source-format", choices=FORMATS, default="parquet")

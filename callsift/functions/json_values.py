@@ -1,16 +1,18 @@
-"""Typed access to parsed JSON (variant) values, without conversions between types.
+"""Strict JSON parsing, and typed access to the result without conversions between types.
 
 Spark's variant casts are generous: they turn ``7`` into ``"7"`` and ``1.5`` into ``1``. Tokens and
 bodies are written by callers, so here a value of the wrong type reads as null instead.
 
-``schema_of_variant`` is only ever given scalars. On a deeply nested value it overflows the stack,
-which takes the whole executor down.
+Accessors take the object keys that lead to the value, because lifting a nested variant out first
+would encode it anew. ``schema_of_variant`` is only ever given scalars: on a deeply nested value it
+overflows the stack, which takes the whole executor down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,84 +21,93 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _path(keys: Sequence[str]) -> str:
+def parse_strictly(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one RFC 8259 value.
+
+    Spark's parser is strict but ignores whatever follows the first value. Nothing does if the text
+    fits as the only value both in an array and in an object, since what may follow a value in the
+    one is an error in the other. An object whose only closing brace comes last needs no such test.
+    """
+
+    def fits(before: str, after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit(before), text, F.lit(after))).eqNullSafe(1)
+
+    flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return F.try_parse_json(F.when(flat_object | (fits("[", "]") & fits('[{"":', "}]")), text))
+
+
+def read_as(sql_type: str, value: Column, *keys: str) -> Column:
+    """Spark's own lenient cast of the value under ``keys``; null if absent or impossible."""
     steps = []
     for key in keys:
         if '"' in key and "'" in key:
             raise ValueError(f"a key cannot hold both kinds of quotation mark: {key!r}")
         steps.append(f"['{key}']" if '"' in key else f'["{key}"]')
-    return "$" + "".join(steps)
+    return F.try_variant_get(value, "$" + "".join(steps), sql_type)
 
 
 def member(value: Column, *keys: str) -> Column:
-    """The value under nested object keys: SQL null if absent, a variant null if ``null``."""
-    return F.try_variant_get(value, _path(keys), "variant")
-
+    """The value as a variant: SQL null if it is absent, a variant null if it is ``null``."""
+    return read_as("variant", value, *keys) if keys else value
 
-def _cast(value: Column, sql_type: str) -> Column:
-    return F.try_variant_get(value, "$", sql_type)
 
-
-def is_present(value: Column) -> Column:
+def is_present(value: Column, *keys: str) -> Column:
     """Whether the value is neither absent nor JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return read_as("string", value, *keys).isNotNull()
 
 
-def is_object(value: Column) -> Column:
-    """Whether the value is an object, without walking through its members."""
-    return _cast(value, "struct<_:boolean>").isNotNull()
+def is_object(value: Column, *keys: str) -> Column:
+    """Whether the value is an object, without descending into its members."""
+    return read_as("struct<_:boolean>", value, *keys).isNotNull()
 
 
-def is_string(value: Column) -> Column:
-    """Whether the value is a string; false if it is absent."""
-    return as_string(value).isNotNull()
+def as_string(value: Column, *keys: str) -> Column:
+    """A JSON string's text. Every value casts to ``string``, but only a string to ``binary``."""
+    return read_as("binary", value, *keys).cast("string")
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string's text. Every value casts to ``string``, but only a string to ``binary``."""
-    return _cast(value, "binary").cast("string")
+def as_strings(value: Column, *keys: str) -> Column:
+    """The string elements of an array, in order; its other elements are skipped."""
+    return F.array_compact(read_as("array<binary>", value, *keys)).cast("array<string>")
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: Column, *keys: str) -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    number = _cast(value, "bigint")
-    return F.when(F.schema_of_variant(F.when(number.isNotNull(), value)) == "BIGINT", number)
+    number = read_as("bigint", value, *keys)
+    scalar = F.when(number.isNotNull(), member(value, *keys))
+    return F.when(F.schema_of_variant(scalar) == "BIGINT", number)
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: Column, *keys: str) -> Column:
     """Any JSON number."""
-    return F.when(type_name(value) == "number", _cast(value, "double"))
+    return F.when(type_name(value, *keys) == "number", read_as("double", value, *keys))
 
 
-def as_boolean(value: Column) -> Column:
+def as_boolean(value: Column, *keys: str) -> Column:
     """JSON ``true`` or ``false``."""
-    return F.when(type_name(value) == "boolean", _cast(value, "boolean"))
+    return F.when(type_name(value, *keys) == "boolean", read_as("boolean", value, *keys))
 
 
-def elements(value: Column) -> Column:
-    """An array's elements as ``array<variant>``."""
-    return _cast(value, "array<variant>")
+def as_json(value: Column, *keys: str) -> Column:
+    """Any value, as JSON text."""
+    return F.to_json(member(value, *keys))
 
 
-def members(value: Column) -> Column:
+def members(value: Column, *keys: str) -> Column:
     """An object's members as ``map<string,variant>``."""
-    return _cast(value, "map<string,variant>")
-
-
-def as_strings(value: Column) -> Column:
-    """The string elements of an array, in order; its other elements are skipped."""
-    return F.array_compact(_cast(value, "array<binary>")).cast("array<string>")
+    return read_as("map<string,variant>", value, *keys)
 
 
-def type_name(value: Column) -> Column:
+def type_name(value: Column, *keys: str) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    itself = member(value, *keys)
     return (
-        F.when(is_string(value), "string")
-        .when(F.is_variant_null(value), "null")
-        .when(is_object(value), "object")
-        .when(elements(value).isNotNull(), "array")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .when(value.isNotNull(), "number")
+        F.when(as_string(value, *keys).isNotNull(), "string")
+        .when(is_object(value, *keys), "object")
+        .when(read_as("array<binary>", value, *keys).isNotNull(), "array")
+        .when(F.is_variant_null(itself), "null")
+        .when(F.schema_of_variant(itself) == "BOOLEAN", "boolean")
+        .when(itself.isNotNull(), "number")
     )
 
 
@@ -106,7 +117,7 @@ _READERS = {
     "double": as_double,
     "boolean": as_boolean,
     "array<string>": as_strings,
-    "json": F.to_json,
+    "json": as_json,
 }
 
 
@@ -129,12 +140,14 @@ class JsonField:
     def read(self, value: Column) -> Column:
         """This field of ``value``; null if it is absent or has another type."""
         keys = self.path.split(".") if isinstance(self.path, str) else self.path
-        return _READERS[self.type](member(value, *keys))
+        return _READERS[self.type](value, *keys)
 
 
 def compact(text: Column) -> Column:
     """Valid JSON text without white space between tokens; numbers and escapes stay as sent."""
-    return F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{_STRING})*+)[ \t\r\n]++', "$1")
+    stripped = F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{_STRING})*+)[ \t\r\n]*+', "$1")
+    has_white_space = reduce(or_, [text.contains(blank) for blank in " \t\r\n"])
+    return F.when(has_white_space, stripped).otherwise(text)
 
 
 def skeleton(text: Column) -> Column:

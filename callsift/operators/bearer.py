@@ -65,10 +65,11 @@ def _payload_check() -> Steps:
     text, payload = F.col("claims_json"), F.col("claims")
     has_claims = json_values.is_object(payload)
     accepted = has_claims | F.is_variant_null(payload)
+    error = F.when(text.isNotNull() & ~accepted, BAD_PAYLOAD)
     return [
         {
             "token_accepted": accepted,
-            "auth_error": F.coalesce("auth_error", F.when(text.isNotNull() & ~accepted, BAD_PAYLOAD)),
+            "auth_error": F.coalesce("auth_error", error),
             "claims": F.when(has_claims, payload),
             "claims_json": F.when(has_claims, text),
         }
@@ -106,4 +107,5 @@ def is_expired(exp: Column) -> Column:
 def claim_count() -> Column:
     """The number of distinct top-level claim names of a validated request."""
     claims = F.col("claims")
-    return F.when(claims.isNull(), 0).otherwise(F.size(json_values.members(claims)))
+    names = F.map_keys(json_values.read_as("map<string,binary>", claims))
+    return F.zeroifnull(F.array_size(names))

@@ -61,7 +61,8 @@ def classify_cors_by_policy(
 @cache
 def _fixed_policy_steps(policy: CorsPolicy) -> Steps:
     origins, methods, headers = map(_lowered, astuple(policy))
-    return _steps(F.lit(True) if "*" in policy.origins else _origin_listed(origins), methods, headers)
+    origin_allowed = F.lit(True) if "*" in policy.origins else _origin_listed(origins)
+    return _steps(origin_allowed, methods, headers)
 
 
 @cache
@@ -91,27 +92,28 @@ def _origin_listed(origins: Column) -> Column:
 
 
 def _steps(origin_allowed: Column, methods: Column, headers: Column) -> Steps:
-    asked_method = header("access-control-request-method")
-    asked_headers = F.split(ascii_lower(header("access-control-request-headers")), "[, ]")
+    asked_method, asked_headers = F.col("_asked_method"), F.col("_asked_headers")
     origin, kind, method = F.col("origin"), F.col("cors_kind"), F.col("cors_method")
     preflight = kind == "preflight"
 
     method_allowed = (method == "options") | F.array_contains(methods, method)
-    unlisted_headers = F.array_except(asked_headers, F.concat(headers, F.lit(["", "origin"])))
+    asked_names = F.split(ascii_lower(asked_headers), "[, ]")
+    unlisted_headers = F.array_except(asked_names, F.concat(headers, F.lit(["", "origin"])))
     headers_allowed = F.array_contains(headers, "*") | (F.size(unlisted_headers) == 0)
     denial = (
         F.when((origin == "") | ~origin_allowed, "origin")
         .when(~method_allowed, "method")
         .when(preflight & ~headers_allowed, "headers")
     )
-    which_kind = (
-        F.when((F.col("method") == "OPTIONS") & (asked_method != ""), "preflight")
-        .when(origin != "", "actual")
-        .otherwise("none")
-    )
+    which_kind = F.when(asked_method != "", "preflight").when(origin != "", "actual")
+    is_options = F.col("method") == "OPTIONS"
     return [
-        {"origin": header("origin")},
-        {"cors_kind": which_kind},
+        {
+            "origin": header("origin"),
+            "_asked_method": F.when(is_options, header("access-control-request-method")),
+            "_asked_headers": F.when(is_options, header("access-control-request-headers")),
+        },
+        {"cors_kind": which_kind.otherwise("none")},
         {"cors_method": F.when(preflight, asked_method).otherwise(F.col("method"))},
         {"cors_method": ascii_lower(method)},
         {"cors_denial": F.when(kind != "none", denial)},

@@ -17,9 +17,9 @@ STAMP = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # STAMP "METHOD URL PROTOCOL" from ADDRESS:PORT - STATUS SIZE in DURATION
 _ACCESS_PARTS = ("method", "path", "peer", "status", "size", "minutes", "whole", "fraction", "unit")
 _ACCESS_LINE = (
-    STAMP + r' "(?<method>[^ ]++) https?://[^ /]++(?<path>/[^ ?]*+)[^ ]*+ [^ ]+"'
-    r" from (?<peer>[^ ]+):[0-9]++ - (?<status>[0-9]{3}) (?<size>[0-9]++)B"
-    r" in (?:(?<minutes>[0-9]++)m)?(?<whole>[0-9]++)(?:\.(?<fraction>[0-9]++))?(?<unit>ns|µs|ms|s)"
+    STAMP + r' "([^ ]++) https?://[^ /]++(/[^ ?]*+)[^ ]*+ [^ ]+"'
+    r" from ([^ ]+):[0-9]++ - ([0-9]{3}) ([0-9]++)B"
+    r" in (?:([0-9]++)m)?([0-9]++)(?:\.([0-9]++))?(ns|µs|ms|s)"
 )
 # How many fraction digits of each unit make whole nanoseconds.
 _UNIT_DIGITS = {"ns": 0, "µs": 3, "ms": 6, "s": 9}
@@ -48,7 +48,7 @@ def _access_steps() -> Steps:
     parts = F.regexp_replace(
         "line",
         rf"(?s)\A(?:{_ACCESS_LINE}[ \r]*+\z|.*+)",
-        " ".join(f"${{{name}}}" for name in _ACCESS_PARTS),
+        " ".join(f"${index + 1}" for index in range(len(_ACCESS_PARTS))),
     )
     part = {name: F.get("_parts", index) for index, name in enumerate(_ACCESS_PARTS)}
     size, duration = part["size"].try_cast("bigint"), F.col("_duration_ns")
@@ -60,11 +60,12 @@ def _access_steps() -> Steps:
         size.alias("response_bytes"),
         duration.alias("duration_ns"),
     )
-    well_formed = size.isNotNull() & duration.isNotNull()
+    # Nested, so that the casts never see the blanks of other lines: each would raise inside Spark.
+    if_well_formed = F.when(duration.isNotNull(), F.when(size.isNotNull(), entry))
     return [
         {"_parts": F.split(parts, " ", -1)},
         {"_duration_ns": F.when(part["unit"] != "", _nanoseconds(part))},
-        {"access": computed_once(F.when(well_formed, entry))},
+        {"access": computed_once(if_well_formed)},
     ]
 
 

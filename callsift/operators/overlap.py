@@ -53,6 +53,7 @@ def peak_overlap(df: DataFrame, keys: Sequence[str], start_us: Column, end_us: C
     open_before = open_after - F.col("net")
     idle_inside = F.when(open_before + F.col("low") == 0, F.col("time_at_low"))
     busy_after = F.when(open_after > 0, F.lead("first_at").over(in_key) - F.col("last_at"))
+    highest_first = F.struct(-F.col("top"), "top_at")
     span = F.col("last_at") - F.col("first_at")
     return (
         pieces.withColumns(
@@ -65,7 +66,7 @@ def peak_overlap(df: DataFrame, keys: Sequence[str], start_us: Column, end_us: C
         .agg(
             F.sum("opened").alias("intervals"),
             F.max("top").alias("peak"),
-            from_epoch_micros(F.min_by("top_at", F.struct(-F.col("top"), "top_at"))).alias("peak_ts"),
+            from_epoch_micros(F.min_by("top_at", highest_first)).alias("peak_ts"),
             F.sum("busy").alias("busy_us"),
         )
     )

@@ -8,34 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import tokens
+from callsift.functions.json_values import parse_strictly
 from callsift.functions.text import utf8_text
-from callsift.operators.columns import Steps, computed_once, with_steps
+from callsift.operators.columns import Steps, computed_once
 
 
 def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: column ``text`` as a variant, null unless it is exactly one RFC 8259 value.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second is the text's own SHA-256, which the text cannot contain:
-    the hash ends up in second place only if the text was one whole value.
-
     Of repeated keys the last wins, for which this turns on the session's
     ``spark.sql.variant.allowDuplicateKeys``.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_steps(df, _json_steps(text, name))
+    return df.withColumn(name, _parsed(text))
 
 
 @cache
-def _json_steps(text: str, name: str) -> Steps:
-    seal, sealed = F.col("_seal"), F.col("_sealed")
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), seal, F.lit('"]'))
-    whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return [
-        {"_seal": F.sha2(text, 256)},
-        {"_sealed": F.try_parse_json(wrapped)},
-        {name: computed_once(F.when(whole, F.try_variant_get(sealed, "$[0]", "variant")))},
-    ]
+def _parsed(text: str) -> Column:
+    return computed_once(parse_strictly(F.col(text)))
 
 
 def segment_text_steps(segment: Column, name: str) -> Steps:

@@ -148,14 +148,14 @@ def _winner_from_broadcast(requests: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def _winner_from_join(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    keys = ["function_name", "path", "_salt"]
-    spread = lookup.salted(requests, ["request_id"])
+    keys = ["function_name", "path", "_part"]
+    spread = lookup.salted(requests, ["request_id"]).withColumnRenamed("_salt", "_part")
     winners = (
         matching_rules(spread.select(*keys).distinct(), usable)
         .groupBy(*keys)
         .agg(F.min("rule").alias("rule"))
     )
-    return lookup.join_on(spread, winners, keys).drop("_salt")
+    return lookup.join_on(spread, winners, keys).drop("_part")
 
 
 def _compiles(regex: Column) -> Column:

@@ -5,7 +5,8 @@ policy_lists AS (
         [@lower(e) FOR e IN coalesce(allowed_origins, ['*']) IF e IS NOT NULL] AS origins,
         [@lower(e) FOR e IN coalesce(allowed_methods, ['GET', 'POST', 'PUT', 'DELETE'])
             IF e IS NOT NULL] || ['options'] AS methods,
-        [@lower(e) FOR e IN coalesce(allowed_headers, ['X-API-KEY', 'Content-Type', 'Authorization'])
+        [@lower(e) FOR e IN coalesce(allowed_headers,
+            ['X-API-KEY', 'Content-Type', 'Authorization'])
             IF e IS NOT NULL] AS names
     FROM checked LEFT JOIN cors_policies USING (function_name)
 ),

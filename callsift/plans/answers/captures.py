@@ -108,7 +108,7 @@ def latest_responses(spark: SparkSession, path: str) -> MergedTable:
 
 
 def store_first_responses(requests: DataFrame, path: str) -> None:
-    """Start the table at ``path`` with a ``kept`` response per distinct request, if not done yet."""
+    """Start the table at ``path`` with a ``kept`` response per distinct request, once."""
     first = _summarise(requests).distinct().withColumn("merge_action", F.lit("kept"))
     latest_responses(requests.sparkSession, path).merge(
         lambda table: partitions_of(requests, day_of(F.col("ts"))),
@@ -138,9 +138,9 @@ def merge_recordings(lines: DataFrame, path: str) -> None:
 
     def rewrite(old: DataFrame) -> DataFrame:
         from_first_load = F.col("merge_action").isin("kept", "replaced")
-        merged = new.join(old.select("request_id", "merge_action"), "request_id", "left").withColumn(
-            "merge_action", F.when(from_first_load, "replaced").otherwise("inserted")
-        )
+        action = F.when(from_first_load, "replaced").otherwise("inserted")
+        known = old.select("request_id", "merge_action")
+        merged = new.join(known, "request_id", "left").withColumn("merge_action", action)
         return old.join(new, "request_id", "left_anti").unionByName(merged)
 
     latest_responses(lines.sparkSession, path).merge(touched, rewrite)

@@ -3,7 +3,8 @@
 winning AS (
     SELECT *, CASE WHEN count(*) OVER same > 1 THEN 'replaced'
         WHEN line_id IS NULL THEN 'kept' ELSE 'inserted' END AS merge_action
-    FROM (SELECT DISTINCT * FROM requests UNION ALL BY NAME FROM valid_lines WHERE verdict = 'loaded')
+    FROM (SELECT DISTINCT * FROM requests
+        UNION ALL BY NAME FROM valid_lines WHERE verdict = 'loaded')
     WINDOW same AS (PARTITION BY request_id)
     QUALIFY line_id IS NOT NULL OR count(*) OVER same = 1
 ),

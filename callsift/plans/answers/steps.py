@@ -73,7 +73,7 @@ def extract_claims(
 
 
 def classify_cors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request is a preflight, cross-origin or neither, judged by the default policy."""
+    """Whether each request is a preflight, cross-origin or neither, and allowed by default."""
     judged = cors.classify_cors(load(spark, data_dir, "requests"))
     return judged.select("request_id", "cors_kind", "cors_allowed")
 

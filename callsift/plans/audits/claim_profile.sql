@@ -5,7 +5,8 @@ SELECT claim,
         ELSE 'number' END AS json_type,
     count(*) AS requests, count(DISTINCT token) AS tokens, min(ts) AS first_ts, max(ts) AS last_ts
 FROM (
-    SELECT token, ts, unnest(json_keys(claims)) AS claim, unnest(json_extract(claims, '$.*')) AS item
+    SELECT token, ts, unnest(json_keys(claims)) AS claim,
+        unnest(json_extract(claims, '$.*')) AS item
     FROM answered_once
 )
 GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: checked
-WITH RECURSIVE links AS (SELECT DISTINCT sub, peer_ip FROM checked WHERE sub <> '' AND peer_ip NOTNULL),
+WITH RECURSIVE links AS (SELECT DISTINCT sub, peer_ip FROM checked
+    WHERE sub <> '' AND peer_ip IS NOT NULL),
 hubs AS (SELECT sub, min(sub) OVER (PARTITION BY peer_ip) AS hub FROM links),
 steps AS (SELECT sub AS here, hub AS there FROM hubs UNION SELECT hub, sub FROM hubs),
 reached(origin, sub) AS (

@@ -4,12 +4,14 @@ access_parts AS (
     SELECT *, regexp_extract(trimmed,
         '^\d{4}/\d\d/\d\d \d\d:\d\d:\d\d "([^ ]+) https?://[^ /]+(/[^ ]*) [^ ]+" from ([^ ]+):\d+'
         || ' - (\d{3}) (\d+)B in (?:(\d+)m)?(\d+)(?:\.(\d+))?(ns|µs|ms|s)$',
-        ['method', 'rest', 'address', 'status', 'size', 'minutes', 'whole', 'fraction', 'unit']) AS p
+        ['method', 'rest', 'address', 'status', 'size', 'minutes', 'whole',
+            'fraction', 'unit']) AS p
     FROM lines_once
 ),
 access_rows AS (
     FROM (
-        SELECT instance_id, line_no, ts, function_name, p.method, split_part(p.rest, '?', 1) AS path,
+        SELECT instance_id, line_no, ts, function_name, p.method,
+            split_part(p.rest, '?', 1) AS path,
             translate(p.address, '[]', '') AS peer_ip, try_cast(p.status AS INT) AS status_code,
             try_cast(p.size AS BIGINT) AS response_bytes,
             try((('0' || p.minutes)::HUGEINT * 60000000000

@@ -2,7 +2,8 @@
 WITH edges AS (
     SELECT function_name, epoch_us(ts) AS instant, -1 AS step FROM access_rows
     UNION ALL
-    SELECT function_name, epoch_us(ts) - greatest(1, (duration_ns::HUGEINT + 999) // 1000)::BIGINT, 1
+    SELECT function_name,
+        epoch_us(ts) - greatest(1, (duration_ns::HUGEINT + 999) // 1000)::BIGINT, 1
     FROM access_rows
 ),
 levels AS (

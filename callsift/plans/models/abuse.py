@@ -35,7 +35,8 @@ def train(examples: DataFrame) -> PipelineModel | None:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("abusive").cast("double")))
+    labelled = examples.withColumn("label", F.col("abusive").cast("double"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def with_score(features: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -65,11 +65,13 @@ def patterns(path: Column) -> Column:
 
 
 def unmatched_calls(answered: DataFrame, evidence: Evidence) -> DataFrame:
-    """Unmatched ``requests`` per function, ``patterns``, method and address, marking ``scanner``s."""
+    """Unmatched ``requests`` per function, ``patterns``, method and address, with ``scanner``."""
     path, kinds, requests = F.col("path"), F.col("patterns"), F.col("requests")
     unmatched = F.col("route_id").isNull() & ~has_outcome("preflight")
     suspect = path.rlike(_SUSPECT_PATH) | ~F.col("method").isin(*KNOWN_METHODS)
-    call = F.struct("function_name", "method", patterns(path).alias("patterns"), suspect.alias("suspect"))
+    call = F.struct(
+        "function_name", "method", patterns(path).alias("patterns"), suspect.alias("suspect")
+    )
     calls = checkpointed(
         distinct_requests(
             answered.dropna(subset=["peer_ip"]),

@@ -26,7 +26,8 @@ _OBVIOUS_VALUE = r'"[^"]*+"|(?<![\w.-])(?=[\w.-]*?[0-9])[\w.-]*\w'
 
 def mask_values(message: Column) -> Column:
     """A message's wording: single spaces, and wildcards in place of its obvious values."""
-    return F.trim(F.regexp_replace(F.regexp_replace(message, _OBVIOUS_VALUE, WILDCARD), r"\s+", " "))
+    masked = F.regexp_replace(message, _OBVIOUS_VALUE, WILDCARD)
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def with_template(wordings: DataFrame, min_variants: int = 3) -> DataFrame:
@@ -39,8 +40,9 @@ def with_template(wordings: DataFrame, min_variants: int = 3) -> DataFrame:
     """
     wordings = wordings.withColumn("id", fingerprint(F.concat_ws(" ", "source", "wording")))
     one = (F.sum, F.lit(1))
-    words = wordings.withColumn("words", F.split("wording", " ")).select(
-        "id", "source", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")
+    split = F.split("wording", " ")
+    words = wordings.withColumn("length", F.size(split)).select(
+        "id", "source", "length", F.posexplode(split).alias("place", "word")
     )
     median = F.get(F.sort_array("words.support"), (F.size("words") / 2).cast("int"))
 
@@ -48,12 +50,13 @@ def with_template(wordings: DataFrame, min_variants: int = 3) -> DataFrame:
         is_rare = word["support"] * min_variants <= F.col("median")
         return F.when(is_rare, WILDCARD).otherwise(word["word"])
 
+    text = F.array_join(F.transform("words", kept_or_wildcard), " ")
     proposals = checkpointed(
         with_key_totals(words, ["source", "length", "place", "word"], ["id"], support=one)
         .groupBy("id", "source")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"))
         .withColumn("median", computed_once(median))
-        .select("id", "source", F.array_join(F.transform("words", kept_or_wildcard), " ").alias("text"))
+        .select("id", "source", text.alias("text"))
     )
     believed = (
         with_key_totals(proposals, ["source", "text"], ["id"], variants=one)
@@ -111,8 +114,9 @@ def error_message_templates(
         )
     )
     latest = wordings.agg(F.max("last_ts")).scalar()
+    digest = F.sha2(F.concat_ws(" ", "source", "template"), 256)
     return templates.select(
-        F.substring(F.sha2(F.concat_ws(" ", "source", "template"), 256), 1, 16).alias("template_id"),
+        F.substring(digest, 1, 16).alias("template_id"),
         "source",
         "template",
         "messages",

@@ -135,5 +135,6 @@ def approx_frequent_targets(spark: SparkSession, data_dir: str, share: float = 0
         )
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))
-        .select(target[0].alias("method"), target[1].alias("path"), F.col("count").alias("estimate"))
+        .select(target[0], target[1], "count")
+        .toDF("method", "path", "estimate")
     )

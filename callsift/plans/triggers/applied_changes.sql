@@ -12,10 +12,10 @@ changes AS (
 ),
 applied_changes AS (
     SELECT table_slug, object_id, ts, place, action <> 'DELETE' AS alive,
-        (last_value(CASE WHEN alive AND json_exists(payload, '$.data.fields.state') THEN [state] END
-            IGNORE NULLS) OVER lived)[1] AS state,
-        (last_value(CASE WHEN alive AND json_exists(payload, '$.data.fields.amount') THEN [amount] END
-            IGNORE NULLS) OVER lived)[1] AS amount
+        (last_value(CASE WHEN alive AND json_exists(payload, '$.data.fields.state')
+            THEN [state] END IGNORE NULLS) OVER lived)[1] AS state,
+        (last_value(CASE WHEN alive AND json_exists(payload, '$.data.fields.amount')
+            THEN [amount] END IGNORE NULLS) OVER lived)[1] AS amount
     FROM changes
     WINDOW lived AS (PARTITION BY table_slug, object_id, life ORDER BY place)
 )

@@ -82,7 +82,11 @@ def retried_invocations(
     )
     calls = distinct_invocations(readable, "ts", "function_name", fingerprint(body).alias("body"))
     position = F.struct("ts", "invocation_id")
-    measures = {"attempts": (F.sum, F.lit(1)), "first": (F.min, position), "last": (F.max, position)}
+    measures = {
+        "attempts": (F.sum, F.lit(1)),
+        "first": (F.min, position),
+        "last": (F.max, position),
+    }
     return (
         sessionize(calls, ["function_name", "body"], gap, measures)
         .where(F.col("attempts") > 1)

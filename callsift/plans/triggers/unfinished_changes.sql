@@ -1,6 +1,7 @@
 -- uses: decoded
 WITH mentions AS (
-    SELECT invocation_id, unnest(list_distinct(object_ids)) AS object_id, ts, table_slug, action, phase
+    SELECT invocation_id, unnest(list_distinct(object_ids)) AS object_id,
+        ts, table_slug, action, phase
     FROM decoded_once WHERE table_slug IS NOT NULL AND action IS NOT NULL
 )
 SELECT * EXCLUDE (phase) FROM mentions AS b

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import cache, reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,20 +49,19 @@ def _request_steps() -> Steps:
         "body": _as_bytes,
         "body_read_error": js.as_string,
     }
-    sent = F.col("_sent")
-    as_variants = "struct<" + ",".join(f"{name}:variant" for name in readers) + ">"
-    complete = reduce(and_, [js.is_present(sent[name]) for name in REQUIRED_FIELDS])
-    well_typed = reduce(
-        and_, [F.col(name).isNotNull() | ~js.is_present(sent[name]) for name in readers]
-    )
+    document = F.col("line")
+
+    def is_missing(name: str) -> Column:
+        return F.when(F.col(name).isNull(), ~js.is_present(document, name))
+
     fault = (
-        F.when(sent.isNull(), "malformed")
-        .when(~complete, "missing_field")
-        .when(~well_typed, "bad_value")
+        F.when(~js.is_object(document), "malformed")
+        .when(reduce(or_, [is_missing(name) for name in REQUIRED_FIELDS]), "missing_field")
+        # Null although something was sent; is_missing is itself null for a field that was read.
+        .when(reduce(or_, [~is_missing(name) for name in readers]), "bad_value")
     )
     return [
-        {"_sent": F.try_variant_get("line", "$", as_variants)},
-        {name: read(sent[name]) for name, read in readers.items()},
+        {name: read(document, name) for name, read in readers.items()},
         {"fault": computed_once(fault)},
         {name: F.when(is_valid(), F.col(name)) for name in readers},
     ]
@@ -90,22 +89,20 @@ def with_verdict(checked: DataFrame) -> DataFrame:
     )
 
 
-def _as_time(value: Column) -> Column:
-    text = js.as_string(value)
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def _as_time(document: Column, name: str) -> Column:
+    return F.regexp_substr(js.as_string(document, name), F.lit(_TIME)).try_cast("timestamp_ntz")
 
 
-def _as_bytes(value: Column) -> Column:
-    text = js.as_string(value)
+def _as_bytes(document: Column, name: str) -> Column:
+    text = js.as_string(document, name)
     padded = text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0)
     return F.unbase64(F.when(padded, text))
 
 
-def _as_headers(value: Column) -> Column:
-    def is_entry(entry: Column) -> Column:
-        parts = js.member(entry, "name"), js.member(entry, "value")
-        textual = [js.is_string(part) | ~js.is_present(part) for part in parts]
-        return reduce(and_, textual, js.is_object(entry))
-
-    entries = F.try_variant_get(value, "$", schemas.HEADERS)
-    return F.when(F.forall(js.elements(value), is_entry), with_lower_case_names(entries))
+def _as_headers(document: Column, name: str) -> Column:
+    # Read as text, any name or value converts; read as bytes, only strings do. Anything but an
+    # object becomes a null entry.
+    lenient = js.read_as(schemas.HEADERS, document, name)
+    strict = js.read_as("array<struct<name:binary,value:binary>>", document, name)
+    well_typed = F.array_compact(strict).cast(schemas.HEADERS) == lenient
+    return F.when(well_typed, with_lower_case_names(lenient))

@@ -106,9 +106,10 @@ def start_log_error_counts(spark: SparkSession, settings: StreamSettings) -> Str
     )
 
     def store(batch: DataFrame, number: int) -> None:
+        hour_start = floor_time(ts, timedelta(hours=1))
         _add_counts(
             _log_counts(batch.sparkSession, settings.output),
-            batch.withColumns({"day": day_of(ts), "hour_start": floor_time(ts, timedelta(hours=1))}),
+            batch.withColumns({"day": day_of(ts), "hour_start": hour_start}),
             number,
             ["function_name", "hour_start"],
             {"line_count": F.lit(1), **{name: F.col(name).cast("int") for name in flags}},

@@ -28,13 +28,14 @@ def replay(
     arrival: str = "stored_at",
     horizon: timedelta | None = None,
 ) -> str:
-    """Deliver a table's rows unchanged, in order of ``arrival``, and return the job's output folder.
+    """Deliver a table's rows unchanged, in order of ``arrival``, and return the output folder.
 
     After each delivery of files the job is started from its saved progress, takes them as one
     batch and stops.
     """
     work = new_folder(spark, "replay")
-    needed = math.ceil(Folder(spark, table_path(data_dir, table)).size() / BYTES_PER_STATE_PARTITION)
+    size = Folder(spark, table_path(data_dir, table)).size()
+    needed = math.ceil(size / BYTES_PER_STATE_PARTITION)
     settings = StreamSettings(
         source=f"{work}/arrivals",
         output=f"{work}/output",

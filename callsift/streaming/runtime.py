@@ -60,7 +60,9 @@ def first_deliveries(
     return timed.dropDuplicates([*ids, "event_time"])
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     """Start a query with its state in RocksDB, unless the session names another store.
 
     A query copies the session's settings when it starts, so they are put back right afterwards.

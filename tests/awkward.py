@@ -123,6 +123,10 @@ def _change(rng):
 def _invocations(rng):
     ids, rows = rng.sample(range(5000), 900), []
     broken = [None, b"", b"null", b"7", b"{}{}", b'{"data":[]}', b'{"data":{"a":1},"data":{}}']
+
+    def any_parent(index):
+        return rng.choice([None, -1, ids[index], ids[69], rng.choice(ids[12:]), ids[index - 1]])
+
     for index, ts in enumerate(_times(rng, 900)):
         retry = rows[-1]["body"] if rows else None
         rows.append(
@@ -132,9 +136,7 @@ def _invocations(rng):
                 ts,
                 stored_at=_stored_at(rng, ts),
                 function_name=f"chain{index}" if index < 12 else rng.choice(FUNCTIONS),
-                parent_id=ids[index - 1]
-                if 0 < index < 70
-                else rng.choice([None, -1, ids[index], ids[69], rng.choice(ids[12:]), ids[index - 1]]),
+                parent_id=ids[index - 1] if 0 < index < 70 else any_parent(index),
                 body_read_error=rng.choice([None] * 20 + ["", 'a "quote"\\\n<é>']),
             )
         )
@@ -145,10 +147,11 @@ def _invocations(rng):
 def _printed(rng):
     duration = rng.choice(["0ns", "1ns", "1000ns", "1.0019µs", "1s", "5s", "1m0s", "25m0.5s"])
     url = rng.choice(["http://h/p?x=1", "https://h/", "http://h/health/liveness", "http://h/eyJa"])
-    stack = ["main.run()", "\t/lib/a.go:1 +0x1", "\t/app/handlers/a.go:7 +0x2", "\t/app/handlers/b.go"]
+    head = b.crash_head(f"index {rng.randrange(99)}")
+    stack = ["run()", "\t/lib/a.go:1 +0x1", "\t/app/handlers/a.go:7 +0x2", "\t/app/handlers/b.go"]
     return rng.choice(
         [[b.access_line(duration, rng.choice([200, 404, 500]), url, "[::1]")]] * 8
-        + [[b.crash_head(f"index {rng.randrange(99)}"), *rng.choices(stack, k=rng.randrange(4)), ""]] * 2
+        + [[head, *rng.choices(stack, k=rng.randrange(4)), ""]] * 2
         + [[b.crash_head("nested"), stack[2]], [b.crash_head("")], [None], [""], ["an ERROR"]]
         + [[b.access_line("9223372036854775808ns")], [b.access_line("5m")], ['{"level":"error"}']]
         + [[b.record_line("error", "Error: a, b, ErrorMessage: c, ErrorMessage: eyJd.e")]]

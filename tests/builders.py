@@ -93,7 +93,7 @@ def invocation(invocation_id, body=b"{}", ts=MIDNIGHT, **columns):
 
 
 def change(invocation_id, ts, action, object_ids, **data):
-    data = {"table_slug": "order", "phase": "AFTER", "action": action, "object_ids": object_ids} | data
+    data |= {"table_slug": "order", "phase": "AFTER", "action": action, "object_ids": object_ids}
     return invocation(invocation_id, {"data": data}, ts)
 
 
@@ -108,7 +108,8 @@ def log_line(line_no, line, instance_id=1, ts=MIDNIGHT, function_name="orders"):
 
 
 def access_line(duration="1.5ms", status=200, url="http://h/p", peer="10.0.0.1", size="29"):
-    return f'2025/03/09 00:00:00 "GET {url} HTTP/1.1" from {peer}:4000 - {status} {size}B in {duration}'
+    asked = f'2025/03/09 00:00:00 "GET {url} HTTP/1.1" from {peer}:4000'
+    return f"{asked} - {status} {size}B in {duration}"
 
 
 def crash_head(cause):

@@ -73,9 +73,11 @@ def test_merges(spark, cli, data_dir, tmp_path):
 
 def test_search_and_stream(spark, cli, frame, tmp_path):
     source = f"{tmp_path}/log_lines.parquet"
-    frame("log_lines", [b.log_line(1, "before"), b.log_line(2, b.crash_head("x"))]).write.save(source)
+    rows = [b.log_line(1, "before"), b.log_line(2, b.crash_head("x"))]
+    frame("log_lines", rows).write.save(source)
     cli("search-logs", "USER", tmp_path, tmp_path, "--context", 0, "--since", "2025-03-09")
     assert b.bag(spark.read.parquet(f"{tmp_path}/hits").select("line_no")) == {(2,): 1}
 
-    cli("stream", "log_error_counts", source, tmp_path, tmp_path / "progress", "--state-partitions", 1)
+    progress = tmp_path / "progress"
+    cli("stream", "log_error_counts", source, tmp_path, progress, "--state-partitions", 1)
     assert read_log_error_counts(spark, str(tmp_path)).first().crashes == 1

@@ -13,8 +13,9 @@ from callsift.sources.tables import FORMATS, load, read_requests, write_table
 from tests import builders as b
 
 TOKEN = b.bearer({"sub": "ann"})
+ORIGIN = ("Origin", "https://a.test")
 REQUESTS = [
-    b.request(1, b.at(9000, 8), authorization=TOKEN, headers=[("Origin", "o")], body=b"private\xff"),
+    b.request(1, b.at(9000, 8), authorization=TOKEN, headers=[ORIGIN], body=b"private\xff"),
     b.request(2, headers=[("Cookie", "private"), (None, None)], body_read_error=""),
     b.request(3, path="/nowhere\n", authorization=TOKEN, peer_ip=None, body=b""),
 ]
@@ -127,13 +128,14 @@ def test_upsert_moves_a_rerecorded_request_and_can_be_repeated(spark, data_dir,
 
 
 def test_late_changes_take_effect_at_their_own_time(spark, data_dir, tmp_path):
-    day, late = 86400, {"stored_at": b.at(9 * 86400)}
+    day = 86400
     rows = [
         b.change(1, b.at(0), "CREATE", ["kept", "deleted"], fields={"state": "new", "amount": 1}),
         b.change(2, b.at(2 * day), "UPDATE", ["kept"], fields={"state": "newest"}),
         b.change(3, b.at(2 * day), "DELETE", ["deleted"]),
-        b.change(4, b.at(day), "UPDATE", ["kept", "deleted"], fields={"state": "x", "amount": 2}) | late,
+        b.change(4, b.at(day), "UPDATE", ["kept", "deleted"], fields={"state": "x", "amount": 2}),
     ]
+    rows[-1]["stored_at"] = b.at(9 * day)
     folder = data_dir(invocations=rows)
     for _ in range(2):
         table = merge_object_changes(spark, folder, str(tmp_path))

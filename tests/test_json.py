@@ -14,8 +14,9 @@ from callsift.operators.parsing import with_json
 from tests.builders import bag, in_order
 
 _TEXT = st.text(st.sampled_from('a "\\:,{}[]1-\né📦'))
+_NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TEXT,
+    st.none() | st.booleans() | _NUMBERS | _TEXT,
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(_TEXT, inner, max_size=4),
     max_leaves=12,
 )
@@ -36,7 +37,8 @@ def is_one_value(text):
 def test_accepts_exactly_what_a_strict_parser_accepts(spark):
     rng = random.Random(1)
     seed = '{"a":[1,-0.5e+3,true,null],"b\\u00e9":{"c":"x\\n"}}'
-    texts = ["", " ", "NaN", "-Infinity", "01", "1.", "+1", "nul", "nulll", "\ufeff{}", "{}\0", "/**/1"]
+    texts = ["", " ", "NaN", "-Infinity", "01", "1.", "+1", "nul", "nulll", "\ufeff{}"]
+    texts += ["{}\0", "/**/1", "{}}", "{}}]", '{},"a":1', "[1]]", "null]", '{"}":1}', '{"a":{}']
     texts += ['{},"x"]', "{}]", "1,2", '"', "[", "1e999", '"\\ud800"', "\u00a01", "\f1", "1 \r\n\t"]
     for _ in range(4000):
         place = rng.randrange(len(seed) + 1)
@@ -60,7 +62,8 @@ def blanked(value):
 def test_compact_and_skeleton_respect_strings(spark, values):
     texts = [json.dumps(value, indent=1, separators=(" ,", " : ")) for value in values]
     text = F.col("text")
-    got = in_order(texts_frame(spark, texts), "n", json_values.compact(text), json_values.skeleton(text))
+    rewritten = json_values.compact(text), json_values.skeleton(text)
+    got = in_order(texts_frame(spark, texts), "n", *rewritten)
     for value, (compact, skeleton) in zip(values, got):
         assert compact == json.dumps(value, separators=(",", ":"))
         assert json.dumps(json.loads(skeleton)) == json.dumps(blanked(value))

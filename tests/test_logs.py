@@ -120,7 +120,7 @@ def test_written_log_tables_keep_every_line_and_no_secret(spark, data_dir, tmp_p
     texts = [
         "Config:  &{{f} {host 6379 user secret true} f}",
         b.access_line(url="http://h/eyJsecret"),
-        b.record_line("error", "Error: eyJsecret, ErrorMessage: eyJsecret").replace("J", "\\u004a", 1),
+        '{"level":"error","message":"Error: ey\\u004asecret, ErrorMessage: eyJsecret"}',
         b.crash_head("bad token eyJsecret"),
         "\t/app/handlers/eyJsecret",
         "",

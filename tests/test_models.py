@@ -82,7 +82,8 @@ def test_forecast_beats_the_hourly_mean_on_the_held_out_day(spark, recorded):
     hours = traffic_forecast(spark, recorded("sf0.1")).toPandas()
     assert set(hours.groupby("function_name").size()) == {24}
     assert np.isfinite(hours.forecast).all() and (hours.forecast >= 0).all()
-    assert ((hours.forecast - hours.actual) ** 2).sum() < ((hours.baseline - hours.actual) ** 2).sum()
+    squared_error = (hours[["forecast", "baseline"]].sub(hours.actual, axis=0) ** 2).sum()
+    assert squared_error.forecast < squared_error.baseline
 
 
 def test_forecast_never_sees_its_target_day(spark, data_dir):
@@ -103,7 +104,7 @@ def test_templates_generalise_words_and_leave_a_new_failure_visible(spark, data_
         b.record_line("error", f"quota reached: team {team} of site {site} used {n} calls")
         for n, (team, site) in enumerate(zip(WORDS * 2, rng.sample(WORDS, 12) * 2))
     ]
-    texts += [b.crash_head(f'key "{word} {word}" is locked at 0x{n}f.') for n, word in enumerate(WORDS)]
+    texts += [b.crash_head(f'key "{w} {w}" is locked at 0x{n}f.') for n, w in enumerate(WORDS)]
     texts += [b.record_line("info", "no error"), None]
     rows = [b.log_line(n, text) for n, text in enumerate(texts)] * 2
     unseen = "quota reached: team leader is away, used eyJsecret calls"
@@ -124,15 +125,17 @@ def test_suggested_rules_cover_unseen_real_paths_and_no_scans(spark, data_dir):
     scans = ["/admin", "/.env", "/backup.zip", "/files/../secret", "/oak/7.bak"]
 
     def real_path():
-        name = "".join(rng.choices(WORDS, k=3))
-        return rng.choice([f"/items/{rng.randrange(9999)}", "/search.v2", f"/docs/{name}", "/known"])
+        name, number = "".join(rng.choices(WORDS, k=3)), rng.randrange(9999)
+        return rng.choice([f"/items/{number}", "/search.v2", f"/docs/{name}", "/known"])
 
     token = b.bearer({"sub": "ann"})
     rows = [
         b.request(n, path=real_path(), peer_ip=f"10.0.0.{n % 20}", authorization=token)
         for n in range(600)
     ]
-    rows += [b.request(n, path=rng.choice(scans), peer_ip=f"10.9.9.{n % 20}") for n in range(600, 999)]
+    rows += [
+        b.request(n, path=rng.choice(scans), peer_ip=f"10.9.9.{n % 20}") for n in range(600, 999)
+    ]
     folder = data_dir(requests=rows, route_rules=[b.rule(1, "/known")])
     rules = route_rule_suggestions(spark, folder).collect()
 

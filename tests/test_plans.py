@@ -83,4 +83,5 @@ def test_reports_scan_and_parse_once_and_shuffle_nothing_wide(session, recorded,
 
 @pytest.mark.parametrize("name", ["replay_sample", "top_not_found_paths"])
 def test_top_rows_are_chosen_before_the_shuffle(session, recorded, plan_of, name):
-    assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES[name](session, recorded("sf0.001"))))
+    plan = plan_of(QUERIES[name](session, recorded("sf0.001")))
+    assert re.search("WindowGroupLimit .*Partial", plan)

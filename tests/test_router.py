@@ -17,6 +17,7 @@ from tests import builders as b
 URL = "/v1/template/url"
 TOKEN = ("Authorization", "Bearer h.e30.s")
 ORIGIN = ("Origin", "https://app.example.com")
+LISTED = "Origin, x-api-key"
 
 
 def asks(method, names=None):
@@ -38,7 +39,7 @@ ROUTER_CASES = [
     ("POST", "/v1/template", [], "none", False, "unauthorized", 401),
     ("POST", "/v1/templates", [], "none", False, "not_found", 404),
     ("BREW", "/health/liveness", [], "none", False, "method_not_allowed", 405),
-    ("OPTIONS", URL, [ORIGIN, *asks("POST", "Origin, x-api-key")], "preflight", True, "preflight", 200),
+    ("OPTIONS", URL, [ORIGIN, *asks("POST", LISTED)], "preflight", True, "preflight", 200),
     ("OPTIONS", "/missing", [ORIGIN, *asks("PATCH")], "preflight", False, "preflight", 200),
     ("OPTIONS", URL, [ORIGIN, *asks("POST", "X-Other")], "preflight", False, "preflight", 200),
     ("OPTIONS", URL, asks("POST"), "preflight", False, "preflight", 200),
@@ -151,7 +152,8 @@ def test_no_character_outside_ascii_passes_for_a_letter_of_a_header_name(spark):
 
 
 def test_headers_merge_in_the_order_sent_with_credentials_masked(frame):
-    sent = [("B", "2"), ("Cookie", "x"), None, ("b", "1, 1"), (None, "x"), ("COOKIE", None), ("", "e")]
+    sent = [("B", "2"), ("Cookie", "x"), None, ("b", "1, 1"), (None, "x")]
+    sent += [("COOKIE", None), ("", "e")]
     rows = [b.request(0, headers=sent), b.request(1, headers=[None])]
     merged = b.in_order(merge_headers(frame("requests", rows)), "request_id", "merged_headers")
     assert [dict(entries) for entries in merged] == [

@@ -51,9 +51,8 @@ def test_scan_in_order(events, events_df):
             total = sum(before) if before else None
             expected.append((row[2], ([None] + before)[-1], (after + [None])[0], total))
     value = F.col("value")
-    df = scan_in_order(
-        events_df, ["key"], "id", previous={"p": value}, following={"f": value}, total_before={"t": value}
-    )
+    wanted = {"previous": {"p": value}, "following": {"f": value}, "total_before": {"t": value}}
+    df = scan_in_order(events_df, ["key"], "id", **wanted)
     assert b.bag(df.select("id", "p", "f", "t")) == b.bag(expected)
 
 

@@ -107,8 +107,10 @@ def test_a_preflight_is_matched_across_midnight_and_keeps_its_match(run):
 def test_too_late_requests_are_set_aside_once(spark, settings, run):
     on_time, late = b.request(1, stored_at=b.at(3600)), b.request(2, stored_at=b.at(3600, 1))
     run("outcome_windows", [on_time, late])
-    assert b.bag(run("outcome_windows", [late])) == {(b.MIDNIGHT, "orders", "unauthorized", 1, 0): 1}
-    assert b.bag(spark.read.parquet(f"{settings.output}/too_late").select("request_id")) == {(2,): 1}
+    windows = run("outcome_windows", [late])
+    assert b.bag(windows) == {(b.MIDNIGHT, "orders", "unauthorized", 1, 0): 1}
+    set_aside = spark.read.parquet(f"{settings.output}/too_late")
+    assert b.bag(set_aside.select("request_id")) == {(2,): 1}
 
 
 def test_objects_follow_each_batch_and_undecodable_calls_are_set_aside(spark, settings, run):
@@ -124,11 +126,13 @@ def test_objects_follow_each_batch_and_undecodable_calls_are_set_aside(spark, se
 def test_a_horizon_bounds_the_state(spark, settings):
     bounded = replace(settings, horizon=timedelta(hours=1))
     for day in range(3):
-        deliver(settings, "requests", [b.request(10 * day + n, b.at(86400 * day)) for n in range(10)])
+        rows = [b.request(10 * day + n, b.at(86400 * day)) for n in range(10)]
+        deliver(settings, "requests", rows)
         query = counts.start_outcome_windows(spark, bounded)
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 20
-    assert b.bag(counts.read_outcome_windows(spark, settings.output).select("requests")) == {(10,): 3}
+    windows = counts.read_outcome_windows(spark, settings.output)
+    assert b.bag(windows.select("requests")) == {(10,): 3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 

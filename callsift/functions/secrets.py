@@ -8,31 +8,32 @@ from pyspark.sql import functions as F
 MASK = "***"
 CONFIG_PREFIX = "Config:"
 
-# The first {HOST PORT USER PASSWORD ENABLED} group of a start-up line; group 2 is the password.
-_CACHE_SETTINGS = r"(?s)\A(.*?\{[^ {}]* [0-9]+ [^ {}]* )([^ {}]*)( (?:true|false)\})"
+# A start-up line up to the password in its first {HOST PORT USER PASSWORD ENABLED} group. The
+# atomic group keeps a later password from standing in for an empty one.
+_PASSWORD = r"(?s)\A(?>(Config:.*?\{[^ {}]* [0-9]+ [^ {}]* )(?=[^ {}]* (?:true|false)\}))[^ {}]+"
 # Base64 of a JSON object's opening, and all that may belong to the token after it.
 _TOKEN_START = "eyJ"
 _TOKEN = _TOKEN_START + r"[A-Za-z0-9_.-]*"
 
 
-def _has_password(line: Column) -> Column:
-    return line.startswith(CONFIG_PREFIX) & (F.regexp_extract(line, _CACHE_SETTINGS, 2) != "")
+def _without_password(line: Column) -> Column:
+    return F.regexp_replace(line, _PASSWORD, f"$1{MASK}")
 
 
-def _without_password(line: Column) -> Column:
-    masked = F.regexp_replace(line, _CACHE_SETTINGS, f"$1{MASK}$3")
-    return F.when(_has_password(line), masked).otherwise(line)
+def mask_tokens(text: Column) -> Column:
+    """The text with every whole or cut token masked."""
+    return F.when(text.contains(_TOKEN_START), F.regexp_replace(text, _TOKEN, MASK)).otherwise(text)
 
 
 def redact(line: Column) -> Column:
-    """The line with its cache password, and then every whole or cut token, masked."""
+    """The line with its cache password, and then its tokens, masked."""
     may_leak = line.startswith(CONFIG_PREFIX) | line.contains(_TOKEN_START)
     return F.when(may_leak, F.regexp_replace(_without_password(line), _TOKEN, MASK)).otherwise(line)
 
 
 def password_count(line: Column) -> Column:
     """How many passwords ``redact`` masks: 0 or 1."""
-    return F.when(_has_password(line), 1).otherwise(0)
+    return F.when(line.startswith(CONFIG_PREFIX) & line.rlike(_PASSWORD), 1).otherwise(0)
 
 
 def token_count(line: Column) -> Column:

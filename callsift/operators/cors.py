@@ -27,12 +27,23 @@ class CorsPolicy:
     methods: tuple[str, ...] = ("GET", "POST", "PUT", "DELETE", "OPTIONS")
     headers: tuple[str, ...] = ("X-API-KEY", "Content-Type", "Authorization")
 
+    def __post_init__(self) -> None:
+        for name, entries in vars(self).items():
+            object.__setattr__(self, name, tuple(entries))
+
 
 DEFAULT_POLICY = CorsPolicy()
 
+_ASKED_METHOD, _ASKED_HEADERS = "access-control-request-method", "access-control-request-headers"
 _POLICY_COLUMNS = ("allowed_origins", "allowed_methods", "allowed_headers")
 
 
+@cache
+def is_preflight() -> Column:
+    """Whether a request is a browser asking for permission, which no policy affects."""
+    return (F.col("method") == "OPTIONS") & (header(_ASKED_METHOD) != "")
+
+
 def classify_cors(requests: DataFrame, policy: CorsPolicy = DEFAULT_POLICY) -> DataFrame:
     """Judge all requests by one policy.
 
@@ -92,12 +103,11 @@ def _origin_listed(origins: Column) -> Column:
 
 
 def _steps(origin_allowed: Column, methods: Column, headers: Column) -> Steps:
-    asked_method, asked_headers = F.col("_asked_method"), F.col("_asked_headers")
     origin, kind, method = F.col("origin"), F.col("cors_kind"), F.col("cors_method")
     preflight = kind == "preflight"
 
     method_allowed = (method == "options") | F.array_contains(methods, method)
-    asked_names = F.split(ascii_lower(asked_headers), "[, ]")
+    asked_names = F.split(ascii_lower(F.col("_asked_headers")), "[, ]")
     unlisted_headers = F.array_except(asked_names, F.concat(headers, F.lit(["", "origin"])))
     headers_allowed = F.array_contains(headers, "*") | (F.size(unlisted_headers) == 0)
     denial = (
@@ -105,16 +115,14 @@ def _steps(origin_allowed: Column, methods: Column, headers: Column) -> Steps:
         .when(~method_allowed, "method")
         .when(preflight & ~headers_allowed, "headers")
     )
-    which_kind = F.when(asked_method != "", "preflight").when(origin != "", "actual")
-    is_options = F.col("method") == "OPTIONS"
+    which_kind = F.when(is_preflight(), "preflight").when(origin != "", "actual").otherwise("none")
     return [
+        {"origin": header("origin")},
+        {"cors_kind": which_kind},
         {
-            "origin": header("origin"),
-            "_asked_method": F.when(is_options, header("access-control-request-method")),
-            "_asked_headers": F.when(is_options, header("access-control-request-headers")),
+            "cors_method": F.when(preflight, header(_ASKED_METHOD)).otherwise(F.col("method")),
+            "_asked_headers": F.when(preflight, header(_ASKED_HEADERS)),
         },
-        {"cors_kind": which_kind.otherwise("none")},
-        {"cors_method": F.when(preflight, asked_method).otherwise(F.col("method"))},
         {"cors_method": ascii_lower(method)},
         {"cors_denial": F.when(kind != "none", denial)},
         {"cors_allowed": (kind != "none") & F.col("cors_denial").isNull()},

@@ -87,6 +87,9 @@ def report_lines(reports: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     first, start = F.col("line_no"), F.col("_start")
     last = first + (F.col("line_count") - 1)
     numbers = F.sequence(start, start + F.least(last - start, F.lit(block_lines - 1)))
-    return reports.withColumn(
-        "_start", F.explode(F.sequence(first, last, F.lit(block_lines).cast("bigint")))
-    ).select("instance_id", first.alias("report_line_no"), F.explode(numbers).alias("line_no"))
+    starts = F.sequence(first, last, F.lit(block_lines).cast("bigint"))
+    return (
+        reports.withColumn("_start", F.explode(starts))
+        .repartition("instance_id", start)
+        .select("instance_id", first.alias("report_line_no"), F.explode(numbers).alias("line_no"))
+    )

@@ -38,15 +38,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     rooted = latest.where(settled)
     while _partly_settled(latest):
         climbing = latest.where(~settled)
-        steps = rooted.unionByName(climbing).toDF("ancestor", "next", "further", "next_settled")
-        for _ in range(JUMPS_PER_PASS):
-            climbing = climbing.join(steps, "ancestor").select(
-                node,
-                F.col("next").alias("ancestor"),
-                (F.col("depth") + F.col("further")).alias("depth"),
-                F.col("next_settled").alias("settled"),
-            )
-        latest = stored(climbing, "roots")
+        latest = stored(climb(climbing, rooted.unionByName(climbing)), "roots")
         rooted = rooted.unionByName(latest.where(settled))
     looped = latest.where(~settled).select(node)
     return rooted.select(node, ancestor.alias("root"), "depth").unionByName(
@@ -54,6 +46,16 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
+def climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+    """One pass of ``find_roots`` over rows of ``id``, ``ancestor``, ``depth`` and ``settled``."""
+    steps = everyone.toDF("ancestor", "next", "further", "next_settled")
+    for _ in range(JUMPS_PER_PASS):
+        climbing = climbing.join(steps, "ancestor").selectExpr(
+            "id", "next AS ancestor", "depth + further AS depth", "next_settled AS settled"
+        )
+    return climbing
+
+
 def _partly_settled(nodes: DataFrame) -> bool:
     return bool(nodes.agg(F.bool_or("settled") & ~F.bool_and("settled")).first()[0])
 

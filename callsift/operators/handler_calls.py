@@ -9,18 +9,21 @@ from __future__ import annotations
 import json
 import traceback
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 from typing import Any, NamedTuple
 
 # What is logged when a handler raises, and what is sent when its result is not JSON.
 FAILURE_PREFIX = "user function error: "
 UNSERIALISABLE_BODY = '{"error":"Error marshalling response"}'
 
+_ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+
 
 @dataclass
 class Request:
-    """One accepted request. ``claims`` are unverified, and empty on a route without tokens."""
+    """One accepted request. Headers, claims and payload are decoded only if a handler asks."""
 
     request_id: int
     ts: datetime
@@ -30,10 +33,25 @@ class Request:
     path: str
     route_id: str
     route_param: str | None
-    headers: dict[str, list[str]]
-    claims: dict[str, Any]
-    body: bytes
     body_read_error: str | None
+    body: bytes = field(repr=False)
+    _headers_json: str = field(repr=False)
+    _claims_json: str = field(repr=False)
+
+    @cached_property
+    def claims(self) -> dict[str, Any]:
+        """The token's unverified claims; empty on a route without tokens."""
+        return json.loads(self._claims_json)
+
+    @cached_property
+    def headers(self) -> dict[str, list[str]]:
+        """The values under each lower-case header name, in the order sent."""
+        merged: dict[str, list[str]] = {}
+        for entry in json.loads(self._headers_json):
+            if entry and entry["name"] is not None:
+                name = entry["name"].encode().lower().decode()
+                merged.setdefault(name, []).append(entry["value"] or "")
+        return merged
 
     def header(self, name: str) -> str:
         """The first value of a header; empty if there is none."""
@@ -62,11 +80,23 @@ class Reply(NamedTuple):
 
 
 def call_handler(
-    handler: Callable[[Request], tuple[int, Any]], fields_json: str, body: bytes | None, debug: bool
+    handler: Callable[[Request], tuple[int, Any]],
+    fields_json: str,
+    headers_json: str | None,
+    claims_json: str | None,
+    body: bytes | None,
+    debug: bool,
 ) -> Reply:
     """Run a handler on one request; whatever goes wrong stays with that request."""
     try:
-        status_code, value = handler(_request(json.loads(fields_json), body))
+        fields = json.loads(fields_json)
+        request = Request(
+            **fields | {"ts": datetime.fromisoformat(fields["ts"])},
+            body=body or b"",
+            _headers_json=headers_json or "[]",
+            _claims_json=claims_json or "{}",
+        )
+        status_code, value = handler(request)
         if not isinstance(status_code, int) or not 100 <= status_code <= 999:
             raise ValueError(f"invalid status code {status_code!r}")
     except (Exception, SystemExit) as failure:
@@ -75,23 +105,12 @@ def call_handler(
             return Reply(500, None, "", message)
         return Reply(500, "text/plain", f"{message}\n{_encodable(traceback.format_exc())}", message)
     try:
-        text = json.dumps(value, ensure_ascii=False, allow_nan=False, separators=(",", ":"))
+        text = _ENCODER.encode(value)
     except Exception:
         return Reply(500, "application/json", UNSERIALISABLE_BODY, None)
     return Reply(int(status_code), "application/json", _encodable(text), None)
 
 
-def _request(fields: dict[str, Any], body: bytes | None) -> Request:
-    headers: dict[str, list[str]] = {}
-    for entry in fields.pop("headers") or ():
-        if entry and entry["name"] is not None:
-            name = entry["name"].encode().lower().decode()
-            headers.setdefault(name, []).append(entry["value"] or "")
-    ts = datetime.fromisoformat(fields.pop("ts"))
-    claims = json.loads(fields.pop("claims_json") or "{}")
-    return Request(**fields, ts=ts, headers=headers, claims=claims, body=body or b"")
-
-
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -25,8 +25,6 @@ _REQUEST_COLUMNS = (
     "path",
     "route_id",
     "route_param",
-    "headers",
-    "claims_json",
     "body_read_error",
 )
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -98,16 +96,20 @@ def apply_handler(
         return by_route.get(request.route_id, for_any_route)(request)
 
     @F.arrow_udf(_REPLY)
-    def run_handler(fields: pa.Array, bodies: pa.Array, debugs: pa.Array) -> pa.Array:
-        rows = zip(fields.to_pylist(), bodies.to_pylist(), debugs.to_pylist())
+    def run_handler(*inputs: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in inputs))
         replies = [None if row[0] is None else call_handler(dispatch, *row) for row in rows]
         return pa.array(replies, _ARROW_REPLY)
 
+    request = [
+        F.to_json(F.struct(*_REQUEST_COLUMNS), _JSON_OPTIONS),
+        F.to_json("headers", _JSON_OPTIONS),
+        F.col("claims_json"),
+        F.col("body"),
+    ]
     # Marked nondeterministic so that the optimizer never copies the call into a filter.
     call = run_handler.asNondeterministic()(
-        F.when(reaches_handler, F.to_json(F.struct(*_REQUEST_COLUMNS), _JSON_OPTIONS)),
-        F.when(reaches_handler, F.col("body")),
-        F.lit(debug),
+        *[F.when(reaches_handler, part) for part in request], F.lit(debug)
     )
     reply = F.col("_reply")
     replied, failure = reply["status_code"].isNotNull(), reply["handler_error"]

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.totals import Total, of_rows, of_totals, over_window
-from callsift.operators.lookup import join_on
+from callsift.functions.totals import Total, of_totals, over_window
+from callsift.operators.lookup import lookup
 from callsift.sources.scratch import checkpointed
 
 
@@ -26,11 +26,10 @@ def exact_percentiles(
     square root of the greatest value, however many rows there are.
     """
     number, found = F.col(value), F.col("_found")
-    counted = checkpointed(
-        df.groupBy(*keys, value)
-        .agg(F.count(value).alias("_found"), *of_rows(totals))
-        .withColumn("_bin", F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double")))))
-    )
+    inputs = {name: column for name, (_, column) in totals.items()}
+    root = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double"))))
+    narrow = checkpointed(df.withColumns(inputs).select(*keys, value, *totals))
+    rows = narrow.withColumn("_bin", root)
 
     group = Window.partitionBy(*keys)
     before, size = F.col("_before"), F.col("_size")
@@ -38,9 +37,9 @@ def exact_percentiles(
         F.lit(list(percents.values())),
         lambda percent: (percent * size).between(before * 100 + 1, (before + found) * 100),
     )
-    wanted_bins = (
-        counted.groupBy(*keys, "_bin")
-        .agg(F.sum(found).alias("_found"), *of_totals(totals))
+    wanted_bins = checkpointed(
+        rows.groupBy(*keys, "_bin")
+        .agg(F.count(value).alias("_found"), *of_totals(totals))
         .withColumns(
             {
                 "_before": F.sum(found).over(group.orderBy("_bin")) - found,
@@ -53,9 +52,10 @@ def exact_percentiles(
     )
 
     in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
-    values = counted.select(*keys, "_bin", value, "_found")
     return (
-        join_on(values, wanted_bins, [*keys, "_bin"], "inner")
+        lookup(rows.drop(*totals), wanted_bins, [*keys, "_bin"], [value], "inner")
+        .groupBy(*wanted_bins.columns, value)
+        .agg(F.count(value).alias("_found"))
         .withColumn("_rank", before + F.sum(found).over(in_bin))
         .groupBy(*keys, *totals)
         .agg(

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from callsift.operators import cors
 from callsift.operators.bearer import validate_bearer
 from callsift.operators.cors import DEFAULT_POLICY, CorsPolicy
-from callsift.operators.routes import (
-    DEFAULT_ROUTES,
-    HEALTH_ROUTE,
-    Route,
-    match_route_table,
-    match_routes,
-)
+from callsift.operators.route_tables import match_route_table
+from callsift.operators.routes import DEFAULT_ROUTES, HEALTH_ROUTE, Route, match_routes
 
 # The methods that the router knows, each outcome's status code, and its plain-text answers.
 KNOWN_METHODS = ("CONNECT", "DELETE", "GET", "HEAD", "OPTIONS", "PATCH", "POST", "PUT", "TRACE")
@@ -64,8 +59,9 @@ def process_requests(
     match = match_route_table if isinstance(routes, DataFrame) else match_routes
     reaches_token = _outcome_before_token().isNull() & F.col("requires_token")
     return (
-        match(classify(requests, policy), routes)
+        match(requests, routes)
         .transform(validate_bearer, only=None if every_token else reaches_token)
+        .transform(classify, policy)
         .withColumn("outcome", outcome())
         .withColumns(_response())
     )
@@ -73,7 +69,7 @@ def process_requests(
 
 @cache
 def outcome() -> Column:
-    """The outcome that follows from a request's CORS, route and token columns."""
+    """The outcome that follows from a request and its route and token columns."""
     return (
         _outcome_before_token()
         .when(F.col("requires_token") & ~F.col("token_accepted"), "unauthorized")
@@ -94,7 +90,7 @@ def has_outcome(name: str) -> Column:
 @cache
 def _outcome_before_token() -> Column:
     return (
-        F.when(F.col("cors_kind") == "preflight", "preflight")
+        F.when(cors.is_preflight(), "preflight")
         .when(~F.col("method").isin(*KNOWN_METHODS), "method_not_allowed")
         .when(F.col("route_id") == HEALTH_ROUTE, "health")
     )

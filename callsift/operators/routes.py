@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import non_empty, string_array
-from callsift.operators import lookup
 from callsift.operators.columns import Steps, with_steps
 
 
@@ -29,6 +28,10 @@ class Route:
     requires_token: bool = False
     has_handler: bool = True
 
+    def __post_init__(self) -> None:
+        if self.methods is not None:
+            object.__setattr__(self, "methods", tuple(self.methods))
+
 
 HEALTH_ROUTE = "health"
 HEALTH_PREFIX = "/health/"
@@ -41,12 +44,7 @@ DEFAULT_ROUTES = (
 )
 
 # Anchors a rule's regex. The empty group at the end gives every pattern a group 1 to extract.
-_WHOLE_PATH = r"(?s)\A(?:%s)()\z"
-
-# Plain characters at the start of a regex that no repeat mark makes optional.
-_LITERAL_START = r"\A(?:[\w/-](?![*?{]))*+"
-# A group that holds only plain characters and simple classes, so its bars are its own.
-_PLAIN_GROUP = r"\((?:[\w/.*+?:|-]|\[\^?[\w/-]+\])*+\)"
+WHOLE_PATH = r"(?s)\A(?:%s)()\z"
 
 
 def match_routes(requests: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES) -> DataFrame:
@@ -65,7 +63,7 @@ def _route_steps(routes: tuple[Route, ...]) -> Steps:
     position = F.when(F.lit(False), F.lit(None).cast("int"))
     parameter = F.when(F.lit(False), F.lit(None).cast("string"))
     for index, route in enumerate(routes):
-        pattern = _WHOLE_PATH % route.path_regex
+        pattern = WHOLE_PATH % route.path_regex
         is_literal = re.escape(route.path_regex) == route.path_regex
         matches = path == route.path_regex if is_literal else path.rlike(pattern)
         position = position.when(matches, index)
@@ -76,101 +74,7 @@ def _route_steps(routes: tuple[Route, ...]) -> Steps:
         "array<struct<route_id:string,methods:array<string>,"
         "requires_token:boolean,has_handler:boolean>>"
     )
-    return [{"_route": position}, _labels(F.get(rules, F.col("_route")), parameter)]
-
-
-def match_route_table(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label each request with the winning rule of its own function; see ``match_routes``.
-
-    The lowest ``priority`` wins, then the lowest ``rule_id``, which is added as a column too. A
-    rule whose regex is invalid matches nothing.
-
-    A rule table that measures small travels to the requests, which are never shuffled. A larger
-    one is joined to the distinct paths, and the winners are joined back.
-    """
-    usable = usable_rules(rules)
-    choose = _winner_from_broadcast if lookup.fits_broadcast(usable) else _winner_from_join
-    rule = F.col("rule")
-    parameter = F.when(~rule["is_literal"], _first_group(rule))
-    return (
-        choose(requests, usable)
-        .withColumns({"rule_id": rule["rule_id"], **_labels(rule, parameter)})
-        .drop("rule")
-    )
-
-
-def usable_rules(rules: DataFrame) -> DataFrame:
-    """``function_name`` and a ``rule`` struct per valid rule; the structs sort in winning order.
-
-    Spark compiles a regex that comes from a column anew for nearly every row. So each rule also
-    carries the literal text that its matches start with, which rules out most paths at once.
-    """
-    regex = F.col("path_regex")
-    pattern = F.format_string(_WHOLE_PATH, regex)
-    has_outer_alternative = F.regexp_replace(regex, _PLAIN_GROUP, "").contains("|")
-    prefix = F.when(has_outer_alternative, "").otherwise(F.regexp_extract(regex, _LITERAL_START, 0))
-    rule = F.struct(
-        "priority",
-        "rule_id",
-        "route_id",
-        "methods",
-        "requires_token",
-        "has_handler",
-        pattern.alias("pattern"),
-        prefix.alias("prefix"),
-        (prefix == regex).alias("is_literal"),
-    )
-    valid = _compiles(regex) & _compiles(pattern)
-    return rules.where(valid).select("function_name", rule.alias("rule"))
-
-
-def matching_rules(targets: DataFrame, usable: DataFrame) -> DataFrame:
-    """Each row of ``targets`` (``function_name``, ``path``) with every ``rule`` that matches it."""
-    return lookup.lookup(
-        targets, usable, ["function_name"], ["path"], "inner", _matches(F.col("rule"))
-    )
-
-
-def _winner_from_broadcast(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    in_order = usable.groupBy("function_name").agg(
-        F.sort_array(F.collect_list("rule")).alias("_rules")
-    )
-    first_match = F.aggregate(
-        "_rules",
-        F.get("_rules", -1),
-        lambda found, rule: F.coalesce(found, F.when(_matches(rule), rule)),
-    )
-    return (
-        lookup.join_on(requests, F.broadcast(in_order), ["function_name"])
-        .withColumn("rule", first_match)
-        .drop("_rules")
-    )
-
-
-def _winner_from_join(requests: DataFrame, usable: DataFrame) -> DataFrame:
-    keys = ["function_name", "path", "_part"]
-    spread = lookup.salted(requests, ["request_id"]).withColumnRenamed("_salt", "_part")
-    winners = (
-        matching_rules(spread.select(*keys).distinct(), usable)
-        .groupBy(*keys)
-        .agg(F.min("rule").alias("rule"))
-    )
-    return lookup.join_on(spread, winners, keys).drop("_part")
-
-
-def _compiles(regex: Column) -> Column:
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNotNull()
-
-
-def _matches(rule: Column) -> Column:
-    path = F.col("path")
-    return F.when(rule["is_literal"], path == rule["prefix"]).otherwise(
-        path.startswith(rule["prefix"]) & F.regexp_like(path, rule["pattern"])
-    )
-
-
-def _first_group(rule: Column) -> Column:
-    return F.call_function("regexp_extract", F.col("path"), rule["pattern"], F.lit(1))
+    return [{"_route": position}, route_labels(F.get(rules, F.col("_route")), parameter)]
 
 
 def _rule_literal(route: Route) -> Column:
@@ -183,7 +87,8 @@ def _rule_literal(route: Route) -> Column:
     )
 
 
-def _labels(rule: Column, parameter: Column) -> dict[str, Column]:
+def route_labels(rule: Column, parameter: Column) -> dict[str, Column]:
+    """The route columns, from a struct with the winning rule's fields or null."""
     listed = F.array_contains(rule["methods"], F.col("method")).eqNullSafe(True)
     return {
         "route_id": rule["route_id"],

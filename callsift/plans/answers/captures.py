@@ -15,7 +15,7 @@ from callsift.plans.answers.requests import RESPONSE_COLUMNS
 from callsift.sources import captures, schemas
 from callsift.sources.merged_table import MergedTable, partitions_of
 from callsift.sources.responses import write_responses
-from callsift.sources.scratch import checkpointed, new_folder, stored
+from callsift.sources.scratch import checkpointed, new_folder, temporary_folder
 from callsift.sources.tables import load, together, write_table
 
 INVALID_LINES = "reason string, lines bigint"
@@ -27,28 +27,35 @@ _LATEST_RESPONSES = (
 
 
 def ingest_lines(lines: DataFrame, output: str, stored_at: datetime | None = None) -> DataFrame:
-    """Load capture lines, and return every line's ``verdict`` with the request that it records.
+    """Load capture lines, and return each line's ``verdict`` with an outline of its request.
 
-    Under ``output`` it writes ``requests.parquet`` (each request's last valid recording), so that
-    ``output`` can serve other jobs as their data folder, and ``quarantine`` (where the invalid
-    lines are, without their text, which may hold tokens). A rerun replaces both. Lines do not say
-    when they were stored: that is ``stored_at``, or else the request's own time.
+    Under ``output`` it writes ``requests.parquet`` (each request's last valid recording, so that
+    other jobs can take ``output`` as their data folder), ``quarantine`` (where the invalid lines
+    are, without their text, which may hold tokens) and ``verdicts``. A rerun replaces them. Lines
+    do not say when they were stored: that is ``stored_at``, or else the request's own time.
     """
-    judged = captures.with_verdict(stored(captures.check_lines(lines), "checked-lines"))
-    requests = (
-        judged.where(F.col("verdict") == "loaded")
-        .withColumn("stored_at", F.col("ts") if stored_at is None else time_literal(stored_at))
-        .select(*StructType.fromDDL(schemas.REQUESTS).names)
-    )
-    invalid = judged.where(~captures.is_valid()).select(
-        "file_name", "line_id", F.col("fault").alias("verdict")
-    )
-    together(
-        lines.sparkSession,
-        lambda: write_table(requests, f"{output}/requests.parquet"),
-        lambda: write_table(invalid, f"{output}/quarantine"),
-    )
-    return judged
+    spark, valid = lines.sparkSession, captures.is_valid()
+    with temporary_folder(spark, "ingest") as work:
+        checked = write_table(captures.check_lines(lines), f"{work}/checked")
+        judged = captures.with_verdict(checked)
+        requests = (
+            judged.where(F.col("verdict") == "loaded")
+            .withColumn("stored_at", F.col("ts") if stored_at is None else time_literal(stored_at))
+            .select(*StructType.fromDDL(schemas.REQUESTS).names)
+        )
+        invalid = checked.where(~valid).selectExpr("file_name", "line_id", "fault AS verdict")
+        verdicts = judged.select(
+            *("line_id", "verdict", "request_id", "ts", "method", "path"),
+            F.when(valid, F.zeroifnull(F.array_size("headers"))).alias("header_count"),
+            F.when(valid, byte_length(F.col("body"))).alias("body_bytes"),
+        )
+        *_, stored_verdicts = together(
+            spark,
+            lambda: write_table(requests, f"{output}/requests.parquet"),
+            lambda: write_table(invalid, f"{output}/quarantine"),
+            lambda: write_table(verdicts, f"{output}/verdicts"),
+        )
+    return stored_verdicts
 
 
 def ingest_capture_files(
@@ -56,17 +63,7 @@ def ingest_capture_files(
 ) -> DataFrame:
     """Load the recorded capture lines; one row per line says what became of it."""
     lines = load(spark, data_dir, "capture_lines")
-    valid = captures.is_valid()
-    return ingest_lines(lines, output or new_folder(spark, "ingest")).select(
-        "line_id",
-        "verdict",
-        "request_id",
-        "ts",
-        "method",
-        "path",
-        F.when(valid, F.zeroifnull(F.array_size("headers"))).alias("header_count"),
-        F.when(valid, byte_length(F.col("body"))).alias("body_bytes"),
-    )
+    return ingest_lines(lines, output or new_folder(spark, "ingested"))
 
 
 def answer_capture_files(
@@ -96,9 +93,10 @@ def capture_files_to_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Put the recorded capture lines back into text files, and answer those as JSON Lines."""
-    files = new_folder(spark, "capture-files")
-    load(spark, data_dir, "capture_lines").select("line").dropna().write.text(files)
-    responses = answer_capture_files(spark, files, output or new_folder(spark, "responses"))
+    with temporary_folder(spark, "capture-files") as files:
+        lines = load(spark, data_dir, "capture_lines").select("line").dropna()
+        lines.write.mode("append").text(files)
+        responses = answer_capture_files(spark, files, output or new_folder(spark, "responses"))
     return responses.select(*RESPONSE_COLUMNS)
 
 

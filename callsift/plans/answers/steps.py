@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.json_values import JsonField
 from callsift.functions.text import byte_length
-from callsift.operators import bearer, call_logs, cors, router, routes
+from callsift.operators import bearer, call_logs, cors, route_tables, router, routes
 from callsift.operators.copies import distinct_requests
 from callsift.operators.headers import merge_headers
 from callsift.sources import tables
@@ -96,7 +96,7 @@ def match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_route_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule of its own function's route table that wins each request, if any."""
-    matched = routes.match_route_table(
+    matched = route_tables.match_route_table(
         load(spark, data_dir, "requests"), load(spark, data_dir, "route_rules")
     )
     return matched.select("request_id", "rule_id", *_ROUTE_COLUMNS)

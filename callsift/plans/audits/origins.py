@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.text import ascii_lower
+from callsift.operators.columns import computed_once
 from callsift.operators.copies import distinct_requests
+from callsift.operators.cors import classify_cors_by_policy
 from callsift.operators.router import has_outcome, process_requests
 from callsift.sources.tables import load
 
@@ -17,18 +19,17 @@ def cors_denial_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Only browsers enforce a denial, so ``handled_anyway`` counts the denied calls that still reached
     a handler. ``origin`` is in lower case, and empty for a preflight that names none.
     """
-    answered = process_requests(
-        load(spark, data_dir, "requests"),
-        load(spark, data_dir, "route_rules"),
-        load(spark, data_dir, "cors_policies"),
-    )
+    judged = classify_cors_by_policy(
+        load(spark, data_dir, "requests"), load(spark, data_dir, "cors_policies")
+    ).withColumn("denial", computed_once(F.col("cors_denial")))
+    # No policy changes an outcome, so only the denied requests need to be routed.
     denied = distinct_requests(
-        answered.where(F.col("cors_denial").isNotNull()),
+        process_requests(judged.dropna(subset=["denial"]), load(spark, data_dir, "route_rules")),
         "ts",
         "function_name",
         "peer_ip",
         ascii_lower(F.col("origin")).alias("origin"),
-        F.col("cors_denial").alias("denial"),
+        "denial",
         (F.col("cors_kind") == "preflight").alias("preflight"),
         has_outcome("handled").alias("handled"),
     )

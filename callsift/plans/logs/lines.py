@@ -14,11 +14,12 @@ from callsift.operators import crashes
 from callsift.operators.copies import distinct_lines
 from callsift.operators.log_lines import access_entries, with_access_entry, with_record
 from callsift.operators.lookup import fits_broadcast
-from callsift.sources.scratch import checkpointed, new_folder, stored
+from callsift.sources.scratch import checkpointed, new_folder, temporary_folder
 from callsift.sources.tables import load, together, write_table
 
 LINE_KEY = ["instance_id", "line_no"]
 _ORIGIN = [*LINE_KEY, "ts", "function_name"]
+_RECORD = ["level", "message", "client_error", "error_detail"]
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,33 +55,41 @@ def split_logs(lines: DataFrame, output: str) -> DataFrame:
     text) and ``unrecognised`` (start-up lines and all the rest). Passwords and tokens are masked in
     all that is written, but not in the returned lines. A rerun replaces the tables.
     """
-    reports = _redacted(crashes.assemble_crash_reports(lines), "cause", "site")
+    spark, kind = lines.sparkSession, F.col("kind")
+    reports = crashes.assemble_crash_reports(lines).withColumns(
+        {name: secrets.redact(F.col(name)) for name in ("cause", "site")}
+    )
     classified = classify_lines(lines, write_table(reports, f"{output}/crashes"))
 
-    kind = F.col("kind")
-    record_columns = ["level", "message", "client_error", "error_detail"]
-    flat = (
-        classified.select("*", "access.*")
-        .drop("access")
-        .withColumn("line", F.when(~kind.isin("access", "record"), F.col("line")))
-    )
     # Parsed once into a folder per kind, so that each table is a plain copy of its own part.
-    clean = stored(
-        _redacted(flat, "line", "method", "path", "peer_ip", *record_columns), "lines", ["kind"]
-    )
+    with temporary_folder(spark, "split") as work:
+        by_kind = write_table(without_secrets(classified), f"{work}/lines", split_by=["kind"])
+
+        def write(name: str, kinds: list[str], columns: list[str]) -> None:
+            rows = by_kind.where(kind.isin(kinds)).select(*_ORIGIN, *columns)
+            write_table(rows, f"{output}/{name}")
+
+        together(
+            spark,
+            lambda: write("access", ["access"], classified.select("access.*").columns),
+            lambda: write("records", ["record"], _RECORD),
+            lambda: write("crash_lines", ["crash"], ["report_line_no", "line"]),
+            lambda: write("unrecognised", ["config", "other"], ["kind", "line"]),
+        )
+    return classified
 
-    def table(name: str, kinds: list[str], columns: list[str]):
-        rows = clean.where(kind.isin(kinds)).select(*_ORIGIN, *columns)
-        return lambda: write_table(rows, f"{output}/{name}")
 
-    together(
-        lines.sparkSession,
-        table("access", ["access"], classified.select("access.*").columns),
-        table("records", ["record"], record_columns),
-        table("crash_lines", ["crash"], ["report_line_no", "line"]),
-        table("unrecognised", ["config", "other"], ["kind", "line"]),
+def without_secrets(classified: DataFrame) -> DataFrame:
+    """Classified lines as flat, masked columns; ``line`` stays only where it was not parsed."""
+    unparsed = F.when(~F.col("kind").isin("access", "record"), F.col("line"))
+    fields = ("method", "path", "peer_ip", "level", "client_error", "error_detail")
+    return (
+        classified.select("*", "access.*")
+        .drop("access")
+        .withColumns({name: secrets.mask_tokens(F.col(name)) for name in fields})
+        .withColumn("message", secrets.redact(F.col("message")))
+        .withColumn("line", secrets.redact(unparsed))
     )
-    return classified
 
 
 def split_instance_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -149,7 +158,3 @@ def search_logs(
         is_hit.eqNullSafe(True).alias("is_hit"),
         secrets.redact(F.col("line")).alias("clean_line"),
     )
-
-
-def _redacted(df: DataFrame, *names: str) -> DataFrame:
-    return df.withColumns({name: secrets.redact(F.col(name)) for name in names})

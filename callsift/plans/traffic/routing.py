@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.operators import router
 from callsift.operators.bearer import subject
 from callsift.operators.copies import distinct_requests
-from callsift.operators.routes import match_route_table, matching_rules, usable_rules
+from callsift.operators.route_tables import match_route_table, matching_rules
 from callsift.sources.tables import load
 
 _NUMERIC_SEGMENT = r"(?<![^/])[0-9]++(?![^/])"
@@ -51,12 +51,12 @@ def route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*target)
         .agg(F.count("*").alias("requests"), F.max("ts").alias("last_ts"))
     )
-    in_order = Window.partitionBy(*target).orderBy("rule.priority", "rule.rule_id")
+    in_order = Window.partitionBy(*target).orderBy("priority", "rule_id")
     wins = F.col("place") == 1
     usage = (
-        matching_rules(targets, usable_rules(rules))
+        matching_rules(targets, rules)
         .withColumn("place", F.row_number().over(in_order))
-        .groupBy(F.col("rule.rule_id").alias("rule_id"))
+        .groupBy("rule_id")
         .agg(
             F.sum("requests").alias("matched"),
             F.sum(F.when(wins, F.col("requests"))).alias("won"),

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recordings compress well and are costly to parse, so small files are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method; a stage that needs one is faster without fusing.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsift.sources.files import Folder
 from callsift.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,19 +36,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder under the shared one, and remove it again when the block ends."""
+    path = new_folder(spark, label)
+    Folder(spark, path).create()
+    try:
+        yield path
+    finally:
+        parent, _, name = path.rpartition("/")
+        Folder(spark, parent).remove(name)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that read it more than once."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def stored(df: DataFrame, label: str, split_by: Sequence[str] = ()) -> DataFrame:
+def stored(df: DataFrame, label: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table.
 
     Readers can skip columns, and the planner sees its true size. Loops need that: a checkpoint
     inherits its plan's size estimate, which every further join multiplies.
     """
-    return write_table(df, new_folder(df.sparkSession, label), split_by=split_by)
+    return write_table(df, new_folder(df.sparkSession, label))
 
 
 @contextmanager

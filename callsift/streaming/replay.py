@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.sources.files import Folder
-from callsift.sources.scratch import new_folder
+from callsift.sources.scratch import new_folder, temporary_folder
 from callsift.sources.tables import in_time_order, load, table_path
 from callsift.streaming.runtime import StreamSettings
 
@@ -33,17 +33,14 @@ def replay(
     After each delivery of files the job is started from its saved progress, takes them as one
     batch and stops.
     """
-    work = new_folder(spark, "replay")
     size = Folder(spark, table_path(data_dir, table)).size()
     needed = math.ceil(size / BYTES_PER_STATE_PARTITION)
-    settings = StreamSettings(
-        source=f"{work}/arrivals",
-        output=f"{work}/output",
-        progress=f"{work}/progress",
-        state_partitions=max(1, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))),
-        horizon=horizon,
-    )
-    for delivery in in_time_order(load(spark, data_dir, table), arrival, DELIVERIES):
-        delivery.write.mode("append").parquet(settings.source)
-        start_job(spark, settings).awaitTermination()
+    partitions = max(1, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    work = new_folder(spark, "replay")
+    with temporary_folder(spark, "arrivals") as source:
+        folders = source, f"{work}/output", f"{work}/progress"
+        settings = StreamSettings(*folders, state_partitions=partitions, horizon=horizon)
+        for delivery in in_time_order(load(spark, data_dir, table), arrival, DELIVERIES):
+            delivery.write.mode("append").parquet(source)
+            start_job(spark, settings).awaitTermination()
     return settings.output

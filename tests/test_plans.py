@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsift.catalog import QUERIES
+from callsift.operators.crashes import assemble_crash_reports
 from callsift.operators.envelopes import process_invocations
+from callsift.operators.graphs import JUMPS_PER_PASS, climb
+from callsift.operators.peer_profiles import peer_features
 from callsift.operators.router import process_requests
+from callsift.plans.logs.lines import classify_lines, without_secrets
+from callsift.sources.captures import check_lines, is_valid
 from callsift.sources.responses import storable
+from callsift.sources.schemas import TABLES
 from callsift.sources.tables import load
 
 
@@ -85,3 +91,34 @@ def test_reports_scan_and_parse_once_and_shuffle_nothing_wide(session, recorded,
 def test_top_rows_are_chosen_before_the_shuffle(session, recorded, plan_of, name):
     plan = plan_of(QUERIES[name](session, recorded("sf0.001")))
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(session, recorded, capsys):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = {name: load(session, recorded("sf0.001"), name) for name in TABLES}
+    lines = tables["log_lines"]
+    captured = check_lines(tables["capture_lines"]).where(is_valid())
+    stages = {
+        "router": storable(process_requests(tables["requests"])),
+        "configured router": storable(
+            process_requests(tables["requests"], tables["route_rules"], tables["cors_policies"])
+        ),
+        "captures": storable(process_requests(captured)),
+        "log split": without_secrets(classify_lines(lines, assemble_crash_reports(lines))),
+        "features": peer_features(tables["requests"]),
+    }
+    sizes = {}
+    for name, df in stages.items():
+        df.explain("codegen")
+        sizes[name] = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert max(sizes.values()) < 8000, str(sizes)
+
+
+def test_adaptive_execution_splits_a_popular_ancestor(session, plan_of):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    nodes = session.range(100_000).selectExpr(
+        "id", "if(id % 50 = 0, id, 1) AS ancestor", "1L AS depth", "false AS settled"
+    )
+    assert plan_of(climb(nodes, nodes)).count("SortMergeJoin(skew=true)") == JUMPS_PER_PASS

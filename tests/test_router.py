@@ -10,8 +10,9 @@ from callsift.functions.headers import header
 from callsift.operators import lookup
 from callsift.operators.cors import CorsPolicy, classify_cors, classify_cors_by_policy
 from callsift.operators.headers import merge_headers
+from callsift.operators.route_tables import match_route_table
 from callsift.operators.router import process_requests
-from callsift.operators.routes import Route, match_route_table, match_routes
+from callsift.operators.routes import Route, match_routes
 from tests import builders as b
 
 URL = "/v1/template/url"
@@ -140,6 +141,16 @@ def test_lowest_priority_then_lowest_id_wins_whatever_the_method(frame, either_j
     ]
 
 
+def test_a_repeated_group_meets_a_very_long_path(frame, either_join):
+    rules = [b.rule(1, "(/a|/b)+/end"), b.rule(2, "(?:/[a-z]+)*"), b.rule(3, "/(.).*")]
+    paths = ["/a/b/end", "/a/b" * 50_000 + "/end", "/c" * 100_000, "/c" * 100_000 + "7"]
+    rows = [b.request(n, path=path) for n, path in enumerate(paths)]
+    rows.append(b.request(9, path=paths[1], function_name="without rules"))
+    df = match_route_table(frame("requests", rows), frame("route_rules", rules))
+    expected = [(1, "/b"), (1, "/b"), (2, None), (3, "c"), (None, None)]
+    assert b.in_order(df, "request_id", "rule_id", "route_param") == expected
+
+
 def test_no_character_outside_ascii_passes_for_a_letter_of_a_header_name(spark):
     def has_case(character):
         return character.lower() != character or character.upper() != character

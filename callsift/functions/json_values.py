@@ -26,14 +26,17 @@ def parse_strictly(text: Column) -> Column:
 
     Spark's parser is strict but ignores whatever follows the first value. Nothing does if the text
     fits as the only value both in an array and in an object, since what may follow a value in the
-    one is an error in the other. An object whose only closing brace comes last needs no such test.
+    one is an error in the other. Most objects are spared one of these passes or both.
     """
 
     def fits(before: str, after: str) -> Column:
         return F.json_array_length(F.concat(F.lit(before), text, F.lit(after))).eqNullSafe(1)
 
-    flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
-    return F.try_parse_json(F.when(flat_object | (fits("[", "]") & fits('[{"":', "}]")), text))
+    opens_object = text.startswith("{")
+    closes_only_at_end = opens_object & (F.instr(text, "}") == F.length(text))
+    cannot_close_array = opens_object & ~text.rlike(r"\}\s*\]")
+    alone = closes_only_at_end | (fits("[", "]") & (cannot_close_array | fits('[{"":', "}]")))
+    return F.try_parse_json(F.when(alone, text))
 
 
 def read_as(sql_type: str, value: Column, *keys: str) -> Column:
@@ -93,21 +96,30 @@ def as_json(value: Column, *keys: str) -> Column:
     return F.to_json(member(value, *keys))
 
 
-def members(value: Column, *keys: str) -> Column:
-    """An object's members as ``map<string,variant>``."""
-    return read_as("map<string,variant>", value, *keys)
+def type_name(value: Column, *keys: str) -> Column:
+    """``string``, ``number``, ``boolean``, ``array``, ``object`` or, also if absent, ``null``."""
+    return _type_name(read_as("binary", value, *keys), read_as("string", value, *keys))
 
 
-def type_name(value: Column, *keys: str) -> Column:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    itself = member(value, *keys)
+def member_types(value: Column) -> Column:
+    """An object's members as an array of their ``name`` and their ``type_name``."""
+
+    def typed(strict: Column, lenient: Column) -> Column:
+        kind = _type_name(strict["value"], lenient)
+        return F.struct(strict["key"].alias("name"), kind.alias("type_name"))
+
+    strings, texts = read_as("map<string,binary>", value), read_as("map<string,string>", value)
+    return F.zip_with(F.map_entries(strings), F.map_values(texts), typed)
+
+
+def _type_name(if_string: Column, text: Column) -> Column:
     return (
-        F.when(as_string(value, *keys).isNotNull(), "string")
-        .when(is_object(value, *keys), "object")
-        .when(read_as("array<binary>", value, *keys).isNotNull(), "array")
-        .when(F.is_variant_null(itself), "null")
-        .when(F.schema_of_variant(itself) == "BOOLEAN", "boolean")
-        .when(itself.isNotNull(), "number")
+        F.when(if_string.isNotNull(), "string")
+        .when(text.isNull(), "null")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 

@@ -60,7 +60,8 @@ def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     return (
         links.select(F.inline(both_ways))
         .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        # A full order, so that a retried task cuts the same chunks as the one that was lost.
+        .sortWithinPartitions("node", "neighbour")
         .select(
             "node",
             F.xxhash64(F.lit(seed), "node").alias("rank"),

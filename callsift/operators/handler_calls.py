@@ -1,7 +1,6 @@
 """What a user's handler receives, and how one call to it becomes a response.
 
-This is the part of ``apply_handler`` that runs in the Python workers. It needs only the standard
-library and travels with the job, so workers need not have this package installed.
+This is the part of ``apply_handler`` that runs in the Python workers.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from datetime import datetime
 from functools import cached_property
 from typing import Any, NamedTuple
 
+import pyarrow as pa
+
 # What is logged when a handler raises, and what is sent when its result is not JSON.
 FAILURE_PREFIX = "user function error: "
 UNSERIALISABLE_BODY = '{"error":"Error marshalling response"}'
@@ -35,19 +36,19 @@ class Request:
     route_param: str | None
     body_read_error: str | None
     body: bytes = field(repr=False)
-    _headers_json: str = field(repr=False)
-    _claims_json: str = field(repr=False)
+    _claims_json: str | None = field(repr=False)
+    _header_entries: pa.ListScalar = field(repr=False)
 
     @cached_property
     def claims(self) -> dict[str, Any]:
         """The token's unverified claims; empty on a route without tokens."""
-        return json.loads(self._claims_json)
+        return json.loads(self._claims_json or "{}")
 
     @cached_property
     def headers(self) -> dict[str, list[str]]:
         """The values under each lower-case header name, in the order sent."""
         merged: dict[str, list[str]] = {}
-        for entry in json.loads(self._headers_json):
+        for entry in self._header_entries.as_py() or ():
             if entry and entry["name"] is not None:
                 name = entry["name"].encode().lower().decode()
                 merged.setdefault(name, []).append(entry["value"] or "")
@@ -80,22 +81,10 @@ class Reply(NamedTuple):
 
 
 def call_handler(
-    handler: Callable[[Request], tuple[int, Any]],
-    fields_json: str,
-    headers_json: str | None,
-    claims_json: str | None,
-    body: bytes | None,
-    debug: bool,
+    handler: Callable[[Request], tuple[int, Any]], request: Request, debug: bool
 ) -> Reply:
     """Run a handler on one request; whatever goes wrong stays with that request."""
     try:
-        fields = json.loads(fields_json)
-        request = Request(
-            **fields | {"ts": datetime.fromisoformat(fields["ts"])},
-            body=body or b"",
-            _headers_json=headers_json or "[]",
-            _claims_json=claims_json or "{}",
-        )
         status_code, value = handler(request)
         if not isinstance(status_code, int) or not 100 <= status_code <= 999:
             raise ValueError(f"invalid status code {status_code!r}")

@@ -16,9 +16,7 @@ from callsift.operators.router import has_outcome
 
 Handler = Callable[..., tuple[int, Any]]
 
-_REQUEST_COLUMNS = (
-    "request_id",
-    "ts",
+_TEXT_FIELDS = (
     "function_name",
     "peer_ip",
     "method",
@@ -27,7 +25,6 @@ _REQUEST_COLUMNS = (
     "route_param",
     "body_read_error",
 )
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _REPLY = "status_code int, content_type string, response_body string, handler_error string"
 _ARROW_REPLY = pa.struct(
     [
@@ -96,21 +93,25 @@ def apply_handler(
         return by_route.get(request.route_id, for_any_route)(request)
 
     @F.arrow_udf(_REPLY)
-    def run_handler(*inputs: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in inputs))
-        replies = [None if row[0] is None else call_handler(dispatch, *row) for row in rows]
+    def run_handler(requests: pa.Array, debugs: pa.Array) -> pa.Array:
+        accepted = requests.is_valid()
+        *flat, headers = requests.filter(accepted).flatten()
+        calls = map(Request, *map(_as_list, flat), headers)
+        answers = map(partial(call_handler, dispatch), calls, _as_list(debugs.filter(accepted)))
+        replies = [next(answers) if is_accepted else None for is_accepted in _as_list(accepted)]
         return pa.array(replies, _ARROW_REPLY)
 
-    request = [
-        F.to_json(F.struct(*_REQUEST_COLUMNS), _JSON_OPTIONS),
-        F.to_json("headers", _JSON_OPTIONS),
-        F.col("claims_json"),
-        F.col("body"),
-    ]
-    # Marked nondeterministic so that the optimizer never copies the call into a filter.
-    call = run_handler.asNondeterministic()(
-        *[F.when(reaches_handler, part) for part in request], F.lit(debug)
+    # In the order of Request's fields. Invalid UTF-8 would fail the whole batch in Python.
+    request = F.struct(
+        "request_id",
+        "ts",
+        *[F.make_valid_utf8(name).alias(name) for name in _TEXT_FIELDS],
+        F.coalesce("body", F.lit(b"")).alias("body"),
+        "claims_json",
+        "headers",
     )
+    # Marked nondeterministic so that the optimizer never copies the call into a filter.
+    call = run_handler.asNondeterministic()(F.when(reaches_handler, request), F.lit(debug))
     reply = F.col("_reply")
     replied, failure = reply["status_code"].isNotNull(), reply["handler_error"]
     response = {
@@ -125,6 +126,11 @@ def apply_handler(
     )
 
 
+def _as_list(column: pa.Array) -> list:
+    # Several times faster than to_pylist, which makes an Arrow scalar of every value.
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _takes(handler: Handler, count: int) -> bool:
     try:
         inspect.signature(handler).bind(*[None] * count)

@@ -151,14 +151,11 @@ def shared_tokens(
 def claim_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level claims callers send, with which JSON types, how often and since when."""
     claims = F.col("claims")
-    types = F.transform_values(
-        json_values.members(claims), lambda _, value: json_values.type_name(value)
-    )
     requests = distinct_requests(
         validate_bearer(load(spark, data_dir, "requests")).where(claims.isNotNull()),
         "ts",
         fingerprint(F.col("token")).alias("token"),
-        computed_once(F.map_entries(types)).alias("types"),
+        computed_once(json_values.member_types(claims)).alias("types"),
     )
     # A token has one set of claims, so counting per token first needs no distinct count later.
     per_token = requests.groupBy("token", "types").agg(

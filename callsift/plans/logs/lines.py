@@ -40,7 +40,7 @@ def classify_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        lines.distinct()
+        lines.dropDuplicates(LINE_KEY)
         .join(crashes.report_lines(reports), LINE_KEY, "left")
         .transform(with_access_entry)
         .transform(with_record)

@@ -14,132 +14,133 @@ from callsift.operators.router import KNOWN_METHODS, has_outcome, process_reques
 from callsift.sources.scratch import checkpointed
 from callsift.sources.tables import load
 
-ANY_SEGMENT = "[^/]+"
+# A free segment does not start with a dot, which keeps out dot files and traversal.
+FREE_SEGMENT = "[^/.][^/]*"
 # A pattern with free segments keeps between one and this many fixed ones in front of them.
 MAX_FIXED_SEGMENTS = 4
 
-_NUMBER, _HEX_ID = "[0-9]+", "[0-9a-fA-F-]+"
+_NUMBER, _UUID = "[0-9]+", "-".join(["[0-9a-f]+"] * 5)
 # Paths that no route should be written for: dot files and traversal, empty segments, a trailing
 # slash, white space, control characters and escapes.
-_SUSPECT_PATH = r"\A(?!/)|/\.|//|/\z|[\s\p{Cntrl}%]"
+_SUSPECT_PATH = r"\A(?!/)|/\.|//|./\z|[\s\p{Cntrl}%]"
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What it takes to call an address a scanner, and to propose a rule."""
 
-    # A scanner tries this many kinds of unmatched path (or never returns to one), and less than
+    # A scanner tries this many kinds of unmatched path (or hardly returns to one), and less than
     # this share of its requests are orderly: answered well, or sent with a well-formed token.
     scanner_paths: int = 3
     scanner_orderly_share: float = 0.5
-    # A rule needs this many real callers, and this share of its function's real unmatched requests.
+    # A rule needs this many real callers, and this share of all its function's real requests.
     callers: int = 3
     request_share: float = 0.01
     # At most this share of the requests that a rule would admit may come from scanners.
-    scanner_share: float = 0.1
+    scanner_share: float = 0.2
 
 
 def patterns(path: Column) -> Column:
-    """The regexes that could be proposed for a path, the narrowest first.
+    """The regexes that match a path and could be proposed for it, the narrowest first.
 
-    The first has classes for numbers and hexadecimal ids. The others keep fewer and fewer leading
-    segments, and leave the remaining ones free.
+    The first has classes for numbers and UUIDs. The others keep fewer and fewer leading segments,
+    and leave the remaining ones free.
     """
 
     def generalised(segment: Column) -> Column:
         return (
-            F.when(segment.rlike(r"\A[0-9]+\z"), _NUMBER)
-            .when(segment.rlike(r"\A(?=.*[0-9])[0-9a-fA-F-]{8,}\z"), _HEX_ID)
+            F.when(segment.rlike(rf"\A{_NUMBER}\z"), _NUMBER)
+            .when(segment.rlike(rf"\A{_UUID}\z"), _UUID)
             .otherwise(F.regexp_replace(segment, r"[.*+?()\[\]{}|^$\\]", r"\\$0"))
         )
 
-    # The text before the first slash is segment 0, and is always kept.
-    segments = F.transform(F.split(path, "/", -1), generalised)
+    def as_regex(text: Column) -> Column:
+        return F.array_join(F.transform(F.split(text, "/", -1), generalised), "/")
 
     def keeping(fixed: int) -> Column:
-        free = F.array_repeat(F.lit(ANY_SEGMENT), F.size(segments) - (fixed + 1))
-        return F.array_join(F.concat(F.slice(segments, 1, fixed + 1), free), "/")
+        front = F.substring_index(path, "/", fixed + 1)
+        rest = F.substr(path, F.length(front) + 1)
+        freed = F.regexp_replace(rest, "[^/]+", FREE_SEGMENT)
+        return F.when(~rest.rlike("/(?![^/.])"), F.concat(as_regex(front), freed))
 
     widening = [keeping(fixed) for fixed in range(MAX_FIXED_SEGMENTS, 0, -1)]
-    return F.array_distinct(F.array(F.array_join(segments, "/"), *widening))
+    return F.array_distinct(F.array_compact(F.array(as_regex(path), *widening)))
 
 
-def unmatched_calls(answered: DataFrame, evidence: Evidence) -> DataFrame:
-    """Unmatched ``requests`` per function, ``patterns``, method and address, with ``scanner``."""
-    path, kinds, requests = F.col("path"), F.col("patterns"), F.col("requests")
+def calls_by_address(answered: DataFrame, evidence: Evidence) -> DataFrame:
+    """Distinct ``requests`` per address, function, method and ``patterns``, marking ``scanner``.
+
+    ``patterns`` is empty for requests that need no new rule.
+    """
+    path, method = F.col("path"), F.col("method")
     unmatched = F.col("route_id").isNull() & ~has_outcome("preflight")
-    suspect = path.rlike(_SUSPECT_PATH) | ~F.col("method").isin(*KNOWN_METHODS)
-    call = F.struct(
-        "function_name", "method", patterns(path).alias("patterns"), suspect.alias("suspect")
+    requests = distinct_requests(
+        answered.dropna(subset=["peer_ip"]),
+        "peer_ip",
+        "function_name",
+        "token_accepted",
+        (F.col("token_accepted") | (F.col("status_code") < 400)).alias("orderly"),
+        F.when(unmatched, method).alias("method"),
+        F.when(unmatched, path).alias("path"),
     )
+    suspect = (path.rlike(_SUSPECT_PATH) | ~method.isin(*KNOWN_METHODS)).eqNullSafe(True)
+    kind = [method, patterns(path).alias("patterns"), suspect.alias("suspect")]
     calls = checkpointed(
-        distinct_requests(
-            answered.dropna(subset=["peer_ip"]),
-            "peer_ip",
-            "token_accepted",
-            (F.col("token_accepted") | (F.col("status_code") < 400)).alias("orderly"),
-            F.when(unmatched, call).alias("call"),
-        )
-        .groupBy("peer_ip", "call")
-        .agg(
+        requests.groupBy("peer_ip", "function_name", *kind).agg(
             F.count("*").alias("requests"),
             F.count_if("orderly").alias("orderly"),
             F.count_if("token_accepted").alias("with_token"),
         )
-        .select("*", "call.*")
-        .drop("call")
     )
-    sent = F.col("peer_requests")
-    scanner = (F.col("peer_orderly") < evidence.scanner_orderly_share * sent) & (
-        F.col("peer_tries") >= F.least(F.lit(evidence.scanner_paths), sent / 2)
-    )
-    return (
-        with_key_totals(
-            calls,
-            ["peer_ip"],
-            ["function_name", "patterns"],
-            peer_requests=(F.sum, requests),
-            peer_orderly=(F.sum, F.col("orderly")),
-            peer_tries=(F.sum, kinds.isNotNull().cast("int")),
-        )
-        .where(kinds.isNotNull())
-        .select(*calls.drop("orderly").columns, scanner.alias("scanner"))
+    sent = F.col("sent")
+    scanner = (F.col("sent_orderly") < evidence.scanner_orderly_share * sent) & (
+        F.col("tried") >= F.least(F.lit(evidence.scanner_paths), sent / 2)
     )
+    return with_key_totals(
+        calls,
+        ["peer_ip"],
+        ["function_name", "patterns"],
+        sent=(F.sum, F.col("requests")),
+        sent_orderly=(F.sum, F.col("orderly")),
+        tried=(F.sum, (F.size("patterns") > 0).cast("int")),
+    ).select(*calls.columns, scanner.alias("scanner"))
 
 
 def suggest_rules(calls: DataFrame, evidence: Evidence) -> DataFrame:
-    """From ``unmatched_calls``: the rules worth adding, with the evidence for each.
+    """From ``calls_by_address``: the rules worth adding, with the evidence for each.
 
-    Every real call votes for all its patterns, and then backs the narrowest that has a fair share
-    of the votes. So busy paths get a rule of their own, and the many rare ones under a common
-    prefix get one with free segments.
+    Every real call votes for all its patterns, and then backs the narrowest that has enough votes.
+    So busy paths get a rule of their own, and the many rare ones under a common prefix get one
+    with free segments.
     """
-    requests, scanner = F.col("requests"), F.col("scanner")
+    requests, scanner, enough = F.col("requests"), F.col("scanner"), F.col("enough")
     rule, kind = ["function_name", "path_regex"], ["function_name", "patterns"]
     real = calls.where(~scanner & ~F.col("suspect"))
 
-    kinds = checkpointed(real.groupBy(*kind).agg(F.sum(requests).alias("requests")))
-    votes = (F.sum, requests)
-    enough = (F.sum, requests * evidence.request_share)
+    kinds = with_key_totals(
+        real.groupBy(*kind).agg(F.sum(requests).alias("requests")),
+        ["function_name"],
+        ["patterns"],
+        served=(F.sum, requests),
+    ).withColumn("enough", F.col("served") * evidence.request_share)
+    ballots = checkpointed(kinds.select("*", F.posexplode("patterns").alias("width", "path_regex")))
     chosen = (
-        with_key_totals(kinds, ["function_name"], ["patterns"], enough=enough)
-        .select("*", F.posexplode("patterns").alias("width", "path_regex"))
-        .transform(with_key_totals, rule, ["patterns"], votes=votes)
-        .where(F.col("votes") >= F.greatest("enough", F.lit(evidence.callers)))
-        .groupBy(*kind)
-        .agg(F.min_by("path_regex", "width").alias("path_regex"), F.max("enough").alias("enough"))
+        with_key_totals(ballots, rule, ["patterns"], votes=(F.sum, requests))
+        .where(F.col("votes") >= F.greatest(enough, F.lit(evidence.callers)))
+        .groupBy(*kind, enough)
+        .agg(F.min_by("path_regex", "width").alias("path_regex"))
     )
     backed = (
-        real.join(chosen, kind)
-        .groupBy(*rule)
+        real.where(F.size("patterns") > 0)
+        .join(chosen, kind)
+        .groupBy(*rule, enough)
         .agg(
             F.array_sort(F.collect_set("method")).alias("methods"),
             (2 * F.sum("with_token") > F.sum(requests)).alias("requires_token"),
             F.sum(requests).alias("requests"),
             F.count_distinct("peer_ip").alias("callers"),
-            F.max("enough").alias("enough"),
         )
-        .where((F.col("callers") >= evidence.callers) & (requests >= F.col("enough")))
+        .where((F.col("callers") >= evidence.callers) & (requests >= enough))
         .drop("enough")
     )
     admitted = (
@@ -162,12 +163,12 @@ def route_rule_suggestions(
     """Rules to add to each function's route table, learnt from the traffic that none matches.
 
     A row gives the rule (``path_regex``, the ``methods`` seen, and ``requires_token`` if most
-    callers send one), the real ``requests`` and ``callers`` it would serve, and the
-    ``scanner_requests`` it would let in. Add rules with few ``free_segments`` first.
+    requests carry one), the real ``requests`` and ``callers`` it would serve, and the
+    ``scanner_requests`` whose path it would match. Add rules with few ``free_segments`` first.
     """
     answered = process_requests(
         load(spark, data_dir, "requests"), load(spark, data_dir, "route_rules"), every_token=True
     )
-    suggested = suggest_rules(checkpointed(unmatched_calls(answered, evidence)), evidence)
-    free = F.regexp_count("path_regex", F.lit(re.escape(ANY_SEGMENT)))
+    suggested = suggest_rules(checkpointed(calls_by_address(answered, evidence)), evidence)
+    free = F.regexp_count("path_regex", F.lit(re.escape(FREE_SEGMENT)))
     return suggested.withColumn("free_segments", free)

@@ -122,7 +122,7 @@ def test_templates_generalise_words_and_leave_a_new_failure_visible(spark, data_
 
 def test_suggested_rules_cover_unseen_real_paths_and_no_scans(spark, data_dir):
     rng = random.Random(13)
-    scans = ["/admin", "/.env", "/backup.zip", "/files/../secret", "/oak/7.bak"]
+    scans = ["/admin", "/.env", "/backup.zip", "/docs/.git", "/oak/7.bak"]
 
     def real_path():
         name, number = "".join(rng.choices(WORDS, k=3)), rng.randrange(9999)
@@ -142,7 +142,8 @@ def test_suggested_rules_cover_unseen_real_paths_and_no_scans(spark, data_dir):
     def admitted(path):
         return any(re.fullmatch(rule.path_regex, path) for rule in rules)
 
-    assert {rule.path_regex for rule in rules} == {"/items/[0-9]+", r"/search\.v2", "/docs/[^/]+"}
+    expected = {"/items/[0-9]+", r"/search\.v2", "/docs/[^/.][^/]*"}
+    assert {rule.path_regex for rule in rules} == expected
     assert all(rule.methods == ["POST"] and rule.requires_token for rule in rules)
     assert all(admitted(path) for path in {real_path() for _ in range(200)} - {"/known"})
     assert not any(map(admitted, scans))

@@ -2,7 +2,7 @@
 
 from callsift.plans.answers import captures, invocations, requests, steps
 from callsift.plans.audits import origins, subjects, tokens
-from callsift.plans.logs import crashes, lines, service
+from callsift.plans.logs import crashes, hygiene, lines, service
 from callsift.plans.models import abuse, forecast, route_suggestions, segments, templates
 from callsift.plans.traffic import callers, hourly, routing, volume
 from callsift.plans.triggers import calls, cascades, objects
@@ -67,6 +67,9 @@ QUERIES = {
         lines.split_instance_logs,
         lines.redact_log_secrets,
         lines.search_logs,
+        hygiene.log_completeness,
+        hygiene.secret_leak_report,
+        hygiene.cache_settings_in_use,
         crashes.assemble_crash_reports,
         crashes.crash_groups,
         service.daily_service_levels,

@@ -34,7 +34,7 @@ def parse_strictly(text: Column) -> Column:
 
     opens_object = text.startswith("{")
     closes_only_at_end = opens_object & (F.instr(text, "}") == F.length(text))
-    cannot_close_array = opens_object & ~text.rlike(r"\}\s*\]")
+    cannot_close_array = opens_object & (F.regexp_instr(text, F.lit(r"\}\s*\]")) == 0)
     alone = closes_only_at_end | (fits("[", "]") & (cannot_close_array | fits('[{"":', "}]")))
     return F.try_parse_json(F.when(alone, text))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.times import time_slot
 
-PIECE = timedelta(minutes=10)
+PIECE = timedelta(minutes=1)
 
 
 def scan_in_order(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,20 +72,18 @@ def answer_capture_files(
     """Answer every valid line in the folder ``source``, and return the responses as stored.
 
     Under ``output`` it writes ``responses`` (split by status code) and ``invalid_lines`` (how many
-    lines got no response, by reason). A rerun replaces both.
+    lines got no response, by reason). A rerun replaces both. The files are read once.
     """
-    checked = captures.check_lines(captures.read_lines(spark, source))
-    answered = process_requests(checked.where(captures.is_valid()))
-    invalid = (
-        checked.where(~captures.is_valid())
-        .groupBy(F.col("fault").alias("reason"))
-        .agg(F.count("*").alias("lines"))
-    )
-    responses, _ = together(
-        spark,
-        lambda: write_responses(answered, f"{output}/responses", output_format),
-        lambda: write_table(invalid, f"{output}/invalid_lines", output_format),
+    faults = Observation()
+    checked = captures.check_lines(captures.read_lines(spark, source)).observe(
+        faults, *[F.count_if(F.col("fault") == name).alias(name) for name in captures.FAULTS]
     )
+    answered = process_requests(checked.where(captures.is_valid()))
+    responses = write_responses(answered, f"{output}/responses", output_format)
+
+    counts = [F.struct(F.lit(name), F.lit(n).cast("bigint")) for name, n in faults.get.items()]
+    report = spark.range(1, numPartitions=1).select(F.inline(F.array(*counts)))
+    write_table(report.toDF("reason", "lines"), f"{output}/invalid_lines", output_format)
     return responses
 
 

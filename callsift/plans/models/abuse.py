@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.peer_profiles import FEATURES, peer_features
 from callsift.sources.scratch import checkpointed, new_folder
-from callsift.sources.tables import load, together, write_table
+from callsift.sources.tables import claimed, load, write_table
 
 # What every address scores when there is nothing to learn from.
 UNINFORMED_SCORE = 0.5
@@ -89,9 +89,10 @@ def abusive_peer_scores(spark: SparkSession, data_dir: str, output: str | None =
         .withColumn("held_out", is_held_out())
     )
     model = train(peers.where(~F.col("held_out") & F.col("abusive").isNotNull()))
-    scored = with_score(peers, model)
-    writes = [lambda: write_table(quality(scored), f"{output}/abuse_model_quality", "json")]
     if model is not None:
-        writes.append(lambda: model.write().overwrite().save(f"{output}/abuse_model"))
-    together(spark, *writes)
+        model.write().overwrite().save(claimed(spark, f"{output}/abuse_model"))
+        # A fresh model drags its training summary, and with it the session, into every task.
+        model = PipelineModel.load(f"{output}/abuse_model")
+    scored = with_score(peers, model)
+    write_table(quality(scored), f"{output}/abuse_model_quality", "json")
     return scored.select("peer_ip", "requests", "held_out", "score")

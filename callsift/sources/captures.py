@@ -14,6 +14,7 @@ from callsift.operators.columns import Steps, computed_once, with_steps
 from callsift.operators.parsing import with_json
 from callsift.sources import schemas
 
+FAULTS = ("malformed", "missing_field", "bad_value")
 REQUIRED_FIELDS = ("request_id", "ts", "function_name", "method", "path")
 
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.sources.files import Folder
-from callsift.sources.tables import write_table
+from callsift.sources.tables import read_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,7 +60,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Readers can skip columns, and the planner sees its true size. Loops need that: a checkpoint
     inherits its plan's size estimate, which every further join multiplies.
     """
-    return write_table(df, new_folder(df.sparkSession, label))
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 @contextmanager

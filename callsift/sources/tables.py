@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from callsift.functions.headers import with_lower_case_names
 from callsift.functions.times import time_literal
 from callsift.sources import schemas
+from callsift.sources.files import Folder
 
 T = TypeVar("T")
 
@@ -82,10 +84,21 @@ def write_table(
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if split_by:
         writer = writer.partitionBy(*split_by)
-    writer.options(**format_options(format)).format(format).save(path)
+    writer.options(**format_options(format)).format(format).save(claimed(df.sparkSession, path))
     return read_table(df.sparkSession, path, df.schema, format)
 
 
+def claimed(spark: SparkSession, path: str) -> str:
+    """``path``, marked as ours to replace. A mistaken output folder must not destroy data."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder, marker = Folder(spark, parent or "."), f".{name}.callsift"
+    if not folder.has(marker):
+        if folder.list(name):
+            raise FileExistsError(f"{path} holds data that callsift did not write")
+        folder.touch(marker)
+    return path
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -156,6 +156,7 @@ def _printed(rng):
         + [[b.access_line("9223372036854775808ns")], [b.access_line("5m")], ['{"level":"error"}']]
         + [[b.record_line("error", "Error: a, b, ErrorMessage: c, ErrorMessage: eyJd.e")]]
         + [[" " + b.record_line("Error", "Request: eyJa.b-c_ eyJ")], ["Config: { 0   false}"]]
+        + [[b.record_line("error", "Error creating cache client: no route")], ["Config: none"]]
         + [["Config:  &{{f} {host 1 user eyJpassword true} {host 2 user second true} eyJx}"]]
     )
 

@@ -54,6 +54,7 @@ def test_answer_captures_reports_invalid_lines(spark, cli, tmp_path, capsys):
     (tmp_path / "in" / "a.jsonl").write_text(f"{good}\r\n\n{{\n{{}}\n{good}", newline="")
     cli("answer-captures", tmp_path / "in", tmp_path / "out")
     assert sorted(capsys.readouterr().out.splitlines()) == [
+        "bad_value: 0 invalid lines",
         "malformed: 2 invalid lines",
         "missing_field: 1 invalid lines",
     ]

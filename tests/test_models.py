@@ -9,6 +9,8 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from callsift.operators.peer_profiles import outcome_shares
 from callsift.operators.router import OUTCOMES
@@ -23,6 +25,12 @@ from tests import builders as b
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan yew".split()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_has_observed(spark):
+    """A session that has observed a metric can no longer be serialised, which models must bear."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def test_abuse_scores_rank_held_out_addresses_without_their_labels(spark, recorded, tmp_path):
     folder = recorded("sf0.1")
     labels = pq.read_table(f"{folder}/peer_labels.parquet").to_pandas().set_index("peer_ip")

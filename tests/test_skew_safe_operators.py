@@ -7,15 +7,17 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from callsift.functions.times import EPOCH
+from callsift.functions.times import EPOCH, micros
 from callsift.operators import lookup
 from callsift.operators.deployments import with_deployment
-from callsift.operators.ordered import first_answer, scan_in_order
+from callsift.operators.ordered import PIECE, first_answer, scan_in_order
 from callsift.operators.overlap import peak_overlap
 from callsift.operators.percentiles import exact_percentiles
 from callsift.operators.sessions import sessionize
 from tests import builders as b
 
+TICK = PIECE / 10
+
 
 @pytest.fixture(scope="module")
 def events():
@@ -24,7 +26,7 @@ def events():
     rows = [
         (
             rng.choice(["hot"] * 8 + ["cold", None]),
-            EPOCH + timedelta(minutes=5 * rng.randrange(-200, 200), microseconds=rng.randrange(2)),
+            EPOCH + 5 * TICK * rng.randrange(-200, 200) + timedelta(microseconds=rng.randrange(2)),
             number,
             rng.choice([None, None, rng.randrange(100)]),
         )
@@ -56,9 +58,9 @@ def test_scan_in_order(events, events_df):
     assert b.bag(df.select("id", "p", "f", "t")) == b.bag(expected)
 
 
-@pytest.mark.parametrize("minutes", [0, 5, 25])
-def test_first_answer(events, events_df, minutes):
-    within = timedelta(minutes=minutes)
+@pytest.mark.parametrize("ticks", [0, 5, 25])
+def test_first_answer(events, events_df, ticks):
+    within = ticks * TICK
     answers = [row for row in events if row[3] is not None]
     expected = [
         (number, next((a[2] for a in answers if a[0] == key and ts <= a[1] <= ts + within), None))
@@ -70,7 +72,7 @@ def test_first_answer(events, events_df, minutes):
 
 
 def test_sessionize(events, events_df):
-    gap, expected = timedelta(minutes=10), []
+    gap, expected = 10 * TICK, []
     for key, ts, *_ in events:
         if not expected or expected[-1][0] != key or ts - expected[-1][2] > gap:
             expected.append([key, ts, ts, 0])
@@ -92,7 +94,7 @@ def test_key_totals(events, events_df):
 
 
 def test_peak_overlap(spark):
-    rng, minute = random.Random(4), 60_000_000
+    rng, tick = random.Random(4), micros(TICK)
     spans = sorted(
         (key, start, start + rng.choice([1, 1, 2, 10, 35]))
         for key in range(12)
@@ -102,11 +104,11 @@ def test_peak_overlap(spark):
     for rows in by_key(spans):
         open_at = {t: sum(start <= t < end for _, start, end in rows) for t in range(-150, 200)}
         peak_at = max(open_at, key=open_at.get)
-        busy = minute * sum(count > 0 for count in open_at.values())
-        peak_ts = EPOCH + timedelta(minutes=peak_at)
+        busy = tick * sum(count > 0 for count in open_at.values())
+        peak_ts = EPOCH + peak_at * TICK
         expected.append((rows[0][0], len(rows), open_at[peak_at], peak_ts, busy))
     df = spark.createDataFrame(spans, "key int, start bigint, end bigint")
-    got = peak_overlap(df, ["key"], F.col("start") * minute, F.col("end") * minute)
+    got = peak_overlap(df, ["key"], F.col("start") * tick, F.col("end") * tick)
     assert b.bag(got) == b.bag(expected)
 
 

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.plans.answers.captures import ingest_capture_files
 from callsift.sources import scratch
 from callsift.sources.files import Folder
 from callsift.sources.merged_table import MergedTable
-from tests.builders import bag
+from callsift.sources.tables import load
+from tests.builders import bag, request
 
 SCHEMA = "key string, total bigint, part int"
 
@@ -79,6 +81,20 @@ def test_rows_outside_the_touched_partitions_are_refused(table, add):
     assert bag(table.read()) == bag([("a", 1, 1), ("b", 1, 2)])
 
 
+def test_data_that_others_wrote_is_never_replaced(spark, data_dir):
+    folder = data_dir(requests=[request(1)])
+    with pytest.raises(FileExistsError, match="requests.parquet"):
+        ingest_capture_files(spark, folder, output=folder)
+    assert load(spark, folder, "requests").count() == 1
+
+
+def test_a_temporary_folder_goes_even_when_its_job_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch.temporary_folder(spark, "job") as path:
+        Folder(spark, path).touch("part")
+        raise ZeroDivisionError
+    assert not Folder(spark, path).has(".")
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf=settings)

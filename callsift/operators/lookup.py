@@ -26,9 +26,9 @@ def salt_count(df: DataFrame) -> int:
     return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
-def salted(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``_salt``. It is a hash, not a random number, so a retried task gives the same rows."""
-    return df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salt_count(df))))
+def salt(spread_by: Sequence[str], count: int) -> Column:
+    """A row's part, below ``count``. It is a hash, so that a retried task gives the same rows."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(count)).cast("int")
 
 
 def join_on(
@@ -62,9 +62,10 @@ def lookup(
     """
     if fits_broadcast(settings):
         return join_on(facts, F.broadcast(settings), keys, how, condition)
-    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_count(facts) - 1))
-    copies = settings.withColumn("_salt", F.explode(salts))
-    return join_on(salted(facts, spread_by), copies, [*keys, "_salt"], how, condition).drop("_salt")
+    count = salt_count(facts)
+    spread = facts.withColumn("_salt", salt(spread_by, count))
+    copies = settings.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return join_on(spread, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def with_key_totals(
@@ -75,7 +76,7 @@ def with_key_totals(
     This is a window over the keys in which no task sees more than one salt's share of a key. It
     reads ``df`` twice, so pass something that is stored or cheap.
     """
-    rows = salted(df, spread_by)
+    rows = df.withColumn("_salt", salt(spread_by, salt_count(df)))
     per_salt = (
         rows.groupBy(*keys, "_salt")
         .agg(*of_rows(totals))

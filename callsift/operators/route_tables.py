@@ -103,7 +103,7 @@ def _winner_from_broadcast(requests: DataFrame, usable: DataFrame) -> DataFrame:
 
 def _winner_from_join(requests: DataFrame, usable: DataFrame) -> DataFrame:
     keys = ["function_name", "path", "_part"]
-    spread = lookup.salted(requests, ["request_id"]).withColumnRenamed("_salt", "_part")
+    spread = requests.withColumn("_part", lookup.salt(["request_id"], lookup.salt_count(requests)))
     winners = (
         _all_matches(spread.select(*keys).distinct(), usable)
         .groupBy(*keys)

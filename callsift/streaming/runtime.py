@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from callsift.sources.scratch import cached
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -80,7 +83,7 @@ def start(
     wanted = {key: spark.conf.get(key, value) for key, value in preferred.items()}
     if settings.state_partitions is not None:
         wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _setting(spark, wanted):
+    with _STARTING, _setting(spark, wanted):
         return writer.option("checkpointLocation", settings.progress).start()
 
 

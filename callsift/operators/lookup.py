@@ -21,6 +21,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast only if it measures small."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def salt_count(df: DataFrame) -> int:
     """Into how many parts a key is split: enough to reach every shuffle partition."""
     return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)

@@ -13,7 +13,7 @@ from callsift.functions.times import time_literal
 from callsift.operators import crashes
 from callsift.operators.copies import distinct_lines
 from callsift.operators.log_lines import access_entries, with_access_entry, with_record
-from callsift.operators.lookup import fits_broadcast
+from callsift.operators.lookup import broadcast_if_small
 from callsift.sources.scratch import checkpointed, new_folder, temporary_folder
 from callsift.sources.tables import load, together, write_table
 
@@ -150,7 +150,7 @@ def search_logs(
         .select("instance_id", F.try_add(line_no, "offset").alias("line_no"))
         .distinct()
     )
-    shown = lines.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, LINE_KEY, "semi")
+    shown = lines.join(broadcast_if_small(wanted), LINE_KEY, "left_semi")
     return distinct_lines(
         shown,
         "ts",

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.functions.times import day_of, from_epoch_micros
+from callsift.functions.times import day_of, days_within, floor_time
+from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.router import has_outcome, process_requests
 from callsift.sources import schemas
-from callsift.sources.merged_table import MergedTable
+from callsift.sources.ledger import Ledger
+from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.scratch import cached
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
+# A window starts at every step and lasts two of them.
+STEP = timedelta(minutes=5)
+
+_KEY = ["peer_ip", "window_start"]
 _ALERTS = (
     "peer_ip string, window_start timestamp_ntz, failures bigint, function_count bigint, "
     "reasons bigint, day date"
@@ -23,36 +32,42 @@ _ALERTS = (
 def start_auth_failure_alerts(
     spark: SparkSession, settings: StreamSettings, threshold: int = 5
 ) -> StreamingQuery:
-    """Keep ``alerts``: addresses with ``threshold`` unauthorized requests within ten minutes.
+    """Keep ``alerts``: addresses with ``threshold`` distinct unauthorized requests in a window.
 
-    A window starts every five minutes. An alert is stored in the batch that completes it, and is
-    updated by later failures. A window's state is a count and the names of the functions and of
-    the four possible reasons, however many failures there are.
+    An alert is stored in the batch that completes it, and is updated by later failures, however
+    late. For that the failures are noted in ``auth_failures``, and each batch counts afresh the
+    windows that it adds to; so neither copies nor a repeated batch change a count.
     """
+
+    def store(batch: DataFrame, number: int) -> None:
+        ledger = Ledger(batch.sparkSession, f"{settings.output}/auth_failures", batch.schema)
+        ledger.append(batch)
+        nearby = ledger.read(partitions_of(batch, days_within(F.col("ts"), STEP)))
+        changed = broadcast_if_small(_in_windows(batch).select(_KEY).distinct())
+        alerts = (
+            _in_windows(nearby)
+            .join(changed, _KEY, "left_semi")
+            .distinct()
+            .groupBy(*_KEY)
+            .agg(
+                F.count("*").alias("failures"),
+                F.count_distinct("function_name").alias("function_count"),
+                F.count_distinct("auth_error").alias("reasons"),
+            )
+            .where(F.col("failures") >= threshold)
+            .withColumn("day", day_of(F.col("window_start")))
+        )
+        with cached(alerts):
+            _alerts(batch.sparkSession, settings.output).upsert(alerts, _KEY)
+
     requests = runtime.arriving(spark, settings, schemas.REQUESTS).dropna(subset=["peer_ip"])
     failures = (
         process_requests(requests)
         .where(has_outcome("unauthorized"))
         .select("request_id", "ts", "peer_ip", "function_name", "auth_error")
+        .withColumn("day", day_of(F.col("ts")))
     )
-    alerts = (
-        runtime.first_deliveries(failures, settings, ["request_id"], F.col("ts"))
-        .groupBy("peer_ip", F.window("event_time", "10 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("failures"),
-            F.size(F.collect_set("function_name")).cast("bigint").alias("function_count"),
-            F.size(F.collect_set("auth_error")).cast("bigint").alias("reasons"),
-        )
-        .where(F.col("failures") >= threshold)
-        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-        .withColumn("day", day_of(F.col("window_start")))
-        .drop("window")
-    )
-
-    def store(batch: DataFrame, number: int) -> None:
-        _alerts(batch.sparkSession, settings.output).upsert(batch, ["peer_ip", "window_start"])
-
-    return runtime.for_each_batch(alerts, settings, store)
+    return runtime.for_each_batch(failures, settings, store)
 
 
 def read_auth_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -66,5 +81,10 @@ def stream_auth_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_auth_failure_alerts(spark, output)
 
 
+def _in_windows(failures: DataFrame) -> DataFrame:
+    latest = floor_time(F.col("ts"), STEP)
+    return failures.withColumn("window_start", F.explode(F.array(latest - F.lit(STEP), latest)))
+
+
 def _alerts(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/alerts", _ALERTS, "day")

@@ -44,7 +44,7 @@ def start_requests(
     if handler is not None:
         answered = apply_handler(answered, handler, context)
     writer = storable(answered).writeStream.format("parquet").partitionBy("status_code")
-    return runtime.start(spark, writer.option("path", f"{settings.output}/responses"), settings)
+    return runtime.start(writer.option("path", f"{settings.output}/responses"), settings)
 
 
 def read_request_responses(spark: SparkSession, output: str) -> DataFrame:

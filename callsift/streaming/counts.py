@@ -1,7 +1,7 @@
 """Live counts for dashboards.
 
-The stream's state only recognises copies. Counts add up in a small stored table, so the newest
-windows are visible at once and a late row still finds its window.
+Counts add up in a small stored table, so the newest windows are visible at once and a late row
+still finds its window.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from callsift.sources import schemas
 from callsift.sources.merged_table import MergedTable, partitions_of
 from callsift.sources.tables import together, write_table
 from callsift.streaming import runtime
+from callsift.streaming.copies import for_each_new_batch
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
@@ -69,8 +70,7 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
             lambda: write_table(late_ids, f"{settings.output}/too_late/batch={number}"),
         )
 
-    once = runtime.first_deliveries(requests, settings, ["request_id"], F.col("stored_at"))
-    return runtime.for_each_batch(once, settings, store)
+    return for_each_new_batch(requests, settings, ["request_id"], "stored_at", store)
 
 
 def read_outcome_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -115,8 +115,7 @@ def start_log_error_counts(spark: SparkSession, settings: StreamSettings) -> Str
             {"line_count": F.lit(1), **{name: F.col(name).cast("int") for name in flags}},
         )
 
-    once = runtime.first_deliveries(lines, settings, ["instance_id", "line_no"], ts)
-    return runtime.for_each_batch(once, settings, store)
+    return for_each_new_batch(lines, settings, ["instance_id", "line_no"], "ts", store)
 
 
 def read_log_error_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.functions.text import fingerprint
-from callsift.functions.times import day_of, micros_between
+from callsift.functions.times import day_of, days_within, micros_between, time_slot
 from callsift.operators.cors import classify_cors
+from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.ordered import first_answer
 from callsift.sources import schemas
+from callsift.sources.ledger import Ledger
 from callsift.sources.merged_table import MergedTable, partitions_of
-from callsift.sources.tables import read_table
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
 FOLLOW_WITHIN = timedelta(seconds=10)
 
-_CALLS = "request_id bigint, ts timestamp_ntz, target binary, day date"
-_PREFLIGHTS = f"{_CALLS}, cors_allowed boolean, followup struct<ts:timestamp_ntz,id:bigint>"
+_PREFLIGHTS = (
+    "request_id bigint, ts timestamp_ntz, target binary, cors_allowed boolean, "
+    "followup struct<ts:timestamp_ntz,id:bigint>, day date"
+)
 
 
 def start_preflight_followups(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
@@ -76,15 +79,15 @@ def stream_preflight_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _match_batch(batch: DataFrame, output: str) -> None:
     """Only earliest calls are kept, so neither copies nor a repeated batch change the result."""
-    spark, calls_path = batch.sparkSession, f"{output}/cross_origin_calls"
-    ts, is_call, reach = F.col("ts"), F.col("is_call"), F.lit(FOLLOW_WITHIN)
-    days = partitions_of(batch, F.explode(F.array(day_of(ts - reach), day_of(ts + reach))))
+    spark, is_call = batch.sparkSession, F.col("is_call")
+    days = partitions_of(batch, days_within(F.col("ts"), FOLLOW_WITHIN))
 
     new_calls = batch.where(is_call).drop("cors_allowed", "is_call")
-    new_calls.write.mode("append").partitionBy("day").parquet(calls_path)
+    ledger = Ledger(spark, f"{output}/cross_origin_calls", new_calls.schema)
+    ledger.append(new_calls)
 
     def rewrite(old: DataFrame) -> DataFrame:
-        calls = read_table(spark, calls_path, _CALLS).where(F.col("day").isin(days))
+        calls = _just_after(batch.where(~is_call), ledger.read(days)).unionByName(new_calls)
         rows = (
             old.withColumn("is_call", F.lit(False))
             .unionByName(batch.where(~is_call), allowMissingColumns=True)
@@ -99,5 +102,14 @@ def _match_batch(batch: DataFrame, output: str) -> None:
     _preflights(spark, output).merge(lambda _: days, rewrite)
 
 
+def _just_after(new_preflights: DataFrame, calls: DataFrame) -> DataFrame:
+    """The noted calls that may follow a new preflight; older preflights have met them before."""
+    ts, key = F.col("ts"), ["target", "slot"]
+    slots = [time_slot(edge, FOLLOW_WITHIN) for edge in (ts, ts + F.lit(FOLLOW_WITHIN))]
+    wanted = new_preflights.select("target", F.explode(F.array(*slots)).alias("slot"))
+    slotted = calls.withColumn("slot", time_slot(ts, FOLLOW_WITHIN))
+    return slotted.join(broadcast_if_small(wanted), key, "left_semi").drop("slot")
+
+
 def _preflights(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/preflights", _PREFLIGHTS, "day")

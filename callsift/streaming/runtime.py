@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.functions.times import epoch_micros, micros
+from callsift.functions.times import micros
 from callsift.sources.scratch import cached
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_STARTING = threading.Lock()
+# Takes a batch and its number. After a crash it gets the last batch again under the same number.
+Store = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -28,12 +23,10 @@ class StreamSettings:
     ``output`` and ``progress`` belong together: keep both, or start both afresh.
 
     ``interval`` is the time between batches; without one the job takes what has arrived and stops.
-    ``batch_bytes`` caps the input of one batch. ``state_partitions`` is fixed by the first start,
-    and defaults to the session's shuffle partitions.
+    ``batch_bytes`` caps the input of one batch.
 
-    Without a ``horizon``, jobs that count a row once remember every id (on disk), and are exact
-    however late a row or its copy comes. With one, state is bounded, and rows that are more than
-    the horizon behind the newest are dropped.
+    ``horizon`` chooses how copies are recognised; see ``callsift.streaming.copies``. With one, the
+    first start fixes ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     source: str
@@ -41,8 +34,8 @@ class StreamSettings:
     progress: str
     interval: timedelta | None = None
     batch_bytes: int | None = None
-    state_partitions: int | None = None
     horizon: timedelta | None = None
+    state_partitions: int | None = None
 
 
 def arriving(spark: SparkSession, settings: StreamSettings, schema: str) -> DataFrame:
@@ -53,72 +46,20 @@ def arriving(spark: SparkSession, settings: StreamSettings, schema: str) -> Data
     return reader.parquet(settings.source)
 
 
-def first_deliveries(
-    rows: DataFrame, settings: StreamSettings, ids: Sequence[str], clock: Column
-) -> DataFrame:
-    """Drop copies of rows seen before, in any batch. Adds ``clock`` as ``event_time``."""
-    timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(clock)))
-    if settings.horizon is not None:
-        timed = timed.withWatermark("event_time", f"{micros(settings.horizon)} microseconds")
-    return timed.dropDuplicates([*ids, "event_time"])
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
-) -> StreamingQuery:
-    """Start a query with its state in RocksDB, unless the session names another store.
-
-    A query copies the session's settings when it starts, so they are put back right afterwards.
-    """
+def start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+    """Start a query from its saved progress."""
     if settings.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{micros(settings.interval)} microseconds")
-    preferred = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # No job emits anything when only its watermark moves.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    wanted = {key: spark.conf.get(key, value) for key, value in preferred.items()}
-    if settings.state_partitions is not None:
-        wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _STARTING, _setting(spark, wanted):
-        return writer.option("checkpointLocation", settings.progress).start()
-
-
-def for_each_batch(
-    rows: DataFrame, settings: StreamSettings, store: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Start a query that hands each batch of new or changed rows, and its number, to ``store``.
-
-    After a crash the last batch comes again under the same number, which ``store`` must tolerate.
-    The batch is cached, so that several actions on it update the query's state only once. Spark
-    turns adaptive execution off in stateful queries; ``store`` gets it back, to split skewed work.
-    """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled")
+    return writer.option("checkpointLocation", settings.progress).start()
+
+
+def for_each_batch(rows: DataFrame, settings: StreamSettings, store: Store) -> StreamingQuery:
+    """Start a query that hands each batch to ``store``, cached, so that it is computed once."""
 
     def store_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # State is saved only as the batch is read, and ``store`` may find nothing left to do.
-            batch.write.format("noop").mode("append").save()
-            with _setting(batch.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
-                store(batch, number)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_cached)
-    return start(rows.sparkSession, writer, settings)
-
-
-@contextmanager
-def _setting(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+            store(batch, number)
+
+    return start(rows.writeStream.foreachBatch(store_cached), settings)

@@ -15,6 +15,7 @@ from callsift.operators.sessions import join_spans, slot_spans
 from callsift.sources import schemas
 from callsift.sources.merged_table import MergedTable, partitions_of
 from callsift.streaming import runtime
+from callsift.streaming.copies import for_each_new_batch
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
@@ -58,8 +59,7 @@ def start_subject_sessions(
 
         _sessions(batch.sparkSession, settings.output).merge(touched, rewrite, f"batch-{number}")
 
-    once = runtime.first_deliveries(requests, settings, ["request_id"], F.col("ts"))
-    return runtime.for_each_batch(once, settings, store)
+    return for_each_new_batch(requests, settings, ["request_id"], "ts", store)
 
 
 def read_subject_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from callsift.catalog import STREAMS
 from callsift.operators.routes import Route
-from callsift.streaming import alerts, answers, counts, preflights, runtime, sessions, upserts
+from callsift.streaming import (
+    alerts,
+    answers,
+    copies,
+    counts,
+    preflights,
+    runtime,
+    sessions,
+    upserts,
+)
 from callsift.streaming.runtime import StreamSettings
 from tests import awkward
 from tests import builders as b
@@ -29,10 +38,10 @@ JOBS = {
 
 
 @pytest.fixture
-def settings(tmp_path):
+def settings(tmp_path, request):
     (tmp_path / "source").mkdir()
     folders = (str(tmp_path / name) for name in ("source", "output", "progress"))
-    return StreamSettings(*folders, state_partitions=2)
+    return StreamSettings(*folders, horizon=getattr(request, "param", None), state_partitions=2)
 
 
 def deliver(settings, table, rows):
@@ -53,7 +62,11 @@ def run(spark, settings):
     return deliver_and_run
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [*[(job, None) for job in JOBS], ("subject_sessions", timedelta(days=365))],
+    indirect=["settings"],
+)
 def test_random_arrival_a_crash_and_an_idle_restart(spark, settings, run, data_dir, job):
     table, read = JOBS[job]
     rows = awkward.tables()[table]
@@ -123,6 +136,15 @@ def test_objects_follow_each_batch_and_undecodable_calls_are_set_aside(spark, se
     }
 
 
+@pytest.mark.parametrize("limit", [0, 3])
+def test_copies_are_found_in_full_hours_and_in_thin_ones(run, monkeypatch, limit):
+    monkeypatch.setattr(copies, "BROADCAST_LIMIT_IDS", limit)
+    lines = [b.log_line(n, None, ts=b.at(-1 if n < 2 else 0)) for n in range(10)]
+    run("log_error_counts", lines[1:-1])
+    counted = run("log_error_counts", lines)
+    assert b.in_order(counted, "hour_start", "line_count") == [2, 8]
+
+
 def test_a_horizon_bounds_the_state(spark, settings):
     bounded = replace(settings, horizon=timedelta(hours=1))
     for day in range(3):

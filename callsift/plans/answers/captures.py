@@ -15,7 +15,7 @@ from callsift.plans.answers.requests import RESPONSE_COLUMNS
 from callsift.sources import captures, schemas
 from callsift.sources.merged_table import MergedTable, partitions_of
 from callsift.sources.responses import write_responses
-from callsift.sources.scratch import checkpointed, new_folder, temporary_folder
+from callsift.sources.scratch import new_folder, stored_briefly, temporary_folder
 from callsift.sources.tables import load, together, write_table
 
 INVALID_LINES = "reason string, lines bigint"
@@ -122,11 +122,7 @@ def merge_recordings(lines: DataFrame, path: str) -> None:
     valid = captures.check_lines(lines).where(captures.is_valid())
     answered = _summarise(valid, "line_id")
     response = F.struct(*answered.drop("request_id", "line_id").columns)
-    new = checkpointed(
-        answered.groupBy("request_id")
-        .agg(F.max_by(response, "line_id").alias("last"))
-        .select("request_id", "last.*")
-    )
+    last = answered.groupBy("request_id").agg(F.max_by(response, "line_id").alias("last"))
 
     def touched(table: DataFrame) -> set:
         replaced = table.join(new, "request_id", "left_semi")
@@ -139,7 +135,8 @@ def merge_recordings(lines: DataFrame, path: str) -> None:
         merged = new.join(known, "request_id", "left").withColumn("merge_action", action)
         return old.join(new, "request_id", "left_anti").unionByName(merged)
 
-    latest_responses(lines.sparkSession, path).merge(touched, rewrite)
+    with stored_briefly(last.select("request_id", "last.*"), "recordings") as new:
+        latest_responses(lines.sparkSession, path).merge(touched, rewrite)
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

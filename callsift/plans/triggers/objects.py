@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.operators import objects
 from callsift.operators.objects import OBJECT_KEY, OBJECT_STATE, decode_triggers
 from callsift.sources.merged_table import MergedTable, partitions_of
-from callsift.sources.scratch import cached, new_folder
+from callsift.sources.scratch import new_folder, stored_briefly
 from callsift.sources.tables import in_time_order, load
 
 
@@ -29,7 +29,7 @@ def merge_changes(triggers: DataFrame, path: str) -> None:
     last changed are not rewritten, so objects that have gone quiet cost only a scan of their keys.
     """
     key, day = list(OBJECT_KEY), F.col("deleted_stamp.ts").cast("date")
-    with cached(objects.fold_writes(objects.object_writes(triggers))) as new:
+    with stored_briefly(objects.fold_writes(objects.object_writes(triggers)), "changes") as new:
 
         def touched(table: DataFrame) -> set:
             changed = table.join(new, key, "left_semi")

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method; a stage that needs one is faster without fusing.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -60,9 +60,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Readers can skip columns, and the planner sees its true size. Loops need that: a checkpoint
     inherits its plan's size estimate, which every further join multiplies.
     """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
+    return _as_table(df, new_folder(df.sparkSession, label))
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but gone when the block ends, so that a stream leaves nothing behind."""
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield _as_table(df, f"{folder}/rows")
 
 
 @contextmanager
@@ -73,3 +78,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _as_table(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return read_table(df.sparkSession, path, df.schema)

@@ -14,7 +14,7 @@ from callsift.operators.router import has_outcome, process_requests
 from callsift.sources import schemas
 from callsift.sources.ledger import Ledger
 from callsift.sources.merged_table import MergedTable, partitions_of
-from callsift.sources.scratch import cached
+from callsift.sources.scratch import stored_briefly
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
@@ -57,8 +57,8 @@ def start_auth_failure_alerts(
             .where(F.col("failures") >= threshold)
             .withColumn("day", day_of(F.col("window_start")))
         )
-        with cached(alerts):
-            _alerts(batch.sparkSession, settings.output).upsert(alerts, _KEY)
+        with stored_briefly(alerts, "alerts") as raised:
+            _alerts(batch.sparkSession, settings.output).upsert(raised, _KEY)
 
     requests = runtime.arriving(spark, settings, schemas.REQUESTS).dropna(subset=["peer_ip"])
     failures = (

@@ -55,7 +55,8 @@ def read_request_responses(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses after all recorded requests have passed through ``start_requests``."""
-    return read_request_responses(spark, replay(spark, data_dir, "requests", start_requests))
+    output = replay(spark, data_dir, "requests", start_requests, deliveries=2)
+    return read_request_responses(spark, output)
 
 
 def start_invocations(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
@@ -95,5 +96,5 @@ def read_invocation_responses(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses after all recorded calls have passed through ``start_invocations``."""
-    output = replay(spark, data_dir, "invocations", start_invocations)
+    output = replay(spark, data_dir, "invocations", start_invocations, deliveries=2)
     return read_invocation_responses(spark, output)

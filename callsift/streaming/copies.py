@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsift.functions.times import day_of, epoch_micros, micros, time_slot
 from callsift.sources.ledger import Ledger
-from callsift.sources.scratch import cached
+from callsift.sources.scratch import stored_briefly
+from callsift.sources.tables import together
 from callsift.streaming import runtime
 from callsift.streaming.runtime import Store, StreamSettings
 
@@ -62,9 +63,12 @@ def _with_ledger(
         arrived = entries(batch, number)
         ledger = Ledger(batch.sparkSession, f"{settings.progress}/seen", arrived.schema)
         seen = _possible_copies(arrived, ledger, ids).where(F.col("batch") < number)
-        with cached(batch.distinct().join(seen, ids, "left_anti")) as new:
-            store(new, number)
-            ledger.append(entries(new, number))
+        with stored_briefly(batch.distinct().join(seen, ids, "left_anti"), "unseen") as new:
+            together(
+                batch.sparkSession,
+                lambda: store(new, number),
+                lambda: ledger.append(entries(new, number)),
+            )
 
     return runtime.for_each_batch(rows, settings, store_unseen)
 

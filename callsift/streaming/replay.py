@@ -14,7 +14,6 @@ from callsift.sources.scratch import new_folder, temporary_folder
 from callsift.sources.tables import in_time_order, load, table_path
 from callsift.streaming.runtime import StreamSettings
 
-DELIVERIES = 3
 # Every state partition commits its own files in every batch, so small inputs get few of them.
 BYTES_PER_STATE_PARTITION = 2 * 2**20
 
@@ -25,6 +24,7 @@ def replay(
     table: str,
     start_job: Callable[[SparkSession, StreamSettings], StreamingQuery],
     *,
+    deliveries: int = 3,
     arrival: str = "stored_at",
     horizon: timedelta | None = None,
 ) -> str:
@@ -40,7 +40,7 @@ def replay(
     with temporary_folder(spark, "arrivals") as source:
         folders = source, f"{work}/output", f"{work}/progress"
         settings = StreamSettings(*folders, state_partitions=partitions, horizon=horizon)
-        for delivery in in_time_order(load(spark, data_dir, table), arrival, DELIVERIES):
+        for delivery in in_time_order(load(spark, data_dir, table), arrival, deliveries):
             delivery.write.mode("append").parquet(source)
             start_job(spark, settings).awaitTermination()
     return settings.output

@@ -170,6 +170,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.action is not None:
         args.action(spark or get_session(args.master), args)
         return
-    for prefix, jobs in (("run", QUERIES), ("stream", STREAMS)):
-        for name, job in jobs.items():
-            print(f"{prefix} {name}: {job.__doc__.splitlines()[0]}")
+    described = [
+        f"{command} {name}: {job.__doc__.splitlines()[0]}\n"
+        for command, jobs in (("run", QUERIES), ("stream", STREAMS))
+        for name, job in jobs.items()
+    ]
+    print("".join(described), end="")

@@ -39,7 +39,7 @@ def log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return instances.groupBy("first.function_name", day_of(F.col("first.ts")).alias("day")).agg(
         F.count("*").alias("instances"),
         F.count_if(lost > 0).alias("instances_with_losses"),
-        *[F.sum(name).alias(name) for name in ("lines", "repeated", "lost")],
+        *[F.try_sum(name).alias(name) for name in ("lines", "repeated", "lost")],
     )
 
 

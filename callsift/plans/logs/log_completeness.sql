@@ -1,6 +1,7 @@
 SELECT function_name, day, count(*) AS instances,
     count(*) FILTER (lost > 0) AS instances_with_losses,
-    sum(lines)::BIGINT AS lines, sum(repeated)::BIGINT AS repeated, sum(lost)::BIGINT AS lost
+    sum(lines)::BIGINT AS lines, sum(repeated)::BIGINT AS repeated,
+    try_cast(sum(lost) AS BIGINT) AS lost
 FROM (
     SELECT arg_min(function_name, line_no) AS function_name, arg_min(ts, line_no)::DATE AS day,
         count(DISTINCT line_no) AS lines, count(*) - lines AS repeated,

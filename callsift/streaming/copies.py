@@ -105,8 +105,10 @@ def _with_watermark(
         with _setting(batch.sparkSession, {_ADAPTIVE: adaptive}):
             store(batch, number)
 
+    # A watermark starts at 1970, and would drop the rows of a machine whose clock was never set.
+    event_time = F.timestamp_micros(F.greatest(epoch_micros(F.col(clock)), F.lit(1_000_000)))
     once = (
-        rows.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col(clock))))
+        rows.withColumn("event_time", event_time)
         .withWatermark("event_time", f"{micros(settings.horizon)} microseconds")
         .dropDuplicates([*ids, "event_time"])
         .drop("event_time")

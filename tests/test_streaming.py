@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from callsift.catalog import STREAMS
+from callsift.functions.times import EPOCH
 from callsift.operators.routes import Route
 from callsift.streaming import (
     alerts,
@@ -148,7 +149,7 @@ def test_copies_are_found_in_full_hours_and_in_thin_ones(run, monkeypatch, limit
 def test_a_horizon_bounds_the_state(spark, settings):
     bounded = replace(settings, horizon=timedelta(hours=1))
     for day in range(3):
-        rows = [b.request(10 * day + n, b.at(86400 * day)) for n in range(10)]
+        rows = [b.request(10 * day + n, EPOCH + timedelta(days=day)) for n in range(10)]
         deliver(settings, "requests", rows)
         query = counts.start_outcome_windows(spark, bounded)
         query.awaitTermination()

@@ -19,6 +19,20 @@ from pyspark.sql import functions as F
 
 # A JSON string literal. Possessive repeats keep the regex engine's stack flat on long strings.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+
+
+def parsable(text: Column) -> Column:
+    """The same JSON, valid or not, without two things that Spark's parser gets wrong.
+
+    It refuses numbers of over 1,000 digits, so runs of digits are cut to 320, beyond which a double
+    tells no difference. It reads a lone escaped surrogate as ``?``, so that becomes U+FFFD.
+    """
+    long_run = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,320}}+(?![0-9]))*+[0-9]{{320}})[0-9]++'
+    lone = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+    repaired = F.regexp_replace(F.regexp_replace(text, long_run, "$1"), lone, "$1\ufffd")
+    return F.when((F.octet_length(text) > 1000) | text.contains("\\u"), repaired).otherwise(text)
 
 
 def parse_strictly(text: Column) -> Column:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsift.operators.lookup import join_splitting_hot_keys
 from callsift.sources.scratch import stored
 
 # How many links a task holds in memory at a time.
@@ -38,9 +39,8 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     resolved = levels.pop()
     for level in reversed(levels):
         renames = resolved.toDF("component", "renamed")
-        resolved = level.join(renames, "component", "left").select(
-            "node", F.coalesce("renamed", "component").alias("component")
-        )
+        renamed = join_splitting_hot_keys(level, renames, "component", ["node"], "left")
+        resolved = renamed.select("node", F.coalesce("renamed", "component").alias("component"))
     return resolved
 
 

@@ -1,59 +1,79 @@
 """Follow links of any length: roots in a forest, and shortest chains in a directed graph.
 
-Both multiply the distance covered in every pass, so a chain of length n takes about log n passes.
+Both double the distance covered in every pass, so a chain of length n takes about log n passes.
 Each pass is written to the shared folder, which cuts its lineage and survives a lost executor.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.sources.scratch import stored
+from callsift.operators.lookup import join_splitting_hot_keys
+from callsift.sources.scratch import new_folder, stored, stored_briefly
+from callsift.sources.tables import read_table
 
-# Lookups between two writes. They share one shuffle of the table they look into.
-JUMPS_PER_PASS = 3
+_STEPS = "id bigint, ancestor bigint, depth bigint"
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
-    """For distinct rows of (``id``, ``parent``): ``id``, its ``root`` and its ``depth`` below it.
+    """For rows of (``id``, ``parent``), copies allowed: each ``id``, its ``root`` and ``depth``.
 
     A root's parent is null or unknown. Nodes on or below a loop have no root, and get nulls.
 
     Every unsettled node jumps to the ancestor that its own ancestor has reached. Rooted nodes come
-    at every depth up to the greatest, so a pass that settles none shows that only loops are left.
-    The joins are plain equi-joins on a unique key; adaptive execution splits a popular ancestor.
+    at every number of jumps up to the greatest, so a pass that settles none shows that only loops
+    are left. Relatives that lie close together in the input get a head start, before any shuffle.
     """
-    node, ancestor, settled = F.col("id"), F.col("ancestor"), F.col("settled")
-    known = nodes.select(node.alias("ancestor"))
-    latest = stored(
-        nodes.join(known, F.col("parent") == ancestor, "left").select(
-            node,
-            F.coalesce(ancestor, node).alias("ancestor"),
-            ancestor.isNotNull().cast("bigint").alias("depth"),
-            ancestor.isNull().alias("settled"),
-        ),
-        "roots",
+    spark, settled = nodes.sparkSession, F.col("settled")
+    passes = new_folder(spark, "roots")
+    head_start = (
+        nodes.select("id", "parent")
+        .mapInArrow(lambda batches: map(_climb_within_batch, batches), _STEPS)
+        .groupBy("id")
+        .agg(F.max_by("ancestor", "depth").alias("ancestor"), F.max("depth").alias("depth"))
     )
-    rooted = latest.where(settled)
-    while _partly_settled(latest):
+    with stored_briefly(head_start, "nodes") as steps:
+        known = steps.selectExpr("id AS ancestor", "id AS found")
+        join_splitting_hot_keys(steps, known, "ancestor", ["id"], "left").selectExpr(
+            "id",
+            "coalesce(found, id) AS ancestor",
+            "if(found IS NULL, 0, depth) AS depth",
+            "found IS NULL AS settled",
+        ).write.parquet(f"{passes}/pass=0")
+
+    for number in count():
+        written = read_table(spark, passes, f"{_STEPS}, settled boolean, pass int")
+        latest = written.where(F.col("pass") == number).drop("pass")
+        everyone = written.where(settled | (F.col("pass") == number)).drop("pass")
+        if not _partly_settled(latest):
+            break
+        reached = everyone.toDF("ancestor", "next", "further", "next_settled")
         climbing = latest.where(~settled)
-        latest = stored(climb(climbing, rooted.unionByName(climbing)), "roots")
-        rooted = rooted.unionByName(latest.where(settled))
-    looped = latest.where(~settled).select(node)
-    return rooted.select(node, ancestor.alias("root"), "depth").unionByName(
-        looped, allowMissingColumns=True
+        join_splitting_hot_keys(climbing, reached, "ancestor", ["id"], "inner").selectExpr(
+            "id", "next AS ancestor", "depth + further AS depth", "next_settled AS settled"
+        ).write.parquet(f"{passes}/pass={number + 1}")
+
+    return everyone.selectExpr(
+        "id", "if(settled, ancestor, NULL) AS root", "if(settled, depth, NULL) AS depth"
     )
 
 
-def climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
-    """One pass of ``find_roots`` over rows of ``id``, ``ancestor``, ``depth`` and ``settled``."""
-    steps = everyone.toDF("ancestor", "next", "further", "next_settled")
-    for _ in range(JUMPS_PER_PASS):
-        climbing = climbing.join(steps, "ancestor").selectExpr(
-            "id", "next AS ancestor", "depth + further AS depth", "next_settled AS settled"
-        )
-    return climbing
+def _climb_within_batch(nodes: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node's furthest ancestor in the batch and its distance, or else its parent and 1."""
+    ids, parents = nodes.columns
+    parent_row = pc.index_in(parents, ids).fill_null(-1).to_numpy()
+    reached = np.where(parent_row < 0, np.arange(len(ids)), parent_row)
+    distance = (parent_row >= 0).astype(np.int64)
+    for _ in range(len(ids).bit_length()):
+        reached, distance = reached[reached], distance + distance[reached]
+    ancestors = pc.if_else(distance > 0, ids.take(reached), parents)
+    return pa.record_batch({"id": ids, "ancestor": ancestors, "depth": np.maximum(distance, 1)})
 
 
 def _partly_settled(nodes: DataFrame) -> bool:

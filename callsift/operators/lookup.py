@@ -73,6 +73,24 @@ def lookup(
     return join_on(spread, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def join_splitting_hot_keys(
+    many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join rows to a table of any size that has at most one row per key.
+
+    A sketch finds the keys of ``many`` that would fill over half a task by themselves. Only those
+    are salted, and only their rows of ``one`` are copied. It reads ``many`` twice.
+    """
+    count = salt_count(many)
+    rows, top = many.agg(F.count("*"), F.expr(f"approx_top_k(`{key}`, {2 * count})")).first()
+    hot = [value for value, hits in top if value is not None and hits * 2 * count > rows]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+
+    spread = many.withColumn("_salt", F.when(is_hot, salt(spread_by, count)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0))
+    return spread.join(one.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
+
+
 def with_key_totals(
     df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:

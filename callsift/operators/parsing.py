@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import tokens
-from callsift.functions.json_values import parse_strictly
+from callsift.functions.json_values import parsable, parse_strictly
 from callsift.functions.text import utf8_text
-from callsift.operators.columns import Steps, computed_once
+from callsift.operators.columns import Steps, computed_once, with_steps
 
 
 def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -20,12 +20,12 @@ def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
     ``spark.sql.variant.allowDuplicateKeys``.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.withColumn(name, _parsed(text))
+    return with_steps(df, _json_steps(text, name))
 
 
 @cache
-def _parsed(text: str) -> Column:
-    return computed_once(parse_strictly(F.col(text)))
+def _json_steps(text: str, name: str) -> Steps:
+    return [{"_text": parsable(F.col(text))}, {name: computed_once(parse_strictly(F.col("_text")))}]
 
 
 def segment_text_steps(segment: Column, name: str) -> Steps:

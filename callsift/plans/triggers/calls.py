@@ -57,7 +57,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("calls"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
     return (
-        shapes.select("*", F.inline(fields_of(F.col("skeleton"))))
+        shapes.select("*", F.inline(fields_of(json_values.parsable(F.col("skeleton")))))
         .groupBy("function_name", "json_path", "json_type")
         .agg(
             F.sum("calls").alias("invocations"),

@@ -18,7 +18,7 @@ def invocation_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     A root has no parent, or one that was not recorded. A call whose parents run into a loop has a
     null ``root_id``, ``depth`` and ``cascade_size``.
     """
-    calls = distinct_invocations(load(spark, data_dir, "invocations"), "parent_id")
+    calls = load(spark, data_dir, "invocations").select("invocation_id", "parent_id")
     rooted = F.when(F.col("root").isNotNull(), 1)
     sized = with_key_totals(
         find_roots(calls.toDF("id", "parent")), ["root"], ["id"], cascade_size=(F.sum, rooted)

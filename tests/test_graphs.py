@@ -20,7 +20,8 @@ def distances_from(start, neighbours):
     return found
 
 
-def test_roots_of_deep_chains_wide_fans_and_loops(spark):
+@pytest.mark.parametrize("scattered", [False, True])
+def test_roots_of_deep_chains_wide_fans_and_loops(spark, scattered):
     rng = random.Random(6)
     parents = {n: n - 1 for n in range(1025)}
     parents |= {n: 700 for n in range(2000, 2400)}
@@ -35,7 +36,10 @@ def test_roots_of_deep_chains_wide_fans_and_loops(spark):
             node = parents[node]
         return None, None
 
-    df = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
+    rows = [*parents.items(), *rng.sample(list(parents.items()), 200)]
+    if scattered:
+        rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id bigint, parent bigint")
     assert bag(find_roots(df)) == bag((node, *walk(node)) for node in parents)
 
 

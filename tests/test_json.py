@@ -40,6 +40,8 @@ def test_accepts_exactly_what_a_strict_parser_accepts(spark):
     texts = ["", " ", "NaN", "-Infinity", "01", "1.", "+1", "nul", "nulll", "\ufeff{}"]
     texts += ["{}\0", "/**/1", "{}}", "{}}]", '{},"a":1', "[1]]", "null]", '{"}":1}', '{"a":{}']
     texts += ['{},"x"]', "{}]", "1,2", '"', "[", "1e999", '"\\ud800"', "\u00a01", "\f1", "1 \r\n\t"]
+    digits = "9" * 1500
+    texts += [digits, f'["\\"",-{digits}.{digits}e{digits}]', f"0{digits}", f"{digits}x"]
     for _ in range(4000):
         place = rng.randrange(len(seed) + 1)
         inserted = rng.choice(["", *"{}[],:\"'\\0e.-+ \t\nx"])
@@ -49,6 +51,16 @@ def test_accepts_exactly_what_a_strict_parser_accepts(spark):
     assert [text for text, ok in zip(texts, accepted) if ok != is_one_value(text)] == []
 
 
+def test_strings_keep_their_text_but_for_lone_surrogates(spark):
+    strings = {
+        "9" * 1500: "9" * 1500,
+        r"\ud83d\udce6\uDCE6\ud83d?": "📦\ufffd\ufffd?",
+        r"\\ud83d\u00e9": "\\ud83dé",
+    }
+    df = with_json(texts_frame(spark, [f'"{sent}"' for sent in strings]), "text", "value")
+    assert in_order(df, "n", json_values.as_string(F.col("value"))) == list(strings.values())
+
+
 def blanked(value):
     if isinstance(value, dict):
         return {key: blanked(member) for key, member in value.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from callsift.catalog import QUERIES
 from tests.builders import bag
-from tests.test_queries_against_sql import sql_result
+from tests.expected import sql_result
 
 
 def lose_executor_data(spark):

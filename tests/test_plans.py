@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large input."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from callsift.catalog import QUERIES
 from callsift.operators.crashes import assemble_crash_reports
 from callsift.operators.envelopes import process_invocations
-from callsift.operators.graphs import JUMPS_PER_PASS, climb
+from callsift.operators.lookup import join_splitting_hot_keys, with_key_totals
+from callsift.operators.ordered import scan_in_order
 from callsift.operators.peer_profiles import peer_features
 from callsift.operators.router import process_requests
 from callsift.plans.logs.lines import classify_lines, without_secrets
@@ -114,11 +116,21 @@ def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(session, rec
     assert max(sizes.values()) < 8000, str(sizes)
 
 
-def test_adaptive_execution_splits_a_popular_ancestor(session, plan_of):
-    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    nodes = session.range(100_000).selectExpr(
-        "id", "if(id % 50 = 0, id, 1) AS ancestor", "1L AS depth", "false AS settled"
+@pytest.mark.parametrize("hot_key", ["1", "null"])
+def test_a_key_with_most_rows_is_spread_over_the_tasks(session, hot_key):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = session.range(50_000).selectExpr(
+        "id",
+        f"if(id % 10 = 0, id, {hot_key}) AS key",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-09') AS ts",
     )
-    assert plan_of(climb(nodes, nodes)).count("SortMergeJoin(skew=true)") == JUMPS_PER_PASS
+    for spread in (
+        join_splitting_hot_keys(rows, session.range(50_000).toDF("key"), "key", ["id"], "left"),
+        with_key_totals(rows, ["key"], ["id"], size=(F.sum, F.lit(1))),
+        scan_in_order(rows, ["key"], "id", previous={"before": F.col("id")}),
+    ):
+        placed = spread.withColumn("task", F.spark_partition_id()).collect()
+        tasks = Counter(row.task for row in placed)
+        assert tasks.total() == 50_000
+        assert max(tasks.values()) < 0.15 * 50_000

@@ -2,14 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from callsift.catalog import QUERIES
-from callsift.duckdb_sql import statement
-from callsift.sources.schemas import TABLES
 from tests import awkward
 from tests.builders import bag, write_tables
+from tests.expected import sql_result
 
 # These estimate or learn; test_estimates and test_models hold them to their bounds.
 INEXACT = {
@@ -22,15 +20,6 @@ INEXACT = {
     "error_message_templates",
     "route_rule_suggestions",
 }
-SAME_AS = {"stream_requests": "process_requests", "stream_object_upserts": "merge_object_changes"}
-
-
-def sql_result(name, folder):
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        result = database.sql(statement(SAME_AS.get(name, name)))
-        return result.columns, bag(result.fetchall())
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,7 @@ from callsift.streaming import (
 from callsift.streaming.runtime import StreamSettings
 from tests import awkward
 from tests import builders as b
-from tests.test_queries_against_sql import sql_result
+from tests.expected import sql_result
 
 JOBS = {
     "requests": ("requests", answers.read_request_responses),

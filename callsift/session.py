@@ -15,8 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Responses have a handful of status codes: keep a file open for each instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Recordings compress well and are costly to parse, so small files are worth splitting too.
+    # Recordings compress well and are costly to parse, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a longer method; a stage that needs one is faster without fusing.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One batch of a stream needs more generated classes than the default cache holds.

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from callsift.cli import main
 from callsift.operators.peer_profiles import outcome_shares
 from callsift.operators.router import OUTCOMES
-from callsift.plans.models.abuse import abusive_peer_scores, score_traffic
+from callsift.plans.models.abuse import abusive_peer_scores
 from callsift.plans.models.forecast import traffic_forecast
 from callsift.plans.models.route_suggestions import route_rule_suggestions
 from callsift.plans.models.segments import peer_segments
@@ -46,7 +47,9 @@ def test_abuse_scores_rank_held_out_addresses_without_their_labels(spark, record
     report = spark.read.json(f"{tmp_path}/abuse_model_quality").where("held_out").first()
     assert report.area_under_roc == pytest.approx(area, abs=0.002)
 
-    later = score_traffic(load(spark, folder, "requests"), f"{tmp_path}/abuse_model").toPandas()
+    saved = f"{tmp_path}/abuse_model"
+    main(["score-peers", f"{folder}/requests.parquet", saved, str(tmp_path)], spark)
+    later = spark.read.parquet(f"{tmp_path}/peer_scores").toPandas()
     assert np.allclose(later.score, scores.score[later.peer_ip], atol=1e-9)
 
     labels.loc[held_out, "abusive"] = True

@@ -42,7 +42,7 @@ class Request:
     @cached_property
     def claims(self) -> dict[str, Any]:
         """The token's unverified claims; empty on a route without tokens."""
-        return json.loads(self._claims_json or "{}")
+        return _parse(self._claims_json or "{}")
 
     @cached_property
     def headers(self) -> dict[str, list[str]]:
@@ -63,7 +63,7 @@ class Request:
         if self.body_read_error is not None:
             raise ValueError(self.body_read_error)
         try:
-            value = json.loads(self.body.decode(errors="replace"), parse_constant=_refuse_constant)
+            value = _parse(self.body.decode(errors="replace"))
         except RecursionError:
             raise ValueError("nested too deeply") from None
         if value is not None and not isinstance(value, dict):
@@ -100,6 +100,18 @@ def call_handler(
     return Reply(int(status_code), "application/json", _encodable(text), None)
 
 
+def _parse(text: str) -> Any:
+    return json.loads(text, parse_int=_integer, parse_constant=_refuse_constant)
+
+
+def _integer(digits: str) -> int | float:
+    """Python refuses integers of thousands of digits, which are still valid JSON."""
+    try:
+        return int(digits)
+    except ValueError:
+        return float(digits)
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -6,6 +6,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.operators.bodies import decode_bodies, is_decoded
 from callsift.operators.handlers import apply_handler
 from callsift.operators.router import process_requests
 from callsift.operators.routes import Route
@@ -83,6 +84,17 @@ def test_handler_sees_its_context_the_request_and_the_claims(frame):
     ]
 
 
+def test_a_handler_accepts_the_same_bodies_as_the_decoder(frame):
+    bodies = [b"", b"null", b"[]", b"{}x", b'{"a":NaN}', b"\xef\xbb\xbf{}", b'{"a":"\xff"}']
+    bodies += [b'{"a":%s}' % (b"9" * 5000), b'{"a":"\t"}', b"[" * 100_000]
+    rows = [b.request(n, authorization=b.bearer({}), body=body) for n, body in enumerate(bodies)]
+    answered = process_requests(frame("requests", rows))
+    replied = apply_handler(answered, lambda request: (200, bool(request.payload())))
+    assert b.in_order(replied, "request_id", F.col("handler_error").isNull()) == b.in_order(
+        decode_bodies(answered), "request_id", is_decoded()
+    )
+
+
 def test_each_route_can_have_its_own_handler(frame):
     rows = [b.request(0, path="/a/7"), b.request(1, path="/b")]
     answered = process_requests(frame("requests", rows), [Route("a", "/a/(.*)"), Route("b", "/b")])

@@ -27,8 +27,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def salt_count(df: DataFrame) -> int:
-    """Into how many parts a key is split: enough to reach every shuffle partition."""
-    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    """Into how many parts a key is split: several per shuffle partition, as parts collide."""
+    return min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
 def salt(spread_by: Sequence[str], count: int) -> Column:

@@ -37,7 +37,7 @@ def process_requests(
     *,
     every_token: bool = False,
 ) -> DataFrame:
-    """Answer every request in one narrow pass: no shuffle and no Python.
+    """Answer every request in one narrow pass, with no shuffle and by default no Python.
 
     ``routes`` and ``policy`` hold for all functions, or are tables with each function's own. Adds
     the columns of the CORS, route and token operators, and ``outcome``, ``status_code``,

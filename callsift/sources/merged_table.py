@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.sources.files import Folder
-from callsift.sources.tables import read_table
+from callsift.sources.tables import claimed, read_table
 
 _STAGED, _DONE = "_merges/staged", "_merges/done"
 
@@ -52,6 +52,7 @@ class MergedTable:
         """
         if load is not None and not re.fullmatch(r"[A-Za-z0-9-]+", load):
             raise ValueError(f"a load's name takes letters, digits and hyphens only: {load!r}")
+        claimed(self._spark, self._path)
         self._finish_stopped_merges()
         if load is not None and self._folder.has(f"{_DONE}/{load}"):
             return

@@ -85,6 +85,8 @@ def test_data_that_others_wrote_is_never_replaced(spark, data_dir):
     folder = data_dir(requests=[request(1)])
     with pytest.raises(FileExistsError, match="requests.parquet"):
         ingest_capture_files(spark, folder, output=folder)
+    with pytest.raises(FileExistsError):
+        MergedTable(spark, folder, SCHEMA, "part").merge(lambda _: {1}, lambda old: old)
     assert load(spark, folder, "requests").count() == 1
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.operators.lookup import join_splitting_hot_keys
-from callsift.sources.scratch import stored
+from callsift.sources.scratch import Store, scratch_tables, stored
 
 # How many links a task holds in memory at a time.
 CHUNK_LINKS = 500_000
 
 
-def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
+def connected_components(
+    links: DataFrame, chunk_links: int = CHUNK_LINKS, store: Store | None = None
+) -> DataFrame:
     """For undirected links between two string columns: each ``node`` and a ``component`` name.
 
     In each pass Spark brings every node's links together, splitting those of a hub, and each
@@ -25,23 +27,25 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     share a node are the links of the next, smaller graph. Ranks are hashed afresh in every pass, so
     even a long chain shrinks by a steady factor (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). The names are then resolved from the last pass back to the first.
+    Only the result stays, as a table of its own or among those of the caller's ``store``.
     """
-    levels = []
-    while True:
-        members = stored(_group_members(links, len(levels), chunk_links), "components")
-        is_best = F.col("group") == F.col("component")
-        levels.append(members.where(is_best).select("node", "component"))
-        links = members.where(~is_best).select("group", "component")
-        if links.isEmpty():
-            break
-        links = links.distinct()
-
-    resolved = levels.pop()
-    for level in reversed(levels):
-        renames = resolved.toDF("component", "renamed")
-        renamed = join_splitting_hot_keys(level, renames, "component", ["node"], "left")
-        resolved = renamed.select("node", F.coalesce("renamed", "component").alias("component"))
-    return resolved
+    with scratch_tables(links.sparkSession, "component-passes") as store_pass:
+        levels = []
+        while True:
+            members = store_pass(_group_members(links, len(levels), chunk_links))
+            is_best = F.col("group") == F.col("component")
+            levels.append(members.where(is_best).select("node", "component"))
+            links = members.where(~is_best).select("group", "component")
+            if links.isEmpty():
+                break
+            links = links.distinct()
+
+        resolved = levels.pop()
+        for level in reversed(levels):
+            renames = resolved.toDF("component", "renamed")
+            renamed = join_splitting_hot_keys(level, renames, "component", ["node"], "left")
+            resolved = renamed.select("node", F.coalesce("renamed", "component").alias("component"))
+        return store(resolved) if store else stored(resolved, "components")
 
 
 def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:

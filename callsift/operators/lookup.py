@@ -76,7 +76,7 @@ def lookup(
 def join_splitting_hot_keys(
     many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    """Join rows to a table of any size that has at most one row per key.
+    """Join rows to a table of any size that has few rows per key.
 
     A sketch finds the keys of ``many`` that would fill over half a task by themselves. Only those
     are salted, and only their rows of ``one`` are copied. It reads ``many`` twice.
@@ -91,6 +91,15 @@ def join_splitting_hot_keys(
     return spread.join(one.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
 
 
+def join_by_size(
+    many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``one`` if it measures small, and else split the hot keys of ``many``."""
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how)
+    return join_splitting_hot_keys(many, one, key, spread_by, how)
+
+
 def with_key_totals(
     df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:

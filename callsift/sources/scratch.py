@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from callsift.sources.tables import read_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -63,11 +65,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return _as_table(df, new_folder(df.sparkSession, label))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``stored`` for the passes of one job; its tables go when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda df: _as_table(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def stored_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``stored``, but gone when the block ends, so that a stream leaves nothing behind."""
-    with temporary_folder(df.sparkSession, label) as folder:
-        yield _as_table(df, f"{folder}/rows")
+    with scratch_tables(df.sparkSession, label) as store:
+        yield store(df)
 
 
 @contextmanager

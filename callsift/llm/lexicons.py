@@ -44,8 +44,8 @@ def induce_terms(labelled: DataFrame) -> np.ndarray:
     """The terms that mark ``label`` 1 in a bounded table of ``text``, most useful first.
 
     Candidates are far more frequent in the marked texts than in the others. Of these, the term that
-    is in most texts which earlier ones explain poorly is taken, again and again. So the many rare
-    words of one much copied text do not crowd out those of a small language.
+    is in most texts which earlier ones explain poorly, and in few unmarked ones, is taken again and
+    again. So the many rare words of one much copied text do not crowd out a small language's.
     """
     candidates = _candidates(labelled).sort_by("term")
     terms, costs = candidates["term"].to_numpy(), candidates["other_texts"].to_numpy()
@@ -69,7 +69,7 @@ def induce_terms(labelled: DataFrame) -> np.ndarray:
         gains[chosen] = 0
         if gains.max() < _MIN_GAIN:
             break
-        chosen.append(gains.argmax())
+        chosen.append(((gains >= _MIN_GAIN) * gains / np.sqrt(1 + costs)).argmax())
         worth[owners[places == chosen[-1]]] *= _DISCOUNT
     return terms[chosen].view(np.uint64)
 

@@ -72,7 +72,9 @@ class Voters:
         words = split_words(text_bytes(texts), ALPHANUMERIC)
         (terms, kinds), owners = word_terms(words), words.owners()
         places, known = find(self._terms, terms)
-        listings = np.bitwise_or.reduce(self._listings[places] * known, axis=1)[kinds]
+        listings = np.bitwise_or.reduce(self._listings[places] * known, axis=1)
+        # A word counts for the first lexicon that has it, however many of its stems are listed.
+        listings = (listings & -listings)[kinds]
         listed = np.flatnonzero(listings)
 
         def uses(*lexicons: str) -> np.ndarray:

@@ -8,7 +8,8 @@ their words, whatever the white space and the case of A to Z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.llm.arrays import from_lists, in_chunks, places_within
+from callsift.llm.arrays import bounds_of, from_lists, in_chunks, places_within
 from callsift.llm.corpus import DOC_KEY, keyed_texts, texts_of, with_findings
 from callsift.llm.words import (
     NON_SPACE,
@@ -37,6 +38,7 @@ _WIDE_STOPS = {"。".encode(): b".  ", "！".encode(): b"!  ", "？".encode(): b
 # A sentence of more than so many words is divided into parts of at most so many.
 RUN_ON_WORDS, _PART_WORDS = 48, 10
 
+_CHUNKS_PER_BLOCK = 24
 _CUT = "text string, removed_sentences bigint, removed_words bigint"
 
 
@@ -73,16 +75,21 @@ def without_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> Data
 def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """For each document with repeats: its ``DOC_KEY`` and the numbers of the ``sentences`` to go.
 
-    Every batch of rows settles its own repeats first and puts up one occurrence of each span for
-    the global comparison, so a span that most documents have costs one row per batch there.
+    Every block of rows settles its own repeats first and puts up one occurrence of each span for
+    the global comparison, so a span that most documents have costs one row per block there.
     """
     if min(rule) < 1:
         raise ValueError("a span needs at least one sentence and one word")
 
+    def describe(chunk: pa.RecordBatch) -> tuple:
+        # A copy, which does not keep the texts of the batch in memory.
+        keys = chunk.select(DOC_KEY).take(np.arange(chunk.num_rows))
+        return keys, *_spans(text_bytes(chunk["text"]), rule)
+
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _spans_of_batch(batch, rule)
+        described = map(describe, in_chunks(batches))
+        while chunks := list(islice(described, _CHUNKS_PER_BLOCK)):
+            yield from _settled(chunks).to_batches()
 
     schema = "doc_id bigint, text_hash bigint, span bigint, first int, size int, repeat boolean"
     rivals = Window.partitionBy("span").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "first")
@@ -98,29 +105,30 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     )
 
 
-def _spans_of_batch(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    parts, done = [], 0
-    for chunk in in_chunks([batch]):
-        owners, *rest = _spans(text_bytes(chunk["text"]), rule)
-        parts.append((owners + done, *rest))
-        done += chunk.num_rows
-    owners, firsts, sizes, hashes = map(np.concatenate, zip(*parts))
-
-    keys = pa.Table.from_batches([batch.select(DOC_KEY)]).append_column("row", [np.arange(done)])
-    in_order = keys.group_by(DOC_KEY).aggregate([("row", "min")]).sort_by(
-        [(name, "ascending") for name in DOC_KEY]
-    )["row_min"].to_numpy()
-    bounds = np.searchsorted(owners, np.arange(done + 1))
-    counts = np.diff(bounds)[in_order]
-    order = np.repeat(bounds[in_order], counts) + places_within(counts)
+def _settled(chunks: Sequence[tuple]) -> pa.Table:
+    """The spans of a block's distinct documents, marked where they ``repeat`` one in the block."""
+    key_parts, owner_parts, *rest = zip(*chunks)
+    keys, (firsts, sizes, hashes) = pa.Table.from_batches(key_parts), map(np.concatenate, rest)
+    counts = np.concatenate(
+        [np.bincount(owners, minlength=len(rows)) for rows, owners in zip(key_parts, owner_parts)]
+    )
+    rows = (
+        keys.append_column("row", [np.arange(len(keys))])
+        .group_by(DOC_KEY, use_threads=False)
+        .aggregate([("row", "min")])
+        .sort_by([(name, "ascending") for name in DOC_KEY])["row_min"]
+        .to_numpy()
+    )
+    owners = np.repeat(rows, counts[rows])
+    order = bounds_of(counts)[owners] + places_within(counts[rows])
 
     spans = hashes[order].view(np.int64)
     repeats = pd.Series(spans).duplicated().to_numpy()
     # What is settled needs no rivals, and a key of its own spreads it over the tasks.
     spans[repeats] += np.flatnonzero(repeats)
-    columns = {name: batch[name].take(owners[order]) for name in DOC_KEY}
+    columns = {name: keys[name].take(owners) for name in DOC_KEY}
     places = {"first": firsts[order].astype(np.int32), "size": sizes[order].astype(np.int32)}
-    return pa.record_batch({**columns, "span": spans, **places, "repeat": repeats})
+    return pa.table({**columns, "span": spans, **places, "repeat": repeats})
 
 
 def _sentences(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:

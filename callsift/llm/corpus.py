@@ -20,6 +20,8 @@ TABLES = {
 # Ids may repeat or be null, and a text may have very many copies; together they spread evenly.
 DOC_KEY = ("doc_id", "text_hash")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables from a data folder."""
@@ -31,9 +33,19 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, whose session hands Python a few megabytes at a time unless set otherwise.
+
+    By default a batch of texts is many times larger, and both the JVM and the worker hold two.
+    """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return df
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a long, and ``text``."""
-    return docs.select(F.col("doc_id").cast("long"), "text")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

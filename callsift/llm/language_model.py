@@ -25,7 +25,7 @@ from callsift.llm.arrays import (
     places_within,
     sums_between,
 )
-from callsift.llm.corpus import texts_of
+from callsift.llm.corpus import in_small_batches, texts_of
 from callsift.llm.log_bloom import Scale, fill_shard, probe, shard_of
 from callsift.llm.words import NON_SPACE, split_words, text_bytes
 from callsift.sources.scratch import scratch_tables, stored
@@ -69,7 +69,7 @@ class NgramModel(NamedTuple):
 
     @property
     def size_bytes(self) -> int:
-        """What the whole model takes in memory."""
+        """The most that the whole model takes in memory."""
         return 8 * (self.cell_count + self.shard_count + 2 * self.totals.vocabulary)
 
 
@@ -103,7 +103,7 @@ def train_ngram_model(
 
     schema = "shard int, cells binary, tokens binary, counts binary, "
     shards = stored(
-        docs.select("text")
+        in_small_batches(docs.select("text"))
         .mapInArrow(count, "shard int, keys binary, counts binary")
         .groupBy("shard")
         .applyInArrow(build, schema + "n_cells bigint, n_kinds bigint, n_tokens bigint"),
@@ -154,7 +154,8 @@ def _whole_model(model: NgramModel) -> tuple[np.ndarray, ...]:
         cell_counts[shard], kinds[shard] = n_cells, n_kinds
     cell_bounds, token_bounds = bounds_of(cell_counts), bounds_of(kinds)
     cells = np.zeros(cell_bounds[-1], np.uint64)
-    tokens, counts = np.zeros(token_bounds[-1], np.uint64), np.zeros(token_bounds[-1], np.int64)
+    tokens = np.zeros(token_bounds[-1], np.uint64)
+    counts = np.zeros(token_bounds[-1], np.min_scalar_type(model.totals.tokens))
     for row in model.shards.toLocalIterator():
         own = slice(*token_bounds[row.shard : row.shard + 2])
         tokens[own] = np.frombuffer(row.tokens, np.uint64)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import CHUNK_BYTES, bounds_of, byte_lengths, slices_of, sums_between
+from callsift.llm.corpus import in_small_batches
 from callsift.llm.token_ids import TextEncoder
 from callsift.llm.words import text_bytes
 
@@ -123,7 +124,8 @@ def pack(
         ),
     )
     return (
-        examples.where(F.size("turns") > 0)
+        in_small_batches(examples)
+        .where(F.size("turns") > 0)
         .select(F.col("example_id").cast("long"), F.col("part").cast("long"), turns.alias("turns"))
         .mapInArrow(pack_rows, _PIECES)
     )

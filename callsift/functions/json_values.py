@@ -21,18 +21,71 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_VALID_STRING = r'"((?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
+_VALID_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?+(?:[eE]([+-]?)(?=[0-9])0*+([0-9]*+))?+\z"
+
+# The longest number, key and string that Spark's parser takes.
+_MAX_NUMBER, _MAX_KEY, _MAX_STRING = 1000, 50_000, 20_000_000
+# No double is rounded differently by digits beyond so many, as long as one that is not 0 remains.
+_SIGNIFICANT_DIGITS = 800
 
 
 def parsable(text: Column) -> Column:
-    """The same JSON, valid or not, without two things that Spark's parser gets wrong.
+    """The same JSON, valid or not, without what Spark's parser refuses or gets wrong.
 
-    It refuses numbers of over 1,000 digits, so runs of digits are cut to 320, beyond which a double
-    tells no difference. It reads a lone escaped surrogate as ``?``, so that becomes U+FFFD.
+    A number that is too long for it is written more briefly, as the same double. A key that is too
+    long gives way to its SHA-256, and a string to ``null``. A lone escaped surrogate, which it
+    would read as ``?``, becomes U+FFFD.
     """
-    long_run = rf'\G((?:[^"0-9]++|{_STRING}|[0-9]{{1,320}}+(?![0-9]))*+[0-9]{{320}})[0-9]++'
-    lone = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
-    repaired = F.regexp_replace(F.regexp_replace(text, long_run, "$1"), lone, "$1\ufffd")
-    return F.when((F.octet_length(text) > 1000) | text.contains("\\u"), repaired).otherwise(text)
+    number, half_key = "[0-9-][0-9eE.+-]", _MAX_KEY // 2
+    # Runs of tokens that are surely short enough, and between them the other tokens one by one.
+    short = (
+        rf'(?:[^"0-9-]++|"(?:[^"\\]|\\.){{0,{half_key}}}+"'
+        rf"|{number}{{0,{_MAX_NUMBER - 1}}}+(?![0-9eE.+-]))++"
+    )
+    piece = rf"(?s){short}|{_STRING}(?:\s*+:)?|{number}*+|.++"
+    pieces = F.regexp_extract_all(text, F.lit(piece), 0)
+    has_long_token = (F.octet_length(text) > _MAX_NUMBER) & ~text.rlike(rf"(?s)\A{short}\z")
+    shortened = F.array_join(F.transform(pieces, _within_limits), "")
+
+    def with_whole_characters(escaped: Column) -> Column:
+        lone = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+        return F.regexp_replace(escaped, lone, "$1\ufffd")
+
+    return (
+        F.when(has_long_token, with_whole_characters(shortened))
+        .when(text.contains("\\u"), with_whole_characters(text))
+        .otherwise(text)
+    )
+
+
+def _within_limits(piece: Column) -> Column:
+    def is_string_over(limit: int, ending: str) -> Column:
+        inner = F.regexp_extract(piece, rf"\A{_VALID_STRING}{ending}\z", 1)
+        units = F.encode(F.regexp_replace(inner, r"\\(?:u....|.)", "x"), "UTF-16BE")
+        return (F.octet_length(piece) > limit) & (F.octet_length(units) > 2 * limit)
+
+    hashed_key = F.format_string('"%s":', F.sha2(F.regexp_extract(piece, _VALID_STRING, 1), 256))
+    return (
+        F.when(F.octet_length(piece) <= _MAX_NUMBER, piece)
+        .when(piece.rlike(_VALID_NUMBER), _brief_number(piece))
+        .when(is_string_over(_MAX_KEY, r"[ \t\r\n]*+:"), hashed_key)
+        .when(is_string_over(_MAX_STRING, ""), " null ")
+        .otherwise(piece)
+    )
+
+
+def _brief_number(number: Column) -> Column:
+    sign, whole, fraction, exponent_sign, exponent = (
+        F.regexp_extract(number, _VALID_NUMBER, group) for group in range(1, 6)
+    )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    beyond = F.substr(digits, F.lit(_SIGNIFICANT_DIGITS + 1)).rlike("[1-9]").cast("int")
+    # An exponent of twelve digits already outweighs the digits of the longest text.
+    given = F.concat(exponent_sign, F.lit("0"), F.left(exponent, F.lit(12))).try_cast("bigint")
+    power = given + F.length(digits) - F.length(fraction)
+    kept = F.left(digits, F.lit(_SIGNIFICANT_DIGITS))
+    return F.format_string("%s0.%s%se%s", sign, kept, beyond, power)
 
 
 def parse_strictly(text: Column) -> Column:

@@ -61,6 +61,29 @@ def test_strings_keep_their_text_but_for_lone_surrogates(spark):
     assert in_order(df, "n", json_values.as_string(F.col("value"))) == list(strings.values())
 
 
+def test_a_number_keeps_its_value_however_long_it_and_its_text_are(spark):
+    zeros, halfway = "0" * 1500, "9007199254740993"
+    numbers = [f"1{'0' * 400}e-400", f"-1{zeros}e-1500", f"0.{zeros}25E+1501", f"3e{zeros}2"]
+    numbers += [f"0.{zeros}", f"1e-{'9' * 1500}", f"{halfway}.{zeros}", f"{halfway}.{zeros}1"]
+    numbers += [f"1{zeros}", f"7e-{zeros}"]
+    texts = [f'{{"pad":"{pad}","n":{number}}}' for pad in ("", zeros) for number in numbers]
+    df = with_json(texts_frame(spark, texts), "text", "value")
+    read = json_values.as_double(F.col("value"), "n")
+    assert in_order(df, "n", read) == [*map(float, numbers)] * 2
+
+
+def test_keys_and_strings_of_any_length_are_valid(spark):
+    key, longest = "k" * 50_001, "é" * 50_000
+    valid = [f'{{"{k}" :1,"{k}2":2,"a":"x"}}' for k in (key, "📦" * 25_001, r"\n" * 50_001)]
+    valid += [f'{{"{longest}":1,"s":"{"s" * 20_000_001}","a":"x"}}']
+    broken = [f'{{"{key}\t":1}}', f'{{"{key}\\x":1}}', f'{{"{key}"\f:1}}', f'{{"{key}:1}}']
+    df = with_json(texts_frame(spark, valid + broken), "text", "value")
+    value = F.col("value")
+    got = in_order(df, "n", json_values.as_string(value, "a"), json_values.member_types(value))
+    assert [(a, len(members or ())) for a, members in got] == [("x", 3)] * 4 + [(None, 0)] * 4
+    assert (longest, "number") in got[3][1]
+
+
 def blanked(value):
     if isinstance(value, dict):
         return {key: blanked(member) for key, member in value.items()}

@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-import re
-from contextlib import suppress
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.operators import lookup
-from callsift.operators.routes import WHOLE_PATH, route_labels
+from callsift.operators import lookup, path_patterns
+from callsift.operators.routes import route_labels
 
 # Plain characters at the start of a regex that no repeat mark makes optional.
 _LITERAL_START = r"\A(?:[\w/-](?![*?{]))*+"
 # A group that holds only plain characters and simple classes, so its bars are its own.
 _PLAIN_GROUP = r"\((?:[\w/.*+?:|-]|\[\^?[\w/-]+\])*+\)"
 
-# Java's regex engine recurses for each repeat of a group. On a long path that overflows the stack
-# and takes the executor down, so such rules meet such paths in Python, whose engine does not.
-_REPEATED_GROUP = r"\)[*+{]"
-LONG_PATH_BYTES = 256
-
 
 def match_route_table(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each request with the winning rule of its own function; see ``routes.match_routes``.
@@ -36,13 +27,11 @@ def match_route_table(requests: DataFrame, rules: DataFrame) -> DataFrame:
     choose = _winner_from_broadcast if lookup.fits_broadcast(usable) else _winner_from_join
     rule = F.col("rule")
     first_group = F.call_function("regexp_extract", F.col("path"), rule["pattern"], F.lit(1))
-    parameter = F.when(_needs_python(rule), _python_match(rule)).when(
-        ~rule["is_literal"], first_group
-    )
+    parameter = F.when(~rule["is_plain"], _re2_group(rule)).when(~rule["is_literal"], first_group)
     return (
         choose(requests, usable)
         .withColumns({"rule_id": rule["rule_id"], **route_labels(rule, parameter)})
-        .drop("rule", "_python_matches")
+        .drop("rule", "_re2_groups")
     )
 
 
@@ -65,8 +54,9 @@ def _usable(rules: DataFrame) -> DataFrame:
     def compiles(text: Column) -> Column:
         return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
 
-    regex = F.col("path_regex")
-    pattern = F.format_string(WHOLE_PATH, regex)
+    regex = F.make_valid_utf8("path_regex")
+    is_plain = path_patterns.is_plain_column(regex)
+    pattern = F.format_string(path_patterns.WHOLE_PATH, regex)
     has_outer_alternative = F.regexp_replace(regex, _PLAIN_GROUP, "").contains("|")
     prefix = F.when(has_outer_alternative, "").otherwise(F.regexp_extract(regex, _LITERAL_START, 0))
     rule = F.struct(
@@ -79,9 +69,10 @@ def _usable(rules: DataFrame) -> DataFrame:
         pattern.alias("pattern"),
         prefix.alias("prefix"),
         (prefix == regex).alias("is_literal"),
-        regex.rlike(_REPEATED_GROUP).alias("repeats_group"),
+        regex.alias("regex"),
+        is_plain.alias("is_plain"),
     )
-    valid = rules.where(compiles(regex) & compiles(pattern))
+    valid = rules.where(F.when(is_plain, compiles(regex) & compiles(pattern)).otherwise(True))
     return valid.select("function_name", rule.alias("rule"))
 
 
@@ -95,7 +86,7 @@ def _winner_from_broadcast(requests: DataFrame, usable: DataFrame) -> DataFrame:
     )
     return (
         lookup.join_on(requests, F.broadcast(in_order), ["function_name"])
-        .withColumn("_python_matches", _python_matches(usable, F.col("_rules")))
+        .withColumn("_re2_groups", _re2_groups(usable, F.col("_rules")))
         .withColumn("rule", first_match)
         .drop("_rules")
     )
@@ -107,7 +98,7 @@ def _winner_from_join(requests: DataFrame, usable: DataFrame) -> DataFrame:
     winners = (
         _all_matches(spread.select(*keys).distinct(), usable)
         .groupBy(*keys)
-        .agg(*[F.min_by(name, "rule").alias(name) for name in ("rule", "_python_matches")])
+        .agg(*[F.min_by(name, "rule").alias(name) for name in ("rule", "_re2_groups")])
     )
     return lookup.join_on(spread, winners, keys).drop("_part")
 
@@ -117,7 +108,7 @@ def _all_matches(targets: DataFrame, usable: DataFrame) -> DataFrame:
     may_match = F.col("path").startswith(rule["prefix"])
     return (
         lookup.lookup(targets, usable, ["function_name"], ["path"], "inner", may_match)
-        .withColumn("_python_matches", _python_matches(usable, F.array(rule)))
+        .withColumn("_re2_groups", _re2_groups(usable, F.array(rule)))
         .where(_matches(rule))
     )
 
@@ -127,40 +118,22 @@ def _matches(rule: Column) -> Column:
     return (
         F.when(~path.startswith(rule["prefix"]), False)
         .when(rule["is_literal"], path == rule["prefix"])
-        .when(_needs_python(rule), _python_match(rule).isNotNull())
+        .when(~rule["is_plain"], _re2_group(rule).isNotNull())
         .otherwise(F.regexp_like(path, rule["pattern"]))
     )
 
 
-def _needs_python(rule: Column) -> Column:
-    return rule["repeats_group"] & (F.octet_length("path") > LONG_PATH_BYTES)
-
+def _re2_group(rule: Column) -> Column:
+    return F.try_element_at("_re2_groups", rule["regex"])
 
-def _python_match(rule: Column) -> Column:
-    return F.try_element_at("_python_matches", rule["pattern"])
 
+def _re2_groups(usable: DataFrame, candidates: Column) -> Column:
+    """The ``first_groups`` of the candidates that are not plain and that the path could match.
 
-def _python_matches(usable: DataFrame, candidates: Column) -> Column:
-    """For a long path: each of the candidates' patterns that matches it, with its first group.
-
-    Python stays out of the plan unless some rule repeats a group.
+    Python stays out of the plan if all rules are plain.
     """
-    if usable.where("rule.repeats_group").isEmpty():
+    if usable.where("NOT rule.is_plain").isEmpty():
         return F.lit(None).cast("map<string,string>")
-
-    def matches(path: str, patterns: list[str]) -> dict[str, str]:
-        found = {}
-        for pattern in patterns:
-            with suppress(re.error):
-                if match := re.fullmatch(pattern.removesuffix(r"\z"), path):
-                    found[pattern] = match[1] or ""
-        return found
-
-    @F.arrow_udf("map<string,string>")
-    def match_long_paths(paths: pa.Array, patterns: pa.Array) -> pa.Array:
-        rows = zip(paths.to_pylist(), patterns.to_pylist())
-        found = [matches(path, tried or []) for path, tried in rows]
-        return pa.array(found, pa.map_(pa.string(), pa.string()))
-
-    is_long = F.octet_length("path") > LONG_PATH_BYTES
-    return match_long_paths(F.when(is_long, F.col("path")), F.when(is_long, candidates["pattern"]))
+    path = F.col("path")
+    tried = F.filter(candidates, lambda rule: ~rule["is_plain"] & path.startswith(rule["prefix"]))
+    return path_patterns.first_groups(path, F.array_distinct(tried["regex"]))

@@ -1,6 +1,6 @@
 """Find the route that each request's path belongs to.
 
-A rule's regex must match the whole path as it was sent; a dot also matches a newline. The path
+A rule's regex must match the whole path as it was sent; ``path_patterns`` has the dialect. The path
 alone chooses the rule, and the method is judged afterwards.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import non_empty, string_array
+from callsift.operators import path_patterns
 from callsift.operators.columns import Steps, with_steps
 
 
@@ -29,6 +30,8 @@ class Route:
     has_handler: bool = True
 
     def __post_init__(self) -> None:
+        if not path_patterns.is_valid(self.path_regex):
+            raise ValueError(f"route {self.route_id} has an invalid regex: {self.path_regex!r}")
         if self.methods is not None:
             object.__setattr__(self, "methods", tuple(self.methods))
 
@@ -43,9 +46,6 @@ DEFAULT_ROUTES = (
     Route("template_other", "/v1/template(?:/.*)?", requires_token=True, has_handler=False),
 )
 
-# Anchors a rule's regex. The empty group at the end gives every pattern a group 1 to extract.
-WHOLE_PATH = r"(?s)\A(?:%s)()\z"
-
 
 def match_routes(requests: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES) -> DataFrame:
     """Label all requests with the first of ``routes`` that matches, without a join.
@@ -62,19 +62,27 @@ def _route_steps(routes: tuple[Route, ...]) -> Steps:
     path = F.col("path")
     position = F.when(F.lit(False), F.lit(None).cast("int"))
     parameter = F.when(F.lit(False), F.lit(None).cast("string"))
-    for index, route in enumerate(routes):
-        pattern = WHOLE_PATH % route.path_regex
-        is_literal = re.escape(route.path_regex) == route.path_regex
-        matches = path == route.path_regex if is_literal else path.rlike(pattern)
+    in_re2 = sorted({r.path_regex for r in routes if not path_patterns.is_plain(r.path_regex)})
+    for index, regex in enumerate(route.path_regex for route in routes):
+        pattern = path_patterns.WHOLE_PATH % regex
+        if regex in in_re2:
+            group = F.try_element_at("_groups", F.lit(regex))
+            matches = group.isNotNull()
+        elif re.escape(regex) == regex:
+            matches, group = path == regex, F.lit(None)
+        else:
+            matches, group = path.rlike(pattern), F.regexp_extract(path, pattern, 1)
         position = position.when(matches, index)
-        if not is_literal:
-            parameter = parameter.when(F.col("_route") == index, F.regexp_extract(path, pattern, 1))
+        parameter = parameter.when(F.col("_route") == index, group)
 
     rules = F.array(*[_rule_literal(route) for route in routes]).cast(
         "array<struct<route_id:string,methods:array<string>,"
         "requires_token:boolean,has_handler:boolean>>"
     )
-    return [{"_route": position}, route_labels(F.get(rules, F.col("_route")), parameter)]
+    steps = [{"_route": position}, route_labels(F.get(rules, F.col("_route")), parameter)]
+    if in_re2:
+        steps.insert(0, {"_groups": path_patterns.first_groups(path, string_array(in_re2))})
+    return steps
 
 
 def _rule_literal(route: Route) -> Column:

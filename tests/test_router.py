@@ -151,6 +151,39 @@ def test_a_repeated_group_meets_a_very_long_path(frame, either_join):
     assert b.in_order(df, "request_id", "rule_id", "route_param") == expected
 
 
+def test_lists_and_tables_of_routes_agree_at_every_length(frame):
+    cases = {
+        (r"/w(/\w+)+", "/w/", "a"): True,
+        (r"/w(/\w+)+", "/w/", "é"): False,
+        (r"/v/\w+", "/v/", "é"): False,
+        (r"/p(/\p{Ll}+)+", "/p/", "é"): True,
+        ("/c(/[[:lower:]]+)+", "/c/", "c"): True,
+        ("/n(/[a-z&&[^x]]+)+", "/n/", "c"): False,
+        ("/f(/[a-z]+|/[0-9]+)+", "/f", "/7"): True,
+        ("/s/.{2,}", "/s/", "a📦"): True,
+    }
+    paths = {
+        start + unit * ((size - len(start)) // len(unit.encode())): regex if matches else None
+        for (regex, start, unit), matches in cases.items()
+        for size in (10, 256, 257, 200_000)
+    }
+    requests = frame("requests", [b.request(n, path=path) for n, path in enumerate(paths)])
+    regexes = sorted({regex for regex, _, _ in cases})
+    rules = [b.rule(n, regex, route_id=regex) for n, regex in enumerate(regexes)]
+    rules.append(b.rule(-1, r"\p{Lower}|.*"))
+    from_list, from_table = (
+        b.in_order(matched, "request_id", "route_id", "route_param")
+        for matched in (
+            match_routes(requests, [Route(regex, regex) for regex in regexes]),
+            match_route_table(requests, frame("route_rules", rules)),
+        )
+    )
+    assert from_list == from_table
+    assert [route_id for route_id, _ in from_list] == list(paths.values())
+    with pytest.raises(ValueError, match="invalid regex"):
+        Route("java", r"\p{Lower}")
+
+
 def test_no_character_outside_ascii_passes_for_a_letter_of_a_header_name(spark):
     def has_case(character):
         return character.lower() != character or character.upper() != character

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from callsift.functions.totals import Total, of_rows, over_window
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-MAX_SALTS = 1024
+# More parts than both this and the cluster's cores would only multiply the other side.
+ENOUGH_SALTS = 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,7 +29,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def salt_count(df: DataFrame) -> int:
     """Into how many parts a key is split: several per shuffle partition, as parts collide."""
-    return min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    spark = df.sparkSession
+    enough = max(ENOUGH_SALTS, spark.sparkContext.defaultParallelism)
+    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), enough)
 
 
 def salt(spread_by: Sequence[str], count: int) -> Column:
@@ -82,7 +85,8 @@ def join_splitting_hot_keys(
     are salted, and only their rows of ``one`` are copied. It reads ``many`` twice.
     """
     count = salt_count(many)
-    rows, top = many.agg(F.count("*"), F.expr(f"approx_top_k(`{key}`, {2 * count})")).first()
+    sketch = F.expr(f"approx_top_k(`{key}`, {2 * count}, {max(10_000, 8 * count)})")
+    rows, top = many.agg(F.count("*"), sketch).first()
     hot = [value for value, hits in top if value is not None and hits * 2 * count > rows]
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
 

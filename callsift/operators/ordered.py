@@ -1,7 +1,7 @@
 """Look along each key's rows in time order, without sorting a whole key in one task.
 
-A key's timeline is cut into pieces of ``PIECE``. Windows run inside the pieces, and only a little
-is handed from piece to piece.
+A key's timeline is cut into pieces of ``PIECE``, and a burst within one of those is cut further.
+Windows run inside the pieces, and only a little is handed from piece to piece.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.times import time_slot
+from callsift.operators.lookup import salt_count
 
 PIECE = timedelta(minutes=1)
+# A piece is a burst if so many sampled rows lie in it, which takes about a task's share of all.
+_BURST_SAMPLES = 4
 
 
 def scan_in_order(
@@ -32,8 +35,8 @@ def scan_in_order(
     ``total_before`` the sum over all earlier rows; each is null if there is no such row.
 
     The same scan runs twice: over one summary row per piece, which gives what each piece inherits,
-    and then inside each piece with that row put first. ``df`` is read twice, so pass something
-    that is stored or has just been shuffled.
+    and then inside each piece with that row put first. ``df`` is read three times, so pass
+    something that is stored or has just been shuffled.
     """
     previous, following, total_before = previous or {}, following or {}, total_before or {}
     inputs = {**previous, **following, **total_before}
@@ -51,7 +54,7 @@ def scan_in_order(
     def position(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct("ts", tie_break))
 
-    rows = df.withColumns({**inputs, "_piece": time_slot(F.col("ts"), PIECE)})
+    rows = _with_piece(df, keys, tie_break).withColumns(inputs)
     summaries = rows.groupBy(*keys, "_piece").agg(
         *[F.max_by(name, position(name)).alias(name) for name in previous],
         *[F.min_by(name, position(name)).alias(name) for name in following],
@@ -69,19 +72,33 @@ def first_answer(
     """The rows that are no answers, each with ``answer``: the first answer 0 to ``within`` later.
 
     ``answer`` is a struct of ``ts`` and ``id``, or null; ties go to the least ``answer_id``. It is
-    a running minimum over each piece read backwards, so rows are never paired up. Answers at the
-    start of a piece are also shown to the piece before it.
+    one ``scan_in_order``, so rows are never paired up.
     """
-    ts, length = F.col("ts"), max(PIECE, within)
-    earliest_asked = F.when(is_answer, ts - F.lit(within)).otherwise(ts)
-    pieces = F.array_distinct(F.array(time_slot(ts, length), time_slot(earliest_asked, length)))
-    from_now_on = Window.partitionBy(*keys, "_piece").orderBy(ts.desc())
+    ts, answer = F.col("ts"), F.col("answer")
     candidate = F.when(is_answer, F.struct(ts, F.col(answer_id).alias("id")))
-    answer = F.col("answer")
+    # At one instant the answers come last, so that they count for the others.
+    ranked = df.withColumn("_rank", F.struct(is_answer.alias("is_answer"), answer_id))
     return (
-        df.withColumn("_piece", F.explode(pieces))
-        .withColumn("answer", F.min(candidate).over(from_now_on))
+        scan_in_order(ranked, keys, "_rank", following={"answer": candidate})
         .where(~is_answer)
         .withColumn("answer", F.when(answer["ts"] - ts <= F.lit(within), answer))
-        .drop("_piece")
+        .drop("_rank")
     )
+
+
+def _with_piece(df: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
+    """Add ``_piece``, which grows along a timeline: the start of the slot plus the cuts passed.
+
+    The cuts are those rows of a small sample that lie in a burst; mostly there are none.
+    """
+    slot, position = time_slot(F.col("ts"), PIECE), F.struct("ts", tie_break)
+    cuts = (
+        df.orderBy(F.xxhash64(*keys, position), position)
+        .limit(salt_count(df))
+        .groupBy(*keys, slot)
+        .agg(F.collect_list(position).alias("sampled"))
+        .where(F.size("sampled") >= _BURST_SAMPLES)
+        .agg(F.flatten(F.collect_list("sampled")))
+    )
+    passed = F.size(F.filter("_piece", lambda cut: cut <= position))
+    return df.withColumn("_piece", cuts.scalar()).withColumn("_piece", slot + passed)

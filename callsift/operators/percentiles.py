@@ -28,7 +28,8 @@ def exact_percentiles(
     number, found = F.col(value), F.col("_found")
     inputs = {name: column for name, (_, column) in totals.items()}
     root = F.floor(F.signum(number) * F.sqrt(F.abs(number.cast("double"))))
-    narrow = checkpointed(df.withColumns(inputs).select(*keys, value, *totals))
+    numbered = df.withColumns({**inputs, "_row": F.monotonically_increasing_id()})
+    narrow = checkpointed(numbered.select(*keys, value, *totals, "_row"))
     rows = narrow.withColumn("_bin", root)
 
     group = Window.partitionBy(*keys)
@@ -53,7 +54,7 @@ def exact_percentiles(
 
     in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
     return (
-        lookup(rows.drop(*totals), wanted_bins, [*keys, "_bin"], [value], "inner")
+        lookup(rows.drop(*totals), wanted_bins, [*keys, "_bin"], ["_row"], "inner")
         .groupBy(*wanted_bins.columns, value)
         .agg(F.count(value).alias("_found"))
         .withColumn("_rank", before + F.sum(found).over(in_bin))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from callsift.sources.tables import load, together, write_table
 LINE_KEY = ["instance_id", "line_no"]
 _ORIGIN = [*LINE_KEY, "ts", "function_name"]
 _RECORD = ["level", "message", "client_error", "error_detail"]
+_OUTLINE = ["level", "client_error", "error_detail"]
+_ACCESS = ["method", "path", "peer_ip", "status_code", "response_bytes", "duration_ns"]
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,75 +30,93 @@ def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_entries(load(spark, data_dir, "log_lines")).distinct()
 
 
-def classify_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each distinct line with its parsed fields and its ``kind``, given the crash ``reports``.
+def without_secrets(lines: DataFrame) -> DataFrame:
+    """Each line as flat, masked columns; ``line`` stays only where it was not parsed.
 
-    The kind is the first that fits of ``access``, ``record``, ``crash``, ``config`` and ``other``.
+    ``kind`` is ``access``, ``record``, ``config`` or ``other``. ``outline_masked`` tells whether
+    a token was masked in a record's level or error parts.
     """
     kind = (
         F.when(F.col("access").isNotNull(), "access")
         .when(F.col("level").isNotNull(), "record")
-        .when(F.col("report_line_no").isNotNull(), "crash")
         .when(F.col("line").startswith(secrets.CONFIG_PREFIX), "config")
         .otherwise("other")
     )
+    unparsed = F.when(~F.col("kind").isin("access", "record"), F.col("line"))
+    outline = F.concat_ws(" ", *_OUTLINE)
+    fields = ("method", "path", "peer_ip", *_OUTLINE)
+    return (
+        with_record(with_access_entry(lines))
+        .withColumns({"kind": kind, "outline_masked": secrets.mask_tokens(outline) != outline})
+        .select("*", "access.*")
+        .drop("access")
+        .withColumns({name: secrets.mask_tokens(F.col(name)) for name in fields})
+        .withColumn("message", secrets.redact(F.col("message")))
+        .withColumn("line", secrets.redact(unparsed))
+    )
+
+
+def classify_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each distinct line ``without_secrets``; unparsed ones in ``reports`` are of kind ``crash``.
+
+    Lines are parsed and masked before they are shuffled.
+    """
+    in_report = F.col("report_line_no").isNotNull() & F.col("kind").isin("config", "other")
     return (
-        lines.dropDuplicates(LINE_KEY)
+        without_secrets(lines)
+        .repartition(*LINE_KEY)
+        .distinct()
         .join(crashes.report_lines(reports), LINE_KEY, "left")
-        .transform(with_access_entry)
-        .transform(with_record)
-        .withColumn("kind", kind)
+        .withColumn("kind", F.when(in_report, "crash").otherwise(F.col("kind")))
     )
 
 
 def split_logs(lines: DataFrame, output: str) -> DataFrame:
-    """Sort mixed log lines into typed tables under ``output``, and return the classified lines.
+    """Sort mixed log lines into typed tables under ``output``, and return the table ``line_kinds``.
 
-    The tables are ``access``, ``records``, ``crashes`` (one row per report), ``crash_lines`` (their
-    text) and ``unrecognised`` (start-up lines and all the rest). Passwords and tokens are masked in
-    all that is written, but not in the returned lines. A rerun replaces the tables.
+    The others are ``access``, ``records``, ``crashes`` (one row per report), ``crash_lines`` (their
+    text) and ``unrecognised`` (start-up lines and all the rest). No password or token reaches a
+    table or a shuffle file. A rerun replaces the tables.
     """
     spark, kind = lines.sparkSession, F.col("kind")
-    reports = crashes.assemble_crash_reports(lines).withColumns(
-        {name: secrets.redact(F.col(name)) for name in ("cause", "site")}
+    reports = (
+        lines.withColumn("line", secrets.redact(F.col("line")))
+        .transform(crashes.assemble_crash_reports)
+        .withColumn("cause", secrets.redact(F.col("cause")))
     )
     classified = classify_lines(lines, write_table(reports, f"{output}/crashes"))
 
-    # Parsed once into a folder per kind, so that each table is a plain copy of its own part.
+    # Classified once into a folder per kind, so that each table is a plain copy of its own part.
     with temporary_folder(spark, "split") as work:
-        by_kind = write_table(without_secrets(classified), f"{work}/lines", split_by=["kind"])
+        by_kind = write_table(classified, f"{work}/lines", split_by=["kind"])
 
-        def write(name: str, kinds: list[str], columns: list[str]) -> None:
-            rows = by_kind.where(kind.isin(kinds)).select(*_ORIGIN, *columns)
-            write_table(rows, f"{output}/{name}")
+        def write(name: str, columns: Sequence[str], *kinds: str) -> DataFrame:
+            rows = by_kind.where(kind.isin(*kinds)) if kinds else by_kind
+            return write_table(rows.select(*_ORIGIN, *columns), f"{output}/{name}")
 
-        together(
+        return together(
             spark,
-            lambda: write("access", ["access"], classified.select("access.*").columns),
-            lambda: write("records", ["record"], _RECORD),
-            lambda: write("crash_lines", ["crash"], ["report_line_no", "line"]),
-            lambda: write("unrecognised", ["config", "other"], ["kind", "line"]),
-        )
-    return classified
-
-
-def without_secrets(classified: DataFrame) -> DataFrame:
-    """Classified lines as flat, masked columns; ``line`` stays only where it was not parsed."""
-    unparsed = F.when(~F.col("kind").isin("access", "record"), F.col("line"))
-    fields = ("method", "path", "peer_ip", "level", "client_error", "error_detail")
-    return (
-        classified.select("*", "access.*")
-        .drop("access")
-        .withColumns({name: secrets.mask_tokens(F.col(name)) for name in fields})
-        .withColumn("message", secrets.redact(F.col("message")))
-        .withColumn("line", secrets.redact(unparsed))
-    )
+            lambda: write("line_kinds", ["kind", *_OUTLINE, "outline_masked"]),
+            lambda: write("access", _ACCESS, "access"),
+            lambda: write("records", _RECORD, "record"),
+            lambda: write("crash_lines", ["report_line_no", "line"], "crash"),
+            lambda: write("unrecognised", ["kind", "line"], "config", "other"),
+        )[0]
 
 
 def split_instance_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the typed log tables; one row per line gives its kind and a record's error parts."""
-    classified = split_logs(load(spark, data_dir, "log_lines"), output or new_folder(spark, "logs"))
-    return classified.select(*_ORIGIN, "kind", "level", "client_error", "error_detail")
+    """Write the typed log tables; one row per line gives its kind and a record's error parts.
+
+    These are as printed: the few records in which the tables mask a token are read again.
+    """
+    lines = load(spark, data_dir, "log_lines")
+    kinds = split_logs(lines, output or new_folder(spark, "logs"))
+    result = kinds.where(~F.col("outline_masked")).drop("outline_masked")
+    masked = kinds.where("outline_masked").select(*LINE_KEY, "kind")
+    if masked.isEmpty():
+        return result
+    as_printed = with_record(lines.join(broadcast_if_small(masked), LINE_KEY))
+    return result.union(as_printed.select(result.columns).distinct())
 
 
 def redact_log_secrets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

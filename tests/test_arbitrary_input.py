@@ -14,7 +14,7 @@ from callsift.operators.objects import decode_triggers
 from callsift.operators.router import process_requests
 from callsift.operators.token_flaws import with_token_flaw
 from callsift.plans.answers.sample_handlers import measure_url
-from callsift.plans.logs.lines import classify_lines, without_secrets
+from callsift.plans.logs.lines import classify_lines
 from callsift.sources.captures import check_lines
 from tests import builders as b
 
@@ -94,4 +94,4 @@ def test_capture_lines(damaged):
 def test_log_lines(damaged, line):
     lines = damaged(line=line).withColumns({"instance_id": F.lit(1), "line_no": F.col("n")})
     classified = classify_lines(lines, assemble_crash_reports(lines))
-    assert rows_computed(without_secrets(classified)) == ROWS
+    assert rows_computed(classified) == ROWS

@@ -13,7 +13,7 @@ from callsift.operators.lookup import join_splitting_hot_keys, with_key_totals
 from callsift.operators.ordered import scan_in_order
 from callsift.operators.peer_profiles import peer_features
 from callsift.operators.router import process_requests
-from callsift.plans.logs.lines import classify_lines, without_secrets
+from callsift.plans.logs.lines import classify_lines
 from callsift.sources.captures import check_lines, is_valid
 from callsift.sources.responses import storable
 from callsift.sources.schemas import TABLES
@@ -106,7 +106,7 @@ def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(session, rec
             process_requests(tables["requests"], tables["route_rules"], tables["cors_policies"])
         ),
         "captures": storable(process_requests(captured)),
-        "log split": without_secrets(classify_lines(lines, assemble_crash_reports(lines))),
+        "log split": classify_lines(lines, assemble_crash_reports(lines)),
         "features": peer_features(tables["requests"]),
     }
     sizes = {}
@@ -116,14 +116,14 @@ def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(session, rec
     assert max(sizes.values()) < 8000, str(sizes)
 
 
-@pytest.mark.parametrize("hot_key", ["1", "null"])
-def test_a_key_with_most_rows_is_spread_over_the_tasks(session, hot_key):
+@pytest.mark.parametrize(("hot_key", "second"), [("1", "id"), ("null", "id"), ("1", "0")])
+def test_a_key_with_most_rows_is_spread_even_within_one_instant(session, hot_key, second):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", 32)
     rows = session.range(50_000).selectExpr(
         "id",
         f"if(id % 10 = 0, id, {hot_key}) AS key",
-        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-09') AS ts",
+        f"timestampadd(SECOND, {second}, TIMESTAMP_NTZ '2025-03-09') AS ts",
     )
     for spread in (
         join_splitting_hot_keys(rows, session.range(50_000).toDF("key"), "key", ["id"], "left"),

@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.operators.lookup import join_splitting_hot_keys
+from callsift.operators.lookup import join_by_size
 from callsift.sources.scratch import Store, scratch_tables, stored
 
 # How many links a task holds in memory at a time.
 CHUNK_LINKS = 500_000
+# A graph that has shrunk to a tenth of that is not worth more passes; one task finishes it.
+_REMAINDER_SHARE = 10
 
 
 def connected_components(
@@ -30,20 +32,22 @@ def connected_components(
     Only the result stays, as a table of its own or among those of the caller's ``store``.
     """
     with scratch_tables(links.sparkSession, "component-passes") as store_pass:
-        levels = []
+        levels, is_best = [], F.col("group") == F.col("component")
         while True:
             members = store_pass(_group_members(links, len(levels), chunk_links))
-            is_best = F.col("group") == F.col("component")
             levels.append(members.where(is_best).select("node", "component"))
             links = members.where(~is_best).select("group", "component")
-            if links.isEmpty():
+            if (left := links.count()) <= chunk_links // _REMAINDER_SHARE:
                 break
             links = links.distinct()
+        if left:
+            last = _groups(links.toDF("node", "neighbour").coalesce(1), len(levels), chunk_links)
+            levels.append(store_pass(last.select("node", F.col("group").alias("component"))))
 
         resolved = levels.pop()
         for level in reversed(levels):
             renames = resolved.toDF("component", "renamed")
-            renamed = join_splitting_hot_keys(level, renames, "component", ["node"], "left")
+            renamed = join_by_size(level, renames, "component", ["node"], "left")
             resolved = renamed.select("node", F.coalesce("renamed", "component").alias("component"))
         return store(resolved) if store else stored(resolved, "components")
 
@@ -55,24 +59,13 @@ def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
         F.struct(one.alias("node"), other.alias("neighbour")),
         F.struct(other.alias("node"), one.alias("neighbour")),
     )
-
-    def find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_links):
-            yield from _groups_in_chunk(chunk).to_batches()
-
     best_first = Window.partitionBy("node").orderBy("group_rank", "group")
     return (
         links.select(F.inline(both_ways))
         .hint("rebalance", "node")
         # A full order, so that a retried task cuts the same chunks as the one that was lost.
         .sortWithinPartitions("node", "neighbour")
-        .select(
-            "node",
-            F.xxhash64(F.lit(seed), "node").alias("rank"),
-            "neighbour",
-            F.xxhash64(F.lit(seed), "neighbour").alias("neighbour_rank"),
-        )
-        .mapInArrow(find_groups, "node string, group string, group_rank bigint")
+        .transform(_groups, seed, chunk_links)
         .withColumns(
             {
                 "component": F.first("group").over(best_first),
@@ -84,6 +77,21 @@ def _group_members(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     )
 
 
+def _groups(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
+    """Each ``node`` with its ``group`` and that group's rank, once for each chunk that it is in."""
+
+    def find_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_links):
+            yield from _groups_in_chunk(chunk).to_batches()
+
+    return links.select(
+        "node",
+        F.xxhash64(F.lit(seed), "node").alias("rank"),
+        "neighbour",
+        F.xxhash64(F.lit(seed), "neighbour").alias("neighbour_rank"),
+    ).mapInArrow(find_groups, "node string, group string, group_rank bigint")
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import as_lists, bounds_of, in_chunks
-from callsift.llm.corpus import DOC_KEY, keyed_texts, with_findings
+from callsift.llm.corpus import DOC_KEY, in_few_files, keyed_texts, with_findings
 from callsift.llm.crowds import TILE_MEMBERS, is_similar, links_in_crowds
 from callsift.llm.shingles import sampled_tokens, shingle_sets
 from callsift.llm.words import text_bytes
@@ -154,12 +154,13 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings, store: Sto
     """Rows of ``node``, ``other`` and ``links``, as ``links_in_crowds`` describes them."""
     small, crowded = _buckets(nodes, settings, store)
     crowds = _components(crowded.select("node", "head"), store).toDF("node", "crowd")
-    pairs = store(_candidate_pairs(small, nodes.join(crowds, "node", "left"), settings))
+    nodes = nodes.join(broadcast_if_small(crowds), "node", "left")
+    pairs = store(in_few_files(_candidate_pairs(small, nodes, settings)))
 
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
     needed = nodes.join(wanted.union(crowds.select("node")), "node", "left_semi")
-    needed = needed.join(crowds, "node", "left").select("first.*", "node", "copies", "crowd")
-    sets = store(_full_sets(docs, store(needed), settings))
+    needed = store(in_few_files(needed.select("first.*", "node", "copies", "crowd")))
+    sets = store(_full_sets(docs, needed, settings))
 
     others = sets.select("node", "copies", "shingles").toDF("other", "other_copies", "others")
     shared = F.size(F.array_intersect("shingles", "others"))
@@ -191,6 +192,7 @@ def _buckets(nodes: DataFrame, settings: JoinSettings, store: Store) -> tuple[Da
             .agg(F.count("*").alias("members"), F.min("node").alias("head"))
             .where(F.col("members") > settings.bucket_size)
             .drop("members")
+            .transform(in_few_files)
         )
         rows = join_by_size(rows, buckets, "path", ["node"], "left")
         small.append(rows.where(F.col("head").isNull()).select("path", "node"))
@@ -261,9 +263,10 @@ def _classes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
         .join(_components(links.select("node", "other"), store), "node", "left")
         .withColumn("class", F.coalesce("component", "node"))
         .select("digest", "copies", "first", "n_links", "class")
+        .transform(in_few_files)
     )
     classes = members.groupBy("class").agg(
         F.min("first").alias("head"), F.sum("copies").alias("class_size")
     )
-    joined = join_by_size(members, store(classes), "class", ["digest"])
+    joined = join_by_size(members, store(in_few_files(classes)), "class", ["digest"])
     return joined.select("digest", "n_links", "head", "class_size")

@@ -43,6 +43,11 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def in_few_files(summary: DataFrame) -> DataFrame:
+    """A result that is far smaller than its input, as one file per core and not per partition."""
+    return summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, as a long, and ``text``."""
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import find, from_lists
+from callsift.llm.corpus import in_few_files
 from callsift.operators.lookup import join_by_size, join_splitting_hot_keys
 from callsift.sources.scratch import Store
 
@@ -34,15 +35,13 @@ def links_in_crowds(
     """
     members = store(_as_differences(members, threshold, store))
     in_core, weight = F.col("in_core"), F.size("difference") / TILE_SHINGLES + 1 / tile_members
-    crowds = store(
-        members.groupBy("crowd").agg(
-            F.ceil(F.sum(F.when(~in_core, weight).otherwise(0))).alias("outer_blocks"),
-            F.ceil(F.sum(F.when(in_core, weight).otherwise(0))).alias("core_blocks"),
-            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-            F.min(F.when(in_core, F.col("node"))).alias("core_head"),
-        )
+    crowds = members.groupBy("crowd").agg(
+        F.ceil(F.sum(F.when(~in_core, weight).otherwise(0))).alias("outer_blocks"),
+        F.ceil(F.sum(F.when(in_core, weight).otherwise(0))).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("core_head"),
     )
-    members = join_by_size(members, crowds, "crowd", ["node"])
+    members = join_by_size(members, store(in_few_files(crowds)), "crowd", ["node"])
     within_core = members.where(in_core).select(
         "node", F.col("core_head").alias("other"), F.col("core_copies") - F.col("copies")
     )
@@ -73,13 +72,14 @@ def is_similar(shared: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nd
 
 
 def _as_differences(members: DataFrame, threshold: float, store: Store) -> DataFrame:
-    headcounts = store(members.groupBy("crowd").agg(F.count("*").alias("headcount")))
+    headcounts = store(in_few_files(members.groupBy("crowd").agg(F.count("*").alias("headcount"))))
     holders = members.withColumn("shingle", F.explode("shingles")).groupBy("crowd", "shingle")
     common = F.when(2 * F.col("count") > F.col("headcount"), F.col("shingle"))
     consensus = store(
         join_by_size(holders.count(), headcounts, "crowd", ["shingle"])
         .groupBy("crowd")
         .agg(F.collect_list(common).alias("consensus"))
+        .transform(in_few_files)
     )
     lacking, added = F.col("lacking"), F.col("added")
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.text import byte_length
 from callsift.llm.arrays import bounds_of, distinct, find, in_chunks, sums_between
-from callsift.llm.corpus import texts_of
+from callsift.llm.corpus import in_small_batches, texts_of
 from callsift.llm.words import BYTE_MASKS, text_bytes
 from callsift.sources.scratch import stored_briefly
 
@@ -58,7 +58,7 @@ def train_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 2**25)
     """
     if not 0 <= order <= 7:
         raise ValueError("order must be from 0 to 7")
-    labelled = docs.select(
+    labelled = in_small_batches(docs).select(
         "lang",
         "text",
         byte_length(F.col("text")).alias("bytes"),
@@ -122,7 +122,8 @@ def keep_identified(
     """
     verdict = _verdict(docs.sparkSession, models, F.col("text"))
     return (
-        docs.select(F.struct("*").alias("doc"), verdict.alias("verdict"))
+        in_small_batches(docs)
+        .select(F.struct("*").alias("doc"), verdict.alias("verdict"))
         .where(F.col("verdict.score") >= min_score)
         .where(F.col("verdict.bits_per_byte") <= max_bits_per_byte)
         .select("doc.*")

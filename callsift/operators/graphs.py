@@ -2,6 +2,7 @@
 
 Both double the distance covered in every pass, so a chain of length n takes about log n passes.
 Each pass is written to the shared folder, which cuts its lineage and survives a lost executor.
+Only the result stays there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.lookup import join_splitting_hot_keys
-from callsift.sources.scratch import new_folder, stored, stored_briefly
+from callsift.sources.scratch import scratch_tables, stored, stored_briefly, temporary_folder
 from callsift.sources.tables import read_table
 
 _STEPS = "id bigint, ancestor bigint, depth bigint"
@@ -30,8 +31,12 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     at every number of jumps up to the greatest, so a pass that settles none shows that only loops
     are left. Relatives that lie close together in the input get a head start, before any shuffle.
     """
+    with temporary_folder(nodes.sparkSession, "root-passes") as passes:
+        return stored(_climb(nodes, passes), "roots")
+
+
+def _climb(nodes: DataFrame, passes: str) -> DataFrame:
     spark, settled = nodes.sparkSession, F.col("settled")
-    passes = new_folder(spark, "roots")
     head_start = (
         nodes.select("id", "parent")
         .mapInArrow(lambda batches: map(_climb_within_batch, batches), _STEPS)
@@ -88,13 +93,14 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     """
     hops = F.col("hops")
     chains, covered = links.select("source", "target", F.lit(1).alias("hops")), 1
-    while not (longest := chains.where(hops == covered)).isEmpty():
-        onward = chains.select(F.col("source").alias("via"), "target", hops)
-        extended = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(onward, "via")
-            .select("source", "target", (hops + covered).alias("hops"))
-        )
-        shortest = chains.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
-        chains, covered = stored(shortest, "chains"), covered * 2
-    return chains
+    with scratch_tables(links.sparkSession, "chain-passes") as store:
+        while not (longest := chains.where(hops == covered)).isEmpty():
+            onward = chains.select(F.col("source").alias("via"), "target", hops)
+            extended = (
+                longest.select("source", F.col("target").alias("via"))
+                .join(onward, "via")
+                .select("source", "target", (hops + covered).alias("hops"))
+            )
+            pairs = chains.union(extended).groupBy("source", "target")
+            chains, covered = store(pairs.agg(F.min(hops).alias("hops"))), covered * 2
+        return stored(chains, "chains")

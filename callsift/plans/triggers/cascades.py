@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.operators.copies import distinct_invocations
 from callsift.operators.graphs import find_roots, shortest_chains
 from callsift.operators.lookup import with_key_totals
-from callsift.sources.scratch import stored
+from callsift.sources.scratch import stored, stored_briefly
 from callsift.sources.tables import load
 
 
@@ -44,17 +44,12 @@ def function_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("invocation_id").alias("parent_id"), F.col("function_name").alias("source")
     )
     pair = ["source", "target"]
-    links = stored(
-        fired.join(parents, "parent_id").groupBy(*pair).agg(F.sum("count").alias("direct_calls")),
-        "function-links",
-    )
-    return (
-        shortest_chains(links)
-        .join(links, pair, "left")
-        .select(
+    direct = fired.join(parents, "parent_id").groupBy(*pair).agg(F.sum("count").alias("calls"))
+    with stored_briefly(direct, "function-links") as links:
+        reach = shortest_chains(links).join(links, pair, "left").select(
             F.col("source").alias("source_function"),
             F.col("target").alias("target_function"),
             "hops",
-            F.zeroifnull("direct_calls").alias("direct_calls"),
+            F.zeroifnull("calls").alias("direct_calls"),
         )
-    )
+        return stored(reach, "function-reach")

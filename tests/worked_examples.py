@@ -104,7 +104,7 @@ def shared_tokens():
 
 @example
 def claim_profile():
-    payloads = [rb'{"a":1,"a":"x","A":null}', {"a": "y", "o": {"in": 1}}, {"a": "y", "o": {"in": 1}}]
+    payloads = [rb'{"a":1,"\u0061":"x","A":null}', *[{"a": "y", "o": {"in": 1}}] * 2]
     payloads += [{"a": [], "t": True, "n": 0.5}, b"null", b'{"a":']
     rows = [b.request(n, at(n), authorization=b.bearer(one)) for n, one in enumerate(payloads)]
     return {"requests": with_copy(rows)}, [
@@ -227,7 +227,7 @@ def route_coverage():
 @example
 def top_not_found_paths():
     paths = ["/j", "/1/22/x", "/3/4/x", "/4a", "/٣", "/B", *(f"/{letter}" for letter in "abcdefgh")]
-    rows = [b.request(n, path=path, peer_ip="a" if n == 1 else None) for n, path in enumerate(paths)]
+    rows = [b.request(n, path=path, peer_ip={1: "a"}.get(n)) for n, path in enumerate(paths)]
     singles = ["/4a", "/B", "/a", "/b", "/c", "/d", "/e", "/f", "/g"]
     return {"requests": with_copy(rows)}, [
         ("orders", 1, "/:id/:id/x", 2, 1),
@@ -248,8 +248,8 @@ def peer_sessions():
 
 @example
 def peak_request_rate():
-    times = {"a": [at(0), at(60), at(120)], "b": [at(0), at(60, -1), at(500), at(500)], None: [at(0)]}
-    pairs = [(peer, ts) for peer, own in times.items() for ts in own]
+    times = {"a": [at(0), at(60), at(120)], "b": [at(0), at(60, -1), at(500), at(500)]}
+    pairs = [(peer, ts) for peer, own in times.items() for ts in own] + [(None, at(0))]
     rows = [b.request(n, ts, peer_ip=peer) for n, (peer, ts) in enumerate(pairs)]
     return {"requests": with_copy(rows)}, [("a", 3, 1, at(0)), ("b", 4, 2, at(60, -1))]
 
@@ -317,8 +317,8 @@ def payload_schema_profile():
 def retried_invocations():
     rows = [b.invocation(n, b"{", ts) for n, ts in [(5, at(0)), (4, at(0)), (1, at(120))]]
     rows += [b.invocation(2, b"{", at(240, 1)), b.invocation(3, b"{ ", at(1))]
-    rows += [b.invocation(6, b"{", at(200), body_read_error="")]
-    rows += [b.invocation(7, b"{", function_name="other"), b.invocation(8, b""), b.invocation(9, b"")]
+    rows += [b.invocation(6, b"{", at(200), body_read_error=""), b.invocation(7, b"")]
+    rows += [b.invocation(8, b"{", function_name="other"), b.invocation(9, b"")]
     return {"invocations": with_copy(rows)}, [(4, 1, "orders", 3, at(0), at(120))]
 
 
@@ -373,7 +373,10 @@ def many_to_many_links():
         b.change(5, at(3), "DELETE", ["b", "x"]),
         b.change(6, at(4), remove, ["a"]),
     ]
-    return {"invocations": with_copy(rows)}, [("order", "a", "x", at(1)), ("order", "a", "y", at(2))]
+    return {"invocations": with_copy(rows)}, [
+        ("order", "a", "x", at(1)),
+        ("order", "a", "y", at(2)),
+    ]
 
 
 @example
@@ -490,7 +493,9 @@ def deployment_comparison():
 
 @example
 def peak_concurrency():
-    rows = access_lines((at(1), "2s"), (at(2), "1s"), (at(10), "3s"), (at(9), "1001ns"), (at(10), "0s"))
+    rows = access_lines(
+        (at(1), "2s"), (at(2), "1s"), (at(10), "3s"), (at(9), "1001ns"), (at(10), "0s")
+    )
     return {"log_lines": rows}, [("orders", 5, 2, at(9, -2), 6_000_000)]
 
 

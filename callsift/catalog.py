@@ -1,6 +1,6 @@
 """Every query and streaming job by name, for the command line."""
 
-from callsift.plans.answers import captures, invocations, requests, steps
+from callsift.plans.answers import captures, invocations, requests, steps, upkeep
 from callsift.plans.audits import origins, subjects, tokens
 from callsift.plans.logs import crashes, hygiene, lines, service
 from callsift.plans.models import abuse, forecast, route_suggestions, segments, templates
@@ -27,12 +27,15 @@ QUERIES = {
         steps.match_route_table,
         steps.access_log,
         invocations.process_invocations,
+        invocations.process_invocations_with_handler,
         invocations.decode_bodies,
         invocations.build_responses,
         invocations.function_log,
         captures.ingest_capture_files,
         captures.capture_files_to_responses,
         captures.upsert_responses,
+        upkeep.expire_stored_responses,
+        upkeep.erase_subjects,
         tokens.auth_failure_report,
         tokens.expired_token_use,
         tokens.unsigned_token_use,
@@ -78,11 +81,13 @@ QUERIES = {
         service.cold_starts,
         service.approx_latency_quantiles,
         abuse.abusive_peer_scores,
+        abuse.score_later_traffic,
         segments.peer_segments,
         forecast.traffic_forecast,
         templates.error_message_templates,
         route_suggestions.route_rule_suggestions,
         answers.stream_requests,
+        answers.stream_route_handlers,
         answers.stream_invocations,
         counts.stream_outcome_windows,
         counts.stream_log_error_counts,

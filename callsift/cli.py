@@ -8,20 +8,25 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from callsift.catalog import QUERIES, STREAMS
 from callsift.operators.objects import decode_triggers
-from callsift.plans.answers import captures, invocations, requests
+from callsift.plans.answers import captures, invocations, requests, upkeep
 from callsift.plans.logs import lines
 from callsift.plans.models import abuse
 from callsift.plans.triggers import objects
 from callsift.session import get_session
 from callsift.sources import schemas
-from callsift.sources.tables import FORMATS, read_table, write_table
+from callsift.sources.tables import FORMATS, load, read_table, write_table
 from callsift.streaming.runtime import StreamSettings
 
+# The options of the answering jobs that name a table of settings, and the other ones.
+_TABLE_OPTIONS = {"routes": "route_rules", "policy": "cors_policies", "deployments": "deployments"}
+_PLAIN_OPTIONS = ("handler", "context", "debug", "log_errors")
+
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a data folder, and write its rows to OUTPUT/QUERY."""
@@ -33,33 +38,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Resolve recorded requests to the router's responses, and store them with the access log."""
-    options = {}
-    if args.routes:
-        options["routes"] = read_table(spark, args.routes, schemas.ROUTE_RULES)
-    if args.policies:
-        options["policy"] = read_table(spark, args.policies, schemas.CORS_POLICIES)
-    requests.answer_requests(
-        spark,
-        args.source,
-        args.output,
-        handler=args.handler,
-        context=args.context,
-        debug=args.debug,
-        source_format=args.source_format,
-        output_format=args.format,
-        **options,
-    )
+    formats = {"source_format": args.source_format, "output_format": args.format}
+    requests.answer_requests(spark, args.source, args.output, **formats, **_options(spark, args))
 
 
 def answer_invocations(spark: SparkSession, args: Namespace) -> None:
     """Acknowledge or reject direct JSON calls, and store the envelopes with the function log."""
+    options = _options(spark, args) | {"source_format": args.source_format}
     invocations.answer_invocations(
-        spark,
-        args.source,
-        args.output,
-        log_errors=args.log_errors,
-        source_format=args.source_format,
-        output_format=args.format,
+        spark, args.source, args.output, output_format=args.format, **options
     )
 
 
@@ -82,6 +69,25 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
     objects.merge_changes(decode_triggers(calls), args.table)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Add a data folder's requests, their responses and its invocations to an archive."""
+    upkeep.archive_responses(load(spark, args.data, "requests"), args.archive)
+    for name in "requests", "invocations":
+        upkeep.archive_calls(load(spark, args.data, name), args.archive, name)
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace an archive's responses from before a time by daily totals, and compact the rest."""
+    upkeep.expire_responses(spark, args.archive, datetime.fromisoformat(args.cutoff))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete from an archive the calls of the users in a text file, one per line."""
+    subjects = spark.read.text(args.subjects).toDF("subject").where("subject != ''")
+    for table, count in upkeep.erase(subjects, args.archive, args.ticket).items():
+        print(f"{table}: {count} rows erased")
+
+
 def search_logs(spark: SparkSession, args: Namespace) -> None:
     """Write the log lines that contain a text, with their context, to OUTPUT/hits."""
     found = lines.search_logs(
@@ -104,10 +110,38 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         args.progress,
         interval=args.interval,
         batch_bytes=args.batch_bytes,
-        state_partitions=args.state_partitions,
-        horizon=args.horizon,
     )
-    STREAMS[args.job](spark, settings).awaitTermination()
+    start, options = STREAMS[args.job], _options(spark, args)
+    if unknown := options.keys() - inspect.signature(start).parameters.keys():
+        raise SystemExit(f"the stream {args.job} does not take {', '.join(sorted(unknown))}")
+    start(spark, settings, **options).awaitTermination()
+
+
+def _options(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """The answering options that were given, as keyword arguments."""
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    options = {name: given[name] for name in _PLAIN_OPTIONS if name in given}
+    if "route_handler" in given:
+        options["handler"] = {name: pkgutil.resolve_name(code) for name, code in args.route_handler}
+    for name in _TABLE_OPTIONS.keys() & given.keys():
+        options[name] = read_table(spark, given[name], schemas.TABLES[_TABLE_OPTIONS[name]])
+    return options
+
+
+def _add_answer_options(sub: ArgumentParser, *, routed: bool, direct: bool) -> None:
+    switch = {"action": "store_true", "default": None}
+    handlers = sub.add_mutually_exclusive_group()
+    handlers.add_argument("--handler", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+    sub.add_argument("--context", type=json.loads, help="JSON that the handler gets first")
+    sub.add_argument("--debug", **switch, help="put a failure's stack in the response")
+    if routed:
+        handlers.add_argument(
+            "--route-handler", nargs=2, action="append", metavar=("ROUTE", "MODULE:FUNCTION")
+        )
+        sub.add_argument("--routes", help="a route_rules table with each function's own routes")
+        sub.add_argument("--policies", dest="policy", help="a cors_policies table, likewise")
+    if direct:
+        sub.add_argument("--log-errors", **switch, help="also log rejected direct calls")
 
 
 def _seconds(text: str) -> timedelta:
@@ -135,19 +169,18 @@ def _parser() -> ArgumentParser:
 
     sub = command(answer_requests, "source", "output")
     sub.add_argument("--source-format", choices=FORMATS, default="parquet")
-    sub.add_argument("--routes", help="a route_rules table with each function's own routes")
-    sub.add_argument("--policies", help="a cors_policies table with each function's own policy")
-    sub.add_argument("--handler", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
-    sub.add_argument("--context", type=json.loads, help="JSON that the handler gets first")
-    sub.add_argument("--debug", action="store_true", help="put a failure's stack in the response")
+    _add_answer_options(sub, routed=True, direct=False)
 
     sub = command(answer_invocations, "source", "output")
     sub.add_argument("--source-format", choices=FORMATS, default="parquet")
-    sub.add_argument("--log-errors", action="store_true", help="also log rejected calls")
+    _add_answer_options(sub, routed=False, direct=True)
 
     command(answer_captures, "source", "output").set_defaults(format="json")
     command(merge_recordings, "source", "table", formats=False)
     command(merge_changes, "source", "table", formats=False)
+    command(archive, "data", "archive", formats=False)
+    command(expire, "archive", "cutoff", formats=False)
+    command(erase, "archive", "subjects", "ticket", formats=False)
     command(score_peers, "source", "model", "output")
 
     sub = command(search_logs, "text", "data", "output")
@@ -158,9 +191,9 @@ def _parser() -> ArgumentParser:
 
     sub = command(stream, "job", "source", "output", "progress", formats=False)
     sub.add_argument("--interval", type=_seconds, help="seconds between batches; keeps it running")
-    sub.add_argument("--horizon", type=_seconds, help="seconds of lateness that state is kept for")
     sub.add_argument("--batch-bytes", type=int)
-    sub.add_argument("--state-partitions", type=int)
+    sub.add_argument("--deployments", help="a deployments table that says which builds are debug")
+    _add_answer_options(sub, routed=True, direct=True)
     return parser
 
 

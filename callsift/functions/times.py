@@ -59,8 +59,3 @@ def floor_time(ts: Column, length: timedelta) -> Column:
 def day_of(ts: Column) -> Column:
     """The calendar date of a time."""
     return ts.cast("date")
-
-
-def days_within(ts: Column, reach: timedelta) -> Column:
-    """One row for each date that a ``reach`` of under twelve hours around ``ts`` extends to."""
-    return F.explode(F.array(day_of(ts - F.lit(reach)), day_of(ts + F.lit(reach))))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import json_values
+from callsift.functions.secrets import mask_tokens
 from callsift.functions.text import byte_length
 from callsift.operators.bodies import is_decoded
+from callsift.operators.handler_calls import ERROR_FORMAT
 
-# The two kinds of message in a function's log.
+# How the record of a decoded call begins.
 REQUEST_HEAD = "Request:"
-ERROR_FORMAT = "Error: %s, ErrorMessage: %s"
 
 
 def access_log(responses: DataFrame) -> DataFrame:
@@ -45,13 +46,21 @@ def function_log(decoded: DataFrame, name: str | None = None, errors: bool = Fal
     )
 
 
-def handler_failure_log(responses: DataFrame) -> DataFrame:
-    """An ``error`` record, with its cause, per request that crashed a handler."""
-    crashed = (F.col("status_code") == 500) & F.col("handler_error").isNotNull()
-    return responses.where(crashed).select(
-        "request_id",
-        "ts",
-        "function_name",
-        F.lit("error").alias("level"),
-        F.col("handler_error").alias("message"),
-    )
+def without_tokens(log: DataFrame) -> DataFrame:
+    """A ``function_log`` that is fit to store: payloads and errors may quote tokens."""
+    return log.withColumns({name: mask_tokens(F.col(name)) for name in ("message_head", "message")})
+
+
+def handler_records(responses: DataFrame) -> DataFrame:
+    """What handlers logged, with its call; a failure also has a ``stack``."""
+    call_id = "request_id" if "request_id" in responses.columns else "invocation_id"
+    return responses.select(call_id, "ts", "function_name", F.inline("handler_log"))
+
+
+def handler_logs(responses: DataFrame) -> dict[str, DataFrame]:
+    """The ``handler_records`` as two tables: ``handler_failures``, and the rest."""
+    failed = responses.where(F.col("status_code") == 500)
+    return {
+        "handler_failures": handler_records(failed).where(F.col("stack").isNotNull()),
+        "handler_log": handler_records(responses).where(F.col("stack").isNull()).drop("stack"),
+    }

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.json_values import JsonField
 from callsift.operators.bodies import READ_FAILED, decode_bodies, is_decoded
+from callsift.operators.handler_calls import JSON_CONTENT
 
 # What a caller receives when its call was decoded.
-JSON_CONTENT = "application/json"
 DONE_ENVELOPE = '{"status":"done","data":null}'
 
 
@@ -20,7 +23,7 @@ def build_responses(decoded: DataFrame) -> DataFrame:
     """
     done, unread = is_decoded(), F.col("client_error") == READ_FAILED
     reason = F.struct(F.col("error_detail").alias("error"), F.col("client_error").alias("message"))
-    error_envelope = F.to_json(F.struct(F.lit("error").alias("status"), reason.alias("data")))
+    error_envelope = _as_json(F.struct(F.lit("error").alias("status"), reason.alias("data")))
     return decoded.withColumns(
         {
             "outcome": F.when(done, "done").when(unread, "read_error").otherwise("decode_error"),
@@ -31,6 +34,17 @@ def build_responses(decoded: DataFrame) -> DataFrame:
     )
 
 
-def process_invocations(calls: DataFrame) -> DataFrame:
+def process_invocations(
+    calls: DataFrame, fields: Mapping[str, JsonField] | None = None
+) -> DataFrame:
     """Decode and answer every call in one narrow pass. Only the body and its read error matter."""
-    return build_responses(decode_bodies(calls))
+    return build_responses(decode_bodies(calls, fields))
+
+
+def _as_json(value: Column) -> Column:
+    """``to_json`` with lower-case hex digits in its escapes, like the replies of handlers."""
+    # An escaped backslash is kept out of the way as a character that JSON never holds unescaped.
+    text = F.replace(F.to_json(value), F.lit("\\\\"), F.lit("\n"))
+    for code in 0x0B, 0x0E, 0x0F, *range(0x1A, 0x20):
+        text = F.replace(text, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+    return F.replace(text, F.lit("\n"), F.lit("\\\\"))

@@ -1,6 +1,6 @@
 """What a user's handler receives, and how one call to it becomes a response.
 
-This is the part of ``apply_handler`` that runs in the Python workers.
+This is the part of the handler operators that runs in the Python workers.
 """
 
 from __future__ import annotations
@@ -15,15 +15,67 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 
-# What is logged when a handler raises, and what is sent when its result is not JSON.
+# What is logged when a handler raises or refuses, and what is sent when its result is not JSON.
 FAILURE_PREFIX = "user function error: "
+ERROR_FORMAT = "Error: %s, ErrorMessage: %s"
 UNSERIALISABLE_BODY = '{"error":"Error marshalling response"}'
+JSON_CONTENT = "application/json"
 
+# The status codes whose responses have no body.
+_BODILESS = (204, 304)
 _ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"))
 
 
+@dataclass(frozen=True)
+class Response:
+    """A reply that is sent as it is: plain text, any other text, or nothing."""
+
+    status_code: int = 200
+    body: str = ""
+    content_type: str | None = None
+
+
+class Refusal(Exception):
+    """Raise this to answer with an error envelope, which is logged as an error too."""
+
+    def __init__(self, message: str, detail: object = "", status_code: int = 400) -> None:
+        super().__init__(message, detail, status_code)
+        self.refusal = str(message), str(detail), status_code
+
+
+@dataclass
+class Call:
+    """What requests and direct calls have in common."""
+
+    _records: list[tuple[str, str, None]] = field(default_factory=list, init=False, repr=False)
+
+    def log(self, message: object, level: str = "info") -> None:
+        """Add a record to the function's log; it is kept even if the handler then fails."""
+        self._records.append((_encodable(str(level)), _encodable(str(message)), None))
+
+
+@dataclass
+class Invocation(Call):
+    """One decoded direct call. ``fields`` are the typed values that were chosen for it."""
+
+    invocation_id: int
+    ts: datetime
+    function_name: str
+    _payload_json: str = field(repr=False)
+    _field_values: pa.StructScalar = field(repr=False)
+
+    @cached_property
+    def fields(self) -> dict[str, Any]:
+        """Each chosen field as ``decode_bodies`` reads it."""
+        return self._field_values.as_py()
+
+    def payload(self) -> dict[str, Any] | None:
+        """The whole body: a JSON object or ``null``."""
+        return _parse(self._payload_json)
+
+
 @dataclass
-class Request:
+class Request(Call):
     """One accepted request. Headers, claims and payload are decoded only if a handler asks."""
 
     request_id: int
@@ -72,32 +124,67 @@ class Request:
 
 
 class Reply(NamedTuple):
-    """The response columns for one call of a handler."""
+    """The columns from one call of a handler. Without an ``outcome`` the row keeps its own."""
 
     status_code: int
     content_type: str | None
     response_body: str
+    outcome: str | None
     handler_error: str | None
+    handler_log: list[tuple[str, str, str | None]]
+
+
+def request_response(result: Any) -> Response:
+    """What a request's handler returned: nothing, a ``Response``, or a status and a JSON value."""
+    if result is None:
+        return Response()
+    # Known by its shape, as this module travels by value while user code may import its own copy.
+    if hasattr(result, "content_type"):
+        return result
+    status_code, value = result
+    if status_code in _BODILESS and value is None:
+        return Response(status_code)
+    return _json_response(status_code, value)
 
 
-def call_handler(
-    handler: Callable[[Request], tuple[int, Any]], request: Request, debug: bool
-) -> Reply:
-    """Run a handler on one request; whatever goes wrong stays with that request."""
+def invocation_response(data: Any) -> Response:
+    """What a direct call's handler returned, as the data of a ``done`` envelope."""
+    return _json_response(200, {"status": "done", "data": data})
+
+
+def call_handler(handler: Callable[[Any], Response], call: Call, debug: bool) -> Reply:
+    """Run a handler on one call; whatever goes wrong stays with that call."""
     try:
-        status_code, value = handler(request)
+        response, outcome = _respond(handler, call)
+        status_code, content_type = response.status_code, response.content_type
         if not isinstance(status_code, int) or not 100 <= status_code <= 999:
             raise ValueError(f"invalid status code {status_code!r}")
+        content_type = None if content_type is None else _encodable(content_type)
+        body = _encodable(response.body)
+        return Reply(int(status_code), content_type, body, outcome, None, call._records)
     except (Exception, SystemExit) as failure:
-        message = _encodable(f"{FAILURE_PREFIX}{failure}")
-        if not debug:
-            return Reply(500, None, "", message)
-        return Reply(500, "text/plain", f"{message}\n{_encodable(traceback.format_exc())}", message)
+        cause, stack = _encodable(f"{FAILURE_PREFIX}{failure}"), _encodable(traceback.format_exc())
+        shown = ("text/plain", f"{cause}\n{stack}") if debug else (None, "")
+        return Reply(500, *shown, "handler_error", cause, [*call._records, ("error", cause, stack)])
+
+
+def _respond(handler: Callable[[Any], Response], call: Call) -> tuple[Response, str | None]:
+    try:
+        return handler(call), None
+    except Exception as failure:
+        if not hasattr(failure, "refusal"):
+            raise
+        message, detail, status_code = failure.refusal
+    call.log(ERROR_FORMAT % (message, detail), "error")
+    envelope = {"status": "error", "data": {"error": detail, "message": message}}
+    return _json_response(status_code, envelope), "refused"
+
+
+def _json_response(status_code: int, value: Any) -> Response:
     try:
-        text = _ENCODER.encode(value)
+        return Response(status_code, _ENCODER.encode(value), JSON_CONTENT)
     except Exception:
-        return Reply(500, "application/json", UNSERIALISABLE_BODY, None)
-    return Reply(int(status_code), "application/json", _encodable(text), None)
+        return Response(500, UNSERIALISABLE_BODY, JSON_CONTENT)
 
 
 def _parse(text: str) -> Any:

@@ -1,20 +1,29 @@
-"""Run a user's per-request Python code behind the router, with each failure kept to its row."""
+"""Run a user's Python code on each request or direct call, with each failure kept to its row."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from callsift.operators.handler_calls import Request, call_handler
+from callsift.functions.secrets import mask_tokens
+from callsift.operators import handler_calls
+from callsift.operators.bodies import is_decoded
+from callsift.operators.handler_calls import Call, Invocation, Request, Response
 from callsift.operators.router import has_outcome
+from callsift.sources import schemas
 
-Handler = Callable[..., tuple[int, Any]]
+Handler = Callable[..., Any]
+
+# The bulky parts of a request, which a handler can do without.
+REQUEST_PARTS = ("body", "headers")
 
 _TEXT_FIELDS = (
     "function_name",
@@ -25,18 +34,13 @@ _TEXT_FIELDS = (
     "route_param",
     "body_read_error",
 )
-_REPLY = "status_code int, content_type string, response_body string, handler_error string"
-_ARROW_REPLY = pa.struct(
-    [
-        ("status_code", pa.int32()),
-        ("content_type", pa.string()),
-        ("response_body", pa.string()),
-        ("handler_error", pa.string()),
-    ]
+_REPLY = (
+    "status_code int, content_type string, response_body string, outcome string, "
+    f"handler_error string, handler_log {schemas.HANDLER_LOG}"
 )
 
 
-def bind_handler(handler: Handler, context: Any = None) -> Callable[[Request], tuple[int, Any]]:
+def bind_handler(handler: Handler, context: Any = None) -> Callable[[Any], Any]:
     """Turn ``handler(request)`` or ``handler(context, request)`` into the first form.
 
     Anything else is refused with a ``TypeError``, before any data is read.
@@ -67,20 +71,25 @@ def apply_handler(
     handler: Handler | Mapping[str, Handler],
     context: Any = None,
     debug: bool | Column = False,
+    needs: Collection[str] = REQUEST_PARTS,
 ) -> DataFrame:
     """Let user code answer the requests that ``process_requests`` calls ``handled``.
 
-    A handler gets a ``Request`` (after ``context``, if it takes one) and returns
-    ``(status_code, value)``; the value is sent as JSON. A mapping gives each ``route_id`` its own
-    handler, and routes outside it keep their empty 200.
+    A handler gets a ``Request`` (after ``context``, if it takes one). It returns a pair
+    ``(status_code, value)`` to send JSON, a ``Response`` to send other text or nothing, or nothing
+    at all to leave the empty 200; or it raises a ``Refusal``, which gives the outcome ``refused``.
+    A mapping gives each ``route_id`` its own handler, and routes outside it keep their empty 200.
 
-    A handler that raises gives its row the outcome ``handler_error``, status 500 and the cause in
+    Any other exception gives its row the outcome ``handler_error``, status 500 and the cause in
     ``handler_error``. The body is then empty or, where ``debug`` holds, the cause and a stack
-    trace. Spark reruns lost tasks, so a handler's side effects must be safe to repeat.
+    trace. ``handler_log`` has what the handler logged, and a failure with its stack. Tokens are
+    masked in all three. Spark reruns lost tasks, so side effects must be safe to repeat.
 
     All rows pass once and in place. Only accepted requests are serialised for Python, in Arrow
-    batches.
+    batches, and of their ``REQUEST_PARTS`` only what the handler ``needs``; the rest is empty.
     """
+    if unknown := set(needs) - set(REQUEST_PARTS):
+        raise ValueError(f"unknown parts {unknown}; choose from {REQUEST_PARTS}")
     reaches_handler = has_outcome("handled")
     if isinstance(handler, Mapping):
         by_route = {route_id: bind_handler(code, context) for route_id, code in handler.items()}
@@ -89,41 +98,86 @@ def apply_handler(
     else:
         by_route, for_any_route = {}, bind_handler(handler, context)
 
-    def dispatch(request: Request) -> tuple[int, Any]:
-        return by_route.get(request.route_id, for_any_route)(request)
-
-    @F.arrow_udf(_REPLY)
-    def run_handler(requests: pa.Array, debugs: pa.Array) -> pa.Array:
-        accepted = requests.is_valid()
-        *flat, headers = requests.filter(accepted).flatten()
-        calls = map(Request, *map(_as_list, flat), headers)
-        answers = map(partial(call_handler, dispatch), calls, _as_list(debugs.filter(accepted)))
-        replies = [next(answers) if is_accepted else None for is_accepted in _as_list(accepted)]
-        return pa.array(replies, _ARROW_REPLY)
+    def respond(request: Request) -> Response:
+        result = by_route.get(request.route_id, for_any_route)(request)
+        return handler_calls.request_response(result)
 
+    body, headers = (F.when(F.lit(name in needs), F.col(name)) for name in REQUEST_PARTS)
     # In the order of Request's fields. Invalid UTF-8 would fail the whole batch in Python.
     request = F.struct(
         "request_id",
         "ts",
         *[F.make_valid_utf8(name).alias(name) for name in _TEXT_FIELDS],
-        F.coalesce("body", F.lit(b"")).alias("body"),
+        F.coalesce(body, F.lit(b"")).alias("body"),
         "claims_json",
-        "headers",
+        headers.alias("headers"),
     )
-    # Marked nondeterministic so that the optimizer never copies the call into a filter.
-    call = run_handler.asNondeterministic()(F.when(reaches_handler, request), F.lit(debug))
-    reply = F.col("_reply")
+    return _with_replies(answered, F.when(reaches_handler, request), Request, respond, debug)
+
+
+def apply_invocation_handler(
+    answered: DataFrame,
+    handler: Handler,
+    context: Any = None,
+    debug: bool | Column = False,
+    fields: Sequence[str] = (),
+) -> DataFrame:
+    """Let user code answer the direct calls that ``process_invocations`` could decode.
+
+    A handler gets an ``Invocation`` with the columns named in ``fields``, and returns the data of
+    the ``done`` envelope. In all else this is like ``apply_handler``.
+    """
+    bound = bind_handler(handler, context)
+
+    def respond(invocation: Invocation) -> Response:
+        return handler_calls.invocation_response(bound(invocation))
+
+    invocation = F.struct(
+        "invocation_id",
+        "ts",
+        F.make_valid_utf8("function_name").alias("function_name"),
+        "payload_json",
+        F.struct(*fields).alias("fields"),
+    )
+    return _with_replies(answered, F.when(is_decoded(), invocation), Invocation, respond, debug)
+
+
+def _with_replies(
+    answered: DataFrame,
+    call: Column,
+    kind: type[Call],
+    respond: Callable[[Any], Response],
+    debug: bool | Column,
+) -> DataFrame:
+    """Answer the rows whose ``call``, a struct of the fields of ``kind``, is not null."""
+    reply_type = to_arrow_type(StructType.fromDDL(_REPLY))
+
+    @F.arrow_udf(_REPLY)
+    def run_handler(structs: pa.Array, debugs: pa.Array) -> pa.Array:
+        accepted = structs.is_valid()
+        *flat, nested = structs.filter(accepted).flatten()
+        calls, shown = map(kind, *map(_as_list, flat), nested), _as_list(debugs.filter(accepted))
+        answers = map(partial(handler_calls.call_handler, respond), calls, shown)
+        replies = [next(answers) if is_accepted else None for is_accepted in _as_list(accepted)]
+        return pa.array(replies, reply_type)
+
+    def masked(record: Column) -> Column:
+        return F.struct(*[mask_tokens(record[n]).alias(n) for n in ("level", "message", "stack")])
+
+    reply, body = F.col("_reply"), F.col("_reply.response_body")
     replied, failure = reply["status_code"].isNotNull(), reply["handler_error"]
-    response = {
-        name: F.when(replied, reply[name]).otherwise(F.col(name))
-        for name in ("status_code", "content_type", "response_body")
+    sent = {
+        "status_code": reply["status_code"],
+        "content_type": reply["content_type"],
+        "response_body": F.when(failure.isNull(), body).otherwise(mask_tokens(body)),
     }
-    outcome = F.when(failure.isNotNull(), "handler_error").otherwise(F.col("outcome"))
-    return (
-        answered.withColumn("_reply", call)
-        .withColumns({**response, "outcome": outcome, "handler_error": failure})
-        .drop("_reply")
-    )
+    columns = {name: F.when(replied, new).otherwise(F.col(name)) for name, new in sent.items()}
+    columns["outcome"] = F.coalesce(reply["outcome"], "outcome")
+    columns["handler_error"] = mask_tokens(failure)
+    columns["handler_log"] = F.transform(reply["handler_log"], masked)
+    # Marked nondeterministic so that the optimizer never copies the call into a filter.
+    replies = answered.withColumn("_reply", run_handler.asNondeterministic()(call, F.lit(debug)))
+    return replies.withColumns(columns).drop("_reply")
 
 
 def _as_list(column: pa.Array) -> list:

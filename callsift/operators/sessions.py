@@ -33,7 +33,7 @@ def slot_spans(
 
 
 def join_spans(
-    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Mapping[str, Total]
+    spans: DataFrame, keys: Sequence[str], gap: timedelta | Column, measures: Mapping[str, Total]
 ) -> DataFrame:
     """Join a key's spans (slots or earlier sessions) that overlap or lie within ``gap``."""
     in_order = Window.partitionBy(*keys).orderBy("start_ts")

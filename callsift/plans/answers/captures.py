@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.functions.text import byte_length
-from callsift.functions.times import day_of, time_literal
+from callsift.functions.times import time_literal
 from callsift.operators.router import process_requests
 from callsift.plans.answers.requests import RESPONSE_COLUMNS
 from callsift.sources import captures, schemas
-from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.folded_table import FoldedTable
 from callsift.sources.responses import write_responses
-from callsift.sources.scratch import new_folder, stored_briefly, temporary_folder
+from callsift.sources.scratch import new_folder, temporary_folder
 from callsift.sources.tables import load, together, write_table
 
 INVALID_LINES = "reason string, lines bigint"
 
-_LATEST_RESPONSES = (
-    "request_id bigint, merge_action string, ts timestamp_ntz, function_name string, "
-    "body_bytes int, outcome string, status_code int, day date"
+_RECORDINGS = (
+    "request_id bigint, in_requests boolean, rank bigint, response struct<ts:timestamp_ntz,"
+    "function_name:string,body_bytes:int,outcome:string,status_code:int>"
 )
 
 
@@ -72,7 +72,7 @@ def answer_capture_files(
     """Answer every valid line in the folder ``source``, and return the responses as stored.
 
     Under ``output`` it writes ``responses`` (split by status code) and ``invalid_lines`` (how many
-    lines got no response, by reason). A rerun replaces both. The files are read once.
+    lines got no response, by reason). A rerun replaces both. The lines are parsed once.
     """
     faults = Observation()
     checked = captures.check_lines(captures.read_lines(spark, source)).observe(
@@ -98,45 +98,37 @@ def capture_files_to_responses(
     return responses.select(*RESPONSE_COLUMNS)
 
 
-def latest_responses(spark: SparkSession, path: str) -> MergedTable:
-    """The table of one response per request, split by the day of the request."""
-    return MergedTable(spark, path, _LATEST_RESPONSES, "day")
+def latest_responses(spark: SparkSession, path: str) -> DataFrame:
+    """One response per request from the table at ``path``, with its ``merge_action``.
+
+    That is ``kept`` for a request that only ``store_first_responses`` has seen, ``inserted`` for
+    one that only ``merge_recordings`` has, and ``replaced`` if both have.
+    """
+    action = F.when(F.col("rank") < 0, "kept").when(F.col("in_requests"), "replaced")
+    return (
+        _recordings(spark, path)
+        .read()
+        .select("request_id", action.otherwise("inserted").alias("merge_action"), "response.*")
+    )
 
 
 def store_first_responses(requests: DataFrame, path: str) -> None:
-    """Start the table at ``path`` with a ``kept`` response per distinct request, once."""
-    first = _summarise(requests).distinct().withColumn("merge_action", F.lit("kept"))
-    latest_responses(requests.sparkSession, path).merge(
-        lambda table: partitions_of(requests, day_of(F.col("ts"))),
-        lambda old: first,
-        load="first-responses",
-    )
+    """Give each distinct request a response in the table at ``path``, unless it has one."""
+    table = _recordings(requests.sparkSession, path)
+    table.append(_ranked(_summarise(requests).distinct(), -table.version - 1))
 
 
 def merge_recordings(lines: DataFrame, path: str) -> None:
     """Merge the response to each request's last valid capture line into the table at ``path``.
 
-    A new request is ``inserted``, and one from the first load is ``replaced`` whole. Only days that
-    gain or lose a row are rewritten. Merging the same lines again changes nothing.
+    It replaces any earlier response whole. A merge writes one row per request that it has, and does
+    not read the table. Merging the same lines again changes nothing.
     """
     valid = captures.check_lines(lines).where(captures.is_valid())
-    answered = _summarise(valid, "line_id")
-    response = F.struct(*answered.drop("request_id", "line_id").columns)
-    last = answered.groupBy("request_id").agg(F.max_by(response, "line_id").alias("last"))
-
-    def touched(table: DataFrame) -> set:
-        replaced = table.join(new, "request_id", "left_semi")
-        return partitions_of(replaced.select("day").union(new.select("day")), "day")
-
-    def rewrite(old: DataFrame) -> DataFrame:
-        from_first_load = F.col("merge_action").isin("kept", "replaced")
-        action = F.when(from_first_load, "replaced").otherwise("inserted")
-        known = old.select("request_id", "merge_action")
-        merged = new.join(known, "request_id", "left").withColumn("merge_action", action)
-        return old.join(new, "request_id", "left_anti").unionByName(merged)
-
-    with stored_briefly(last.select("request_id", "last.*"), "recordings") as new:
-        latest_responses(lines.sparkSession, path).merge(touched, rewrite)
+    last = F.max_by("response", "line_id").alias("response")
+    table = _recordings(lines.sparkSession, path)
+    responses = _summarise(valid, "line_id").groupBy("request_id").agg(last)
+    table.append(_ranked(responses, table.version + 1))
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -144,17 +136,26 @@ def upsert_responses(spark: SparkSession, data_dir: str, output: str | None = No
     path = f"{output or new_folder(spark, 'upsert')}/latest_responses"
     store_first_responses(load(spark, data_dir, "requests"), path)
     merge_recordings(load(spark, data_dir, "capture_lines"), path)
-    return latest_responses(spark, path).read().drop("day")
+    return latest_responses(spark, path)
+
+
+def _recordings(spark: SparkSession, path: str) -> FoldedTable:
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("request_id").agg(
+            F.bool_or("in_requests").alias("in_requests"),
+            F.max("rank").alias("rank"),
+            F.max_by("response", "rank").alias("response"),
+        )
+
+    return FoldedTable(spark, path, _RECORDINGS, best)
+
+
+def _ranked(responses: DataFrame, rank: int) -> DataFrame:
+    """The highest rank wins: that of the latest merge, or else that of the earliest first load."""
+    return responses.withColumns({"in_requests": F.lit(rank < 0), "rank": F.lit(rank).cast("long")})
 
 
 def _summarise(requests: DataFrame, *kept: str) -> DataFrame:
-    return process_requests(requests).select(
-        *kept,
-        "request_id",
-        "ts",
-        "function_name",
-        byte_length(F.col("body")).alias("body_bytes"),
-        "outcome",
-        "status_code",
-        day_of(F.col("ts")).alias("day"),
-    )
+    size = byte_length(F.col("body")).alias("body_bytes")
+    response = F.struct("ts", "function_name", size, "outcome", "status_code")
+    return process_requests(requests).select(*kept, "request_id", response.alias("response"))

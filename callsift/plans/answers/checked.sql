@@ -25,7 +25,7 @@ token_errors AS (
 ),
 checked AS (
     SELECT request_id, ts, stored_at, function_name, peer_ip, method, path, body, body_read_error,
-        token, parts, token_error, claims, origin,
+        sent, token, parts, token_error, claims, origin,
         @text(claims->'sub') AS sub,
         @text(claims->'role') AS role,
         @integer(claims->'exp') AS exp,

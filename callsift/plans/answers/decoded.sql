@@ -17,7 +17,9 @@ decoded AS (
         CASE outcome WHEN 'done' THEN 200 WHEN 'read_error' THEN 400 ELSE 500 END AS status_code,
         'application/json' AS content_type,
         if(outcome = 'done', '{"status":"done","data":null}', json_object('status', 'error', 'data',
-            json_object('error', error_detail, 'message', client_error))::VARCHAR) AS response_body,
+            json_object('error', error_detail, 'message', client_error))::VARCHAR) AS envelope,
+        array_to_string([if(starts_with(piece, '\u'), lower(piece), piece)
+            FOR piece IN regexp_extract_all(envelope, '\\u....|\\.|[^\\]+')], '') AS response_body,
         @text(payload->'data'->'table_slug') AS table_slug,
         @text(payload->'data'->'phase') AS phase,
         @text(payload->'data'->'action') AS action,

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callsift.functions.json_values import JsonField
-from callsift.operators import bodies, call_logs, envelopes
+from callsift.operators import bodies, call_logs, envelopes, handlers
+from callsift.operators.handlers import Handler
 from callsift.operators.objects import TRIGGER_FIELDS
+from callsift.plans.answers.sample_handlers import check_change
 from callsift.sources import schemas
 from callsift.sources.responses import write_responses
 from callsift.sources.scratch import new_folder
@@ -28,11 +32,50 @@ USUAL_FIELDS = {
 }
 
 
+def answer_calls(
+    calls: DataFrame,
+    handler: Handler | None = None,
+    context: Any = None,
+    debug: bool = False,
+    fields: Mapping[str, JsonField] = USUAL_FIELDS,
+) -> DataFrame:
+    """Each call with its envelope, which ``handler``, seeing the chosen ``fields``, may change."""
+    if handler is None:
+        return envelopes.process_invocations(calls)
+    answered = envelopes.process_invocations(calls, fields)
+    return handlers.apply_invocation_handler(answered, handler, context, debug, list(fields))
+
+
+def store_answers(
+    answered: DataFrame, responses: str, log: str, log_errors: bool, format: str = "parquet"
+) -> DataFrame:
+    """Write answered calls to the paths ``responses`` and ``log``; return the stored responses.
+
+    The log has the records of ``function_log`` and of a handler, with tokens masked. Those of the
+    handler come from the stored responses, so it sees each call once.
+    """
+    records = call_logs.without_tokens(call_logs.function_log(answered, errors=log_errors))
+    if "handler_log" not in answered.columns:
+        return together(
+            answered.sparkSession,
+            lambda: write_responses(answered, responses, format),
+            lambda: write_table(records, log, format),
+        )[0]
+    stored = write_responses(answered, responses, format)
+    from_handler = call_logs.handler_records(stored).drop("ts")
+    write_table(records.unionByName(from_handler, allowMissingColumns=True), log, format)
+    return stored
+
+
 def answer_invocations(
     spark: SparkSession,
     source: str,
     output: str,
     *,
+    handler: Handler | None = None,
+    context: Any = None,
+    debug: bool = False,
+    fields: Mapping[str, JsonField] = USUAL_FIELDS,
     log_errors: bool = False,
     source_format: str = "parquet",
     output_format: str = "parquet",
@@ -43,16 +86,12 @@ def answer_invocations(
     replaces them. Each is its own pass without a shuffle: the log holds every payload, so a cache
     shared by both would be as large as the input.
     """
-    answered = envelopes.process_invocations(
-        read_table(spark, source, schemas.INVOCATIONS, source_format)
-    )
-    log = call_logs.function_log(answered, errors=log_errors)
-    stored, _ = together(
-        spark,
-        lambda: write_responses(answered, f"{output}/responses", output_format),
-        lambda: write_table(log, f"{output}/function_log", output_format),
-    )
-    return stored
+    if handler is not None:
+        handlers.check_handlers(handler)
+    calls = read_table(spark, source, schemas.INVOCATIONS, source_format)
+    answered = answer_calls(calls, handler, context, debug, fields)
+    paths = f"{output}/responses", f"{output}/function_log"
+    return store_answers(answered, *paths, log_errors, output_format)
 
 
 def process_invocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,6 +101,17 @@ def process_invocations(spark: SparkSession, data_dir: str, output: str | None =
     return stored.select(*RESPONSE_COLUMNS)
 
 
+def process_invocations_with_handler(
+    spark: SparkSession, data_dir: str, output: str | None = None, handler: Handler = check_change
+) -> DataFrame:
+    """The stored response to every call under a handler's trigger logic, and its last record."""
+    source, output = table_path(data_dir, "invocations"), output or new_folder(spark, "invocations")
+    last = F.try_element_at("handler_log", F.lit(-1))
+    return answer_invocations(spark, source, output, handler=handler).select(
+        *RESPONSE_COLUMNS, last["level"].alias("log_level"), last["message"].alias("log_message")
+    )
+
+
 def decode_bodies(
     spark: SparkSession, data_dir: str, fields: Mapping[str, JsonField] = USUAL_FIELDS
 ) -> DataFrame:

@@ -37,9 +37,9 @@ def answer_requests(
     """Answer the requests at ``source`` and return the responses as stored.
 
     Under ``output`` it writes ``responses`` (split by status code, with the CORS verdict and the
-    claims accepted on protected routes), ``access_log`` and, with a handler, ``handler_failures``.
-    A rerun replaces them. The logs are derived from the stored responses, so the recordings are
-    read once and the handler sees each request once.
+    claims accepted on protected routes), ``access_log`` and, with a handler, ``handler_failures``
+    and ``handler_log``. A rerun replaces them. The logs are derived from the stored responses, so
+    the recordings are read once and the handler sees each request once.
     """
     if handler is not None:
         handlers.check_handlers(handler)
@@ -51,8 +51,8 @@ def answer_requests(
     stored = responses.write_responses(answered, f"{output}/responses", output_format)
     write_table(call_logs.access_log(stored), f"{output}/access_log", output_format)
     if handler is not None:
-        failures = call_logs.handler_failure_log(stored)
-        write_table(failures, f"{output}/handler_failures", output_format)
+        for name, log in call_logs.handler_logs(stored).items():
+            write_table(log, f"{output}/{name}", output_format)
     return stored
 
 
@@ -107,25 +107,26 @@ def apply_handler_with_context(
 ) -> DataFrame:
     """A handler's reply to each accepted request, as the build deployed at that time shows it.
 
-    A debug build puts a failure's cause and stack into the body. ``first_line`` is the body up to
-    its first newline, and ``has_trace`` tells whether more follows.
+    A debug build puts a failure's cause and stack into the body; see ``body_outline``.
     """
     handlers.check_handlers(handler)
-    debug, body = F.col("debug"), F.col("response_body")
+    debug = F.col("debug")
     with_build = with_deployment(
         _accepted(spark, data_dir), load(spark, data_dir, "deployments")
     ).withColumn("debug", F.col("debug_build").eqNullSafe(True))
-    first_line = F.substring_index(body, "\n", 1)
     return handlers.apply_handler(with_build, handler, context, debug).select(
-        "request_id",
-        debug,
-        "status_code",
-        "handler_error",
-        first_line.alias("first_line"),
-        (F.length(body) > F.length(first_line) + 1).alias("has_trace"),
+        "request_id", debug, "status_code", "handler_error", *body_outline()
     )
 
 
+def body_outline() -> tuple[Column, Column]:
+    """A body's ``first_line``, and as ``has_trace`` whether more follows its first newline."""
+    body = F.col("response_body")
+    first_line = F.substring_index(body, "\n", 1)
+    has_trace = F.length(body) > F.length(first_line) + 1
+    return first_line.alias("first_line"), has_trace.alias("has_trace")
+
+
 def _answer(spark: SparkSession, data_dir: str, output: str | None, **options: Any) -> DataFrame:
     source = table_path(data_dir, "requests")
     return answer_requests(spark, source, output or new_folder(spark, "responses"), **options)

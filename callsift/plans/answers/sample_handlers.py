@@ -1,11 +1,11 @@
-"""Two handlers that show the shapes user code can take."""
+"""Handlers that show the shapes user code can take."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import Any
 
-from callsift.operators.handler_calls import Request
+from callsift.operators.handler_calls import Invocation, Refusal, Request, Response
 
 ROLE_QUOTAS = {"member": 10, "editor": 100, "owner": 1000}
 
@@ -32,3 +32,36 @@ def quota_for_role(quotas: Mapping[str, int], request: Request) -> tuple[int, An
     if not isinstance(role, str) or role not in quotas:
         raise ValueError("unknown role")
     return 200, {"quota": quotas[role]}
+
+
+def acknowledge(request: Request) -> Response:
+    """Answer with no content."""
+    return Response(204)
+
+
+def echo_path(request: Request) -> Response:
+    """Answer with the path as plain text."""
+    return Response(200, request.path, "text/plain")
+
+
+def deny_deletes(request: Request) -> None:
+    """Leave the empty 200, but fail on a DELETE, and carelessly quote the caller's credentials."""
+    if request.method == "DELETE":
+        raise PermissionError(f"denied:{request.header('authorization')}")
+
+
+ROUTE_HANDLERS = {"hook": acknowledge, "public": echo_path, "item": deny_deletes}
+
+
+def check_change(call: Invocation) -> dict[str, int] | None:
+    """A table trigger: refuse a negative amount beforehand, and count the objects afterwards."""
+    phase, amount = call.fields["phase"], call.fields["amount"]
+    if call.fields["table_slug"] is None:
+        raise ValueError("missing table")
+    if phase == "BEFORE" and amount is not None and amount < 0:
+        raise Refusal("invalid amount", amount)
+    if phase != "AFTER":
+        return None
+    objects = len(set(call.fields["object_ids"] or ()))
+    call.log(f"Changed: {objects}")
+    return {"objects": objects}

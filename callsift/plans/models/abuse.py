@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.times import time_literal
 from callsift.operators.peer_profiles import FEATURES, peer_features
 from callsift.sources.scratch import checkpointed, new_folder
 from callsift.sources.tables import claimed, load, write_table
@@ -23,14 +25,14 @@ def is_held_out() -> Column:
     return F.substring(F.sha2("peer_ip", 256), 1, 1).isin("0", "1", "2", "3")
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to features with an ``abusive`` label; none unless both labels occur.
+def train(examples: DataFrame) -> PipelineModel:
+    """Fit a model to features with an ``abusive`` label; it is empty unless both labels occur.
 
     A regularised logistic regression tolerates a few wrong labels, and has a single optimum, so the
     scores do not depend on how the examples are partitioned.
     """
     if not examples.agg(F.bool_or("abusive") & ~F.bool_and("abusive")).first()[0]:
-        return None
+        return PipelineModel([])
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4),
@@ -39,18 +41,23 @@ def train(examples: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(labelled)
 
 
-def with_score(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``score``, from 0 to 1; higher means more likely abusive."""
-    if model is None:
-        return features.withColumn("score", F.lit(UNINFORMED_SCORE))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(features).select(*features.columns, score.alias("score"))
+def score_of(model: PipelineModel) -> Column:
+    """The model's score for the features, from 0 to 1; higher means more likely abusive.
+
+    A plain expression, as a fresh model would drag its training summary into every task.
+    """
+    if not model.stages:
+        return F.lit(UNINFORMED_SCORE)
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    odds = sum(F.col(name) * weight for name, weight in weights) + regression.intercept
+    return 1 / (1 + F.exp(-odds))
 
 
 def score_traffic(requests: DataFrame, model_path: str) -> DataFrame:
     """Score the addresses in later traffic with the model that ``abusive_peer_scores`` saved."""
-    scored = with_score(peer_features(requests), PipelineModel.load(model_path))
-    return scored.select("peer_ip", "requests", "score")
+    score = score_of(PipelineModel.load(model_path)).alias("score")
+    return peer_features(requests).select("peer_ip", "requests", score)
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -83,16 +90,46 @@ def abusive_peer_scores(spark: SparkSession, data_dir: str, output: str | None =
     ``abuse_model`` (for ``score_traffic``) and ``abuse_model_quality``.
     """
     output = output or new_folder(spark, "abuse")
-    peers = checkpointed(
-        peer_features(load(spark, data_dir, "requests"))
-        .join(load(spark, data_dir, "peer_labels"), "peer_ip", "left")
-        .withColumn("held_out", is_held_out())
-    )
-    model = train(peers.where(~F.col("held_out") & F.col("abusive").isNotNull()))
-    if model is not None:
-        model.write().overwrite().save(claimed(spark, f"{output}/abuse_model"))
-        # A fresh model drags its training summary, and with it the session, into every task.
-        model = PipelineModel.load(f"{output}/abuse_model")
-    scored = with_score(peers, model)
+    peers = _labelled_peers(load(spark, data_dir, "requests"), load(spark, data_dir, "peer_labels"))
+    scored = peers.withColumn("score", score_of(_train_and_save(peers, output)))
     write_table(quality(scored), f"{output}/abuse_model_quality", "json")
     return scored.select("peer_ip", "requests", "held_out", "score")
+
+
+def score_later_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = datetime(2025, 3, 10),
+) -> DataFrame:
+    """Learn from the traffic before ``cutoff``, and score the addresses in all later traffic.
+
+    ``score`` is from the model as loaded again, and ``score_before_saving`` from it as learnt.
+    Under ``output`` it writes ``abuse_model`` and ``later_traffic_quality``.
+    """
+    output, is_earlier = output or new_folder(spark, "abuse"), F.col("ts") < time_literal(cutoff)
+    requests, labels = load(spark, data_dir, "requests"), load(spark, data_dir, "peer_labels")
+    earlier = _labelled_peers(requests.where(is_earlier), labels)
+    learnt = _train_and_save(earlier, output)
+    scores = {
+        "score": score_of(PipelineModel.load(f"{output}/abuse_model")),
+        "score_before_saving": score_of(learnt),
+    }
+    scored = _labelled_peers(requests.where(~is_earlier), labels).withColumns(scores)
+    write_table(quality(scored), f"{output}/later_traffic_quality", "json")
+    return (
+        scored.join(earlier.select("peer_ip", F.lit(True).alias("seen_before")), "peer_ip", "left")
+        .fillna(False, ["seen_before"])
+        .select("peer_ip", "requests", "seen_before", "held_out", *scores)
+    )
+
+
+def _labelled_peers(requests: DataFrame, labels: DataFrame) -> DataFrame:
+    peers = peer_features(requests).join(labels, "peer_ip", "left")
+    return checkpointed(peers.withColumn("held_out", is_held_out()))
+
+
+def _train_and_save(peers: DataFrame, output: str) -> PipelineModel:
+    model = train(peers.where(~F.col("held_out") & F.col("abusive").isNotNull()))
+    model.write().overwrite().save(claimed(peers.sparkSession, f"{output}/abuse_model"))
+    return model

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsift.operators import objects
-from callsift.operators.objects import OBJECT_KEY, OBJECT_STATE, decode_triggers
-from callsift.sources.merged_table import MergedTable, partitions_of
-from callsift.sources.scratch import new_folder, stored_briefly
+from callsift.operators.objects import OBJECT_STATE, decode_triggers
+from callsift.sources.folded_table import FoldedTable
+from callsift.sources.scratch import new_folder
 from callsift.sources.tables import in_time_order, load
 
 
-def object_table(spark: SparkSession, path: str) -> MergedTable:
-    """The stored objects, split by the day on which each was last changed."""
-    return MergedTable(spark, path, f"{OBJECT_STATE}, day date", "day")
+def object_table(spark: SparkSession, path: str) -> FoldedTable:
+    """The stored objects, deleted ones included."""
+    return FoldedTable(spark, path, OBJECT_STATE, objects.fold_writes)
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
@@ -25,20 +24,11 @@ def read_objects(spark: SparkSession, path: str) -> DataFrame:
 def merge_changes(triggers: DataFrame, path: str) -> None:
     """Merge decoded change calls into the object table at ``path``.
 
-    Loads may come in any order and more than once. Days on which none of the changed objects was
-    last changed are not rewritten, so objects that have gone quiet cost only a scan of their keys.
+    Loads may come in any order and more than once. A load writes one row per object that it
+    changes, and does not read the table.
     """
-    key, day = list(OBJECT_KEY), F.col("deleted_stamp.ts").cast("date")
-    with stored_briefly(objects.fold_writes(objects.object_writes(triggers)), "changes") as new:
-
-        def touched(table: DataFrame) -> set:
-            changed = table.join(new, key, "left_semi")
-            return partitions_of(changed.select("day").union(new.select(day)), "day")
-
-        def rewrite(old: DataFrame) -> DataFrame:
-            return objects.fold_writes(old.drop("day").unionByName(new)).withColumn("day", day)
-
-        object_table(triggers.sparkSession, path).merge(touched, rewrite)
+    changes = objects.fold_writes(objects.object_writes(triggers))
+    object_table(triggers.sparkSession, path).append(changes)
 
 
 def merge_object_changes(

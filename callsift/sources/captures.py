@@ -11,20 +11,45 @@ from pyspark.sql import functions as F
 from callsift.functions import json_values as js
 from callsift.functions.headers import with_lower_case_names
 from callsift.operators.columns import Steps, computed_once, with_steps
+from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.parsing import with_json
 from callsift.sources import schemas
+from callsift.sources.scratch import stored
 
 FAULTS = ("malformed", "missing_field", "bad_value")
 REQUIRED_FIELDS = ("request_id", "ts", "function_name", "method", "path")
 
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``line`` and ``file_name`` of every line in a folder. Only a line feed ends a line."""
-    lines = spark.read.schema("line string").text(folder, lineSep="\n")
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), "line")
+    """The ``line`` and ``file_name`` of every line in a folder. Only a line feed ends a line.
+
+    Spark's reader drops a byte order mark at the start of a file. A first scan finds the files that
+    are that much longer than their lines, and puts it back; only a compressed file loses it.
+    """
+    lines = (
+        spark.read.schema("line string")
+        .text(folder, lineSep="\n")
+        .select("_metadata.*", "line", F.monotonically_increasing_id().alias("place"))
+    )
+    # The last line may lack its line feed, so two of the mark's three bytes may be all that shows.
+    marked = stored(
+        lines.where(~F.col("file_name").rlike(_COMPRESSED))
+        .groupBy("file_path", "file_size")
+        .agg(
+            F.sum(F.octet_length("line") + 1).alias("read_bytes"),
+            F.min(F.when(F.col("file_block_start") == 0, F.col("place"))).alias("place"),
+        )
+        .where(F.col("file_size") - F.col("read_bytes") >= 2)
+        .select("place", F.lit("\ufeff").alias("mark")),
+        "marked-lines",
+    )
+    return lines.join(broadcast_if_small(marked), "place", "left").select(
+        "file_name", F.concat_ws("", "mark", "line").alias("line")
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Small marker files on whatever file system Spark is writing to."""
+"""Folders and small notes on whatever file system Spark is writing to."""
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,9 @@ class Folder:
         self._jvm = spark._jvm
         self._root = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A local file's checksum is a second file, which a stop could leave out of step with it.
+        is_local = self._system.getUri().getScheme() == "file"
+        self._notes = self._system.getRawFileSystem() if is_local else self._system
 
     def _path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
@@ -20,9 +26,9 @@ class Folder:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._root)
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._system.getContentSummary(self._root).getLength()
+    def size(self, name: str) -> int:
+        """The bytes in all files under a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists."""
@@ -38,6 +44,26 @@ class Folder:
         """Make an empty file."""
         self._system.create(self._path(name)).close()
 
+    def write_note(self, name: str, content: dict[str, Any]) -> None:
+        """Write a small JSON object, in place of an earlier one."""
+        stream = self._notes.create(self._path(name))
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> dict[str, Any] | None:
+        """What ``write_note`` wrote; none if it is absent or not whole, so a write is atomic."""
+        if not self.has(name):
+            return None
+        stream = self._notes.open(self._path(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
     def remove(self, name: str) -> None:
         """Remove a subfolder and all that is in it."""
         self._system.delete(self._path(name), True)

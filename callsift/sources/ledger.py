@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Callable, Collection
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsift.sources.files import Folder
+from callsift.functions.times import EPOCH, day_of, time_slot
+from callsift.sources.folded_table import FoldedTable
+from callsift.sources.merged_table import partitions_of
 
+HOUR = timedelta(hours=1)
 
-class Ledger:
-    """An append-only Parquet folder, split by ``day``, that is read a few days at a time.
 
-    A batch that is run again appends again, so readers must not mind repeated rows.
-    """
+class Ledger(FoldedTable):
+    """A folded table of rows ``with_hour``, which a batch reads a few hours at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    ) -> None:
+        super().__init__(spark, path, schema, fold, clock="hour")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, in as few files as their size allows."""
-        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._path)
+    def during(self, hours: Collection[int]) -> DataFrame:
+        """The unfolded rows of some hours. The scan skips the rest of their days."""
+        days = {(EPOCH + timedelta(microseconds=hour)).date() for hour in hours}
+        return self.rows(days).where(F.col("hour").isin(*hours))
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days. The files of other days are not even listed."""
-        wanted = {f"day={day}" for day in days} & set(Folder(self._spark, self._path).list("."))
-        reader = self._spark.read.schema(self._schema)
-        if wanted:
-            reader = reader.option("basePath", self._path)
-        folders = [f"{self._path}/{name}" for name in wanted]
-        return reader.parquet(*folders).select(self._schema.names)
+
+def with_hour(rows: DataFrame, clock: Column) -> DataFrame:
+    """Add the ``hour``, in microseconds since 1970, and the ``day`` that a ledger files rows by."""
+    return rows.withColumns({"hour": time_slot(clock, HOUR), "day": day_of(clock)})
+
+
+def hours_near(rows: DataFrame, reach: timedelta) -> set[int]:
+    """The hours that a ``reach`` of at most half an hour around any row's ``ts`` extends to."""
+    edges = (time_slot(F.col("ts") + F.lit(step), HOUR) for step in (-reach, reach))
+    return partitions_of(rows, F.explode(F.array(*edges)))

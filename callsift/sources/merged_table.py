@@ -1,9 +1,7 @@
-"""Update a partitioned Parquet folder so that a merge can be stopped anywhere and run again."""
+"""Rewrite days of a Parquet folder in place, so that rows which go really leave the storage."""
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -14,7 +12,7 @@ from pyspark.sql.types import StructType
 from callsift.sources.files import Folder
 from callsift.sources.tables import claimed, read_table
 
-_STAGED, _DONE = "_merges/staged", "_merges/done"
+_STAGED, _PENDING = "_merge/rows", "_merge/pending"
 
 
 def partitions_of(df: DataFrame, partition: Column | str) -> set[date | int]:
@@ -27,7 +25,10 @@ class MergedTable:
 
     A merge reads and rewrites only the partitions it names. Their new content is first staged
     whole, and then published by dynamic partition overwrite. If a run stops while staging, the
-    table is untouched; if it stops while publishing, the next merge finishes that first.
+    table is untouched. From then on ``read`` takes those partitions from the staged rows, and if
+    the run stops, the next writer finishes publishing first.
+
+    That writes rows twice; for frequent small loads see ``FoldedTable``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
@@ -36,73 +37,74 @@ class MergedTable:
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """The table as stored; empty before the first merge."""
+        """The table after all merges that were staged whole; empty before the first."""
         self._folder.create()
-        return read_table(self._spark, self._path, self._schema)
+        table = read_table(self._spark, self._path, self._schema)
+        if pending := self._pending():
+            is_pending = F.col(self._partition).cast("string").isin(pending)
+            return table.where(~is_pending).unionByName(self._staged())
+        return table
+
+    def files(self) -> dict[str, tuple[int, int]]:
+        """For each partition's value, as text: the number of its files and their bytes."""
+        prefix = f"{self._partition}="
+        return {
+            name.removeprefix(prefix): (len(self._folder.list(name)), self._folder.size(name))
+            for name in self._folder.list(".")
+            if name.startswith(prefix)
+        }
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, without rewriting any."""
+        self._begin()
+        writer = self._sized(rows).write.mode("append")
+        writer.partitionBy(self._partition).parquet(self._path)
 
     def merge(
         self,
         touched: Callable[[DataFrame], Collection[date | int]],
         rewrite: Callable[[DataFrame], DataFrame],
-        load: str | None = None,
     ) -> None:
-        """Replace the partitions ``touched(table)`` with ``rewrite(their rows)``.
-
-        Name the ``load`` if applying it twice would do harm: a name is merged only once.
-        """
-        if load is not None and not re.fullmatch(r"[A-Za-z0-9-]+", load):
-            raise ValueError(f"a load's name takes letters, digits and hyphens only: {load!r}")
-        claimed(self._spark, self._path)
-        self._finish_stopped_merges()
-        if load is not None and self._folder.has(f"{_DONE}/{load}"):
-            return
+        """Replace the partitions ``touched(table)`` with ``rewrite(their rows)``."""
+        self._begin()
         table = self.read()
         partitions = list(touched(table))
         if not partitions:
             return
 
-        attempt = ".".join(filter(None, [load, uuid.uuid4().hex]))
-        rows = rewrite(table.where(F.col(self._partition).isin(partitions)))
-        self._stage(attempt, rows, {f"{self._partition}={value}" for value in partitions})
-        self._publish(attempt)
-        self._folder.remove(f"{_STAGED}/{attempt}")
-
-    def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
-        """Insert ``rows``, in place of stored ones with the same keys in the same partitions."""
-        self.merge(
-            lambda table: partitions_of(rows, self._partition),
-            lambda old: old.join(rows, list(keys), "left_anti").unionByName(rows),
-        )
-
-    def _finish_stopped_merges(self) -> None:
-        for attempt in self._folder.list(_STAGED):
-            staged_whole = self._folder.has(f"{_STAGED}/{attempt}/ready")
-            if staged_whole and not self._folder.has(_done_marker(attempt)):
-                self._publish(attempt)
-
-    def _stage(self, attempt: str, rows: DataFrame, folders: set[str]) -> None:
-        staged = f"{_STAGED}/{attempt}"
-        sized = rows.select(*self._schema.names).hint("rebalance", self._partition)
-        sized.write.partitionBy(self._partition).parquet(f"{self._path}/{staged}/rows")
-        written = {name for name in self._folder.list(f"{staged}/rows") if "=" in name}
-        if not written <= folders:
-            raise ValueError(f"rows fall outside the touched partitions: {written - folders}")
-        for name in folders - written:
-            if self._folder.has(name):
-                self._folder.touch(f"{staged}/emptied/{name}")
-        self._folder.touch(f"{staged}/ready")
-
-    def _publish(self, attempt: str) -> None:
-        staged = f"{_STAGED}/{attempt}"
-        rows = read_table(self._spark, f"{self._path}/{staged}/rows", self._schema)
+        rows = self._sized(rewrite(table.where(F.col(self._partition).isin(partitions))))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self._partition).parquet(f"{self._path}/{_STAGED}")
+        if outside := self._staged_partitions() - set(map(str, partitions)):
+            raise ValueError(f"rows fall outside the touched partitions: {outside}")
+        self._folder.write_note(_PENDING, {"partitions": list(map(str, partitions))})
+        self._publish()
+        self._folder.remove(_STAGED)
+
+    def _begin(self) -> None:
+        claimed(self._spark, self._path)
+        if self._pending():
+            self._publish()
+
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._schema.names).hint("rebalance", self._partition)
+
+    def _pending(self) -> list[str]:
+        return (self._folder.read_note(_PENDING) or {}).get("partitions", [])
+
+    def _staged(self) -> DataFrame:
+        return read_table(self._spark, f"{self._path}/{_STAGED}", self._schema)
+
+    def _staged_partitions(self) -> set[str]:
+        return {name.partition("=")[2] for name in self._folder.list(_STAGED) if "=" in name}
+
+    def _publish(self) -> None:
+        rows = self._staged()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._partition).parquet(self._path)
         # Dynamic overwrite leaves alone a partition for which it gets no rows.
         nothing = rows.drop(self._partition).where(F.lit(False))
-        for name in self._folder.list(f"{staged}/emptied"):
-            nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
-        self._folder.touch(_done_marker(attempt))
-
-
-def _done_marker(attempt: str) -> str:
-    return f"{_DONE}/{attempt.split('.')[0]}"
+        for value in set(self._pending()) - self._staged_partitions():
+            if self._folder.has(name := f"{self._partition}={value}"):
+                nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
+        self._folder.write_note(_PENDING, {"partitions": []})

@@ -25,6 +25,7 @@ STORABLE_COLUMNS = (
     "auth_error",
     "claims_json",
     "handler_error",
+    "handler_log",
 )
 
 

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables. Times are ``timestamp_ntz`` and mean UTC."""
 
 HEADERS = "array<struct<name:string,value:string>>"
+HANDLER_LOG = "array<struct<level:string,message:string,stack:string>>"
 
 # Calls to a function's router. Rows with equal request_id are copies of each other.
 REQUESTS = (

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.functions.times import day_of, days_within, floor_time
+from callsift.functions.times import floor_time
 from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.router import has_outcome, process_requests
 from callsift.sources import schemas
-from callsift.sources.ledger import Ledger
-from callsift.sources.merged_table import MergedTable, partitions_of
-from callsift.sources.scratch import stored_briefly
+from callsift.sources.folded_table import FoldedTable
+from callsift.sources.ledger import Ledger, hours_near, with_hour
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
@@ -25,7 +24,7 @@ STEP = timedelta(minutes=5)
 _KEY = ["peer_ip", "window_start"]
 _ALERTS = (
     "peer_ip string, window_start timestamp_ntz, failures bigint, function_count bigint, "
-    "reasons bigint, day date"
+    "reasons bigint"
 )
 
 
@@ -41,11 +40,10 @@ def start_auth_failure_alerts(
 
     def store(batch: DataFrame, number: int) -> None:
         ledger = Ledger(batch.sparkSession, f"{settings.output}/auth_failures", batch.schema)
-        ledger.append(batch)
-        nearby = ledger.read(partitions_of(batch, days_within(F.col("ts"), STEP)))
+        ledger.append(batch, number)
         changed = broadcast_if_small(_in_windows(batch).select(_KEY).distinct())
         alerts = (
-            _in_windows(nearby)
+            _in_windows(ledger.during(hours_near(batch, STEP)))
             .join(changed, _KEY, "left_semi")
             .distinct()
             .groupBy(*_KEY)
@@ -55,24 +53,22 @@ def start_auth_failure_alerts(
                 F.count_distinct("auth_error").alias("reasons"),
             )
             .where(F.col("failures") >= threshold)
-            .withColumn("day", day_of(F.col("window_start")))
         )
-        with stored_briefly(alerts, "alerts") as raised:
-            _alerts(batch.sparkSession, settings.output).upsert(raised, _KEY)
+        _alerts(batch.sparkSession, settings.output).append(alerts, number)
 
     requests = runtime.arriving(spark, settings, schemas.REQUESTS).dropna(subset=["peer_ip"])
     failures = (
         process_requests(requests)
         .where(has_outcome("unauthorized"))
         .select("request_id", "ts", "peer_ip", "function_name", "auth_error")
-        .withColumn("day", day_of(F.col("ts")))
+        .transform(with_hour, F.col("ts"))
     )
     return runtime.for_each_batch(failures, settings, store)
 
 
 def read_auth_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that ``start_auth_failure_alerts`` has stored."""
-    return _alerts(spark, output).read().drop("day")
+    return _alerts(spark, output).read()
 
 
 def stream_auth_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +82,10 @@ def _in_windows(failures: DataFrame) -> DataFrame:
     return failures.withColumn("window_start", F.explode(F.array(latest - F.lit(STEP), latest)))
 
 
-def _alerts(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/alerts", _ALERTS, "day")
+def _alerts(spark: SparkSession, output: str) -> FoldedTable:
+    def latest(alerts: DataFrame) -> DataFrame:
+        """A window's counts only ever grow."""
+        counts = (F.max(name).alias(name) for name in alerts.drop(*_KEY).columns)
+        return alerts.groupBy(*_KEY).agg(*counts)
+
+    return FoldedTable(spark, f"{output}/alerts", _ALERTS, latest)

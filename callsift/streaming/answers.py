@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.operators.call_logs import function_log
+from callsift.functions.json_values import JsonField
+from callsift.operators.call_logs import handler_logs
 from callsift.operators.cors import DEFAULT_POLICY, CorsPolicy
-from callsift.operators.envelopes import process_invocations
-from callsift.operators.handlers import Handler, apply_handler
+from callsift.operators.deployments import with_deployment
+from callsift.operators.handlers import Handler, apply_handler, check_handlers
 from callsift.operators.lookup import with_key_totals
 from callsift.operators.router import process_requests
 from callsift.operators.routes import DEFAULT_ROUTES, Route
+from callsift.plans.answers.invocations import USUAL_FIELDS, answer_calls, store_answers
+from callsift.plans.answers.requests import body_outline
+from callsift.plans.answers.sample_handlers import ROUTE_HANDLERS
 from callsift.sources import schemas
-from callsift.sources.responses import storable, write_responses
-from callsift.sources.tables import read_table, together, write_table
+from callsift.sources.responses import write_responses
+from callsift.sources.tables import load, write_table
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
@@ -35,22 +40,46 @@ def start_requests(
     policy: CorsPolicy | DataFrame = DEFAULT_POLICY,
     handler: Handler | Mapping[str, Handler] | None = None,
     context: Any = None,
+    debug: bool = False,
+    deployments: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append a response per arriving request to ``responses``, split by status code.
 
-    A request that is delivered twice is answered twice, and a late one like any other.
+    A request that is delivered twice is answered twice, and a late one like any other. A handler's
+    records go to ``handler_failures`` and ``handler_log``. Its failures show in the response with
+    ``debug``, or where the build in force according to ``deployments`` is a debug build.
     """
-    answered = process_requests(runtime.arriving(spark, settings, schemas.REQUESTS), routes, policy)
     if handler is not None:
-        answered = apply_handler(answered, handler, context)
-    writer = storable(answered).writeStream.format("parquet").partitionBy("status_code")
-    return runtime.start(writer.option("path", f"{settings.output}/responses"), settings)
+        check_handlers(handler)
+
+    def store(batch: DataFrame, number: int) -> None:
+        answered, shown = process_requests(batch, routes, policy), F.lit(debug)
+        if handler is not None:
+            if deployments is not None:
+                answered = with_deployment(answered, deployments)
+                shown |= F.col("debug_build").eqNullSafe(True)
+            answered = apply_handler(answered, handler, context, shown)
+        folder = partial(runtime.batch_folder, settings.output, number=number)
+        stored = write_responses(answered, folder("responses"))
+        if handler is not None:
+            for name, log in handler_logs(stored).items():
+                write_table(log, folder(name))
+        runtime.publish_batch(spark, settings.output, number)
+
+    requests = runtime.arriving(spark, settings, schemas.REQUESTS)
+    return runtime.for_each_batch(requests, settings, store, cache=False)
 
 
 def read_request_responses(spark: SparkSession, output: str) -> DataFrame:
-    """The responses that ``start_requests`` has committed."""
+    """The responses that ``start_requests`` has published."""
     schema = f"request_id bigint, {_RESPONSE}, route_id string, auth_error string"
-    return read_table(spark, f"{output}/responses", schema)
+    return runtime.read_batches(spark, output, "responses", schema)
+
+
+def read_handler_failures(spark: SparkSession, output: str) -> DataFrame:
+    """The failures of the handler of ``start_requests``, with their cause and stack."""
+    schema = "request_id bigint, ts timestamp_ntz, function_name string, message string"
+    return runtime.read_batches(spark, output, "handler_failures", f"{schema}, stack string")
 
 
 def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,29 +88,55 @@ def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_request_responses(spark, output)
 
 
-def start_invocations(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-    """Append each arriving call's envelope to ``responses`` and its record to ``function_log``.
+def stream_route_handlers(
+    spark: SparkSession, data_dir: str, handlers: Mapping[str, Handler] = ROUTE_HANDLERS
+) -> DataFrame:
+    """Stream all requests under their functions' own settings, with a handler for each route."""
+    start = partial(
+        start_requests,
+        routes=load(spark, data_dir, "route_rules"),
+        policy=load(spark, data_dir, "cors_policies"),
+        deployments=load(spark, data_dir, "deployments"),
+        handler=handlers,
+    )
+    output = replay(spark, data_dir, "requests", start, deliveries=2)
+    schema = f"request_id bigint, route_id string, cors_allowed boolean, {_RESPONSE}"
+    stored = runtime.read_batches(spark, output, "responses", f"{schema}, handler_error string")
+    return stored.select("*", *body_outline()).drop("ts", "response_body")
+
+
+def start_invocations(
+    spark: SparkSession,
+    settings: StreamSettings,
+    handler: Handler | None = None,
+    context: Any = None,
+    debug: bool = False,
+    fields: Mapping[str, JsonField] = USUAL_FIELDS,
+    log_errors: bool = False,
+) -> StreamingQuery:
+    """Append each arriving call's envelope to ``responses`` and its records to ``function_log``.
 
-    A batch has a folder of its own in both, and counts as done only when both are written. A batch
-    that comes again replaces its two folders, which keeps the outputs in step.
+    A batch has a folder of its own in both, and is published when both are written, which keeps
+    the outputs in step. The options are those of ``answer_invocations``.
     """
+    if handler is not None:
+        check_handlers(handler)
 
     def store(batch: DataFrame, number: int) -> None:
-        log = function_log(batch)
-        together(
-            batch.sparkSession,
-            lambda: write_responses(batch, f"{settings.output}/responses/batch={number}"),
-            lambda: write_table(log, f"{settings.output}/function_log/batch={number}"),
-        )
+        folder = partial(runtime.batch_folder, settings.output, number=number)
+        answered = answer_calls(batch, handler, context, debug, fields)
+        store_answers(answered, folder("responses"), folder("function_log"), log_errors)
+        runtime.publish_batch(spark, settings.output, number)
 
-    answered = process_invocations(runtime.arriving(spark, settings, schemas.INVOCATIONS))
-    return runtime.for_each_batch(answered.drop("body", "payload"), settings, store)
+    calls = runtime.arriving(spark, settings, schemas.INVOCATIONS)
+    return runtime.for_each_batch(calls, settings, store, cache=False)
 
 
 def read_invocation_responses(spark: SparkSession, output: str) -> DataFrame:
     """The responses of ``start_invocations``, each with the ``log_records`` that its id has."""
-    responses = read_table(spark, f"{output}/responses", f"invocation_id bigint, {_RESPONSE}")
-    records = read_table(spark, f"{output}/function_log", "invocation_id bigint")
+    read = partial(runtime.read_batches, batches=runtime.published_batches(spark, output))
+    responses = read(spark, output, "responses", f"invocation_id bigint, {_RESPONSE}")
+    records = read(spark, output, "function_log", "invocation_id bigint")
     is_record = F.col("outcome").isNull()
     # Copies of a call differ in nothing but their place in the files, so that is what spreads them.
     place = {"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")}

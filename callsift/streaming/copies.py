@@ -1,28 +1,20 @@
-"""Let each row of a stream through once, although its copies come in later batches.
+"""Let each row of a stream through once, however late it or its copies come.
 
-Without a horizon this is exact however late a row or its copy is. The ids seen so far lie in a
-ledger beside the saved progress, and a batch looks only at the hours that its own rows belong to.
-
-With a horizon, recent ids are state in RocksDB under a watermark. A batch then reads nothing but
-itself, which suits short intervals; rows more than the horizon behind the newest are dropped.
-
-Either way neither the executors' state nor the work per batch grows with the age of the stream.
+The ids seen so far lie in a ledger beside the saved progress, and a batch looks only at the hours
+that its own rows belong to. So the executors hold no state, and the work per batch does not grow
+with the age of the stream. A watermark would be cheaper, but it drops late rows without a trace.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.functions.times import day_of, epoch_micros, micros, time_slot
-from callsift.sources.ledger import Ledger
+from callsift.sources.ledger import Ledger, with_hour
 from callsift.sources.scratch import stored_briefly
 from callsift.sources.tables import together
 from callsift.streaming import runtime
@@ -31,43 +23,28 @@ from callsift.streaming.runtime import Store, StreamSettings
 # Ids are one or two 64-bit numbers, so this many take at most 32 MB.
 BROADCAST_LIMIT_IDS = 2_000_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-_STARTING = threading.Lock()
-
 
 def for_each_new_batch(
     rows: DataFrame, settings: StreamSettings, ids: Sequence[str], clock: str, store: Store
 ) -> StreamingQuery:
     """Start a query that hands ``store`` the rows of each batch whose ``ids`` have not come before.
 
-    ``clock`` names the time column that the ledger's hours and the horizon are measured in.
+    ``clock`` names the time column that the ledger's hours are measured in.
     """
-    start = _with_ledger if settings.horizon is None else _with_watermark
-    return start(rows, settings, list(ids), clock, store)
-
 
-def _with_ledger(
-    rows: DataFrame, settings: StreamSettings, ids: list[str], clock: str, store: Store
-) -> StreamingQuery:
     def entries(batch: DataFrame, number: int) -> DataFrame:
-        return batch.select(
-            *ids,
-            F.lit(number).cast("bigint").alias("batch"),
-            time_slot(F.col(clock), timedelta(hours=1)).alias("hour"),
-            day_of(F.col(clock)).alias("day"),
-        )
+        numbered = F.lit(number).cast("bigint").alias("batch")
+        return with_hour(batch, F.col(clock)).select(*ids, numbered, "hour", "day")
 
     def store_unseen(batch: DataFrame, number: int) -> None:
         arrived = entries(batch, number)
         ledger = Ledger(batch.sparkSession, f"{settings.progress}/seen", arrived.schema)
-        seen = _possible_copies(arrived, ledger, ids).where(F.col("batch") < number)
-        with stored_briefly(batch.distinct().join(seen, ids, "left_anti"), "unseen") as new:
+        seen = _possible_copies(arrived, ledger, list(ids)).where(F.col("batch") < number)
+        with stored_briefly(batch.distinct().join(seen, list(ids), "left_anti"), "unseen") as new:
             together(
                 batch.sparkSession,
                 lambda: store(new, number),
-                lambda: ledger.append(entries(new, number)),
+                lambda: ledger.append(entries(new, number), number),
             )
 
     return runtime.for_each_batch(rows, settings, store_unseen)
@@ -79,63 +56,9 @@ def _possible_copies(arrived: DataFrame, ledger: Ledger, ids: list[str]) -> Data
     Most of a batch lies in the last hour or two, but its few late rows reach into many more. Their
     ids are broadcast, so that those hours of the ledger are scanned and not shuffled.
     """
-    hours = sorted(arrived.groupBy("day", "hour").count().collect(), key=lambda row: row["count"])
+    hours = sorted(arrived.groupBy("hour").count().collect(), key=lambda row: row["count"])
     so_far = accumulate(row["count"] for row in hours)
-    thin = sum(total <= BROADCAST_LIMIT_IDS for total in so_far)
-    in_thin_hour = F.col("hour").isin([row.hour for row in hours[:thin]])
-    in_full_hour = F.col("hour").isin([row.hour for row in hours[thin:]])
-
-    earlier = ledger.read({row.day for row in hours})
-    stragglers = F.broadcast(arrived.where(in_thin_hour).select(ids))
-    return earlier.where(in_full_hour).unionByName(
-        earlier.where(in_thin_hour).join(stragglers, ids, "left_semi")
-    )
-
-
-def _with_watermark(
-    rows: DataFrame, settings: StreamSettings, ids: list[str], clock: str, store: Store
-) -> StreamingQuery:
-    spark = rows.sparkSession
-    adaptive = spark.conf.get(_ADAPTIVE)
-
-    def store_adaptively(batch: DataFrame, number: int) -> None:
-        # State is saved only as the batch is read, and ``store`` may find nothing left to do.
-        batch.write.format("noop").mode("append").save()
-        # Spark turns adaptive execution off in stateful queries; the merges need it against skew.
-        with _setting(batch.sparkSession, {_ADAPTIVE: adaptive}):
-            store(batch, number)
-
-    # A watermark starts at 1970, and would drop the rows of a machine whose clock was never set.
-    event_time = F.timestamp_micros(F.greatest(epoch_micros(F.col(clock)), F.lit(1_000_000)))
-    once = (
-        rows.withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{micros(settings.horizon)} microseconds")
-        .dropDuplicates([*ids, "event_time"])
-        .drop("event_time")
-    )
-    unless_set = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    wanted = {key: spark.conf.get(key, value) for key, value in unless_set.items()}
-    if settings.state_partitions is not None:
-        wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    # A query copies the session's settings when it starts, so they are put back right afterwards.
-    with _STARTING, _setting(spark, wanted):
-        return runtime.for_each_batch(once, settings, store_adaptively)
-
-
-@contextmanager
-def _setting(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    few = sum(total <= BROADCAST_LIMIT_IDS for total in so_far)
+    thin, full = [row.hour for row in hours[:few]], [row.hour for row in hours[few:]]
+    stragglers = F.broadcast(arrived.where(F.col("hour").isin(thin)).select(ids))
+    return ledger.during(full).unionByName(ledger.during(thin).join(stragglers, ids, "left_semi"))

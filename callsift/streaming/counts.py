@@ -6,21 +6,19 @@ still finds its window.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.functions.text import byte_length
-from callsift.functions.times import day_of, floor_time
-from callsift.functions.totals import Total, of_rows, of_totals
+from callsift.functions.times import floor_time
 from callsift.operators.crashes import crash_cause
 from callsift.operators.log_lines import with_access_entry, with_record
 from callsift.operators.router import process_requests
 from callsift.sources import schemas
-from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.folded_table import FoldedTable
 from callsift.sources.tables import together, write_table
 from callsift.streaming import runtime
 from callsift.streaming.copies import for_each_new_batch
@@ -32,11 +30,11 @@ TOO_LATE_AFTER = timedelta(hours=1)
 
 _OUTCOME_WINDOWS = (
     "window_start timestamp_ntz, function_name string, outcome string, "
-    "requests bigint, body_bytes bigint, day date"
+    "requests bigint, body_bytes bigint"
 )
 _LOG_COUNTS = (
     "function_name string, hour_start timestamp_ntz, line_count bigint, requests bigint, "
-    "server_errors bigint, error_records bigint, crashes bigint, day date"
+    "server_errors bigint, error_records bigint, crashes bigint"
 )
 
 
@@ -44,8 +42,7 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
     """Keep ``outcome_windows``: distinct requests and body bytes per window, function and outcome.
 
     A request that was stored more than ``TOO_LATE_AFTER`` after its time is not counted; its id
-    goes to ``too_late``. That rule needs only the row, so batch boundaries do not affect it. The
-    horizon of this job is measured in ``stored_at``: it says how far out of order files may arrive.
+    goes to ``too_late``. That rule needs only the row, so batch boundaries do not affect it.
     """
     ts, too_late = F.col("ts"), F.col("too_late")
     requests = process_requests(runtime.arriving(spark, settings, schemas.REQUESTS)).select(
@@ -53,7 +50,6 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
         "stored_at",
         "function_name",
         "outcome",
-        day_of(ts).alias("day"),
         floor_time(ts, WINDOW).alias("window_start"),
         byte_length(F.col("body")).alias("body_bytes"),
         (F.col("stored_at") - ts > F.lit(TOO_LATE_AFTER)).alias("too_late"),
@@ -61,12 +57,11 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
 
     def store(batch: DataFrame, number: int) -> None:
         table = _outcome_windows(batch.sparkSession, settings.output)
-        keys = ["window_start", "function_name", "outcome"]
-        sums = {"requests": F.lit(1), "body_bytes": F.col("body_bytes")}
+        counts = _by_window(batch.where(~too_late).withColumn("requests", F.lit(1)))
         late_ids = batch.where(too_late).select("request_id")
         together(
             batch.sparkSession,
-            lambda: _add_counts(table, batch.where(~too_late), number, keys, sums),
+            lambda: table.append(counts, number),
             lambda: write_table(late_ids, f"{settings.output}/too_late/batch={number}"),
         )
 
@@ -80,8 +75,7 @@ def read_outcome_windows(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_outcome_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts after all recorded requests have passed through ``start_outcome_windows``."""
-    output = replay(spark, data_dir, "requests", start_outcome_windows, horizon=timedelta(hours=1))
-    return read_outcome_windows(spark, output)
+    return read_outcome_windows(spark, replay(spark, data_dir, "requests", start_outcome_windows))
 
 
 def start_log_error_counts(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
@@ -106,14 +100,9 @@ def start_log_error_counts(spark: SparkSession, settings: StreamSettings) -> Str
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        hour_start = floor_time(ts, timedelta(hours=1))
-        _add_counts(
-            _log_counts(batch.sparkSession, settings.output),
-            batch.withColumns({"day": day_of(ts), "hour_start": hour_start}),
-            number,
-            ["function_name", "hour_start"],
-            {"line_count": F.lit(1), **{name: F.col(name).cast("int") for name in flags}},
-        )
+        ones = {"hour_start": floor_time(ts, timedelta(hours=1)), "line_count": F.lit(1)}
+        counts = _by_hour(batch.withColumns(ones))
+        _log_counts(batch.sparkSession, settings.output).append(counts, number)
 
     return for_each_new_batch(lines, settings, ["instance_id", "line_no"], "ts", store)
 
@@ -129,21 +118,20 @@ def stream_log_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_error_counts(spark, output)
 
 
-def _add_counts(
-    table: MergedTable, rows: DataFrame, batch: int, keys: Sequence[str], sums: Mapping[str, Column]
-) -> None:
-    totals: dict[str, Total] = {name: (F.sum, value) for name, value in sums.items()}
-    added = rows.groupBy("day", *keys).agg(*of_rows(totals))
-    table.merge(
-        lambda _: partitions_of(rows, "day"),
-        lambda old: old.unionByName(added).groupBy("day", *keys).agg(*of_totals(totals)),
-        load=f"batch-{batch}",
-    )
+def _outcome_windows(spark: SparkSession, output: str) -> FoldedTable:
+    return FoldedTable(spark, f"{output}/outcome_windows", _OUTCOME_WINDOWS, _by_window)
+
+
+def _log_counts(spark: SparkSession, output: str) -> FoldedTable:
+    return FoldedTable(spark, f"{output}/log_counts", _LOG_COUNTS, _by_hour)
 
 
-def _outcome_windows(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/outcome_windows", _OUTCOME_WINDOWS, "day")
+def _by_window(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("requests", "body_bytes"))
+    return counts.groupBy("window_start", "function_name", "outcome").agg(*sums)
 
 
-def _log_counts(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/log_counts", _LOG_COUNTS, "day")
+def _by_hour(counts: DataFrame) -> DataFrame:
+    names = "line_count", "requests", "server_errors", "error_records", "crashes"
+    sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in names)
+    return counts.groupBy("function_name", "hour_start").agg(*sums)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.functions.text import fingerprint
-from callsift.functions.times import day_of, days_within, micros_between, time_slot
+from callsift.functions.times import micros_between, time_slot
 from callsift.operators.cors import classify_cors
 from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.ordered import first_answer
 from callsift.sources import schemas
-from callsift.sources.ledger import Ledger
-from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.ledger import Ledger, hours_near, with_hour
+from callsift.sources.scratch import stored_briefly
 from callsift.streaming import runtime
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
@@ -24,7 +25,7 @@ FOLLOW_WITHIN = timedelta(seconds=10)
 
 _PREFLIGHTS = (
     "request_id bigint, ts timestamp_ntz, target binary, cors_allowed boolean, "
-    "followup struct<ts:timestamp_ntz,id:bigint>, day date"
+    "followup struct<ts:timestamp_ntz,id:bigint>, hour bigint, day date"
 )
 
 
@@ -34,7 +35,7 @@ def start_preflight_followups(spark: SparkSession, settings: StreamSettings) ->
     A matching call is a cross-origin one with the same function, address, path and origin, and the
     method that was asked for. A preflight is stored unmatched at once and corrected when its call
     arrives, in whichever order and however late the two come. For that the calls are noted in
-    ``cross_origin_calls``, of which a batch reads only the days around its own rows.
+    ``cross_origin_calls``, of which a batch reads only the hours around its own rows.
     """
     ts, peer = F.col("ts"), F.col("peer_ip")
     target = F.array("function_name", peer, "path", "origin", "cors_method")
@@ -47,14 +48,12 @@ def start_preflight_followups(spark: SparkSession, settings: StreamSettings) ->
             "request_id",
             ts,
             fingerprint(F.to_json(F.nvl2(peer, target, unmatchable))).alias("target"),
-            day_of(ts).alias("day"),
             "cors_allowed",
             (F.col("cors_kind") == "actual").alias("is_call"),
         )
     )
-    return runtime.for_each_batch(
-        cross_origin, settings, lambda batch, number: _match_batch(batch, settings.output)
-    )
+    store = partial(_match_batch, output=settings.output)
+    return runtime.for_each_batch(with_hour(cross_origin, ts), settings, store)
 
 
 def read_preflight_followups(spark: SparkSession, output: str) -> DataFrame:
@@ -77,39 +76,39 @@ def stream_preflight_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_preflight_followups(spark, output)
 
 
-def _match_batch(batch: DataFrame, output: str) -> None:
-    """Only earliest calls are kept, so neither copies nor a repeated batch change the result."""
+def _match_batch(batch: DataFrame, number: int, output: str) -> None:
+    """Store the new preflights, and again those earlier ones that a new call follows."""
     spark, is_call = batch.sparkSession, F.col("is_call")
-    days = partitions_of(batch, days_within(F.col("ts"), FOLLOW_WITHIN))
-
+    hours, table = hours_near(batch, FOLLOW_WITHIN), _preflights(spark, output)
     new_calls = batch.where(is_call).drop("cors_allowed", "is_call")
+    new_preflights = batch.where(~is_call).drop("is_call")
     ledger = Ledger(spark, f"{output}/cross_origin_calls", new_calls.schema)
-    ledger.append(new_calls)
-
-    def rewrite(old: DataFrame) -> DataFrame:
-        calls = _just_after(batch.where(~is_call), ledger.read(days)).unionByName(new_calls)
-        rows = (
-            old.withColumn("is_call", F.lit(False))
-            .unionByName(batch.where(~is_call), allowMissingColumns=True)
-            .unionByName(calls.withColumn("is_call", F.lit(True)), allowMissingColumns=True)
-        )
-        once = rows.groupBy(*rows.drop("followup").columns).agg(F.min("followup").alias("followup"))
-        # An earlier match may lie just past midnight, on a day that this batch does not read.
-        return first_answer(once, ["target"], is_call, "request_id", FOLLOW_WITHIN).withColumn(
-            "followup", F.least("followup", "answer")
-        )
-
-    _preflights(spark, output).merge(lambda _: days, rewrite)
+    ledger.append(new_calls, number)
+
+    calls = _near(ledger.during(hours), new_preflights, FOLLOW_WITHIN).unionByName(new_calls)
+    earlier = _near(table.during(hours).drop("followup"), new_calls, -FOLLOW_WITHIN)
+    rows = (
+        new_preflights.unionByName(earlier)
+        .withColumn("is_call", F.lit(False))
+        .unionByName(calls.withColumn("is_call", F.lit(True)), allowMissingColumns=True)
+    )
+    with stored_briefly(rows.distinct(), "preflights") as once:
+        matched = first_answer(once, ["target"], is_call, "request_id", FOLLOW_WITHIN)
+        table.append(matched.withColumnRenamed("answer", "followup"), number)
 
 
-def _just_after(new_preflights: DataFrame, calls: DataFrame) -> DataFrame:
-    """The noted calls that may follow a new preflight; older preflights have met them before."""
+def _near(stored: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored rows that have the target of a new one and may lie within its ``reach``."""
     ts, key = F.col("ts"), ["target", "slot"]
-    slots = [time_slot(edge, FOLLOW_WITHIN) for edge in (ts, ts + F.lit(FOLLOW_WITHIN))]
-    wanted = new_preflights.select("target", F.explode(F.array(*slots)).alias("slot"))
-    slotted = calls.withColumn("slot", time_slot(ts, FOLLOW_WITHIN))
+    slots = [time_slot(edge, FOLLOW_WITHIN) for edge in (ts, ts + F.lit(reach))]
+    wanted = new.select("target", F.explode(F.array(*slots)).alias("slot"))
+    slotted = stored.withColumn("slot", time_slot(ts, FOLLOW_WITHIN))
     return slotted.join(broadcast_if_small(wanted), key, "left_semi").drop("slot")
 
 
-def _preflights(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/preflights", _PREFLIGHTS, "day")
+def _preflights(spark: SparkSession, output: str) -> Ledger:
+    def earliest(matches: DataFrame) -> DataFrame:
+        preflight = matches.drop("followup").columns
+        return matches.groupBy(*preflight).agg(F.min("followup").alias("followup"))
+
+    return Ledger(spark, f"{output}/preflights", _PREFLIGHTS, earliest)

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.sources.files import Folder
 from callsift.sources.scratch import new_folder, temporary_folder
-from callsift.sources.tables import in_time_order, load, table_path
+from callsift.sources.tables import in_time_order, load
 from callsift.streaming.runtime import StreamSettings
 
-# Every state partition commits its own files in every batch, so small inputs get few of them.
-BYTES_PER_STATE_PARTITION = 2 * 2**20
-
 
 def replay(
     spark: SparkSession,
@@ -26,20 +20,15 @@ def replay(
     *,
     deliveries: int = 3,
     arrival: str = "stored_at",
-    horizon: timedelta | None = None,
 ) -> str:
     """Deliver a table's rows unchanged, in order of ``arrival``, and return the output folder.
 
     After each delivery of files the job is started from its saved progress, takes them as one
     batch and stops.
     """
-    size = Folder(spark, table_path(data_dir, table)).size()
-    needed = math.ceil(size / BYTES_PER_STATE_PARTITION)
-    partitions = max(1, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     work = new_folder(spark, "replay")
     with temporary_folder(spark, "arrivals") as source:
-        folders = source, f"{work}/output", f"{work}/progress"
-        settings = StreamSettings(*folders, state_partitions=partitions, horizon=horizon)
+        settings = StreamSettings(source, f"{work}/output", f"{work}/progress")
         for delivery in in_time_order(load(spark, data_dir, table), arrival, deliveries):
             delivery.write.mode("append").parquet(source)
             start_job(spark, settings).awaitTermination()

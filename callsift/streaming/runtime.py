@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from callsift.functions.times import micros
+from callsift.sources.files import Folder
 from callsift.sources.scratch import cached
 
 # Takes a batch and its number. After a crash it gets the last batch again under the same number.
@@ -24,9 +27,6 @@ class StreamSettings:
 
     ``interval`` is the time between batches; without one the job takes what has arrived and stops.
     ``batch_bytes`` caps the input of one batch.
-
-    ``horizon`` chooses how copies are recognised; see ``callsift.streaming.copies``. With one, the
-    first start fixes ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     source: str
@@ -34,13 +34,15 @@ class StreamSettings:
     progress: str
     interval: timedelta | None = None
     batch_bytes: int | None = None
-    horizon: timedelta | None = None
-    state_partitions: int | None = None
 
 
 def arriving(spark: SparkSession, settings: StreamSettings, schema: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in the source folder."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that arrive in the source folder, however old they are.
+
+    Spark would silently skip a file dated a week before the newest. In return for taking it, the
+    query remembers every file's name, at about 300 MB of memory per million files.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650000d")
     if settings.batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", settings.batch_bytes)
     return reader.parquet(settings.source)
@@ -55,11 +57,40 @@ def start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     return writer.option("checkpointLocation", settings.progress).start()
 
 
-def for_each_batch(rows: DataFrame, settings: StreamSettings, store: Store) -> StreamingQuery:
-    """Start a query that hands each batch to ``store``, cached, so that it is computed once."""
+def for_each_batch(
+    rows: DataFrame, settings: StreamSettings, store: Store, cache: bool = True
+) -> StreamingQuery:
+    """Start a query that hands each batch to ``store``; cached, unless that reads it only once."""
 
     def store_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
             store(batch, number)
 
-    return start(rows.writeStream.foreachBatch(store_cached), settings)
+    return start(rows.writeStream.foreachBatch(store_cached if cache else store), settings)
+
+
+def batch_folder(output: str, table: str, number: int) -> str:
+    """Where a batch writes its part of a table. A batch that comes again replaces it."""
+    return f"{output}/{table}/batch={number}"
+
+
+def publish_batch(spark: SparkSession, output: str, number: int) -> None:
+    """Show a batch to readers, in all its tables at once."""
+    # Two notes take turns, so that one of them is always whole.
+    Folder(spark, output).write_note(f"_published/{number % 2}", {"batch": number})
+
+
+def published_batches(spark: SparkSession, output: str) -> range:
+    """The numbers of the batches whose tables are all complete."""
+    notes = (Folder(spark, output).read_note(f"_published/{turn}") for turn in range(2))
+    return range(max((note["batch"] + 1 for note in notes if note), default=0))
+
+
+def read_batches(
+    spark: SparkSession, output: str, table: str, schema: str, batches: range | None = None
+) -> DataFrame:
+    """A table's rows from the published batches."""
+    batches = published_batches(spark, output) if batches is None else batches
+    reader = spark.read.schema(f"{schema}, batch bigint")
+    rows = reader.parquet(f"{output}/{table}") if batches else reader.parquet()
+    return rows.where(F.col("batch") < batches.stop).select(StructType.fromDDL(schema).names)

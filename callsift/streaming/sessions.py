@@ -8,31 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.functions.times import day_of
+from callsift.functions.times import micros
+from callsift.functions.totals import Total
 from callsift.operators.bearer import with_subject
 from callsift.operators.router import has_outcome, process_requests
-from callsift.operators.sessions import join_spans, slot_spans
+from callsift.operators.sessions import join_spans, sessionize
 from callsift.sources import schemas
-from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.folded_table import FoldedTable
 from callsift.streaming import runtime
 from callsift.streaming.copies import for_each_new_batch
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
+GAP = timedelta(minutes=30)
+
 _SESSIONS = (
-    "sub string, start_ts timestamp_ntz, end_ts timestamp_ntz, requests bigint, handled bigint, "
-    "end_day date"
+    "sub string, gap_us bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, requests bigint, "
+    "handled bigint"
 )
 
 
 def start_subject_sessions(
-    spark: SparkSession, settings: StreamSettings, gap: timedelta = timedelta(minutes=30)
+    spark: SparkSession, settings: StreamSettings, gap: timedelta = GAP
 ) -> StreamingQuery:
     """Keep ``sessions``: each subject's runs of requests without a silence of more than ``gap``.
 
-    Open sessions are stored like closed ones. A late request extends a session or joins two, and
-    the rows that this replaces go. Spark's session windows cannot do that: they emit a session
-    only once the watermark has passed it, and drop what comes later.
+    A batch stores only the sessions of its own requests, and reading joins those that meet. So a
+    late request extends a session or joins two at no extra cost. Spark's session windows cannot do
+    that: they emit a session only once the watermark has passed it, and drop what comes later.
     """
     answered = process_requests(
         runtime.arriving(spark, settings, schemas.REQUESTS), every_token=True
@@ -42,29 +45,16 @@ def start_subject_sessions(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        ts = F.col("ts")
-        measures = {"requests": (F.sum, F.lit(1)), "handled": (F.sum, F.col("handled").cast("int"))}
-
-        def touched(table: DataFrame) -> set:
-            # A request cannot affect a session that ended more than a gap before it.
-            days = partitions_of(batch, F.explode(F.array(day_of(ts - F.lit(gap)), day_of(ts))))
-            if days:
-                days |= partitions_of(table.where(F.col("end_day") > min(days)), "end_day")
-            return days
-
-        def rewrite(old: DataFrame) -> DataFrame:
-            spans = old.drop("end_day").unionByName(slot_spans(batch, ["sub"], gap, measures))
-            joined = join_spans(spans, ["sub"], gap, measures)
-            return joined.withColumn("end_day", day_of(F.col("end_ts")))
-
-        _sessions(batch.sparkSession, settings.output).merge(touched, rewrite, f"batch-{number}")
+        sessions = sessionize(batch, ["sub"], gap, _measures())
+        table = _sessions(batch.sparkSession, settings.output)
+        table.append(sessions.withColumn("gap_us", F.lit(micros(gap)).cast("bigint")), number)
 
     return for_each_new_batch(requests, settings, ["request_id"], "ts", store)
 
 
 def read_subject_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The sessions that ``start_subject_sessions`` has stored."""
-    return _sessions(spark, output).read().drop("end_day")
+    return _sessions(spark, output).read().drop("gap_us")
 
 
 def stream_subject_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +62,15 @@ def stream_subject_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_subject_sessions(spark, replay(spark, data_dir, "requests", start_subject_sessions))
 
 
-def _sessions(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/sessions", _SESSIONS, "end_day")
+def _measures() -> dict[str, Total]:
+    return {"requests": (F.sum, F.lit(1)), "handled": (F.sum, F.col("handled").cast("int"))}
+
+
+def _sessions(spark: SparkSession, output: str) -> FoldedTable:
+    """The stored spans carry their gap, so that a reader need not know it."""
+
+    def join(spans: DataFrame) -> DataFrame:
+        gap = F.col("gap_us") * F.lit(timedelta(microseconds=1))
+        return join_spans(spans, ["sub", "gap_us"], gap, _measures())
+
+    return FoldedTable(spark, f"{output}/sessions", _SESSIONS, join)

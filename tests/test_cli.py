@@ -5,7 +5,9 @@ import pytest
 from callsift.catalog import QUERIES, STREAMS
 from callsift.cli import main
 from callsift.plans.answers.captures import latest_responses
+from callsift.plans.answers.upkeep import daily_totals
 from callsift.plans.triggers.objects import read_objects
+from callsift.streaming.answers import read_request_responses
 from callsift.streaming.counts import read_log_error_counts
 from tests import builders as b
 
@@ -69,7 +71,7 @@ def test_merges(spark, cli, data_dir, tmp_path):
     cli("merge-changes", f"{folder}/invocations.parquet", tmp_path / "objects")
     cli("merge-recordings", f"{folder}/capture_lines.parquet", tmp_path / "latest")
     assert read_objects(spark, f"{tmp_path}/objects").first().object_id == "a"
-    assert latest_responses(spark, f"{tmp_path}/latest").read().first().merge_action == "inserted"
+    assert latest_responses(spark, f"{tmp_path}/latest").first().merge_action == "inserted"
 
 
 def test_search_and_stream(spark, cli, frame, tmp_path):
@@ -80,5 +82,28 @@ def test_search_and_stream(spark, cli, frame, tmp_path):
     assert b.bag(spark.read.parquet(f"{tmp_path}/hits").select("line_no")) == {(2,): 1}
 
     progress = tmp_path / "progress"
-    cli("stream", "log_error_counts", source, tmp_path, progress, "--state-partitions", 1)
+    cli("stream", "log_error_counts", source, tmp_path, progress)
     assert read_log_error_counts(spark, str(tmp_path)).first().crashes == 1
+    with pytest.raises(SystemExit, match="does not take debug"):
+        cli("stream", "log_error_counts", source, tmp_path, progress, "--debug")
+
+
+def test_a_stream_takes_routes_handlers_and_debug(spark, cli, frame, data_dir, tmp_path):
+    frame("requests", [b.request(1, method="DELETE")]).write.save(f"{tmp_path}/in")
+    cli(
+        *("stream", "requests", tmp_path / "in", tmp_path, tmp_path / "progress", "--debug"),
+        *("--routes", data_dir(route_rules=[b.rule(1, ".*")]) + "/route_rules.parquet"),
+        *("--route-handler", "route1", "callsift.plans.answers.sample_handlers:deny_deletes"),
+    )
+    (response,) = read_request_responses(spark, str(tmp_path)).collect()
+    assert response.response_body.startswith("user function error: denied:\nTraceback")
+
+
+def test_archive_erase_and_expire(spark, cli, data_dir, tmp_path, capsys):
+    rows = [b.request(1, authorization=b.bearer({"sub": "ann"})), b.request(2)]
+    (tmp_path / "subjects.txt").write_text("ann\n\n")
+    cli("archive", data_dir(requests=rows), tmp_path)
+    cli("erase", tmp_path, tmp_path / "subjects.txt", "T1")
+    assert "requests: 1 rows erased" in capsys.readouterr().out
+    cli("expire", tmp_path, "2025-03-10")
+    assert b.bag(daily_totals(spark, str(tmp_path)).select("expired", "kept")) == {(1, 0): 1}

@@ -3,13 +3,17 @@
 import json
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from callsift.operators.bodies import decode_bodies, is_decoded
-from callsift.operators.handlers import apply_handler
+from callsift.operators.envelopes import process_invocations
+from callsift.operators.handler_calls import Refusal, Response
+from callsift.operators.handlers import apply_handler, apply_invocation_handler
 from callsift.operators.router import process_requests
 from callsift.operators.routes import Route
+from callsift.plans.answers.invocations import answer_invocations
 from callsift.plans.answers.requests import answer_requests, apply_handler_with_context
 from tests import builders as b
 
@@ -117,6 +121,70 @@ def test_a_job_calls_the_handler_once_per_accepted_request(spark, data_dir, tmp_
     assert failure.request_id == 0 and "by zero" in failure.message
 
 
+def test_empty_plain_and_refusing_replies(accepted):
+    def handler(request):
+        request.log(f"seen {request.request_id}", "debug")
+        if request.request_id == 5:
+            raise Refusal("no stock", 7, 409)
+        replies = None, (204, None), (200, None), Response(202, "é", "text/plain"), Response(200, 1)
+        return replies[request.request_id]
+
+    df = apply_handler(accepted(6), handler)
+    envelope = '{"status":"error","data":{"error":"7","message":"no stock"}}'
+    assert b.in_order(df, "request_id", *REPLY[:-1]) == [
+        ("handled", 200, None, ""),
+        ("handled", 204, None, ""),
+        ("handled", 200, "application/json", "null"),
+        ("handled", 202, "text/plain", "é"),
+        ("handler_error", 500, None, ""),
+        ("refused", 409, "application/json", envelope),
+    ]
+    *_, failed, refused = b.in_order(df, "request_id", "handler_log")
+    assert [record.level for record in failed] == ["debug", "error"]
+    assert [record.message for record in refused] == ["seen 5", "Error: no stock, ErrorMessage: 7"]
+
+
+def test_a_handler_gets_only_the_parts_that_it_needs(accepted):
+    df = apply_handler(accepted(1), lambda request: (200, request.headers), needs=["body"])
+    assert df.first().response_body == "{}"
+
+
+def test_a_handler_for_direct_calls_sees_the_payload(frame):
+    rows = [b.invocation(1, {"n": "\x1f"}), b.invocation(2, b"null")]
+    rows.append(b.invocation(3, body_read_error="\x1f\\u001F"))
+    answered = process_invocations(frame("invocations", rows))
+    df = apply_invocation_handler(answered, lambda call: call.payload())
+    assert b.in_order(df, "invocation_id", "response_body") == [
+        r'{"status":"done","data":{"n":"\u001f"}}',
+        '{"status":"done","data":null}',
+        r'{"status":"error","data":{"error":"\u001f\\u001F",'
+        '"message":"error when getting request"}}',
+    ]
+
+
+def test_a_handler_that_quotes_a_token_leaves_it_in_no_file(spark, data_dir, tmp_path):
+    def careless(call):
+        call.log(call.payload())
+        raise ValueError(call.payload())
+
+    token = b.bearer({"sub": "ann"})
+    body = json.dumps({"token": token}).encode()
+    folder = data_dir(
+        requests=[b.request(1, authorization=token, body=body)], invocations=[b.invocation(1, body)]
+    )
+    for name, job in ("requests", answer_requests), ("invocations", answer_invocations):
+        job(spark, f"{folder}/{name}.parquet", f"{tmp_path}/{name}", handler=careless, debug=True)
+    written = str([pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "eyJ" not in written and "Bearer ***" in written
+    assert "careless" in spark.read.parquet(f"{tmp_path}/requests/handler_failures").first().stack
+    assert spark.read.parquet(f"{tmp_path}/requests/handler_log").count() == 1
+    log = spark.read.parquet(f"{tmp_path}/invocations/function_log")
+    assert b.bag(log.select("level", F.col("stack").contains("careless"))) == {
+        ("info", None): 2,
+        ("error", True): 1,
+    }
+
+
 async def deferred(request):
     return 200, None
 

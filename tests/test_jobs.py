@@ -127,6 +127,31 @@ def test_upsert_moves_a_rerecorded_request_and_can_be_repeated(spark, data_dir,
         ]
 
 
+def test_an_upsert_on_grown_input_adds_requests_and_keeps_replacements(spark, data_dir, tmp_path):
+    lines = b.capture_lines(b.capture_text(1))
+    first = data_dir(requests=[b.request(1)], capture_lines=lines)
+    captures.upsert_responses(spark, first, str(tmp_path))
+    grown = data_dir(requests=[b.request(1), b.request(2)])
+    table = captures.upsert_responses(spark, grown, str(tmp_path))
+    assert b.in_order(table, "request_id", "merge_action", "outcome") == [
+        ("replaced", "health"),
+        ("kept", "unauthorized"),
+    ]
+
+
+def test_a_byte_order_mark_makes_a_line_invalid_wherever_it_stands(spark, tmp_path):
+    good, marked = b.capture_text(1), "\ufeff" + b.capture_text(2)
+    files = [marked, f"{marked}\n{good}\n", f"{good}\n{marked}", f"{good}\n", good]
+    files.append("\n".join([marked, *[good] * 50]))
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(files):
+        (tmp_path / "in" / f"{number}.jsonl").write_text(text, encoding="utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    responses = captures.answer_capture_files(session, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert b.bag(responses.select("request_id")) == {(1,): 54}
+
+
 def test_late_changes_take_effect_at_their_own_time(spark, data_dir, tmp_path):
     day = 86400
     rows = [

@@ -15,6 +15,7 @@ INEXACT = {
     "approx_frequent_targets",
     "approx_latency_quantiles",
     "abusive_peer_scores",
+    "score_later_traffic",
     "peer_segments",
     "traffic_forecast",
     "error_message_templates",

@@ -1,14 +1,16 @@
 """Merges that are stopped at any point, and the shared scratch folder."""
 
 import shutil
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from callsift.plans.answers.captures import ingest_capture_files
-from callsift.sources import scratch
+from callsift.sources import folded_table, scratch
 from callsift.sources.files import Folder
+from callsift.sources.folded_table import FoldedTable
 from callsift.sources.merged_table import MergedTable
 from callsift.sources.tables import load
 from tests.builders import bag, request
@@ -21,61 +23,103 @@ def table(spark, tmp_path):
     return MergedTable(spark, str(tmp_path), SCHEMA, "part")
 
 
+def summed(rows):
+    return rows.groupBy("key", "part").agg(F.sum("total").alias("total"))
+
+
 @pytest.fixture
 def add(spark, table):
     """A merge that would count double if it were applied twice."""
 
-    def merge(load, *rows):
+    def merge(*rows):
         new = spark.createDataFrame(rows, SCHEMA)
-        table.merge(
-            lambda _: {row[2] for row in rows},
-            lambda old: old.union(new).groupBy("key", "part").agg(F.sum("total").alias("total")),
-            load,
-        )
+        table.merge(lambda _: {row[2] for row in rows}, lambda old: summed(old.union(new)))
 
     return merge
 
 
-def test_untouched_partitions_are_not_rewritten_and_loads_count_once(table, add, tmp_path):
+@pytest.fixture
+def folded(spark, tmp_path):
+    return FoldedTable(spark, str(tmp_path), SCHEMA, summed)
+
+
+@pytest.fixture
+def one(spark):
+    return lambda key, total: spark.sql(f"SELECT '{key}' AS key, {total}L AS total, 1 AS part")
+
+
+@contextmanager
+def stopping(owner, step):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, stop)
+        yield
+
+
+def test_a_batch_counts_once_and_only_when_it_is_committed_whole(folded, one, tmp_path):
+    assert folded.read().isEmpty()
+    folded.append(one("a", 1), batch=0)
+    folded.append(one("a", 1), batch=0)
+    with stopping(Folder, "write_note"):
+        folded.append(one("a", 10), batch=1)
+    (tmp_path / "_commits" / "2").write_text('{"version": 2, "batch": 1, "par')
+    assert bag(folded.read()) == {("a", 1, 1): 1}
+    folded.append(one("a", 10), batch=1)
+    assert bag(folded.read()) == {("a", 11, 1): 1}
+    assert len(list(tmp_path.glob("part-*"))) == 2
+
+
+def test_parts_are_folded_and_their_folders_used_again(folded, one, tmp_path, monkeypatch):
+    monkeypatch.setattr(folded_table, "FAN_IN", 3)
+    for number in range(15):
+        begun_earlier = folded.read()
+        folded.append(one("a", 1))
+        assert sum(row.total for row in begun_earlier.collect()) == number
+    assert bag(folded.rows()) == {("a", 15, 1): 1}
+    assert len(list(tmp_path.glob("part-*"))) <= 7
+    assert len(list(tmp_path.glob("_commits/*"))) == folded_table.KEPT_COMMITS
+
+
+def test_untouched_partitions_are_not_rewritten(table, add, tmp_path):
     assert table.read().isEmpty()
-    add("first", ("a", 1, 1), ("b", 1, 2))
+    add(("a", 1, 1), ("b", 1, 2))
     untouched = set((tmp_path / "part=1").iterdir())
-    add("second", ("b", 1, 2))
-    add("second", ("b", 1, 2))
+    add(("b", 1, 2))
     assert bag(table.read()) == bag([("a", 1, 1), ("b", 2, 2)])
     assert set((tmp_path / "part=1").iterdir()) == untouched
 
 
-@pytest.mark.parametrize("marker", ["/ready", "done/second"])
-def test_a_stopped_merge_can_be_run_again_even_after_another(table, add, tmp_path, marker):
-    add("first", ("a", 1, 1), ("b", 1, 2))
-    touch = Folder.touch
-
-    def stopping(folder, name):
-        if name.endswith(marker):
-            raise KeyboardInterrupt
-        touch(folder, name)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "touch", stopping)
-        add("second", ("a", 10, 1), ("b", 10, 2))
-    if marker != "/ready":
-        # The worst moment of an overwrite: a partition is gone and its successor is not yet there.
-        shutil.rmtree(tmp_path / "part=2")
-
-    add("third", ("a", 100, 1))
-    add("second", ("a", 10, 1), ("b", 10, 2))
+def test_a_merge_that_stops_while_staging_has_not_happened(table, add, tmp_path):
+    add(("a", 1, 1))
+    with stopping(Folder, "write_note"):
+        add(("a", 10, 1), ("b", 10, 2))
+    assert bag(table.read()) == {("a", 1, 1): 1}
+    add(("a", 100, 1))
+    assert bag(table.read()) == {("a", 101, 1): 1}
+    assert not list(tmp_path.glob("_merge/**/*.parquet"))
+
+
+def test_a_merge_that_stops_while_publishing_has_happened(table, add, tmp_path):
+    add(("a", 1, 1), ("b", 1, 2))
+    with stopping(MergedTable, "_publish"):
+        add(("a", 10, 1), ("b", 10, 2))
+    # The worst moment of an overwrite: a partition is gone and its successor is not yet there.
+    shutil.rmtree(tmp_path / "part=2")
+    assert bag(table.read()) == bag([("a", 11, 1), ("b", 11, 2)])
+    add(("a", 100, 1))
     assert bag(table.read()) == bag([("a", 111, 1), ("b", 11, 2)])
 
 
 def test_a_partition_that_loses_its_last_row_is_emptied(table, add):
-    add("first", ("a", 1, 1))
+    add(("a", 1, 1))
     table.merge(lambda _: {1, 2}, lambda old: old.withColumn("part", F.lit(2)))
     assert bag(table.read()) == bag([("a", 1, 2)])
 
 
 def test_rows_outside_the_touched_partitions_are_refused(table, add):
-    add("first", ("a", 1, 1), ("b", 1, 2))
+    add(("a", 1, 1), ("b", 1, 2))
     with pytest.raises(ValueError, match="outside the touched"):
         table.merge(lambda _: {1}, lambda old: old.withColumn("part", F.lit(2)))
     assert bag(table.read()) == bag([("a", 1, 1), ("b", 1, 2)])
@@ -87,6 +131,8 @@ def test_data_that_others_wrote_is_never_replaced(spark, data_dir):
         ingest_capture_files(spark, folder, output=folder)
     with pytest.raises(FileExistsError):
         MergedTable(spark, folder, SCHEMA, "part").merge(lambda _: {1}, lambda old: old)
+    with pytest.raises(FileExistsError):
+        FoldedTable(spark, folder, SCHEMA, summed).append(spark.createDataFrame([], SCHEMA))
     assert load(spark, folder, "requests").count() == 1
 
 

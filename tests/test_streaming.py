@@ -1,7 +1,10 @@
 """Streams give the batch result whatever the order of arrival, and through stops and crashes."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from callsift.catalog import STREAMS
-from callsift.functions.times import EPOCH
 from callsift.operators.routes import Route
+from callsift.plans.answers import invocations
+from callsift.plans.answers.sample_handlers import check_change, deny_deletes
 from callsift.streaming import (
     alerts,
     answers,
@@ -39,58 +43,57 @@ JOBS = {
 
 
 @pytest.fixture
-def settings(tmp_path, request):
+def settings(tmp_path):
     (tmp_path / "source").mkdir()
     folders = (str(tmp_path / name) for name in ("source", "output", "progress"))
-    return StreamSettings(*folders, horizon=getattr(request, "param", None), state_partitions=2)
+    return StreamSettings(*folders)
 
 
-def deliver(settings, table, rows):
-    source = Path(settings.source)
-    pq.write_table(b.arrow_table(table, rows), source / f"{len(list(source.iterdir()))}.parquet")
+def deliver(settings, table, rows, days_old=0):
+    file = Path(settings.source, f"{len(os.listdir(settings.source))}.parquet")
+    pq.write_table(b.arrow_table(table, rows), file)
+    os.utime(file, (time.time(), time.time() - days_old * 86400))
+
+
+def stored_rows(settings):
+    files = [*Path(settings.output).rglob("*.parquet"), *Path(settings.progress).rglob("*.parquet")]
+    return {file: pq.read_metadata(file).num_rows for file in files}
 
 
 @pytest.fixture
 def run(spark, settings):
     """Deliver rows, let a job take them, and return its stored result."""
 
-    def deliver_and_run(job, rows):
+    def deliver_and_run(job, rows, days_old=0):
         table, read = JOBS[job]
-        deliver(settings, table, rows)
+        deliver(settings, table, rows, days_old)
         STREAMS[job](spark, settings).awaitTermination()
         return read(spark, settings.output)
 
     return deliver_and_run
 
 
-@pytest.mark.parametrize(
-    ("job", "settings"),
-    [*[(job, None) for job in JOBS], ("subject_sessions", timedelta(days=365))],
-    indirect=["settings"],
-)
-def test_random_arrival_a_crash_and_an_idle_restart(spark, settings, run, data_dir, job):
+@pytest.mark.parametrize("job", JOBS)
+def test_random_arrival_a_crash_an_old_file_and_an_idle_start(spark, settings, run, data_dir, job):
     table, read = JOBS[job]
     rows = awkward.tables()[table]
     run(job, rows[0::3])
 
     start_batches = runtime.for_each_batch
 
-    def crash_before_commit(stream, settings, store):
+    def crash_before_commit(stream, settings, store, **options):
         def store_and_crash(batch, number):
             store(batch, number)
             raise RuntimeError("lost the machine")
 
-        return start_batches(stream, settings, store_and_crash)
+        return start_batches(stream, settings, store_and_crash, **options)
 
-    if job == "requests":
-        run(job, rows[1::3])
-    else:
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(runtime, "for_each_batch", crash_before_commit)
-            with pytest.raises(StreamingQueryException, match="lost the machine"):
-                run(job, rows[1::3])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "for_each_batch", crash_before_commit)
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            run(job, rows[1::3])
 
-    run(job, rows[2::3])
+    run(job, rows[2::3], days_old=30)
     STREAMS[job](spark, settings).awaitTermination()
     _, expected = sql_result(f"stream_{job}", data_dir(**{table: rows}))
     assert b.bag(read(spark, settings.output)) == expected
@@ -146,17 +149,58 @@ def test_copies_are_found_in_full_hours_and_in_thin_ones(run, monkeypatch, limit
     assert b.in_order(counted, "hour_start", "line_count") == [2, 8]
 
 
-def test_a_horizon_bounds_the_state(spark, settings):
-    bounded = replace(settings, horizon=timedelta(hours=1))
-    for day in range(3):
-        rows = [b.request(10 * day + n, EPOCH + timedelta(days=day)) for n in range(10)]
-        deliver(settings, "requests", rows)
-        query = counts.start_outcome_windows(spark, bounded)
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 20
-    windows = counts.read_outcome_windows(spark, settings.output)
-    assert b.bag(windows.select("requests")) == {(10,): 3}
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+@pytest.mark.parametrize(
+    "job", ["object_upserts", "subject_sessions", "preflight_followups", "auth_failure_alerts"]
+)
+def test_a_batch_writes_no_more_into_a_table_ten_times_as_large(settings, run, job):
+    asking = [("Origin", "https://a.test"), ("Access-Control-Request-Method", "POST")]
+    row = {
+        "object_upserts": lambda n: b.change(n, b.at(n), "CREATE", [str(n)]),
+        "subject_sessions": lambda n: b.request(n, authorization=b.bearer({"sub": str(n)})),
+        "preflight_followups": lambda n: b.request(n, method="OPTIONS", headers=asking),
+        "auth_failure_alerts": lambda n: b.request(n, peer_ip=str(n // 5)),
+    }[job]
+
+    def written_by(start, end):
+        before = stored_rows(settings)
+        run(job, [row(n) for n in range(start, end)])
+        return sum(count for file, count in stored_rows(settings).items() if file not in before)
+
+    _, small, _, large = (written_by(*ids) for ids in pairwise([0, 100, 110, 1000, 1010]))
+    assert 10 <= small == large <= 20
+
+
+def test_readers_see_a_batch_only_when_all_its_tables_are_written(spark, settings, run):
+    def failing(*arguments):
+        raise RuntimeError("lost the machine")
+
+    run("invocations", [b.invocation(1)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(invocations, "write_table", failing)
+        run("invocations", [b.invocation(2)])
+    assert spark.read.parquet(f"{settings.output}/responses").count() == 2
+    assert answers.read_invocation_responses(spark, settings.output).count() == 1
+    assert b.bag(run("invocations", []).select("log_records")) == {(1,): 2}
+
+
+def test_the_invocation_stream_takes_a_handler_and_logs_errors(spark, settings):
+    deliver(settings, "invocations", [b.change(1, b.at(), "CREATE", ["a"]), b.invocation(2, b"")])
+    answers.start_invocations(spark, settings, check_change, log_errors=True).awaitTermination()
+    log = spark.read.parquet(f"{settings.output}/function_log").where("message NOT LIKE 'Request%'")
+    assert b.in_order(log, "invocation_id", "level", "message") == [
+        ("info", "Changed: 1"),
+        ("error", "Error: error when unmarshl request, ErrorMessage: empty body"),
+    ]
+
+
+def test_a_release_build_logs_the_stack_that_it_does_not_show(spark, settings):
+    deliver(settings, "requests", [b.request(1, method="DELETE", authorization=b.bearer({}))])
+    query = answers.start_requests(spark, settings, [Route("all", ".*")], handler=deny_deletes)
+    query.awaitTermination()
+    (failure,) = answers.read_handler_failures(spark, settings.output).collect()
+    assert failure.message == "user function error: denied:Bearer ***"
+    assert "deny_deletes" in failure.stack and "eyJ" not in failure.stack
+    assert answers.read_request_responses(spark, settings.output).first().response_body == ""
 
 
 def test_a_continuous_job_takes_routes_and_a_handler(spark, settings):

@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators.copies import distinct_requests
-from callsift.operators.lookup import with_key_totals
+from callsift.operators.lookup import join_by_size, with_key_totals
 from callsift.operators.router import KNOWN_METHODS, has_outcome, process_requests
 from callsift.sources.scratch import checkpointed
 from callsift.sources.tables import load
 
 # A free segment does not start with a dot, which keeps out dot files and traversal.
 FREE_SEGMENT = "[^/.][^/]*"
-# A pattern with free segments keeps between one and this many fixed ones in front of them.
-MAX_FIXED_SEGMENTS = 4
 
 _NUMBER, _UUID = "[0-9]+", "-".join(["[0-9a-f]+"] * 5)
 # Paths that no route should be written for: dot files and traversal, empty segments, a trailing
@@ -40,12 +38,8 @@ class Evidence:
     scanner_share: float = 0.2
 
 
-def patterns(path: Column) -> Column:
-    """The regexes that match a path and could be proposed for it, the narrowest first.
-
-    The first has classes for numbers and UUIDs. The others keep fewer and fewer leading segments,
-    and leave the remaining ones free.
-    """
+def shape_of(path: Column) -> Column:
+    """The narrowest regex that could be proposed for a path: numbers and UUIDs become classes."""
 
     def generalised(segment: Column) -> Column:
         return (
@@ -54,28 +48,46 @@ def patterns(path: Column) -> Column:
             .otherwise(F.regexp_replace(segment, r"[.*+?()\[\]{}|^$\\]", r"\\$0"))
         )
 
-    def as_regex(text: Column) -> Column:
-        return F.array_join(F.transform(F.split(text, "/", -1), generalised), "/")
+    return F.array_join(F.transform(F.split(path, "/", -1), generalised), "/")
+
+
+def widenings(shape: Column) -> Column:
+    """One row for each pattern of a shape: its ``fixed`` leading segments and a ``pattern_id``.
+
+    Patterns keep from one to all segments, however many there are, and leave the rest free. They
+    travel as ids, because all of them written out would take the square of a path's length.
+    """
+    segments = F.size(F.split(shape, "/", -1)) - 1
+    up_to_last_unfree = F.regexp_extract(shape, r"(?s)\A.*/(?=/|\\\.|\z)", 0)
+    fewest = F.least(F.greatest(F.regexp_count(up_to_last_unfree, F.lit("/")), F.lit(1)), segments)
 
-    def keeping(fixed: int) -> Column:
-        front = F.substring_index(path, "/", fixed + 1)
-        rest = F.substr(path, F.length(front) + 1)
-        freed = F.regexp_replace(rest, "[^/]+", FREE_SEGMENT)
-        return F.when(~rest.rlike("/(?![^/.])"), F.concat(as_regex(front), freed))
+    def pattern(fixed: Column) -> Column:
+        pattern_id = F.xxhash64(_front(shape, fixed), segments)
+        return F.struct(fixed.alias("fixed"), pattern_id.alias("pattern_id"))
 
-    widening = [keeping(fixed) for fixed in range(MAX_FIXED_SEGMENTS, 0, -1)]
-    return F.array_distinct(F.array_compact(F.array(as_regex(path), *widening)))
+    return F.inline(F.when(shape.isNotNull(), F.transform(F.sequence(fewest, segments), pattern)))
+
+
+def pattern_regex(shape: Column, fixed: Column) -> Column:
+    """The regex that keeps so many leading segments of a shape."""
+    free = F.size(F.split(shape, "/", -1)) - 1 - fixed
+    return F.concat(_front(shape, fixed), F.repeat(F.lit(f"/{FREE_SEGMENT}"), free))
+
+
+def _front(shape: Column, segments: Column) -> Column:
+    return F.call_function("substring_index", shape, F.lit("/"), segments + 1)
 
 
 def calls_by_address(answered: DataFrame, evidence: Evidence) -> DataFrame:
-    """Distinct ``requests`` per address, function, method and ``patterns``, marking ``scanner``.
+    """Distinct ``requests`` per address, function, method and ``shape``, marking ``scanner``.
 
-    ``patterns`` is empty for requests that need no new rule.
+    ``shape`` is null for requests that need no new rule. Requests without an address cannot be
+    judged by what else their caller did, so they are a scanner's only if they look suspect.
     """
     path, method = F.col("path"), F.col("method")
     unmatched = F.col("route_id").isNull() & ~has_outcome("preflight")
     requests = distinct_requests(
-        answered.dropna(subset=["peer_ip"]),
+        answered,
         "peer_ip",
         "function_name",
         "token_accepted",
@@ -84,7 +96,7 @@ def calls_by_address(answered: DataFrame, evidence: Evidence) -> DataFrame:
         F.when(unmatched, path).alias("path"),
     )
     suspect = (path.rlike(_SUSPECT_PATH) | ~method.isin(*KNOWN_METHODS)).eqNullSafe(True)
-    kind = [method, patterns(path).alias("patterns"), suspect.alias("suspect")]
+    kind = [method, shape_of(path).alias("shape"), suspect.alias("suspect")]
     calls = checkpointed(
         requests.groupBy("peer_ip", "function_name", *kind).agg(
             F.count("*").alias("requests"),
@@ -99,11 +111,11 @@ def calls_by_address(answered: DataFrame, evidence: Evidence) -> DataFrame:
     return with_key_totals(
         calls,
         ["peer_ip"],
-        ["function_name", "patterns"],
+        ["function_name", "shape"],
         sent=(F.sum, F.col("requests")),
         sent_orderly=(F.sum, F.col("orderly")),
-        tried=(F.sum, (F.size("patterns") > 0).cast("int")),
-    ).select(*calls.columns, scanner.alias("scanner"))
+        tried=(F.sum, F.col("shape").isNotNull().cast("int")),
+    ).select(*calls.columns, F.nvl2("peer_ip", scanner, "suspect").alias("scanner"))
 
 
 def suggest_rules(calls: DataFrame, evidence: Evidence) -> DataFrame:
@@ -114,26 +126,29 @@ def suggest_rules(calls: DataFrame, evidence: Evidence) -> DataFrame:
     with free segments.
     """
     requests, scanner, enough = F.col("requests"), F.col("scanner"), F.col("enough")
-    rule, kind = ["function_name", "path_regex"], ["function_name", "patterns"]
+    rule, kind = ["function_name", "pattern_id"], ["function_name", "shape"]
+    shape, kind_id = F.col("shape"), F.xxhash64(*kind).alias("kind_id")
     real = calls.where(~scanner & ~F.col("suspect"))
 
     kinds = with_key_totals(
         real.groupBy(*kind).agg(F.sum(requests).alias("requests")),
         ["function_name"],
-        ["patterns"],
+        ["shape"],
         served=(F.sum, requests),
     ).withColumn("enough", F.col("served") * evidence.request_share)
-    ballots = checkpointed(kinds.select("*", F.posexplode("patterns").alias("width", "path_regex")))
-    chosen = (
-        with_key_totals(ballots, rule, ["patterns"], votes=(F.sum, requests))
+    ballots = checkpointed(
+        kinds.select("function_name", kind_id, requests, enough, widenings(shape))
+    )
+    chosen = checkpointed(
+        with_key_totals(ballots, rule, ["kind_id"], votes=(F.sum, requests))
         .where(F.col("votes") >= F.greatest(enough, F.lit(evidence.callers)))
-        .groupBy(*kind, enough)
-        .agg(F.min_by("path_regex", "width").alias("path_regex"))
+        .groupBy("kind_id", enough)
+        .agg(F.max("fixed").alias("fixed"), F.max_by("pattern_id", "fixed").alias("pattern_id"))
     )
+    voters = real.where(shape.isNotNull()).select("*", kind_id)
     backed = (
-        real.where(F.size("patterns") > 0)
-        .join(chosen, kind)
-        .groupBy(*rule, enough)
+        join_by_size(voters, chosen, "kind_id", ["peer_ip"])
+        .groupBy(*rule, enough, pattern_regex(shape, F.col("fixed")).alias("path_regex"))
         .agg(
             F.array_sort(F.collect_set("method")).alias("methods"),
             (2 * F.sum("with_token") > F.sum(requests)).alias("requires_token"),
@@ -145,7 +160,7 @@ def suggest_rules(calls: DataFrame, evidence: Evidence) -> DataFrame:
     )
     admitted = (
         calls.where(scanner)
-        .withColumn("path_regex", F.explode("patterns"))
+        .select("function_name", requests, widenings(shape))
         .groupBy(*rule)
         .agg(F.sum(requests).alias("scanner_requests"))
     )
@@ -154,6 +169,7 @@ def suggest_rules(calls: DataFrame, evidence: Evidence) -> DataFrame:
         backed.join(admitted, rule, "left")
         .fillna(0, ["scanner_requests"])
         .where(from_scanners <= evidence.scanner_share * (from_scanners + requests))
+        .drop("pattern_id")
     )
 
 

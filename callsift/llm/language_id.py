@@ -14,18 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.text import byte_length
 from callsift.llm.arrays import bounds_of, distinct, find, in_chunks, sums_between
 from callsift.llm.corpus import in_small_batches, texts_of
 from callsift.llm.words import BYTE_MASKS, text_bytes
-from callsift.sources.scratch import stored_briefly
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
-MAX_MODEL_GRAMS = 4_000_000
 
 # Stands for "before the start of the text" in a context; UTF-8 never has this byte.
 _PADDING = b"\xff" * 7
@@ -50,11 +48,14 @@ class LanguageModels(NamedTuple):
     trees: dict[str, list[Level]]
 
 
-def train_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 2**25) -> LanguageModels:
+def train_languages(
+    docs: DataFrame, order: int = 4, sample_bytes: int = 2**25, max_grams: int = 2_000_000
+) -> LanguageModels:
     """Learn a context tree for each ``lang`` from ``text``; nulls and empty texts teach nothing.
 
     The languages share ``sample_bytes`` equally. One that has more than its share is learnt from
-    whole documents chosen by hash, at least one. The counts are measured before they are collected.
+    whole documents chosen by hash, at least one. They also share ``max_grams``, which bounds what
+    is collected and broadcast: a tree with more leaves than its share keeps the most frequent.
     """
     if not 0 <= order <= 7:
         raise ValueError("order must be from 0 to 7")
@@ -82,17 +83,18 @@ def train_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 2**25)
                 columns = [pa.repeat(lang, len(grams)), grams.view(np.int64), counts]
                 yield pa.record_batch(columns, ["lang", "gram", "count"])
 
-    counted = (
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
+    rows = (
         labelled.where(F.col("lot") <= shares[F.col("lang")])
         .select("lang", "text")
         .mapInArrow(count_grams, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
+        .withColumn("place", place)
+        .where(F.col("place") <= max(max_grams // len(sizes), 1))
+        .drop("place")
+        .toArrow()
     )
-    with stored_briefly(counted, "byte-grams") as table:
-        if table.count() > MAX_MODEL_GRAMS:
-            raise ValueError("the trees are too large to broadcast; lower order or sample_bytes")
-        rows = table.toArrow()
     trees = {}
     for lang in sorted(lang for lang, _, _ in sizes):
         own = rows.filter(pc.equal(rows["lang"], lang))

@@ -13,8 +13,8 @@ import numpy as np
 
 from callsift.llm.arrays import places_within
 
-# A beam entry is a squared distance whose lowest bits give way to its node and to a flag that it was
-# expanded. Distances are not negative, so entries sort like them.
+# A beam entry is a squared distance whose lowest bits give way to its node and to a flag that it
+# was expanded. Distances are not negative, so entries sort like them.
 _NODE_BITS = 20
 MAX_NODES = 2**_NODE_BITS - 1
 _LOW_BITS = np.uint64(2 ** (_NODE_BITS + 1) - 1)

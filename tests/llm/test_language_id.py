@@ -63,7 +63,8 @@ def test_code_lengths_are_exact_and_chances_sum_to_one(table, labelled, rng, ord
 def test_odd_texts_and_rejections(table, documents, labelled, rng):
     unlabelled = [(1, "zzz", None), (2, None, "cc"), (3, "", "cc")]
     training = c.with_clashing_columns(table(labelled + unlabelled, LABELLED))
-    models = train_languages(training, sample_bytes=10_000)
+    models = train_languages(training, sample_bytes=10_000, max_grams=1000)
+    assert [len(tree[-1].grams) for tree in models.trees.values()] == [500, 500]
     late_turn = c.prose(rng, 20_000, LANGUAGES["aa"]) + c.prose(rng, 150_000, LANGUAGES["bb"])
     clear = [(None, c.prose(rng, 9, LANGUAGES["aa"]))] * 2 + [(1, late_turn)]
     unclear = [(2, None), (3, ""), (4, "12 …"), (5, base64.b64encode(rng.randbytes(99)).decode())]

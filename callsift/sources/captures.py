@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions import json_values as js
@@ -30,26 +30,33 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Spark's reader drops a byte order mark at the start of a file. A first scan finds the files that
     are that much longer than their lines, and puts it back; only a compressed file loses it.
     """
+    line, key, at_start = F.col("line"), ["file_path", "line_hash"], F.col("file_block_start") == 0
     lines = (
         spark.read.schema("line string")
         .text(folder, lineSep="\n")
-        .select("_metadata.*", "line", F.monotonically_increasing_id().alias("place"))
+        .select("_metadata.*", line, F.xxhash64(line).alias("line_hash"))
     )
     # The last line may lack its line feed, so two of the mark's three bytes may be all that shows.
-    marked = stored(
+    first_lines = stored(
         lines.where(~F.col("file_name").rlike(_COMPRESSED))
+        .withColumn("place", F.monotonically_increasing_id())
         .groupBy("file_path", "file_size")
         .agg(
-            F.sum(F.octet_length("line") + 1).alias("read_bytes"),
-            F.min(F.when(F.col("file_block_start") == 0, F.col("place"))).alias("place"),
+            F.sum(F.octet_length(line) + 1).alias("read_bytes"),
+            F.min_by("line_hash", F.when(at_start, F.col("place"))).alias("line_hash"),
         )
         .where(F.col("file_size") - F.col("read_bytes") >= 2)
-        .select("place", F.lit("\ufeff").alias("mark")),
+        .select(key),
         "marked-lines",
     )
-    return lines.join(broadcast_if_small(marked), "place", "left").select(
-        "file_name", F.concat_ws("", "mark", "line").alias("line")
-    )
+    if first_lines.isEmpty():
+        return lines.select("file_name", line)
+
+    # Of a file's lines that equal its first, any one can take the mark.
+    first_lines, among_equal = broadcast_if_small(first_lines), Window.partitionBy(key).orderBy(key)
+    restored = F.concat_ws("", F.when(F.row_number().over(among_equal) == 1, "\ufeff"), line)
+    others = lines.join(first_lines, key, "left_anti").select("file_name", line)
+    return others.union(lines.join(first_lines, key, "left_semi").select("file_name", restored))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from callsift.cli import main
+from callsift.functions.headers import header
 from callsift.operators.peer_profiles import outcome_shares
-from callsift.operators.router import OUTCOMES
-from callsift.plans.models.abuse import abusive_peer_scores
+from callsift.operators.route_tables import match_route_table
+from callsift.operators.router import OUTCOMES, process_requests
+from callsift.plans.models.abuse import abusive_peer_scores, score_later_traffic
 from callsift.plans.models.forecast import traffic_forecast
 from callsift.plans.models.route_suggestions import route_rule_suggestions
 from callsift.plans.models.segments import peer_segments
@@ -59,6 +61,20 @@ def test_abuse_scores_rank_held_out_addresses_without_their_labels(spark, record
     assert np.allclose(again.score, scores.score[again.peer_ip], atol=1e-9)
 
 
+def test_the_saved_model_ranks_later_traffic_as_the_learnt_one_does(spark, recorded, tmp_path):
+    folder = recorded("sf0.1")
+    scores = score_later_traffic(spark, folder, str(tmp_path)).toPandas().set_index("peer_ip")
+    assert np.allclose(scores.score, scores.score_before_saving, rtol=0, atol=1e-9)
+    report = spark.read.json(f"{tmp_path}/later_traffic_quality").where("held_out").first()
+    assert report.area_under_roc >= 0.8
+
+    calls = pq.read_table(f"{folder}/requests.parquet", columns=["request_id", "ts", "peer_ip"])
+    calls = calls.to_pandas().dropna().drop_duplicates()
+    is_later = calls.ts >= "2025-03-10"
+    assert scores.requests.to_dict() == calls.peer_ip[is_later].value_counts().to_dict()
+    assert (scores.seen_before == scores.index.isin(calls.peer_ip[~is_later])).all()
+
+
 def test_without_both_labels_all_scores_are_equal(spark, data_dir):
     rows = [b.request(n, peer_ip=f"10.0.0.{n % 7}", path=f"/{n % 3}") for n in range(30)]
     labels = [{"peer_ip": f"10.0.0.{n}", "abusive": True} for n in range(7)]
@@ -158,3 +174,38 @@ def test_suggested_rules_cover_unseen_real_paths_and_no_scans(spark, data_dir):
     assert all(rule.methods == ["POST"] and rule.requires_token for rule in rules)
     assert all(admitted(path) for path in {real_path() for _ in range(200)} - {"/known"})
     assert not any(map(admitted, scans))
+
+
+def test_a_deep_route_is_learnt_exactly_and_requests_without_an_address_count(spark, data_dir):
+    token, names = b.bearer({}), [one + other for one in WORDS for other in WORDS]
+    rows = [
+        b.request(n, path=f"/a/b/c/d/e/f/{name}", peer_ip=f"10.0.0.{n % 5}", authorization=token)
+        for n, name in enumerate(names)
+    ]
+    rows.append(b.request(200, path="/a/b/c/d/e/f/g", peer_ip=None, method="PUT"))
+    rows.append(b.request(201, path="/x" * 5000, authorization=token))
+    (rule,) = route_rule_suggestions(spark, data_dir(requests=rows)).collect()
+    assert rule.path_regex == "/a/b/c/d/e/f/[^/.][^/]*"
+    assert (rule.methods, rule.requests, rule.callers) == (["POST", "PUT"], 145, 5)
+
+
+def test_rules_from_the_first_week_serve_the_second(spark, recorded, tmp_path):
+    folder, is_later = recorded("sf0.1"), F.col("ts") >= "2025-03-10"
+    requests, rules = load(spark, folder, "requests"), load(spark, folder, "route_rules")
+    requests.where(~is_later).write.parquet(f"{tmp_path}/requests.parquet")
+    rules.write.parquet(f"{tmp_path}/route_rules.parquet")
+    suggested = route_rule_suggestions(spark, str(tmp_path)).selectExpr(
+        "*", "0 AS priority", "0L AS rule_id", "'new' AS route_id", "true AS has_handler"
+    )
+    unmatched = process_requests(requests.where(is_later), rules).where("route_id IS NULL")
+    # Of the abusive addresses, forgers and flooders use real paths; scanners never send a token.
+    peers = requests.groupBy("peer_ip").agg(F.bool_and(header("authorization") == "").alias("bare"))
+    kind = F.when(~F.col("abusive"), "harmless").when(F.col("abusive") & F.col("bare"), "scanner")
+    admitted = dict(
+        match_route_table(unmatched.select(requests.columns), suggested.checkpoint())
+        .join(peers.join(load(spark, folder, "peer_labels"), "peer_ip"), "peer_ip")
+        .groupBy(kind)
+        .agg(F.count("rule_id") / F.count("*"))
+        .collect()
+    )
+    assert admitted["harmless"] > 0.6 and admitted["scanner"] < 0.05

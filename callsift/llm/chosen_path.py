@@ -72,7 +72,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     each other. A class is all that links connect, and its id is its least ``doc_id`` that is not
     null. A null or empty text is a class by itself, without links.
     """
-    return _classified(docs, settings).select("doc_id", "class_id", "n_links", "class_size")
+    with scratch_tables(docs.sparkSession, "chosen-paths") as store:
+        classes = _classified(docs, settings, store).drop("text_hash", "is_first")
+        return stored(classes, "similarity-classes")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -81,15 +83,16 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Null ids come last, and texts under one id are ordered by their hash. Of rows with the same id
     and text, any one stays. All rows with a null or empty text stay.
     """
-    fates = stored(
-        _classified(docs, settings)
-        .where(F.col("class_size") > 1)
-        .groupBy(*DOC_KEY, "is_first")
-        .count()
-        .where(~F.col("is_first") | (F.col("count") > 1))
-        .drop("count"),
-        "near-copies",
-    )
+    with scratch_tables(docs.sparkSession, "chosen-paths") as store:
+        fates = stored(
+            _classified(docs, settings, store)
+            .where(F.col("class_size") > 1)
+            .groupBy(*DOC_KEY, "is_first")
+            .count()
+            .where(~F.col("is_first") | (F.col("count") > 1))
+            .drop("count"),
+            "near-copies",
+        )
     kept = with_findings(docs, fates.drop("is_first"), "left_anti").select("doc.*")
     repeated = fates.where("is_first")
     if repeated.isEmpty():
@@ -98,33 +101,28 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     return kept.union(once.select("doc.*"))
 
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The stored classes, with each row's ``DOC_KEY`` and whether it ``is_first`` in its class."""
+def _classified(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """The classes, with each row's ``DOC_KEY`` and whether it ``is_first`` in its class."""
     if not (0 < settings.threshold <= 1 and 0 < settings.recall < 1 and min(settings) > 0):
         raise ValueError("threshold must be in (0, 1], recall in (0, 1) and the sizes positive")
-    with scratch_tables(docs.sparkSession, "chosen-paths") as store:
-        sketches = store(_sketches(docs, settings))
-        rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC_KEY)
-        nodes = store(
-            sketches.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(F.count("*").alias("copies"), F.min(rank).alias("first"), F.first("samples"))
-            .toDF("digest", "size", "copies", "first", "samples")
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        classes = store(_classes(nodes, store(_links(docs, nodes, settings, store)), store))
-        rows = sketches.select(*DOC_KEY, "digest")
-        alone = F.col("head").isNull()
-        return stored(
-            join_by_size(rows, classes, "digest", DOC_KEY, "left").select(
-                *DOC_KEY,
-                F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                (alone | rank.eqNullSafe(F.col("head"))).alias("is_first"),
-            ),
-            "similarity-classes",
-        )
+    sketches = store(_sketches(docs, settings))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC_KEY)
+    nodes = store(
+        sketches.where(F.col("size") > 0)
+        .groupBy("digest", "size")
+        .agg(F.count("*").alias("copies"), F.min(rank).alias("first"), F.first("samples"))
+        .toDF("digest", "size", "copies", "first", "samples")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    classes = store(_classes(nodes, store(_links(docs, nodes, settings, store)), store))
+    alone = F.col("head").isNull()
+    return join_by_size(sketches, classes, "digest", DOC_KEY, "left").select(
+        *DOC_KEY,
+        F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (alone | rank.eqNullSafe(F.col("head"))).alias("is_first"),
+    )
 
 
 def _sketches(docs: DataFrame, settings: JoinSettings) -> DataFrame:

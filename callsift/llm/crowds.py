@@ -2,8 +2,9 @@
 
 A crowd's members are written as their differences from its consensus, the shingles that most of
 them have. That makes them short, and it shows which are so close to the consensus that any two of
-them must be linked: the core. All other pairs are compared in tiles of bounded size, each of which
-returns one row per member.
+them must be linked: the core. Members with too many shingles of their own, like pages that share
+only boilerplate, can have no link and are left out. All other pairs are compared in tiles of
+bounded size, each of which returns one row per member.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from callsift.llm.arrays import find, from_lists
 from callsift.llm.corpus import in_few_files
-from callsift.operators.lookup import join_by_size, join_splitting_hot_keys
+from callsift.operators.lookup import broadcast_if_small, join_by_size, join_splitting_hot_keys
 from callsift.sources.scratch import Store
 
 # About the most members, and the most shingles of difference, on one side of a tile.
@@ -74,21 +75,27 @@ def is_similar(shared: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nd
 def _as_differences(members: DataFrame, threshold: float, store: Store) -> DataFrame:
     headcounts = store(in_few_files(members.groupBy("crowd").agg(F.count("*").alias("headcount"))))
     holders = members.withColumn("shingle", F.explode("shingles")).groupBy("crowd", "shingle")
+    holders = holders.agg(F.count("*").alias("count"), F.min("node").alias("node"))
     common = F.when(2 * F.col("count") > F.col("headcount"), F.col("shingle"))
-    consensus = store(
-        join_by_size(holders.count(), headcounts, "crowd", ["shingle"])
-        .groupBy("crowd")
-        .agg(F.collect_list(common).alias("consensus"))
+    # One row for each member with shingles of its own, and one without a node for the shared ones.
+    tallies = store(
+        join_by_size(holders, headcounts, "crowd", ["shingle"])
+        .groupBy("crowd", F.when(F.col("count") == 1, F.col("node")).alias("node"))
+        .agg(F.count("*").alias("own"), F.collect_list(common).alias("consensus"))
         .transform(in_few_files)
     )
-    lacking, added = F.col("lacking"), F.col("added")
+    consensus = tallies.where(F.col("node").isNull()).select("crowd", "consensus")
+    size, lacking, added = F.size("shingles"), F.col("lacking"), F.col("added")
+    sharable = size - F.zeroifnull("own")
     return (
-        join_splitting_hot_keys(members, consensus, "crowd", ["node"], "inner")
+        members.join(broadcast_if_small(tallies.select("node", "own").dropna()), "node", "left")
+        .where(is_similar(sharable, size + sharable, threshold))
+        .transform(join_splitting_hot_keys, consensus, "crowd", ["node"], "inner")
         .withColumn("lacking", F.array_except("consensus", "shingles"))
         .withColumn("added", F.array_except("shingles", "consensus"))
         .select(
             *("crowd", "node", "copies"),
-            F.size("shingles").alias("size"),
+            size.alias("size"),
             F.concat(lacking, added).alias("difference"),
             _is_core(F.size(lacking), F.size(added), F.size("consensus"), threshold),
         )

@@ -4,8 +4,8 @@ from itertools import combinations
 
 import pytest
 
+from callsift.llm import crowds
 from callsift.llm.chosen_path import JoinSettings, keep_one_per_class, similarity_classes
-from callsift.llm.crowds import links_in_crowds
 from callsift.operators import lookup
 from callsift.sources.scratch import scratch_tables
 from tests.builders import bag
@@ -75,12 +75,14 @@ def test_an_empty_table(documents):
     assert keep_one_per_class(documents([])).isEmpty()
 
 
-def test_a_tight_crowd_costs_one_row_per_member(spark):
-    members = spark.range(20_000).selectExpr(
-        "0L AS crowd", "id AS node", "2L AS copies", "sequence(-50L, -1L) || array(id) AS shingles"
+def test_near_copies_and_mere_boilerplate_need_no_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_compare_tile", None)
+    own = "sequence(20 * id, 20 * id + if(id < 20000, 0, 12))"
+    members = spark.range(30_000).selectExpr(
+        "0L AS crowd", "id AS node", "2L AS copies", f"sequence(-50L, -1L) || {own} AS shingles"
     )
     with scratch_tables(spark, "crowd") as store:
-        links = links_in_crowds(members, 0.8, store)
+        links = crowds.links_in_crowds(members, 0.8, store)
         assert bag(links.toDF("node", "other", "links").drop("node")) == {(0, 39_998): 20_000}
 
 

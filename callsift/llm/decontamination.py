@@ -92,12 +92,13 @@ def _scan(
         raise ValueError(f"gram must be from 1 to window, and window at most {MAX_WINDOW}")
     item_marks = store(_item_marks(items, window, gram))
     scanned = store(_document_marks(docs, item_marks, gram))
-    candidates = scanned.select(*DOC_KEY, F.inline("marks"))
+    candidates = _anchored(scanned.select(*DOC_KEY, F.inline("marks")), "before", "after")
+    wanted = _anchored(item_marks, "item_before", "item_after")
 
     first = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + F.least("window", F.lit(gram)) + _agreeing("after", "item_after")
     hits = (
-        join_by_size(candidates, item_marks, "fingerprint", DOC_KEY)
+        join_by_size(candidates, wanted, "anchor", DOC_KEY)
         .select(*DOC_KEY, "item_ids", "window", first.alias("first"), end.alias("end"))
         .where(F.col("end") - F.col("first") >= F.col("window"))
         .groupBy(*DOC_KEY)
@@ -109,6 +110,19 @@ def _scan(
     return scanned.drop("marks"), hits
 
 
+def _anchored(marks: DataFrame, *sides: str) -> DataFrame:
+    """Each mark once per side, with its fingerprint and the nearer half of that side as ``anchor``.
+
+    A hit that reaches a window's length agrees in one of these halves. Joining on them keeps a
+    common phrase from pairing all the documents that have it with all the items that do.
+    """
+    anchors = [
+        F.xxhash64("fingerprint", F.lit(number), F.slice(side, 1, F.ceil(F.size(side) / 2)))
+        for number, side in enumerate(sides)
+    ]
+    return marks.withColumn("anchor", F.explode(F.array(*anchors))).drop("fingerprint")
+
+
 def _agreeing(words: str, others: str) -> Column:
     """How many leading elements two arrays of one length have in common."""
     same = F.zip_with(words, others, lambda word, other: word == other)

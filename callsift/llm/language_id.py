@@ -25,6 +25,7 @@ from callsift.llm.words import BYTE_MASKS, text_bytes
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
+_LETTER = r"\p{L}"
 # Stands for "before the start of the text" in a context; UTF-8 never has this byte.
 _PADDING = b"\xff" * 7
 
@@ -120,8 +121,11 @@ def keep_identified(
     """The rows, unchanged, whose text is clearly in one of the learnt languages.
 
     Out go texts that are ``und``, that fit two languages about equally, and that not even the best
-    tree compresses, such as encoded data and unknown scripts.
+    tree compresses, such as encoded data and unknown scripts. If nothing was learnt, only the texts
+    without a letter go.
     """
+    if not models.trees:
+        return docs.where(F.col("text").rlike(_LETTER))
     verdict = _verdict(docs.sparkSession, models, F.col("text"))
     return (
         in_small_batches(docs)
@@ -160,7 +164,7 @@ def _verdict(spark: SparkSession, models: LanguageModels, text: Column) -> Colum
 def _judge(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
     names = np.full(len(texts), UNDETERMINED, object)
     scores, bits_per_byte = np.zeros(len(texts)), np.zeros(len(texts))
-    has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+    has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
     judged = has_letter & bool(models.trees)
     if judged.any():
         chosen = text_bytes(texts.filter(judged))

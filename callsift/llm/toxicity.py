@@ -51,7 +51,7 @@ def train_toxicity(
     Up to ``max_labels`` labels, chosen by hash, give lexicons beyond the ``seeds`` and anchor the
     label model. That is fitted to the votes on all documents, and the classifier to about
     ``max_examples`` distinct texts so labelled. A label other than 0 or 1, or without an id, is
-    ignored; an id that has both counts as toxic.
+    ignored; an id that has both counts as toxic, and gives the lexicons only its least text.
     """
     docs = texts_of(docs)
     known = (
@@ -64,8 +64,8 @@ def train_toxicity(
     )
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         docs = docs.join(broadcast_if_small(store(known)), "doc_id", "left")
-        labelled = store(docs.select("text", "label").dropna().distinct())
-        voters = Voters(induce_terms(labelled), seeds)
+        labelled = docs.dropna().groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        voters = Voters(induce_terms(store(labelled.drop("doc_id").distinct())), seeds)
         if len(voters.names) > MAX_VOTERS:
             raise ValueError(f"there are more than {MAX_VOTERS} voters; merge some of the seeds")
         label_model, count = _fit_label_model(docs, voters)

@@ -83,6 +83,7 @@ def test_ties_and_empty_tables(table, documents):
     assert identify_languages(documents([]), twins).isEmpty()
     nothing = train_languages(table([], LABELLED))
     assert bag(identify_languages(documents([(1, "abc")]), nothing)) == {(1, "und", 0.0, None): 1}
+    assert bag(keep_identified(documents([(1, "abc"), (2, "1")]), nothing)) == {(1, "abc"): 1}
 
 
 def test_held_out_accuracy(spark, recorded):

@@ -2,6 +2,10 @@
 
 Each stage takes what the one before kept. The rows are written as Parquet between stages, so a
 lost executor costs one stage at most.
+
+In every stage, texts of any length are read whole, an empty table gives an empty one, and a null
+id is an id like any other that loses every tie. Further columns pass through the filters untouched,
+whatever their names and values.
 """
 
 from __future__ import annotations
@@ -19,27 +23,41 @@ from callsift.sources.scratch import scratch_tables, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's languages."""
+    """Drop the documents that are not clearly in one of the corpus's languages.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, but its text is judged like any other,
+    and repeated rows share their fate.
+    """
     return keep_identified(docs, train_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies: that with the least id.
+
+    Repeated rows are copies. Null and empty texts are like no other, and stay.
+    """
     return keep_one_per_class(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of sentences that came earlier, and drop documents with nothing left."""
+    """Cut out the runs of sentences that came earlier, and drop documents with nothing left.
+
+    The least id is the earliest. Null and empty texts stay, repeated rows are cut alike, and
+    ``n_chars`` is counted afresh.
+    """
     return without_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark, with all their repeats; wordless ones stay."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
+    """Tokenize the documents and place their pieces in training sequences.
+
+    A null or empty text is just its end mark, and a repeated row is packed again.
+    """
     return pack_documents(docs)
 
 

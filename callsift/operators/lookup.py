@@ -81,15 +81,11 @@ def join_splitting_hot_keys(
 ) -> DataFrame:
     """Join rows to a table of any size that has few rows per key.
 
-    A sketch finds the keys of ``many`` that would fill over half a task by themselves. Only those
-    are salted, and only their rows of ``one`` are copied. It reads ``many`` twice.
+    Only the hot keys of ``many`` are salted, and only their rows of ``one`` are copied. It reads
+    ``many`` twice.
     """
     count = salt_count(many)
-    sketch = F.expr(f"approx_top_k(`{key}`, {2 * count}, {max(10_000, 8 * count)})")
-    rows, top = many.agg(F.count("*"), sketch).first()
-    hot = [value for value, hits in top if value is not None and hits * 2 * count > rows]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-
+    is_hot = F.col(key).isNull() | _is_hot(many, F.col(key))
     spread = many.withColumn("_salt", F.when(is_hot, salt(spread_by, count)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0))
     return spread.join(one.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
@@ -109,10 +105,11 @@ def with_key_totals(
 ) -> DataFrame:
     """Add to each row totals, such as ``size=(F.sum, F.lit(1))``, of all rows with its keys.
 
-    This is a window over the keys in which no task sees more than one salt's share of a key. It
-    reads ``df`` twice, so pass something that is stored or cheap.
+    This is a window over the keys in which no task sees more than one salt's share of a hot key.
+    It reads ``df`` three times, so pass something that is stored or cheap.
     """
-    rows = df.withColumn("_salt", salt(spread_by, salt_count(df)))
+    part = F.when(_is_hot(df, F.xxhash64(*keys)), salt(spread_by, salt_count(df))).otherwise(0)
+    rows = df.withColumn("_salt", part)
     per_salt = (
         rows.groupBy(*keys, "_salt")
         .agg(*of_rows(totals))
@@ -120,3 +117,11 @@ def with_key_totals(
         .dropna("all", subset=list(totals))
     )
     return join_on(rows, per_salt, [*keys, "_salt"]).drop("_salt")
+
+
+def _is_hot(df: DataFrame, key: Column) -> Column:
+    """Whether a key is among those that, by a sketch, would fill much of a task by themselves."""
+    top = 2 * salt_count(df)
+    sketch = F.expr(f"approx_top_k(key, {top}, {max(10_000, 4 * top)})")
+    rows, found = df.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    return key.isin([value for value, hits in found if value is not None and hits * top > rows])

@@ -120,6 +120,10 @@ def test_a_job_calls_the_handler_once_per_accepted_request(spark, data_dir, tmp_
     (failure,) = spark.read.parquet(f"{tmp_path}/handler_failures").collect()
     assert failure.request_id == 0 and "by zero" in failure.message
 
+    source = f"{data_dir(invocations=[b.invocation(1), b.invocation(2, b'')])}/invocations.parquet"
+    answer_invocations(spark, source, f"{tmp_path}/direct", handler=lambda call: calls.add(1))
+    assert calls.value == 4
+
 
 def test_empty_plain_and_refusing_replies(accepted):
     def handler(request):

@@ -29,6 +29,7 @@ POOL_SEQUENCES = 512
 POOL_PIECES = 4096
 TURNS_PER_EXAMPLE = 256
 
+_SEQUENCES_PER_BATCH = 64
 _PIECES = (
     "example_id bigint, part bigint, start bigint, length bigint, example_tokens bigint, "
     "loss_tokens bigint, sequence_id bigint, offset bigint, ids binary, loss_mask binary"
@@ -114,7 +115,8 @@ def pack(
         pieces = _pieces(batches, shared.value["encoder"], end_id, limits)
         sequence_id = TaskContext.get().partitionId() << 32
         for sequences in _packed_pools(pieces, limits):
-            yield _as_rows(sequences, sequence_id)
+            for start in range(0, len(sequences), _SEQUENCES_PER_BATCH):
+                yield _as_rows(sequences[start:][:_SEQUENCES_PER_BATCH], sequence_id + start)
             sequence_id += len(sequences)
 
     turns = F.transform(
@@ -156,7 +158,7 @@ def _pieces(
     for batch in batches:
         turn_counts = np.asarray(pc.list_value_length(batch["turns"]))
         turn_bytes = byte_lengths(batch["turns"].flatten().field("text"))
-        for rows in slices_of(sums_between(turn_bytes, bounds_of(turn_counts)), 4 * CHUNK_BYTES):
+        for rows in slices_of(sums_between(turn_bytes, bounds_of(turn_counts)), CHUNK_BYTES):
             chunk = batch[rows]
             turns = chunk["turns"].flatten()
             ids, bounds = encoder.encode(text_bytes(turns.field("text")))
@@ -166,7 +168,9 @@ def _pieces(
             names = zip(chunk["example_id"].to_pylist(), chunk["part"].to_pylist())
             for name, first, end in zip(names, ends, ends[1:]):
                 for own in _cuts(bears_loss, first, end, limits):
-                    yield _Piece(*name, own.start - first, end - first, ids[own], bears_loss[own])
+                    # Copies, or a piece that waits long would keep its whole chunk in memory.
+                    content = ids[own].copy(), bears_loss[own].copy()
+                    yield _Piece(*name, own.start - first, end - first, *content)
 
 
 def _cuts(bears_loss: np.ndarray, start: int, end: int, limits: Limits) -> Iterator[slice]:

@@ -7,10 +7,12 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from callsift.llm.arrays import bounds_of, distinct, find, places_within, sums_between
+from callsift.llm.arrays import bounds_of, distinct, places_within, sums_between
 from callsift.llm.words import NON_SPACE, Words, split_words
 
-# The memory of words starts afresh beyond so many ids, which take about 80 MB with their index.
+# A word is remembered in the slot that its hash begins with, in place of the one before. The memory
+# starts afresh beyond so many ids. Both together take about 50 MB, and never move.
+SLOT_BITS = 21
 MAX_REMEMBERED_IDS = 8_000_000
 
 _WORDS_PER_CALL = 256
@@ -37,7 +39,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = ignores_white_space(self._tokenizer)
-        self._forget()
+        self._slots = np.zeros(2**SLOT_BITS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids, self._used = np.zeros(MAX_REMEMBERED_IDS, id_type), 0
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each. Invalid UTF-8 counts as U+FFFD."""
@@ -47,43 +51,37 @@ class TextEncoder:
             ids = np.fromiter(chain.from_iterable(text.ids for text in found), np.uint32)
             return ids, bounds_of([len(text) for text in found])
 
-        if len(self._ids) > MAX_REMEMBERED_IDS:
-            self._forget()
+        if self._used > MAX_REMEMBERED_IDS:
+            self._slots[:], self._used = 0, 0
         words = split_words(texts, NON_SPACE, fold_case=False)
         hashes, kinds = distinct(words.hashes)
-        places, known = find(self._hashes, hashes)
-        ranges = np.zeros((len(hashes), 2), np.int32)
-        ranges[known] = self._ranges[places[known], None].view(np.int32)
-        occurrences = np.empty(len(hashes), np.intp)
+        places = (hashes >> 64 - SLOT_BITS).astype(np.intp)
+        found, occurrences = self._slots[places], np.empty(len(hashes), np.intp)
         occurrences[kinds] = np.arange(len(kinds))
-        ranges[~known] = self._learn(words, occurrences[~known])
+        new = np.flatnonzero(found["hash"] != hashes)
+        self._slots[places[new]] = found[new] = self._learn(words, occurrences[new])
 
-        starts, sizes = ranges[kinds].T
+        starts, sizes = found["start"][kinds], found["size"][kinds]
         ids = self._ids[np.repeat(starts, sizes) + places_within(sizes)]
-        return ids, bounds_of(sums_between(sizes, words.bounds))
-
-    def _forget(self) -> None:
-        # Sorted word hashes, and for each the start and number of its ids, packed into 64 bits.
-        self._hashes, self._ranges = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self._ids = np.empty(0, np.uint32)
+        return ids.astype(np.uint32), bounds_of(sums_between(sizes, words.bounds))
 
     def _learn(self, words: Words, new: np.ndarray) -> np.ndarray:
-        """Tokenize and remember the words at these places, which are in the order of their hash."""
+        """Tokenize the words at these places, keep their ids, and return their slots."""
         spelt = [
             words.data[start:end].decode(errors="replace")
             for start, end in zip(words.starts[new].tolist(), words.ends[new].tolist())
         ]
-        ids, sizes = [self._ids], np.zeros(len(new), np.int32)
+        ids, slots = [], np.zeros(len(new), self._slots.dtype)
         for start in range(0, len(spelt), _WORDS_PER_CALL):
             some = spelt[start : start + _WORDS_PER_CALL]
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
+            ids += found.ids
             owners = np.array(found.word_ids, np.intp)
-            sizes[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-
-        ranges = np.stack([len(self._ids) + bounds_of(sizes)[:-1], sizes], 1).astype(np.int32)
-        places = np.searchsorted(self._hashes, words.hashes[new])
-        self._hashes = np.insert(self._hashes, places, words.hashes[new])
-        self._ranges = np.insert(self._ranges, places, ranges.view(np.int64).ravel())
-        self._ids = np.concatenate(ids)
-        return ranges
+            slots["size"][start : start + len(some)] = np.bincount(owners, minlength=len(some))
+
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.pad(self._ids, (0, self._used - len(self._ids)))
+        self._ids[first : self._used] = ids
+        slots["hash"], slots["start"] = words.hashes[new], first + bounds_of(slots["size"])[:-1]
+        return slots

@@ -45,6 +45,7 @@ def checked_sequences(pieces, limits):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(rng, monkeypatch, name):
     monkeypatch.setattr(token_ids, "MAX_REMEMBERED_IDS", 3000)
+    monkeypatch.setattr(token_ids, "SLOT_BITS", 8)
     parts = [*" \n\t\x0b\x1c\x85\u00a0\u0301'sSΣİß7.<\0漢📦", "<|endoftext|>", "the", " ", " "]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer.to_str())

@@ -73,7 +73,9 @@ def without_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> Data
 
 
 def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """For each document with repeats: its ``DOC_KEY`` and the numbers of the ``sentences`` to go.
+    """For each document with repeats: its ``DOC_KEY`` and its ``gaps``.
+
+    These are ascending pairs of sentence numbers: the first to go, and the next to stay.
 
     Every block of rows settles its own repeats first and puts up one occurrence of each span for
     the global comparison, so a span that most documents have costs one row per block there.
@@ -94,13 +96,16 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     schema = "doc_id bigint, text_hash bigint, span bigint, first int, size int, repeat boolean"
     rivals = Window.partitionBy("span").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "first")
     covered = F.sequence("first", F.col("first") + F.col("size") - 1)
+    successors = F.transform("gone", lambda number: number + 1)
+    gaps = F.concat(F.array_except("gone", successors), F.array_except(successors, "gone"))
     return stored(
         keyed_texts(docs)
         .mapInArrow(hash_spans, schema)
         .withColumn("rank", F.rank().over(rivals))
         .where(F.col("repeat") | (F.col("rank") > 1))
         .groupBy(*DOC_KEY)
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("sentences")),
+        .agg(F.flatten(F.collect_set(covered)).alias("gone"))
+        .select(*DOC_KEY, F.sort_array(gaps).alias("gaps")),
         "repeated-spans",
     )
 
@@ -181,10 +186,10 @@ def _spans(texts: list[bytes], rule: SpanRule) -> tuple[np.ndarray, ...]:
 
 def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Each row as ``doc``, with its ``cut``. Only texts that lose something enter Python again."""
-    affected = F.col("sentences").isNotNull()
+    affected = F.col("gaps").isNotNull()
     # Keeps a filter on the cut from being given a second evaluation of its own.
     cut_texts = F.arrow_udf(_cut_texts, _CUT).asNondeterministic()
-    cut = cut_texts(F.when(affected, F.col("doc.text")), F.coalesce("sentences", F.array()))
+    cut = cut_texts(F.when(affected, F.col("doc.text")), F.coalesce("gaps", F.array()))
     text = F.when(affected, F.col("cut.text")).otherwise(F.col("doc.text"))
     return (
         with_findings(docs, find_repeated_spans(docs, rule), "left")
@@ -193,17 +198,20 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     )
 
 
-def _cut_texts(texts: pa.Array, sentences: pa.Array) -> pa.Array:
+def _cut_texts(texts: pa.Array, gaps: pa.Array) -> pa.Array:
     rows = []
-    for chunk in in_chunks([pa.record_batch({"text": texts, "sentences": sentences})]):
-        originals, (numbers, spans) = text_bytes(chunk["text"]), from_lists(chunk["sentences"])
+    for chunk in in_chunks([pa.record_batch({"text": texts, "gaps": gaps})]):
+        originals, (numbers, spans) = text_bytes(chunk["text"]), from_lists(chunk["gaps"])
         words, bounds, text_bounds = _sentences(originals)
-        lengths, starts, offset = np.diff(bounds), words.starts[bounds[:-1]], 0
+        starts, offset = words.starts[bounds[:-1]], 0
         for row, text in enumerate(originals):
-            own = slice(text_bounds[row], text_bounds[row + 1])
-            gone = numbers[spans[row] : spans[row + 1]]
-            left = _without(text, starts[own] - offset, gone) if len(gone) else text
-            rows.append((left, len(gone), lengths[own][gone].sum()))
+            first, end = text_bounds[row : row + 2]
+            own = numbers[spans[row] : spans[row + 1]].reshape(-1, 2)
+            if len(own):
+                left = _without(text, np.append(starts[first:end] - offset, len(text))[own])
+                rows.append((left, np.diff(own).sum(), np.diff(bounds[first + own]).sum()))
+            else:
+                rows.append((text, 0, 0))
             offset += len(text) + 1
     left, removed, removed_words = zip(*rows)
     return pa.StructArray.from_arrays(
@@ -212,11 +220,8 @@ def _cut_texts(texts: pa.Array, sentences: pa.Array) -> pa.Array:
     )
 
 
-def _without(text: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:
-    """Cut sentences out. Of the white space around a gap, that with more line breaks stays."""
-    is_gone = np.zeros(len(starts) + 2, bool)
-    is_gone[gone + 1] = True
-    gaps = np.append(starts, len(text))[np.flatnonzero(np.diff(is_gone))].reshape(-1, 2)
+def _without(text: bytes, gaps: np.ndarray) -> bytes:
+    """Cut ranges of bytes out. Of the white space around one, that with more line breaks stays."""
     pieces, done = [], 0
     for start, end in gaps.tolist():
         kept, dropped = text[done:start], text[start:end]

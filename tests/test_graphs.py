@@ -7,6 +7,8 @@ import pytest
 
 from callsift.operators.components import connected_components
 from callsift.operators.graphs import find_roots, shortest_chains
+from callsift.sources.files import Folder
+from callsift.sources.scratch import shared_folder
 from tests.builders import bag
 
 
@@ -81,3 +83,13 @@ def test_components_of_chains_and_hubs_in_chunks_of_any_size(spark, chunk_links)
         found[component].append(node)
     expected = {tuple(sorted(distances_from(node, neighbours))) for node in neighbours}
     assert bag(map(sorted, found.values())) == bag(expected)
+
+
+def test_only_results_stay_in_the_shared_folder(spark):
+    shared, chain = Folder(spark, shared_folder(spark)), spark.range(3).selectExpr("id", "id + 1")
+    before = set(shared.list("."))
+    find_roots(chain.toDF("id", "parent"))
+    shortest_chains(chain.toDF("source", "target"))
+    connected_components(chain.selectExpr("string(id) AS one", "string(id + 1) AS other"))
+    added = sorted(name.rpartition("-")[0] for name in set(shared.list(".")) - before)
+    assert added == ["chains", "components", "roots"]

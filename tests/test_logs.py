@@ -128,8 +128,10 @@ def test_written_log_tables_keep_every_line_and_no_secret(spark, data_dir, tmp_p
     ]
     folder = data_dir(log_lines=numbered(texts) * 2)
     for _ in range(2):
-        split_instance_logs(spark, folder, str(tmp_path))
+        kinds = split_instance_logs(spark, folder, str(tmp_path))
+    assert b.in_order(kinds, "line_no", "error_detail") == [None, None, "eyJsecret", *[None] * 4]
     sizes = {"access": 1, "records": 1, "crashes": 1, "crash_lines": 2, "unrecognised": 3}
+    sizes["line_kinds"] = len(texts)
     written = {name: spark.read.parquet(f"{tmp_path}/{name}").collect() for name in sizes}
     assert {name: len(rows) for name, rows in written.items()} == sizes
     assert "secret" not in str(written)

@@ -35,6 +35,8 @@ LEARNT_LEXICONS = 4
 HASHED_WORDS = 2**16
 # Abusive words count as dense from one in so many words, and as close within so many.
 _DENSE_WORDS, _CLOSE_WORDS, _ADDRESS_WORDS = 150, 50, 3
+# A long text has some listed words by chance, so its findings count per so many words.
+_PAGE_WORDS = 1000
 
 
 class Reading(NamedTuple):
@@ -83,16 +85,20 @@ class Voters:
         def per_text(found: np.ndarray) -> np.ndarray:
             return np.bincount(owners[found], minlength=len(texts))
 
+        def per_page(found: np.ndarray) -> np.ndarray:
+            return per_text(found) / np.maximum(words.counts / _PAGE_WORDS, 1)
+
         def following(earlier: np.ndarray, reach: int) -> np.ndarray:
             start = np.maximum(abuse - reach, words.bounds[owners[abuse]])
             return abuse[np.searchsorted(earlier, abuse) > np.searchsorted(earlier, start)]
 
         abuse = uses(*self._abusive)
         _, firsts = np.unique(owners[abuse] * len(terms) + kinds[abuse], return_index=True)
-        varied, density = per_text(abuse[firsts]), per_text(abuse) / np.maximum(words.counts, 1)
-        votes = {name: per_text(uses(name)) > 0 for name in self._abusive}
-        votes["varied"], votes["dense"] = varied > 1, density * _DENSE_WORDS >= 1
-        votes["clustered"] = per_text(following(abuse, _CLOSE_WORDS)) > 0
+        varied = np.minimum(per_text(abuse[firsts]), per_page(abuse))
+        density = per_text(abuse) / np.maximum(words.counts, 1)
+        votes = {name: per_page(uses(name)) >= 1 for name in self._abusive}
+        votes["varied"], votes["dense"] = varied >= 2, density * _DENSE_WORDS >= 1
+        votes["clustered"] = per_page(following(abuse, _CLOSE_WORDS)) >= 1
         votes["addressed"] = per_text(following(uses("second_person"), _ADDRESS_WORDS)) > 0
         votes["courteous"] = (per_text(uses("courtesy")) > 0) & (varied == 0)
         for name, pattern in PATTERNS.items():

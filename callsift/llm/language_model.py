@@ -8,6 +8,7 @@ pruned. The counts are then quantised into a filter that takes about two bytes p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 8 * 2**20
 BROADCAST_LIMIT_BYTES = 192 * 2**20
 
+# Shuffled probes take several times the disk of their texts, so these are scored in turns.
+_WAVES = 4
 _END = GOLDEN
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -168,7 +171,7 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
     settings, totals, shard_count = model.settings, model.totals, model.shard_count
     block_count = _text_bytes(docs) // BLOCK_BYTES + 1
     # With far more text than the model was learnt from, several copies of a shard share its probes.
-    copies = block_count // (2 * shard_count) + 1
+    copies = block_count // (2 * _WAVES * shard_count) + 1
 
     def ask(block: pa.Table) -> pa.Table:
         keys, _ = np.unique(_ngrams(block["text"], settings.order)[0], return_counts=True)
@@ -196,14 +199,11 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
         scores = _scores(lengths, levels, exact, settings, totals)
         return pa.table({"doc_id": block["doc_id"], **scores})
 
-    with scratch_tables(docs.sparkSession, "ngram-blocks") as store:
-        # Row numbers spread even identical rows, and storing them makes them safe to rely on.
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
-        blocks = store(docs.withColumn("block", block))
+    def score_wave(blocks: DataFrame) -> DataFrame:
         asked = (
             blocks.groupBy("block")
             .applyInArrow(ask, "shard int, keys binary, block bigint")
-            .withColumn("copy", (F.col("block") % copies).cast("int"))
+            .withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
         )
         shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         answers = (
@@ -212,7 +212,15 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
             .applyInArrow(answer, "block bigint, shard int, levels binary, counts binary")
         )
         scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return stored(scored.applyInArrow(score, _SCORES), "ngram-scores")
+        return scored.applyInArrow(score, _SCORES)
+
+    with scratch_tables(docs.sparkSession, "ngram-blocks") as store:
+        # Row numbers spread even identical rows, and storing them makes them safe to rely on.
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
+        texts = store(docs.withColumn("block", block))
+        waves = (texts.where(F.col("block") % _WAVES == n) for n in range(min(_WAVES, block_count)))
+        scores = [store(score_wave(wave)) for wave in waves]
+        return stored(reduce(DataFrame.union, scores), "ngram-scores")
 
 
 def _text_bytes(docs: DataFrame) -> int:

@@ -59,7 +59,7 @@ def test_a_fine_filter_gives_the_exact_model(documents, texts, rng, order):
     assert in_full_order(got) == pytest.approx(in_full_order(exact_scores(training, scored, order)))
 
 
-@pytest.mark.parametrize(("learnt", "shard_bytes"), [(150, 9000), (2, 20)])
+@pytest.mark.parametrize(("learnt", "shard_bytes"), [(150, 30_000), (2, 20)])
 def test_shards_answer_as_the_broadcast_does(documents, texts, monkeypatch, learnt, shard_bytes):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
     model = train_ngram_model(documents(texts[:learnt]), Settings(bits_per_entry=3), shard_bytes)

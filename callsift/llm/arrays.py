@@ -93,3 +93,10 @@ def in_chunks(
     for batch in batches:
         for rows in slices_of(byte_lengths(batch["text"]), chunk_bytes):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would else keep it."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()

@@ -19,7 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.llm.arrays import CHUNK_BYTES, bounds_of, byte_lengths, slices_of, sums_between
+from callsift.llm.arrays import (
+    CHUNK_BYTES,
+    bounds_of,
+    byte_lengths,
+    release_memory,
+    slices_of,
+    sums_between,
+)
 from callsift.llm.corpus import in_small_batches
 from callsift.llm.token_ids import TextEncoder
 from callsift.llm.words import text_bytes
@@ -156,6 +163,7 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, limits: Limits
 ) -> Iterator[_Piece]:
     for batch in batches:
+        release_memory()
         turn_counts = np.asarray(pc.list_value_length(batch["turns"]))
         turn_bytes = byte_lengths(batch["turns"].flatten().field("text"))
         for rows in slices_of(sums_between(turn_bytes, bounds_of(turn_counts)), CHUNK_BYTES):

@@ -47,11 +47,33 @@ class SpanRule(NamedTuple):
 
     That is so when it has ``sentences`` sentences and ``min_words`` words, or else ``long_words``
     words in however few sentences.
+
+    A quoted passage may begin and end inside long sentences, with too little between them. Those
+    two then join the run, and are compared as far as the passage reaches, in steps of
+    ``edge_words``. So every passage of ``passage_words`` holds a span, wherever it stands.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    edge_words: int = 11
+
+    @property
+    def passage_words(self) -> int:
+        """So many words that ``long_words`` remain when both edges are rounded down to a step."""
+        return self.long_words + 2 * (self.edge_words - 1)
+
+
+class _Sentences(NamedTuple):
+    """The ``bounds`` of sentences among the ``words``, and the ``text_bounds`` among those.
+
+    ``stops`` are the bounds that punctuation and line breaks give, before run-ons are divided.
+    """
+
+    words: Words
+    stops: np.ndarray
+    bounds: np.ndarray
+    text_bounds: np.ndarray
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -136,8 +158,7 @@ def _settled(chunks: Sequence[tuple]) -> pa.Table:
     return pa.table({**columns, "span": spans, **places, "repeat": repeats})
 
 
-def _sentences(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, the bounds of the sentences among them, and those of the texts among these."""
+def _sentences(texts: list[bytes]) -> _Sentences:
     for stop, stand_in in _WIDE_STOPS.items():
         texts = [text.replace(stop, stand_in) for text in texts]
     words = split_words(texts, NON_SPACE)
@@ -146,20 +167,31 @@ def _sentences(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     is_bound = np.concatenate([[True], _STOPS[last] | _CLOSERS[last] & _STOPS[before_last]])
     is_bound[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
 
-    lengths = np.diff(np.flatnonzero(is_bound))
+    stops = np.flatnonzero(is_bound)
+    lengths = np.diff(stops)
     running_on = np.flatnonzero(np.repeat(lengths > RUN_ON_WORDS, lengths))
     windows = within_one_text(np.cumsum(is_bound[running_on]), _PART_WORDS)
     is_bound[running_on[window_minima(words.hashes[running_on], _PART_WORDS, windows)]] = True
     bounds = np.flatnonzero(is_bound)
-    return words, bounds, np.searchsorted(bounds, words.bounds)
+    return _Sentences(words, stops, bounds, np.searchsorted(bounds, words.bounds))
 
 
 def _spans(texts: list[bytes], rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The text, first sentence, size and hash of the shortest span from and up to each sentence.
+    """The text, first sentence, size and hash of the spans to compare, text by text."""
+    sentences = _sentences(texts)
+    kinds = _whole_spans(sentences, rule), _edged_spans(sentences, rule)
+    starts, sizes, hashes = map(np.concatenate, zip(*kinds))
+    order = np.argsort(starts, kind="stable")
+    owners = np.searchsorted(sentences.text_bounds, starts[order], "right") - 1
+    return owners, starts[order] - sentences.text_bounds[owners], sizes[order], hashes[order]
+
+
+def _whole_spans(sentences: _Sentences, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The start, size and hash of the shortest span from and up to each sentence.
 
     These cover every longer span completely, so no other needs a hash.
     """
-    words, bounds, text_bounds = _sentences(texts)
+    words, _, bounds, text_bounds = sentences
     places = np.arange(len(bounds))
 
     def after(count: int) -> np.ndarray:
@@ -175,13 +207,36 @@ def _spans(texts: list[bytes], rule: SpanRule) -> tuple[np.ndarray, ...]:
     inside = (starts >= 0) & (ends < len(bounds))
     pairs, _ = np.unique(starts[inside] * len(bounds) + ends[inside], return_counts=True)
     starts, ends = np.divmod(pairs, len(bounds))
-    owners = np.searchsorted(text_bounds, starts, "right") - 1
-    whole = ends <= text_bounds[owners + 1]
-    owners, starts, sizes = owners[whole], starts[whole], (ends - starts)[whole]
+    whole = ends <= text_bounds[np.searchsorted(text_bounds, starts, "right")]
+    starts, sizes = starts[whole], (ends - starts)[whole]
+    return starts, sizes, _hash_runs(hash_groups(words.hashes, np.diff(bounds)), starts, sizes)
+
+
+def _edged_spans(sentences: _Sentences, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The start, size and hash of a span for each passage whose whole sentences make none.
+
+    What is hashed depends on nothing outside the passage, so all its copies agree.
+    """
+    words, stops, bounds, _ = sentences
+    length, numbers = rule.passage_words, np.repeat(np.arange(len(stops) - 1), np.diff(stops))
+    starts = np.flatnonzero(within_one_text(words.owners(), length))
+    second, last = numbers[starts] + 1, numbers[starts + length - 1]
+    between = stops[last] - stops[second]
+    is_run = (last - second >= rule.sentences) & (between >= rule.min_words)
+    lacking = np.flatnonzero((between >= 0) & (between < rule.long_words) & ~is_run)
+
+    starts, ends = starts[lacking], starts[lacking] + length
+    starts += (stops[second[lacking]] - starts) % rule.edge_words
+    ends -= (ends - stops[last[lacking]]) % rule.edge_words
+    pairs, _ = np.unique(starts * (length + 1) + ends - starts, return_counts=True)
+    starts, sizes = np.divmod(pairs, length + 1)
+    firsts = np.searchsorted(bounds, starts, "right") - 1
+    counts = np.searchsorted(bounds, starts + sizes) - firsts
+    return firsts, counts, _hash_runs(words.hashes, starts, sizes)
+
 
-    sentences = hash_groups(words.hashes, np.diff(bounds))
-    hashes = hash_groups(sentences[np.repeat(starts, sizes) + places_within(sizes)], sizes)
-    return owners, starts - text_bounds[owners], sizes, hashes
+def _hash_runs(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return hash_groups(hashes[np.repeat(starts, sizes) + places_within(sizes)], sizes)
 
 
 def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -202,7 +257,7 @@ def _cut_texts(texts: pa.Array, gaps: pa.Array) -> pa.Array:
     rows = []
     for chunk in in_chunks([pa.record_batch({"text": texts, "gaps": gaps})]):
         originals, (numbers, spans) = text_bytes(chunk["text"]), from_lists(chunk["gaps"])
-        words, bounds, text_bounds = _sentences(originals)
+        words, _, bounds, text_bounds = _sentences(originals)
         starts, offset = words.starts[bounds[:-1]], 0
         for row, text in enumerate(originals):
             first, end = text_bounds[row : row + 2]

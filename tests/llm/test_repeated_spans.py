@@ -1,5 +1,7 @@
 """Span removal held against a search of all runs of sentences."""
 
+from itertools import accumulate
+
 import pytest
 
 from callsift.llm.repeated_spans import SpanRule, remove_repeated_spans, without_repeated_spans
@@ -8,6 +10,24 @@ from tests.builders import bag, in_order
 from tests.llm import corpora as c
 
 
+def is_span(run, rule):
+    words = len(" ".join(run).split())
+    return words >= (rule.min_words if len(run) >= rule.sentences else rule.long_words)
+
+
+def edged_spans(sentences, rule):
+    """The compared words of each passage without a span inside, and their sentences."""
+    words = " ".join(sentences).split()
+    numbers = [number for number, one in enumerate(sentences) for _ in one.split()]
+    ranges = set()
+    for start in range(len(words) - rule.passage_words + 1):
+        inside = numbers[start : start + rule.passage_words]
+        if not is_span(sentences[inside[0] + 1 : inside[-1]], rule):
+            head, tail = (inside.count(inside[edge]) % rule.edge_words for edge in (0, -1))
+            ranges.add((start + head, start + rule.passage_words - tail))
+    return [(" ".join(words[start:end]), numbers[start:end]) for start, end in sorted(ranges)]
+
+
 def all_runs_compared(docs, rule):
     seen = set()
     for doc_id, sentences in sorted(docs):
@@ -15,10 +35,12 @@ def all_runs_compared(docs, rule):
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
                 run = tuple(sentences[start:end])
-                words = len(" ".join(run).split())
-                if words >= (rule.min_words if len(run) >= rule.sentences else rule.long_words):
+                if is_span(run, rule):
                     gone.update(range(start, end) if run in seen else ())
                     seen.add(run)
+        for words, touched in edged_spans(sentences, rule):
+            gone.update(touched if words in seen else ())
+            seen.add(words)
         left = " ".join(one for place, one in enumerate(sentences) if place not in gone)
         yield doc_id, left, len(gone), sum(len(sentences[place].split()) for place in gone)
 
@@ -53,6 +75,22 @@ def test_a_passage_without_punctuation_is_found_deep_in_a_long_text(documents, r
     assert second[0].startswith(before) and 30 <= second[1] <= 51
 
 
+def test_every_repeat_of_fifty_words_is_cut_wherever_its_sentences_end(documents, rng):
+    def punctuated(count, longest):
+        words = c.words(rng, count)
+        for place in accumulate(rng.randint(1, longest) for _ in range(count)):
+            if place < count:
+                words[place] += "."
+        return " ".join(words)
+
+    passages = [punctuated(50, longest) for longest in range(2, 122)]
+    texts = [f"{punctuated(70, 60)} {one} {punctuated(70, 60)}" for one in passages * 2]
+    left = in_order(remove_repeated_spans(documents(enumerate(texts))), "doc_id", "text")
+    assert left[: len(passages)] == texts[: len(passages)]
+    for passage, text, rest in zip(passages, texts[len(passages) :], left[len(passages) :]):
+        assert passage not in rest and len(text.split()) - len(rest.split()) >= 20
+
+
 def test_odd_rows_stay_and_emptied_copies_go(documents, rng):
     text = c.prose(rng, 35) + "."
     rows = [(None, text), (2, text), (1, text), *c.ODD_ROWS, (1, text), (3, f"Mine. {text}")]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import bounds_of, from_lists, in_chunks, places_within
@@ -39,6 +39,7 @@ _WIDE_STOPS = {"。".encode(): b".  ", "！".encode(): b"!  ", "？".encode(): b
 RUN_ON_WORDS, _PART_WORDS = 48, 10
 
 _CHUNKS_PER_BLOCK = 24
+_SIZE_BITS = 32
 _CUT = "text string, removed_sentences bigint, removed_words bigint"
 
 
@@ -117,7 +118,8 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
 
     schema = "doc_id bigint, text_hash bigint, span bigint, first int, size int, repeat boolean"
     rivals = Window.partitionBy("span").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "first")
-    covered = F.sequence("first", F.col("first") + F.col("size") - 1)
+    # A repeat travels to its document as one number, and is spelt out as sentences only there.
+    place = F.shiftleft(F.col("first").cast("long"), _SIZE_BITS) + F.col("size")
     successors = F.transform("gone", lambda number: number + 1)
     gaps = F.concat(F.array_except("gone", successors), F.array_except(successors, "gone"))
     return stored(
@@ -126,12 +128,17 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
         .withColumn("rank", F.rank().over(rivals))
         .where(F.col("repeat") | (F.col("rank") > 1))
         .groupBy(*DOC_KEY)
-        .agg(F.flatten(F.collect_set(covered)).alias("gone"))
+        .agg(F.flatten(F.transform(F.collect_set(place), _covered)).alias("gone"))
         .select(*DOC_KEY, F.sort_array(gaps).alias("gaps")),
         "repeated-spans",
     )
 
 
+def _covered(place: Column) -> Column:
+    first = F.shiftright(place, _SIZE_BITS)
+    return F.sequence(first.cast("int"), (first + place % 2**_SIZE_BITS - 1).cast("int"))
+
+
 def _settled(chunks: Sequence[tuple]) -> pa.Table:
     """The spans of a block's distinct documents, marked where they ``repeat`` one in the block."""
     key_parts, owner_parts, *rest = zip(*chunks)

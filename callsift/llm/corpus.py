@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ TABLES = {
 DOC_KEY = ("doc_id", "text_hash")
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +47,22 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files at its end, unless set otherwise.
+
+    By default they wait for a garbage collection, so those of passes already stored pile up.
+    """
+    is_ours = spark.conf.get(_CLEANUP_SETTING, None) is None
+    if is_ours:
+        spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 def in_few_files(summary: DataFrame) -> DataFrame:
     """A result that is far smaller than its input, as one file per core and not per partition."""
     return summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import (
@@ -26,10 +26,10 @@ from callsift.llm.arrays import (
     places_within,
     sums_between,
 )
-from callsift.llm.corpus import in_small_batches, texts_of
+from callsift.llm.corpus import in_small_batches, shuffles_released, texts_of
 from callsift.llm.log_bloom import Scale, fill_shard, probe, shard_of
 from callsift.llm.words import NON_SPACE, split_words, text_bytes
-from callsift.sources.scratch import scratch_tables, stored
+from callsift.sources.scratch import scratch_tables, stored, stored_briefly
 
 # The text that a task counts or scores at a time, and the text per shard of the model.
 BLOCK_BYTES = 4 * 2**20
@@ -86,7 +86,8 @@ def train_ngram_model(
     """
     if settings.order < 1 or settings.scale.base <= 1 or not 0 <= settings.context_weight < 1:
         raise ValueError("order must be positive, base above 1, and context_weight in [0, 1)")
-    shard_count = _text_bytes(docs) * max(settings.order - 1, 1) // shard_bytes + 1
+    size = docs.agg(_total_bytes()).first()[0]
+    shard_count = size * max(settings.order - 1, 1) // shard_bytes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, BLOCK_BYTES):
@@ -105,13 +106,14 @@ def train_ngram_model(
         return pa.table({"shard": parts["shard"][:1], **packed, **sizes, **total})
 
     schema = "shard int, cells binary, tokens binary, counts binary, "
-    shards = stored(
-        in_small_batches(docs.select("text"))
-        .mapInArrow(count, "shard int, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(build, schema + "n_cells bigint, n_kinds bigint, n_tokens bigint"),
-        "ngram-model",
-    )
+    with shuffles_released(docs.sparkSession):
+        shards = stored(
+            in_small_batches(docs.select("text"))
+            .mapInArrow(count, "shard int, keys binary, counts binary")
+            .groupBy("shard")
+            .applyInArrow(build, schema + "n_cells bigint, n_kinds bigint, n_tokens bigint"),
+            "ngram-model",
+        )
     sums = shards.agg(F.sum("n_tokens"), F.sum("n_kinds"), F.sum("n_cells")).first()
     tokens, vocabulary, cell_count = (total or 0 for total in sums)
     return NgramModel(shards, shard_count, settings, Totals(tokens, vocabulary), cell_count)
@@ -168,10 +170,25 @@ def _whole_model(model: NgramModel) -> tuple[np.ndarray, ...]:
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Score the texts wave by wave; only those of one wave are ever copied to the shared folder."""
+    spark, wave = docs.sparkSession, F.pmod(F.xxhash64("doc_id", "text"), F.lit(_WAVES))
+    scores = [spark.createDataFrame([], _SCORES)]
+    with shuffles_released(spark), scratch_tables(spark, "ngram-waves") as store:
+        for number, size in docs.groupBy(wave).agg(_total_bytes()).collect():
+            block_count = size // BLOCK_BYTES + 1
+            # Row numbers spread even identical rows, and storing them makes them safe to rely on.
+            block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
+            texts = docs.where(wave == number).withColumn("block", block)
+            with stored_briefly(texts, "ngram-blocks") as blocks:
+                scores.append(store(_score_blocks(blocks, block_count, model)))
+        return stored(reduce(DataFrame.union, scores), "ngram-scores")
+
+
+def _score_blocks(blocks: DataFrame, block_count: int, model: NgramModel) -> DataFrame:
+    """Each block of texts sends its distinct keys to their shards, and is scored by the answers."""
     settings, totals, shard_count = model.settings, model.totals, model.shard_count
-    block_count = _text_bytes(docs) // BLOCK_BYTES + 1
     # With far more text than the model was learnt from, several copies of a shard share its probes.
-    copies = block_count // (2 * _WAVES * shard_count) + 1
+    copies = block_count // (2 * shard_count) + 1
 
     def ask(block: pa.Table) -> pa.Table:
         keys, _ = np.unique(_ngrams(block["text"], settings.order)[0], return_counts=True)
@@ -199,32 +216,22 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
         scores = _scores(lengths, levels, exact, settings, totals)
         return pa.table({"doc_id": block["doc_id"], **scores})
 
-    def score_wave(blocks: DataFrame) -> DataFrame:
-        asked = (
-            blocks.groupBy("block")
-            .applyInArrow(ask, "shard int, keys binary, block bigint")
-            .withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
-        )
-        shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        answers = (
-            asked.groupBy("shard", "copy")
-            .cogroup(shards.groupBy("shard", "copy"))
-            .applyInArrow(answer, "block bigint, shard int, levels binary, counts binary")
-        )
-        scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return scored.applyInArrow(score, _SCORES)
-
-    with scratch_tables(docs.sparkSession, "ngram-blocks") as store:
-        # Row numbers spread even identical rows, and storing them makes them safe to rely on.
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
-        texts = store(docs.withColumn("block", block))
-        waves = (texts.where(F.col("block") % _WAVES == n) for n in range(min(_WAVES, block_count)))
-        scores = [store(score_wave(wave)) for wave in waves]
-        return stored(reduce(DataFrame.union, scores), "ngram-scores")
+    asked = (
+        blocks.groupBy("block")
+        .applyInArrow(ask, "shard int, keys binary, block bigint")
+        .withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
+    )
+    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answers = (
+        asked.groupBy("shard", "copy")
+        .cogroup(shards.groupBy("shard", "copy"))
+        .applyInArrow(answer, "block bigint, shard int, levels binary, counts binary")
+    )
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+def _total_bytes() -> Column:
+    return F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 1))
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

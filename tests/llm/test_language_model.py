@@ -67,6 +67,16 @@ def test_shards_answer_as_the_broadcast_does(documents, texts, monkeypatch, lear
     assert bag(score_texts(docs, model, broadcast_limit=0)) == bag(score_texts(docs, model))
 
 
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_training_and_scoring_leave_the_shuffle_setting_as_it_was(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(setting, chosen)
+    docs = session.sql("SELECT 1 AS doc_id, 'a b' AS text")
+    assert score_texts(docs, train_ngram_model(docs), broadcast_limit=0).first().n_known == 3
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_the_filter_never_undercounts_and_rarely_overcounts():
     keys = np.random.default_rng(5).integers(2**64, size=100_000, dtype=np.uint64)
     scale, counts = Scale(1.5), 50_000 // np.arange(1, 100_001)

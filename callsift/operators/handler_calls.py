@@ -25,6 +25,10 @@ JSON_CONTENT = "application/json"
 _BODILESS = (204, 304)
 _ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False, separators=(",", ":"))
 
+# The text of the stacks that have failed so far, by the file, line and function of each frame.
+_STACK_TEXTS: dict[tuple, str] = {}
+_MAX_STACK_TEXTS = 256
+
 
 @dataclass(frozen=True)
 class Response:
@@ -163,11 +167,27 @@ def call_handler(handler: Callable[[Any], Response], call: Call, debug: bool) ->
         body = _encodable(response.body)
         return Reply(int(status_code), content_type, body, outcome, None, call._records)
     except (Exception, SystemExit) as failure:
-        cause, stack = _encodable(f"{FAILURE_PREFIX}{failure}"), _encodable(traceback.format_exc())
+        cause, stack = _encodable(f"{FAILURE_PREFIX}{failure}"), _encodable(_stack_of(failure))
         shown = ("text/plain", f"{cause}\n{stack}") if debug else (None, "")
         return Reply(500, *shown, "handler_error", cause, [*call._records, ("error", cause, stack)])
 
 
+def _stack_of(failure: BaseException) -> str:
+    """A failure's stack trace. Handlers fail in few places, so each is written out only once."""
+    if failure.__cause__ or failure.__context__ or isinstance(failure, BaseExceptionGroup):
+        return "".join(traceback.format_exception(failure))
+    frames = tuple(
+        (frame.f_code.co_filename, line, frame.f_code.co_name, None)
+        for frame, line in traceback.walk_tb(failure.__traceback__)
+    )
+    if frames not in _STACK_TEXTS:
+        if len(_STACK_TEXTS) >= _MAX_STACK_TEXTS:
+            _STACK_TEXTS.clear()
+        _STACK_TEXTS[frames] = "".join(traceback.format_list(frames))
+    ending = "".join(traceback.format_exception_only(failure))
+    return f"Traceback (most recent call last):\n{_STACK_TEXTS[frames]}{ending}"
+
+
 def _respond(handler: Callable[[Any], Response], call: Call) -> tuple[Response, str | None]:
     try:
         return handler(call), None

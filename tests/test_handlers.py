@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.bodies import decode_bodies, is_decoded
 from callsift.operators.envelopes import process_invocations
-from callsift.operators.handler_calls import Refusal, Response
+from callsift.operators.handler_calls import Call, Refusal, Response, call_handler
 from callsift.operators.handlers import apply_handler, apply_invocation_handler
 from callsift.operators.router import process_requests
 from callsift.operators.routes import Route
@@ -202,3 +202,18 @@ def test_other_shapes_are_refused_before_any_data_is_read(spark, tmp_path, handl
         answer_requests(spark, missing, missing, handler=handler)
     with pytest.raises(TypeError, match="neither handler"):
         apply_handler_with_context(spark, missing, handler)
+
+
+def test_every_failure_has_its_own_place_message_and_cause_in_the_stack():
+    def stack(number):
+        def fail(call):
+            if number < 2:
+                raise ValueError(f"small {number}")
+            raise KeyError(number) from (OSError("unreachable") if number == 3 else None)
+
+        return call_handler(fail, Call(), debug=False).handler_log[-1][2]
+
+    first, again, elsewhere, caused = map(stack, range(4))
+    assert "raise ValueError" in first and again == first.replace("small 0", "small 1")
+    assert "raise ValueError" not in elsewhere and elsewhere.endswith("KeyError: 2\n")
+    assert "OSError: unreachable" in caused and caused.endswith("KeyError: 3\n")

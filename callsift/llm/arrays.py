@@ -31,6 +31,13 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and then where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """For consecutive groups of these sizes: each member's place in its group, from 0."""
     bounds = bounds_of(sizes)
@@ -96,6 +103,19 @@ def in_chunks(
     release_memory()
 
 
+def in_pools(batches: Iterable[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``pool_bytes``, however small or large the batches are."""
+    pool, size = [], 0
+    for chunk in in_chunks(batches, min(pool_bytes, CHUNK_BYTES)):
+        pool.append(chunk)
+        size += chunk.nbytes
+        if size >= pool_bytes:
+            yield pa.Table.from_batches(pool)
+            pool, size = [], 0
+    if pool:
+        yield pa.Table.from_batches(pool)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would else keep it."""
     for pool in pa.default_memory_pool(), pa.system_memory_pool():

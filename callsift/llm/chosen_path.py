@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import as_lists, bounds_of, in_chunks
-from callsift.llm.corpus import DOC_KEY, in_few_files, keyed_texts, with_findings
+from callsift.llm.corpus import DOC_KEY, in_few_files, keep_winners, keyed_texts
 from callsift.llm.crowds import TILE_MEMBERS, is_similar, links_in_crowds
 from callsift.llm.shingles import sampled_tokens, shingle_sets
 from callsift.llm.words import text_bytes
@@ -84,21 +84,8 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     and text, any one stays. All rows with a null or empty text stay.
     """
     with scratch_tables(docs.sparkSession, "chosen-paths") as store:
-        fates = stored(
-            _classified(docs, settings, store)
-            .where(F.col("class_size") > 1)
-            .groupBy(*DOC_KEY, "is_first")
-            .count()
-            .where(~F.col("is_first") | (F.col("count") > 1))
-            .drop("count"),
-            "near-copies",
-        )
-    kept = with_findings(docs, fates.drop("is_first"), "left_anti").select("doc.*")
-    repeated = fates.where("is_first")
-    if repeated.isEmpty():
-        return kept
-    once = with_findings(docs, repeated, "left_semi").dropDuplicates(list(DOC_KEY))
-    return kept.union(once.select("doc.*"))
+        rivals = _classified(docs, settings, store).where(F.col("class_size") > 1)
+        return keep_winners(docs, rivals, F.col("is_first"))
 
 
 def _classified(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:

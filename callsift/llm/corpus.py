@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators.lookup import broadcast_if_small, join_on
+from callsift.sources.scratch import stored
 from callsift.sources.tables import read_table, table_path
 
 TABLES = {
@@ -89,3 +90,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
         F.struct("*").alias("doc"),
     )
     return join_on(wrapped, broadcast_if_small(findings), DOC_KEY, how)
+
+
+def keep_winners(docs: DataFrame, rivals: DataFrame, wins: Column) -> DataFrame:
+    """The documents that are no ``rivals``, by ``DOC_KEY``, and one row for each key that wins."""
+    fates = stored(
+        rivals.groupBy(*DOC_KEY)
+        .agg(F.max(wins).alias("wins"), F.count("*").alias("rows"))
+        .where(~F.col("wins") | (F.col("rows") > 1))
+        .drop("rows"),
+        "rivals",
+    )
+    kept = with_findings(docs, fates.drop("wins"), "left_anti").select("doc.*")
+    repeated = fates.where("wins")
+    if repeated.isEmpty():
+        return kept
+    once = with_findings(docs, repeated, "left_semi").dropDuplicates(list(DOC_KEY))
+    return kept.union(once.select("doc.*"))

@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.llm import neighbours, packing
+from callsift.functions.text import lower_hex
+from callsift.llm import neighbours, packing, source_divergence
 from callsift.llm.chosen_path import similarity_classes
 from callsift.llm.corpus import in_fold, load
 from callsift.llm.decontamination import find_contamination
+from callsift.llm.exact_copies import find_copies
 from callsift.llm.language_id import identify_languages, train_languages
 from callsift.llm.language_model import score_texts, train_ngram_model
 from callsift.llm.licenses import known_licenses, scan_licenses
+from callsift.llm.prefix_trie import build_trie, ending_digests, turn_steps
 from callsift.llm.repeated_spans import remove_repeated_spans
+from callsift.llm.term_counts import count_terms
 from callsift.llm.toxicity import score_toxicity, train_toxicity
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
@@ -108,6 +112,39 @@ def packed_conversations(
     return pieces.withColumnRenamed("example_id", "conv_id")
 
 
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the greatest id stays."""
+    copies = find_copies(load(spark, data_dir, "documents"))
+    return copies.withColumn("text_sha256", lower_hex(F.col("digest"))).drop("digest")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from each other's, and its 200 most distinctive terms."""
+    counts = source_divergence.with_totals(count_terms(load(spark, data_dir, "documents")))
+
+    def part(name: str, findings: DataFrame, item: str) -> DataFrame:
+        named = F.lit(name).alias("part"), F.col(item).alias("item")
+        return findings.select("lang", "source", *named, "value", "rank")
+
+    pairs = part("pair", source_divergence.pair_divergences(counts), "other")
+    return pairs.union(part("term", source_divergence.distinctive_terms(counts), "term"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with the words that sharing it saves."""
+    return prefix_report(turn_steps(load(spark, data_dir, "conversations")))
+
+
+def prefix_report(steps: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``turn_steps``, each with a digest of the ids that end there."""
+    trie = build_trie(steps)
+    return trie.nodes.join(ending_digests(trie.ends), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of documents, with their ``ids`` and a checksum of those."""
     pieces = packing.pack(packing.document_examples(docs), _tokenizer_file(tokenizer_dir), END_ID)

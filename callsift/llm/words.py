@@ -21,9 +21,10 @@ def _byte_class(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
-# What words are made of: all but ASCII white space, or else letters, digits and all non-ASCII.
+# What words are made of: all but ASCII white space, or letters and all non-ASCII, perhaps digits.
 NON_SPACE = _byte_class(rb"\S")
 ALPHANUMERIC = _byte_class(rb"[0-9A-Za-z\x80-\xff]")
+LETTERS = _byte_class(rb"[A-Za-z\x80-\xff]")
 
 
 class Words(NamedTuple):

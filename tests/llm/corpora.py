@@ -2,8 +2,13 @@
 
 import re
 
+import duckdb
 from pyspark.sql import functions as F
 
+from callsift.duckdb_sql import statement
+from callsift.llm.corpus import TABLES
+from tests.builders import bag
+
 SYLLABLES = "ba co di fu ga he ji ko lu ma ne pi ro su ta vé wo zü".split()
 
 # Names that the operators use for columns of their own.
@@ -44,3 +49,10 @@ def with_clashing_columns(df):
 def keeps_clashing_columns(df):
     kept = df.select(*[F.col(f"`{name}`") for name in CLASHING]).distinct().collect()
     return [list(row) for row in kept] == [CLASHING]
+
+
+def sql_rows(name, folder):
+    with duckdb.connect() as database:
+        for table in TABLES:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return bag(database.sql(statement(name)).fetchall())

@@ -1,38 +1,45 @@
 """The regexes of route rules: one dialect, and no path that can take an executor down.
 
 The dialect is RE2's. A regex must match the whole path, and a dot also matches a newline. Java's
-engine recurses for each repeat of a group and overflows its stack on a long path, so it gets only
-*plain* regexes, which repeat no group and mean the same in both. All others run in Arrow's RE2, in
-linear time. That choice depends on the regex alone, never on the path.
+engine recurses for each repeat of a group and backtracks over repeats that overlap, so a long path
+can overflow its stack or hold it for hours. It gets only *plain* regexes, which do neither and mean
+the same in both. All others run in Arrow's RE2. So every match takes linear time, and the choice of
+engine depends on the regex alone, never on the path.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators import backtracking
+
 # Anchors a rule's regex. The empty group at the end gives every pattern a group 1 to extract.
 WHOLE_PATH = r"(?s)\A(?:%s)()\z"
-
-# Characters, dots, simple escapes and classes, perhaps repeated; groups, perhaps optional; bars.
-_ESCAPE = r"\\[dw!-/:-@\[-`{-~]"
-_ATOM = rf"[^\\\[\](){{}}|*+?^$]|{_ESCAPE}|\[\^?+(?:[^\\\[\]&]|{_ESCAPE})++\]"
-_PLAIN = rf"(?:(?:{_ATOM})[*+?]?+|\((?:\?:)?+|\)\??+|\|)*+"
+# Up to so many distinct regexes of a table are examined while planning, and more by the executors.
+MAX_EXAMINED_IN_PLAN = 1000
 
 
 def is_plain(regex: str) -> bool:
     """Whether a regex may run in the JVM."""
-    return re.fullmatch(_PLAIN, regex) is not None
+    return is_valid(regex) and backtracking.is_linear(regex)
+
+
+def is_plain_column(rules: DataFrame, regex: Column) -> Column:
+    """``is_plain`` for the regexes of a table."""
 
+    def examine(regexes: pa.Array) -> pa.Array:
+        known = regexes.dictionary_encode()
+        return pa.array(map(is_plain, known.dictionary.to_pylist()), pa.bool_()).take(known.indices)
 
-def is_plain_column(regex: Column) -> Column:
-    """``is_plain`` for a column of regexes."""
-    return regex.rlike(rf"\A{_PLAIN}\z")
+    doubtful = F.when(~regex.rlike(backtracking.WITHOUT_CHOICE), regex).otherwise("")
+    found = rules.select(doubtful).distinct().limit(MAX_EXAMINED_IN_PLAN + 1).collect()
+    if len(found) > MAX_EXAMINED_IN_PLAN:
+        return F.arrow_udf(examine, "boolean")(doubtful)
+    return ~regex.isin([text for (text,) in found if not is_plain(text)])
 
 
 def is_valid(regex: str) -> bool:

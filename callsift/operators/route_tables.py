@@ -55,7 +55,7 @@ def _usable(rules: DataFrame) -> DataFrame:
         return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text).isNotNull()
 
     regex = F.make_valid_utf8("path_regex")
-    is_plain = path_patterns.is_plain_column(regex)
+    is_plain = path_patterns.is_plain_column(rules, regex)
     pattern = F.format_string(path_patterns.WHOLE_PATH, regex)
     has_outer_alternative = F.regexp_replace(regex, _PLAIN_GROUP, "").contains("|")
     prefix = F.when(has_outer_alternative, "").otherwise(F.regexp_extract(regex, _LITERAL_START, 0))

@@ -6,6 +6,9 @@ bodies are written by callers, so here a value of the wrong type reads as null i
 Accessors take the object keys that lead to the value, because lifting a nested variant out first
 would encode it anew. ``schema_of_variant`` is only ever given scalars: on a deeply nested value it
 overflows the stack, which takes the whole executor down.
+
+A variant holds stand-ins for the longest keys and strings; see ``json_limits``. Give a
+``JsonField`` the text that was parsed, and it reads their true values.
 """
 
 from __future__ import annotations
@@ -17,75 +20,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string literal. Possessive repeats keep the regex engine's stack flat on long strings.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
-_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
-_VALID_STRING = r'"((?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
-_VALID_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?+(?:[eE]([+-]?)(?=[0-9])0*+([0-9]*+))?+\z"
-
-# The longest number, key and string that Spark's parser takes.
-_MAX_NUMBER, _MAX_KEY, _MAX_STRING = 1000, 50_000, 20_000_000
-# No double is rounded differently by digits beyond so many, as long as one that is not 0 remains.
-_SIGNIFICANT_DIGITS = 800
-
-
-def parsable(text: Column) -> Column:
-    """The same JSON, valid or not, without what Spark's parser refuses or gets wrong.
-
-    A number that is too long for it is written more briefly, as the same double. A key that is too
-    long gives way to its SHA-256, and a string to ``null``. A lone escaped surrogate, which it
-    would read as ``?``, becomes U+FFFD.
-    """
-    number, half_key = "[0-9-][0-9eE.+-]", _MAX_KEY // 2
-    # Runs of tokens that are surely short enough, and between them the other tokens one by one.
-    short = (
-        rf'(?:[^"0-9-]++|"(?:[^"\\]|\\.){{0,{half_key}}}+"'
-        rf"|{number}{{0,{_MAX_NUMBER - 1}}}+(?![0-9eE.+-]))++"
-    )
-    piece = rf"(?s){short}|{_STRING}(?:\s*+:)?|{number}*+|.++"
-    pieces = F.regexp_extract_all(text, F.lit(piece), 0)
-    has_long_token = (F.octet_length(text) > _MAX_NUMBER) & ~text.rlike(rf"(?s)\A{short}\z")
-    shortened = F.array_join(F.transform(pieces, _within_limits), "")
-
-    def with_whole_characters(escaped: Column) -> Column:
-        lone = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
-        return F.regexp_replace(escaped, lone, "$1\ufffd")
-
-    return (
-        F.when(has_long_token, with_whole_characters(shortened))
-        .when(text.contains("\\u"), with_whole_characters(text))
-        .otherwise(text)
-    )
-
-
-def _within_limits(piece: Column) -> Column:
-    def is_string_over(limit: int, ending: str) -> Column:
-        inner = F.regexp_extract(piece, rf"\A{_VALID_STRING}{ending}\z", 1)
-        units = F.encode(F.regexp_replace(inner, r"\\(?:u....|.)", "x"), "UTF-16BE")
-        return (F.octet_length(piece) > limit) & (F.octet_length(units) > 2 * limit)
-
-    hashed_key = F.format_string('"%s":', F.sha2(F.regexp_extract(piece, _VALID_STRING, 1), 256))
-    return (
-        F.when(F.octet_length(piece) <= _MAX_NUMBER, piece)
-        .when(piece.rlike(_VALID_NUMBER), _brief_number(piece))
-        .when(is_string_over(_MAX_KEY, r"[ \t\r\n]*+:"), hashed_key)
-        .when(is_string_over(_MAX_STRING, ""), " null ")
-        .otherwise(piece)
-    )
-
-
-def _brief_number(number: Column) -> Column:
-    sign, whole, fraction, exponent_sign, exponent = (
-        F.regexp_extract(number, _VALID_NUMBER, group) for group in range(1, 6)
-    )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    beyond = F.substr(digits, F.lit(_SIGNIFICANT_DIGITS + 1)).rlike("[1-9]").cast("int")
-    # An exponent of twelve digits already outweighs the digits of the longest text.
-    given = F.concat(exponent_sign, F.lit("0"), F.left(exponent, F.lit(12))).try_cast("bigint")
-    power = given + F.length(digits) - F.length(fraction)
-    kept = F.left(digits, F.lit(_SIGNIFICANT_DIGITS))
-    return F.format_string("%s0.%s%se%s", sign, kept, beyond, power)
+from callsift.functions import json_limits
+from callsift.functions.json_limits import STRING
 
 
 def parse_strictly(text: Column) -> Column:
@@ -109,7 +45,7 @@ def parse_strictly(text: Column) -> Column:
 def read_as(sql_type: str, value: Column, *keys: str) -> Column:
     """Spark's own lenient cast of the value under ``keys``; null if absent or impossible."""
     steps = []
-    for key in keys:
+    for key in map(json_limits.parsed_key, keys):
         if '"' in key and "'" in key:
             raise ValueError(f"a key cannot hold both kinds of quotation mark: {key!r}")
         steps.append(f"['{key}']" if '"' in key else f'["{key}"]')
@@ -168,12 +104,12 @@ def type_name(value: Column, *keys: str) -> Column:
     return _type_name(read_as("binary", value, *keys), read_as("string", value, *keys))
 
 
-def member_types(value: Column) -> Column:
-    """An object's members as an array of their ``name`` and their ``type_name``."""
+def member_types(value: Column, text: Column | None = None) -> Column:
+    """The members of an object, parsed from ``text``, as an array of ``name`` and ``type_name``."""
 
     def typed(strict: Column, lenient: Column) -> Column:
-        kind = _type_name(strict["value"], lenient)
-        return F.struct(strict["key"].alias("name"), kind.alias("type_name"))
+        name = strict["key"] if text is None else json_limits.restored_key(strict["key"], text)
+        return F.struct(name.alias("name"), _type_name(strict["value"], lenient).alias("type_name"))
 
     strings, texts = read_as("map<string,binary>", value), read_as("map<string,string>", value)
     return F.zip_with(F.map_entries(strings), F.map_values(texts), typed)
@@ -198,6 +134,11 @@ _READERS = {
     "array<string>": as_strings,
     "json": as_json,
 }
+_RESTORERS = {
+    "string": json_limits.restored_string,
+    "array<string>": json_limits.restored_strings,
+    "json": json_limits.restored_json,
+}
 
 
 @dataclass(frozen=True)
@@ -216,15 +157,18 @@ class JsonField:
         if self.type not in _READERS:
             raise ValueError(f"unknown field type {self.type!r}; choose from {sorted(_READERS)}")
 
-    def read(self, value: Column) -> Column:
-        """This field of ``value``; null if it is absent or has another type."""
+    def read(self, value: Column, text: Column | None = None) -> Column:
+        """This field of a ``value`` parsed from ``text``; null if absent or of another type."""
         keys = self.path.split(".") if isinstance(self.path, str) else self.path
-        return _READERS[self.type](value, *keys)
+        found = _READERS[self.type](value, *keys)
+        if text is None or self.type not in _RESTORERS:
+            return found
+        return _RESTORERS[self.type](found, text)
 
 
 def compact(text: Column) -> Column:
     """Valid JSON text without white space between tokens; numbers and escapes stay as sent."""
-    stripped = F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{_STRING})*+)[ \t\r\n]*+', "$1")
+    stripped = F.regexp_replace(text, rf'\G((?:[^" \t\r\n]++|{STRING})*+)[ \t\r\n]*+', "$1")
     has_white_space = reduce(or_, [text.contains(blank) for blank in " \t\r\n"])
     return F.when(has_white_space, stripped).otherwise(text)
 
@@ -234,6 +178,6 @@ def skeleton(text: Column) -> Column:
 
     Keys, nesting and types stay, so documents of one shape share one skeleton.
     """
-    no_strings = F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', '$1""')
-    number_after_other_tokens = rf'\G(?<kept>(?:[^"0-9-]++|{_STRING})*+)[0-9-][0-9eE.+-]*+'
+    no_strings = F.regexp_replace(text, rf'\G((?:[^"]++|{STRING}\s*+:)*+){STRING}', '$1""')
+    number_after_other_tokens = rf'\G(?<kept>(?:[^"0-9-]++|{STRING})*+)[0-9-][0-9eE.+-]*+'
     return F.regexp_replace(no_strings, number_after_other_tokens, "${kept}0")

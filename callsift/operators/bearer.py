@@ -78,14 +78,14 @@ def _payload_check() -> Steps:
 
 def extract_claims(validated: DataFrame, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add one typed column per chosen claim to the output of ``validate_bearer``."""
-    claims = F.col("claims")
-    return validated.withColumns({name: field.read(claims) for name, field in fields.items()})
+    claims = F.col("claims"), F.col("claims_json")
+    return validated.withColumns({name: field.read(*claims) for name, field in fields.items()})
 
 
 @cache
 def claim(path: str, type: str = "string") -> Column:
     """One claim of a validated request; null if it is absent or has another type."""
-    return JsonField(path, type).read(F.col("claims"))
+    return JsonField(path, type).read(F.col("claims"), F.col("claims_json"))
 
 
 def subject() -> Column:

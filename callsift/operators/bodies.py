@@ -23,8 +23,9 @@ def decode_bodies(calls: DataFrame, fields: Mapping[str, JsonField] | None = Non
     """Parse each ``body`` as one JSON object or ``null``, and keep every row.
 
     A decoded row gets ``payload`` (variant), ``payload_json`` (its text as sent) and one typed
-    column per chosen field. A rejected row gets nulls there, and says why in ``client_error`` and
-    ``error_detail``. A ``body_read_error``, even an empty one, rejects the row unread.
+    column per chosen field, whose keys and strings may have any length. A rejected row gets nulls
+    there, and says why in ``client_error`` and ``error_detail``. A ``body_read_error``, even an
+    empty one, rejects the row unread.
     """
     body = F.col("body")
     readable = F.col("body_read_error").isNull() & (byte_length(body) > 0)
@@ -50,7 +51,7 @@ def _label_steps(fields: tuple[tuple[str, JsonField], ...]) -> Steps:
             "client_error": message,
             "payload": F.when(is_decoded(), payload),
             "payload_json": F.when(is_decoded(), text),
-            **{name: field.read(payload) for name, field in fields},
+            **{name: field.read(payload, text) for name, field in fields},
         },
     ]
 

@@ -103,7 +103,7 @@ def _record_steps() -> Steps:
     is_record = F.col("level").isNotNull() & message.isNotNull()
     is_error = message.rlike(_ERROR_MESSAGE)
     return [
-        {name: JsonField(name).read(F.col("record")) for name in fields},
+        {name: JsonField(name).read(F.col("record"), F.col("line")) for name in fields},
         {name: F.when(is_record, F.col(name)) for name in fields},
         {
             "client_error": F.when(is_error, F.regexp_extract(message, _ERROR_MESSAGE, 1)),

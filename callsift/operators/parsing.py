@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions import tokens
-from callsift.functions.json_values import parsable, parse_strictly
+from callsift.functions.json_limits import parsable
+from callsift.functions.json_values import parse_strictly
 from callsift.functions.text import utf8_text
 from callsift.operators.columns import Steps, computed_once, with_steps
 

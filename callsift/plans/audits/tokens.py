@@ -155,7 +155,7 @@ def claim_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         validate_bearer(load(spark, data_dir, "requests")).where(claims.isNotNull()),
         "ts",
         fingerprint(F.col("token")).alias("token"),
-        computed_once(json_values.member_types(claims)).alias("types"),
+        computed_once(json_values.member_types(claims, F.col("claims_json"))).alias("types"),
     )
     # A token has one set of claims, so counting per token first needs no distinct count later.
     per_token = requests.groupBy("token", "types").agg(

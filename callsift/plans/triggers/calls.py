@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions import json_values
+from callsift.functions.json_limits import whole_characters
 from callsift.functions.text import byte_length, fingerprint
 from callsift.functions.times import day_of
 from callsift.operators.bodies import decode_bodies, is_decoded
@@ -57,7 +58,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("calls"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
     return (
-        shapes.select("*", F.inline(fields_of(json_values.parsable(F.col("skeleton")))))
+        shapes.select("*", F.inline(fields_of(whole_characters(F.col("skeleton")))))
         .groupBy("function_name", "json_path", "json_type")
         .agg(
             F.sum("calls").alias("invocations"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions import json_values as js
 from callsift.functions.headers import with_lower_case_names
+from callsift.functions.json_limits import restored_string
 from callsift.operators.columns import Steps, computed_once, with_steps
 from callsift.operators.lookup import broadcast_if_small
 from callsift.operators.parsing import with_json
@@ -66,7 +67,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``missing_field`` or ``bad_value``, and the request's columns are null. Spark's JSON reader is
     no help here: it converts between types and accepts text after the object.
     """
-    return with_steps(with_json(lines, "line", "line"), _request_steps()).drop("line")
+    parsed = with_json(lines, "line", "parsed_line")
+    return with_steps(parsed, _request_steps()).drop("line", "parsed_line")
 
 
 @cache
@@ -74,15 +76,15 @@ def _request_steps() -> Steps:
     readers = {
         "request_id": js.as_integer,
         "ts": _as_time,
-        "function_name": js.as_string,
-        "peer_ip": js.as_string,
-        "method": js.as_string,
-        "path": js.as_string,
+        "function_name": _as_text,
+        "peer_ip": _as_text,
+        "method": _as_text,
+        "path": _as_text,
         "headers": _as_headers,
         "body": _as_bytes,
-        "body_read_error": js.as_string,
+        "body_read_error": _as_text,
     }
-    document = F.col("line")
+    document = F.col("parsed_line")
 
     def is_missing(name: str) -> Column:
         return F.when(F.col(name).isNull(), ~js.is_present(document, name))
@@ -122,20 +124,28 @@ def with_verdict(checked: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(document: Column, name: str) -> Column:
+    return restored_string(js.as_string(document, name), F.col("line"))
+
+
 def _as_time(document: Column, name: str) -> Column:
     return F.regexp_substr(js.as_string(document, name), F.lit(_TIME)).try_cast("timestamp_ntz")
 
 
 def _as_bytes(document: Column, name: str) -> Column:
-    text = js.as_string(document, name)
+    text = _as_text(document, name)
     padded = text.rlike(_BASE64) & (F.octet_length(text) % 4 == 0)
     return F.unbase64(F.when(padded, text))
 
 
 def _as_headers(document: Column, name: str) -> Column:
+    def whole(entry: Column) -> Column:
+        parts = (restored_string(entry[key], F.col("line")).alias(key) for key in ("name", "value"))
+        return F.struct(*parts)
+
     # Read as text, any name or value converts; read as bytes, only strings do. Anything but an
     # object becomes a null entry.
     lenient = js.read_as(schemas.HEADERS, document, name)
     strict = js.read_as("array<struct<name:binary,value:binary>>", document, name)
     well_typed = F.array_compact(strict).cast(schemas.HEADERS) == lenient
-    return F.when(well_typed, with_lower_case_names(lenient))
+    return F.when(well_typed, with_lower_case_names(F.transform(lenient, whole)))

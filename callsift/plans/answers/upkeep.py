@@ -118,7 +118,9 @@ def erase(subjects: DataFrame, archive: str, ticket: str) -> dict[str, int]:
     ``user_id`` is one, or its body holds one between double quotes, even if it cannot be decoded.
 
     The counts are also written to ``receipts/<ticket>.json``, and ``done`` is set there at the end.
-    Use a new ticket for each list, and the same one to finish a run that stopped.
+    Use a new ticket for each list, and the same one to finish a run that stopped. If another writer
+    has left files in a table's folder, they may hold the same rows: then the run fails with their
+    paths and is not ``done``, until their owner has deleted them.
     """
     spark, receipts = subjects.sparkSession, Folder(subjects.sparkSession, f"{archive}/receipts")
     tables = {name: archive_table(spark, archive, name) for name in _ARCHIVE}
@@ -140,6 +142,8 @@ def erase(subjects: DataFrame, archive: str, ticket: str) -> dict[str, int]:
         for name, table in tables.items():
             days = partitions_of(going[name], "day")
             table.merge(lambda _: days, lambda rows: matched(name, rows, "anti"))
+    if strays := [path for table in tables.values() for path in table.strays()]:
+        raise FileExistsError(f"erased rows may remain in {', '.join(strays)}")
     receipts.write_note(f"{ticket}.json", {**receipt, "done": True})
     return receipt["erased"]
 

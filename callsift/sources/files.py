@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import json
+import posixpath
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# How long replaced files stay for readers that began before, unless the caller says otherwise.
+RETENTION = timedelta(days=1)
+
+# The files and whole folders that this process has made. It removes nothing else.
+_made: set[str] = set()
+
+
+def marker_of(path: str) -> str:
+    """The file beside a table that says that this library wrote it."""
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, f".{name}.callsift")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system; all names are relative to it."""
@@ -43,6 +57,7 @@ class Folder:
     def touch(self, name: str) -> None:
         """Make an empty file."""
         self._system.create(self._path(name)).close()
+        self.note_made(name)
 
     def write_note(self, name: str, content: dict[str, Any]) -> None:
         """Write a small JSON object, in place of an earlier one."""
@@ -64,6 +79,48 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, target: str) -> None:
+        """Give a file a new name, which nothing else may have."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.has(target) or not self._system.rename(self._path(name), self._path(target)):
+            raise OSError(f"cannot move {self._address(name)} to {target}")
+
+    def note_made(self, name: str = ".") -> None:
+        """Remember that this process has just made a file, or a folder with all that is in it."""
+        _made.add(self._address(name))
+
+    def was_made_here(self, name: str) -> bool:
+        """Whether this process made a file or folder."""
+        return self._made_around(name) is not None
+
     def remove(self, name: str) -> None:
-        """Remove a subfolder and all that is in it."""
+        """Remove a file or folder that this process made."""
+        if not self.was_made_here(name):
+            raise PermissionError(f"{self._address(name)} was not made by this process")
         self._system.delete(self._path(name), True)
+        _made.discard(self._address(name))
+
+    def remove_data_file(self, name: str) -> None:
+        """``remove`` a file, and the folders that were made for it once they hold no data."""
+        self.remove(name)
+        while (made := self._made_around(name)) and not self.has_data(made):
+            self.remove(made)
+            if self.was_made_here(marker := marker_of(made)):
+                self.remove(marker)
+
+    def has_data(self, name: str) -> bool:
+        """Whether a Parquet file lies anywhere under a subfolder."""
+        files = self._system.listFiles(self._path(name), True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
+    def _address(self, name: str) -> str:
+        return self._system.makeQualified(self._path(name)).toString()
+
+    def _made_around(self, name: str) -> str | None:
+        address = self._address(name)
+        while address and address not in _made:
+            address = address.rpartition("/")[0]
+        return address or None

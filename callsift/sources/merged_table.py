@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.sources.files import Folder
-from callsift.sources.tables import claimed, read_table
+from callsift.sources.tables import claimed, read_table, together
 
 _STAGED, _PENDING = "_merge/rows", "_merge/pending"
 
@@ -23,12 +24,14 @@ def partitions_of(df: DataFrame, partition: Column | str) -> set[date | int]:
 class MergedTable:
     """A plain Parquet table, split by a date or integer column, that one writer merges into.
 
-    A merge reads and rewrites only the partitions it names. Their new content is first staged
-    whole, and then published by dynamic partition overwrite. If a run stops while staging, the
-    table is untouched. From then on ``read`` takes those partitions from the staged rows, and if
-    the run stops, the next writer finishes publishing first.
+    Every write first stages its rows whole; if a run stops meanwhile, the table is untouched. From
+    then on ``read`` shows them, and if the run stops, the next writer finishes publishing first.
+    Added files are moved into their partitions, and a merged partition is overwritten by itself.
 
-    That writes rows twice; for frequent small loads see ``FoldedTable``.
+    So even a killed run leaves rows in two places only: in the staging folder, which the next write
+    replaces, and in a partition that the next write publishes again.
+
+    A merge writes rows twice; for frequent small loads see ``FoldedTable``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
@@ -37,28 +40,40 @@ class MergedTable:
         self._folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """The table after all merges that were staged whole; empty before the first."""
+        """The table after all writes that were staged whole; empty before the first."""
         self._folder.create()
-        table = read_table(self._spark, self._path, self._schema)
-        if pending := self._pending():
-            is_pending = F.col(self._partition).cast("string").isin(pending)
-            return table.where(~is_pending).unionByName(self._staged())
-        return table
+        replaced = self._pending()
+        if replaced is None:
+            return read_table(self._spark, self._path, self._schema)
+        staged = read_table(self._spark, f"{self._path}/{_STAGED}", self._schema)
+        is_replaced = F.col(self._partition).cast("string").isin(replaced)
+        return staged.union(read_table(self._spark, self._path, self._schema).where(~is_replaced))
 
     def files(self) -> dict[str, tuple[int, int]]:
         """For each partition's value, as text: the number of its files and their bytes."""
-        prefix = f"{self._partition}="
+        prefix, inside = f"{self._partition}=", self._folder.list
         return {
-            name.removeprefix(prefix): (len(self._folder.list(name)), self._folder.size(name))
-            for name in self._folder.list(".")
+            name.removeprefix(prefix): (
+                sum(file.endswith(".parquet") for file in inside(name)),
+                self._folder.size(name),
+            )
+            for name in inside(".")
             if name.startswith(prefix)
         }
 
+    def strays(self) -> list[str]:
+        """The folders in which files lie that are not the table's, and so are never rewritten."""
+        partitions = [f"{self._partition}={value}" for value in self.files()]
+        beside = set(self._folder.list(".")) - set(partitions)
+        within = filter(self._folder.has, (f"{name}/_temporary" for name in partitions))
+        found = filter(self._folder.has_data, [*beside, *within])
+        return sorted(f"{self._path}/{name}" for name in found)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows, without rewriting any."""
+        """Add rows, all or none, without rewriting any."""
         self._begin()
-        writer = self._sized(rows).write.mode("append")
-        writer.partitionBy(self._partition).parquet(self._path)
+        self._stage(rows)
+        self._commit(replaced=[])
 
     def merge(
         self,
@@ -69,42 +84,54 @@ class MergedTable:
         self._begin()
         table = self.read()
         partitions = list(touched(table))
-        if not partitions:
+        if not partitions and not self._folder.has(_STAGED):
             return
 
-        rows = self._sized(rewrite(table.where(F.col(self._partition).isin(partitions))))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._partition).parquet(f"{self._path}/{_STAGED}")
+        self._stage(rewrite(table.where(F.col(self._partition).isin(partitions))))
         if outside := self._staged_partitions() - set(map(str, partitions)):
             raise ValueError(f"rows fall outside the touched partitions: {outside}")
-        self._folder.write_note(_PENDING, {"partitions": list(map(str, partitions))})
-        self._publish()
-        self._folder.remove(_STAGED)
+        self._commit(replaced=list(map(str, partitions)))
 
     def _begin(self) -> None:
         claimed(self._spark, self._path)
-        if self._pending():
+        if self._pending() is not None:
             self._publish()
 
-    def _sized(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._schema.names).hint("rebalance", self._partition)
-
-    def _pending(self) -> list[str]:
-        return (self._folder.read_note(_PENDING) or {}).get("partitions", [])
-
-    def _staged(self) -> DataFrame:
-        return read_table(self._spark, f"{self._path}/{_STAGED}", self._schema)
+    def _pending(self) -> list[str] | None:
+        """The partitions that the staged rows replace; none unless those wait to be published."""
+        note = self._folder.read_note(_PENDING) or {}
+        return [] if note.get("adding") else note.get("partitions") or None
 
     def _staged_partitions(self) -> set[str]:
         return {name.partition("=")[2] for name in self._folder.list(_STAGED) if "=" in name}
 
+    def _stage(self, rows: DataFrame) -> None:
+        sized = rows.select(self._schema.names).hint("rebalance", self._partition)
+        writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self._partition).parquet(f"{self._path}/{_STAGED}")
+        self._folder.note_made(_STAGED)
+
+    def _commit(self, replaced: list[str]) -> None:
+        self._folder.write_note(_PENDING, {"partitions": replaced, "adding": not replaced})
+        self._publish()
+        self._folder.remove(_STAGED)
+
     def _publish(self) -> None:
-        rows = self._staged()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(self._path)
-        # Dynamic overwrite leaves alone a partition for which it gets no rows.
-        nothing = rows.drop(self._partition).where(F.lit(False))
-        for value in set(self._pending()) - self._staged_partitions():
-            if self._folder.has(name := f"{self._partition}={value}"):
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
+        replaced = [f"{self._partition}={value}" for value in self._pending()]
+        together(self._spark, *[partial(self._overwrite, name) for name in replaced])
+        for value in () if replaced else self._staged_partitions():
+            name = f"{self._partition}={value}"
+            for file in self._folder.list(f"{_STAGED}/{name}"):
+                # Where a move is a copy and a deletion, a stop may fall between the two.
+                if not self._folder.has(f"{name}/{file}"):
+                    self._folder.move(f"{_STAGED}/{name}/{file}", f"{name}/{file}")
         self._folder.write_note(_PENDING, {"partitions": []})
+
+    def _overwrite(self, name: str) -> None:
+        """Spark's dynamic overwrite would stage in a folder of its own, which a kill orphans."""
+        staged = [f"{self._path}/{_STAGED}/{name}"] * self._folder.has(f"{_STAGED}/{name}")
+        if staged or self._folder.has(name):
+            columns = StructType([field for field in self._schema if field.name != self._partition])
+            rows = self._spark.read.schema(columns).parquet(*staged)
+            files = max(len(rows.inputFiles()), 1)
+            rows.coalesce(files).write.mode("overwrite").parquet(f"{self._path}/{name}")

@@ -46,12 +46,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new folder under the shared one, and remove it again when the block ends."""
     path = new_folder(spark, label)
-    Folder(spark, path).create()
+    folder = Folder(spark, path)
+    folder.create()
+    folder.note_made()
     try:
         yield path
     finally:
-        parent, _, name = path.rpartition("/")
-        Folder(spark, parent).remove(name)
+        folder.remove(".")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from callsift.functions.headers import with_lower_case_names
 from callsift.functions.times import time_literal
 from callsift.sources import schemas
-from callsift.sources.files import Folder
+from callsift.sources.files import Folder, marker_of
 
 T = TypeVar("T")
 
+ACTIONS_AT_ONCE = 16
+
 # Options under which a format loses nothing; Spark's JSON default stops at milliseconds.
 FORMATS = {
     "parquet": {},
@@ -85,13 +87,14 @@ def write_table(
     if split_by:
         writer = writer.partitionBy(*split_by)
     writer.options(**format_options(format)).format(format).save(claimed(df.sparkSession, path))
+    Folder(df.sparkSession, path).note_made()
     return read_table(df.sparkSession, path, df.schema, format)
 
 
 def claimed(spark: SparkSession, path: str) -> str:
     """``path``, marked as ours to replace. A mistaken output folder must not destroy data."""
     parent, name = posixpath.split(path.rstrip("/"))
-    folder, marker = Folder(spark, parent or "."), f".{name}.callsift"
+    folder, marker = Folder(spark, parent or "."), marker_of(name)
     if not folder.has(marker):
         if folder.list(name):
             raise FileExistsError(f"{path} holds data that callsift did not write")
@@ -101,6 +104,6 @@ def claimed(spark: SparkSession, path: str) -> str:
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

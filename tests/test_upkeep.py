@@ -1,6 +1,8 @@
 """Expiry and erasure, also when they are stopped. Users and tokens are made up for the test."""
 
 import json
+import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,3 +76,73 @@ def test_an_erasure_takes_exactly_the_listed_users(spark, frame, tmp_path, monke
     assert ids_in_files(tmp_path / "invocations", "invocation_id") == [4, 5, 6]
     assert set((tmp_path / "requests" / "day=2025-03-10").iterdir()) == untouched
     assert set(upkeep.erase(subjects, archive, "T2").values()) == {0}
+
+
+def copy_in_mid_write(spark, monkeypatch, archive, copy, folder):
+    """Copy the archive as a killed job would leave it, during the first write to a folder.
+
+    That write gets one more task, which waits for the others' files and so holds up the commit.
+    """
+
+    def wait_and_copy(batches):
+        deadline = time.monotonic() + 60
+        while not any(archive.glob("**/_temporary/**/*.parquet")):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        time.sleep(0.5)
+        shutil.copytree(archive, copy)
+        yield from ()
+
+    def held_up(writer, path, **options):
+        if path == str(archive / folder) and not copy.exists():
+            rows, by = writer._df, ["day"] * ("day" in writer._df.columns)
+            waiting = spark.range(0, 1, 1, 1).mapInArrow(wait_and_copy, rows.schema)
+            writer = rows.union(waiting).write.mode("overwrite").partitionBy(*by)
+        write(writer, path, **options)
+
+    write = type(spark.range(0).write).parquet
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", held_up)
+
+
+def calls_of(frame, *users):
+    rows = [b.request(n, authorization=b.bearer({"sub": user})) for n, user in users]
+    return frame("requests", rows)
+
+
+def erase_user(spark, archive, user):
+    return upkeep.erase(spark.sql("SELECT ? AS subject", [user]), str(archive), user.upper())
+
+
+@pytest.mark.parametrize("during", ["archiving", "staging", "publishing"])
+def test_a_kill_inside_a_write_leaves_no_erased_row(spark, frame, tmp_path, monkeypatch, during):
+    archive, killed = tmp_path / "archive", tmp_path / "killed"
+    calls = calls_of(frame, (1, "ann"), (2, "bob"), (3, "cy"))
+    upkeep.archive_calls(calls, str(archive), "requests")
+    folder = f"day={b.MIDNIGHT.date()}" if during == "publishing" else "_merge/rows"
+    copy_in_mid_write(spark, monkeypatch, archive, killed, f"requests/{folder}")
+    if during == "archiving":
+        upkeep.archive_calls(calls_of(frame, (4, "dee")), str(archive), "requests")
+    else:
+        erase_user(spark, archive, "ann")
+    assert any(killed.glob("**/_temporary/**/*.parquet"))
+
+    if during == "archiving":
+        erase_user(spark, killed, "dee")
+        assert ids_in_files(killed, "request_id") == [1, 2, 3]
+    assert erase_user(spark, killed, "ann")["requests"] == 1
+    assert 1 not in ids_in_files(killed, "request_id")
+    erase_user(spark, killed, "bob")
+    assert ids_in_files(killed, "request_id") == [3]
+
+
+def test_an_erasure_is_not_done_while_others_files_lie_in_a_table(spark, frame, tmp_path):
+    upkeep.archive_calls(calls_of(frame, (1, "ann"), (2, "bob")), str(tmp_path), "requests")
+    (day,), stray = (tmp_path / "requests").glob("day=*"), tmp_path / "requests/.spark-staging-1"
+    shutil.copytree(day, stray / day.name)
+    with pytest.raises(FileExistsError, match=stray.name):
+        erase_user(spark, tmp_path, "ann")
+    assert not json.loads((tmp_path / "receipts/ANN.json").read_text())["done"]
+
+    shutil.rmtree(stray)
+    assert erase_user(spark, tmp_path, "ann")["requests"] == 1
+    assert json.loads((tmp_path / "receipts/ANN.json").read_text())["done"]

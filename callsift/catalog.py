@@ -6,7 +6,7 @@ from callsift.plans.logs import crashes, hygiene, lines, service
 from callsift.plans.models import abuse, forecast, route_suggestions, segments, templates
 from callsift.plans.traffic import callers, hourly, routing, volume
 from callsift.plans.triggers import calls, cascades, objects
-from callsift.streaming import alerts, answers, counts, preflights, sessions, upserts
+from callsift.streaming import alerts, answers, compaction, counts, preflights, sessions, upserts
 
 QUERIES = {
     query.__name__: query
@@ -95,6 +95,7 @@ QUERIES = {
         sessions.stream_subject_sessions,
         preflights.stream_preflight_followups,
         upserts.stream_object_upserts,
+        compaction.compact_stream_outputs,
     )
 }
 

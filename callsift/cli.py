@@ -20,7 +20,9 @@ from callsift.plans.models import abuse
 from callsift.plans.triggers import objects
 from callsift.session import get_session
 from callsift.sources import schemas
+from callsift.sources.files import RETENTION
 from callsift.sources.tables import FORMATS, load, read_table, write_table
+from callsift.streaming import sinks
 from callsift.streaming.runtime import StreamSettings
 
 # The options of the answering jobs that name a table of settings, and the other ones.
@@ -110,6 +112,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         args.progress,
         interval=args.interval,
         batch_bytes=args.batch_bytes,
+        retention=args.retention,
+        file_bytes=args.file_bytes,
     )
     start, options = STREAMS[args.job], _options(spark, args)
     if unknown := options.keys() - inspect.signature(start).parameters.keys():
@@ -117,6 +121,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start(spark, settings, **options).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Combine the small files of a stream's responses or log, and list those that can go."""
+    for path in sinks.compact(spark, args.output, args.table, args.file_bytes, args.retention):
+        print(path)
+
+
 def _options(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     """The answering options that were given, as keyword arguments."""
     given = {name: value for name, value in vars(args).items() if value is not None}
@@ -144,6 +154,13 @@ def _add_answer_options(sub: ArgumentParser, *, routed: bool, direct: bool) -> N
         sub.add_argument("--log-errors", **switch, help="also log rejected direct calls")
 
 
+def _add_upkeep_options(sub: ArgumentParser, file_bytes: int | None) -> None:
+    sub.add_argument("--file-bytes", type=int, default=file_bytes, help="combine smaller files")
+    sub.add_argument(
+        "--retention", type=_seconds, default=RETENTION, help="seconds that replaced files stay"
+    )
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -181,6 +198,7 @@ def _parser() -> ArgumentParser:
     command(archive, "data", "archive", formats=False)
     command(expire, "archive", "cutoff", formats=False)
     command(erase, "archive", "subjects", "ticket", formats=False)
+    _add_upkeep_options(command(compact, "output", "table", formats=False), sinks.FILE_BYTES)
     command(score_peers, "source", "model", "output")
 
     sub = command(search_logs, "text", "data", "output")
@@ -192,6 +210,7 @@ def _parser() -> ArgumentParser:
     sub = command(stream, "job", "source", "output", "progress", formats=False)
     sub.add_argument("--interval", type=_seconds, help="seconds between batches; keeps it running")
     sub.add_argument("--batch-bytes", type=int)
+    _add_upkeep_options(sub, file_bytes=None)
     sub.add_argument("--deployments", help="a deployments table that says which builds are debug")
     _add_answer_options(sub, routed=True, direct=True)
     return parser

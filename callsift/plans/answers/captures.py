@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from callsift.functions.times import time_literal
 from callsift.operators.router import process_requests
 from callsift.plans.answers.requests import RESPONSE_COLUMNS
 from callsift.sources import captures, schemas
+from callsift.sources.files import RETENTION
 from callsift.sources.folded_table import FoldedTable
 from callsift.sources.responses import write_responses
 from callsift.sources.scratch import new_folder, temporary_folder
@@ -112,23 +113,24 @@ def latest_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def store_first_responses(requests: DataFrame, path: str) -> None:
+def store_first_responses(requests: DataFrame, path: str, retention: timedelta = RETENTION) -> None:
     """Give each distinct request a response in the table at ``path``, unless it has one."""
     table = _recordings(requests.sparkSession, path)
-    table.append(_ranked(_summarise(requests).distinct(), -table.version - 1))
+    table.append(_ranked(_summarise(requests).distinct(), -table.version - 1), retention=retention)
 
 
-def merge_recordings(lines: DataFrame, path: str) -> None:
+def merge_recordings(lines: DataFrame, path: str, retention: timedelta = RETENTION) -> None:
     """Merge the response to each request's last valid capture line into the table at ``path``.
 
     It replaces any earlier response whole. A merge writes one row per request that it has, and does
-    not read the table. Merging the same lines again changes nothing.
+    not read the table. Merging the same lines again changes nothing. A reader that has begun is
+    safe for ``retention``.
     """
     valid = captures.check_lines(lines).where(captures.is_valid())
     last = F.max_by("response", "line_id").alias("response")
     table = _recordings(lines.sparkSession, path)
     responses = _summarise(valid, "line_id").groupBy("request_id").agg(last)
-    table.append(_ranked(responses, table.version + 1))
+    table.append(_ranked(responses, table.version + 1), retention=retention)
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.operators import objects
 from callsift.operators.objects import OBJECT_STATE, decode_triggers
+from callsift.sources.files import RETENTION
 from callsift.sources.folded_table import FoldedTable
 from callsift.sources.scratch import new_folder
 from callsift.sources.tables import in_time_order, load
@@ -21,14 +24,14 @@ def read_objects(spark: SparkSession, path: str) -> DataFrame:
     return objects.existing_objects(object_table(spark, path).read())
 
 
-def merge_changes(triggers: DataFrame, path: str) -> None:
+def merge_changes(triggers: DataFrame, path: str, retention: timedelta = RETENTION) -> None:
     """Merge decoded change calls into the object table at ``path``.
 
     Loads may come in any order and more than once. A load writes one row per object that it
-    changes, and does not read the table.
+    changes, and does not read the table. A reader that has begun is safe for ``retention``.
     """
     changes = objects.fold_writes(objects.object_writes(triggers))
-    object_table(triggers.sparkSession, path).append(changes)
+    object_table(triggers.sparkSession, path).append(changes, retention=retention)
 
 
 def merge_object_changes(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 from typing import Any
 
@@ -17,7 +18,7 @@ from callsift.sources.tables import claimed
 # So many parts of about one size are folded into one, and parts under this size are all alike.
 FAN_IN = 8
 SMALL_PART_BYTES = 2**20
-# The parts of so many commits stay as they are, for readers that began before the latest.
+# The parts of so many commits stay as they are, however short the retention.
 KEPT_COMMITS = 4
 
 
@@ -28,7 +29,7 @@ class FoldedTable:
     before and in whichever order: sums, latest values and the like. A load is written once, as a
     new part, and counts from the moment that a small note names it; so readers see whole loads
     only. Parts of similar size are folded together now and then, which rewrites a row about
-    log(loads) times in all. The folders of parts that no note names are used again.
+    log(loads) times in all. A replaced part's folder is used again after its retention.
 
     With ``clock``, parts are split by their column ``day`` and sorted by that time column.
     """
@@ -58,23 +59,31 @@ class FoldedTable:
         """The rows as stored, not yet folded. With ``days``, other days are not even listed."""
         return self._read_parts(list(self._commits()[-1]["parts"]), days)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add a load. Number it as a ``batch`` if adding it twice would do harm."""
+    def append(
+        self, rows: DataFrame, batch: int | None = None, retention: timedelta = timedelta(0)
+    ) -> None:
+        """Add a load. Number it as a ``batch`` if adding it twice would do harm.
+
+        Parts that are folded meanwhile stay for ``retention``, which is how long a reader may take.
+        """
         claimed(self._spark, self._path)
         if batch is not None and batch <= self._commits()[-1]["batch"]:
             return
-        self._commit(rows, [], batch)
+        self._commit(rows, [], batch, retention)
         while due := _due_for_folding(self._commits()[-1]["parts"]):
-            self._commit(self._fold(self._read_parts(due)), due, None)
+            self._commit(self._fold(self._read_parts(due)), due, None, retention)
 
     def _commits(self) -> list[dict[str, Any]]:
         notes = (self._folder.read_note(f"_commits/{place}") for place in range(KEPT_COMMITS))
         nothing = {"version": 0, "batch": -1, "parts": {}}
         return sorted(filter(None, [nothing, *notes]), key=lambda note: note["version"])
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], batch: int | None) -> None:
-        commits = self._commits()
-        in_use, last = {name for commit in commits for name in commit["parts"]}, commits[-1]
+    def _commit(
+        self, rows: DataFrame, replaced: Sequence[str], batch: int | None, retention: timedelta
+    ) -> None:
+        *_, last = commits = self._commits()
+        kept = {name: end for name, end in last.get("kept_until", {}).items() if end > time.time()}
+        in_use = {name for commit in commits for name in commit["parts"]} | set(kept)
         part = next(name for number in count() if (name := f"part-{number}") not in in_use)
 
         rows = rows.select(self._schema.names)
@@ -92,6 +101,7 @@ class FoldedTable:
             "version": last["version"] + 1,
             "batch": last["batch"] if batch is None else batch,
             "parts": {**parts, part: self._folder.size(part)},
+            "kept_until": kept | dict.fromkeys(replaced, time.time() + retention.total_seconds()),
         }
         self._folder.write_note(f"_commits/{note['version'] % KEPT_COMMITS}", note)
 

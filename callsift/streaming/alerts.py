@@ -54,7 +54,7 @@ def start_auth_failure_alerts(
             )
             .where(F.col("failures") >= threshold)
         )
-        _alerts(batch.sparkSession, settings.output).append(alerts, number)
+        _alerts(batch.sparkSession, settings.output).append(alerts, number, settings.retention)
 
     requests = runtime.arriving(spark, settings, schemas.REQUESTS).dropna(subset=["peer_ip"])
     failures = (

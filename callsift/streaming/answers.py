@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -24,10 +24,13 @@ from callsift.plans.answers.sample_handlers import ROUTE_HANDLERS
 from callsift.sources import schemas
 from callsift.sources.responses import write_responses
 from callsift.sources.tables import load, write_table
-from callsift.streaming import runtime
+from callsift.streaming import runtime, sinks
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
+# A job with ``file_bytes`` combines its files after every so many batches.
+UPKEEP_BATCHES = 8
+
 _RESPONSE = (
     "ts timestamp_ntz, outcome string, status_code int, content_type string, response_body string"
 )
@@ -52,34 +55,32 @@ def start_requests(
     if handler is not None:
         check_handlers(handler)
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, folder: Callable[[str], str]) -> None:
         answered, shown = process_requests(batch, routes, policy), F.lit(debug)
         if handler is not None:
             if deployments is not None:
                 answered = with_deployment(answered, deployments)
                 shown |= F.col("debug_build").eqNullSafe(True)
             answered = apply_handler(answered, handler, context, shown)
-        folder = partial(runtime.batch_folder, settings.output, number=number)
         stored = write_responses(answered, folder("responses"))
         if handler is not None:
             for name, log in handler_logs(stored).items():
                 write_table(log, folder(name))
-        runtime.publish_batch(spark, settings.output, number)
 
     requests = runtime.arriving(spark, settings, schemas.REQUESTS)
-    return runtime.for_each_batch(requests, settings, store, cache=False)
+    return _start(requests, settings, store, ["responses", "handler_failures", "handler_log"])
 
 
 def read_request_responses(spark: SparkSession, output: str) -> DataFrame:
     """The responses that ``start_requests`` has published."""
     schema = f"request_id bigint, {_RESPONSE}, route_id string, auth_error string"
-    return runtime.read_batches(spark, output, "responses", schema)
+    return sinks.read_batches(spark, output, "responses", schema)
 
 
 def read_handler_failures(spark: SparkSession, output: str) -> DataFrame:
     """The failures of the handler of ``start_requests``, with their cause and stack."""
     schema = "request_id bigint, ts timestamp_ntz, function_name string, message string"
-    return runtime.read_batches(spark, output, "handler_failures", f"{schema}, stack string")
+    return sinks.read_batches(spark, output, "handler_failures", f"{schema}, stack string")
 
 
 def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_route_handlers(
     )
     output = replay(spark, data_dir, "requests", start, deliveries=2)
     schema = f"request_id bigint, route_id string, cors_allowed boolean, {_RESPONSE}"
-    stored = runtime.read_batches(spark, output, "responses", f"{schema}, handler_error string")
+    stored = sinks.read_batches(spark, output, "responses", f"{schema}, handler_error string")
     return stored.select("*", *body_outline()).drop("ts", "response_body")
 
 
@@ -122,21 +123,19 @@ def start_invocations(
     if handler is not None:
         check_handlers(handler)
 
-    def store(batch: DataFrame, number: int) -> None:
-        folder = partial(runtime.batch_folder, settings.output, number=number)
+    def store(batch: DataFrame, folder: Callable[[str], str]) -> None:
         answered = answer_calls(batch, handler, context, debug, fields)
         store_answers(answered, folder("responses"), folder("function_log"), log_errors)
-        runtime.publish_batch(spark, settings.output, number)
 
     calls = runtime.arriving(spark, settings, schemas.INVOCATIONS)
-    return runtime.for_each_batch(calls, settings, store, cache=False)
+    return _start(calls, settings, store, ["responses", "function_log"])
 
 
 def read_invocation_responses(spark: SparkSession, output: str) -> DataFrame:
     """The responses of ``start_invocations``, each with the ``log_records`` that its id has."""
-    read = partial(runtime.read_batches, batches=runtime.published_batches(spark, output))
-    responses = read(spark, output, "responses", f"invocation_id bigint, {_RESPONSE}")
-    records = read(spark, output, "function_log", "invocation_id bigint")
+    key = "invocation_id bigint"
+    tables = {"responses": f"{key}, {_RESPONSE}", "function_log": key}
+    responses, records = sinks.read_tables(spark, output, tables)
     is_record = F.col("outcome").isNull()
     # Copies of a call differ in nothing but their place in the files, so that is what spreads them.
     place = {"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")}
@@ -153,3 +152,24 @@ def stream_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses after all recorded calls have passed through ``start_invocations``."""
     output = replay(spark, data_dir, "invocations", start_invocations, deliveries=2)
     return read_invocation_responses(spark, output)
+
+
+def _start(
+    calls: DataFrame,
+    settings: StreamSettings,
+    store: Callable[[DataFrame, Callable[[str], str]], None],
+    tables: Sequence[str],
+) -> StreamingQuery:
+    """Start a job whose ``store`` writes a batch into the folders that it gets for ``tables``."""
+    spark, output = calls.sparkSession, settings.output
+
+    def store_once(batch: DataFrame, number: int) -> None:
+        # After a crash a published batch may come again, and upkeep may have combined it by then.
+        if number not in sinks.published_batches(spark, output):
+            store(batch, partial(sinks.batch_folder, output, number=number))
+            sinks.publish_batch(spark, output, number)
+        if settings.file_bytes is not None and (number + 1) % UPKEEP_BATCHES == 0:
+            for table in tables:
+                sinks.compact(spark, output, table, settings.file_bytes, settings.retention)
+
+    return runtime.for_each_batch(calls, settings, store_once, cache=False)

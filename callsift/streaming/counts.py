@@ -61,7 +61,7 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
         late_ids = batch.where(too_late).select("request_id")
         together(
             batch.sparkSession,
-            lambda: table.append(counts, number),
+            lambda: table.append(counts, number, settings.retention),
             lambda: write_table(late_ids, f"{settings.output}/too_late/batch={number}"),
         )
 
@@ -102,7 +102,7 @@ def start_log_error_counts(spark: SparkSession, settings: StreamSettings) -> Str
     def store(batch: DataFrame, number: int) -> None:
         ones = {"hour_start": floor_time(ts, timedelta(hours=1)), "line_count": F.lit(1)}
         counts = _by_hour(batch.withColumns(ones))
-        _log_counts(batch.sparkSession, settings.output).append(counts, number)
+        _log_counts(batch.sparkSession, settings.output).append(counts, number, settings.retention)
 
     return for_each_new_batch(lines, settings, ["instance_id", "line_no"], "ts", store)
 

@@ -52,7 +52,7 @@ def start_preflight_followups(spark: SparkSession, settings: StreamSettings) ->
             (F.col("cors_kind") == "actual").alias("is_call"),
         )
     )
-    store = partial(_match_batch, output=settings.output)
+    store = partial(_match_batch, settings=settings)
     return runtime.for_each_batch(with_hour(cross_origin, ts), settings, store)
 
 
@@ -76,9 +76,9 @@ def stream_preflight_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_preflight_followups(spark, output)
 
 
-def _match_batch(batch: DataFrame, number: int, output: str) -> None:
+def _match_batch(batch: DataFrame, number: int, settings: StreamSettings) -> None:
     """Store the new preflights, and again those earlier ones that a new call follows."""
-    spark, is_call = batch.sparkSession, F.col("is_call")
+    spark, output, is_call = batch.sparkSession, settings.output, F.col("is_call")
     hours, table = hours_near(batch, FOLLOW_WITHIN), _preflights(spark, output)
     new_calls = batch.where(is_call).drop("cors_allowed", "is_call")
     new_preflights = batch.where(~is_call).drop("is_call")
@@ -94,7 +94,7 @@ def _match_batch(batch: DataFrame, number: int, output: str) -> None:
     )
     with stored_briefly(rows.distinct(), "preflights") as once:
         matched = first_answer(once, ["target"], is_call, "request_id", FOLLOW_WITHIN)
-        table.append(matched.withColumnRenamed("answer", "followup"), number)
+        table.append(matched.withColumnRenamed("answer", "followup"), number, settings.retention)
 
 
 def _near(stored: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:

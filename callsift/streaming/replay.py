@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.sources.scratch import new_folder, temporary_folder
 from callsift.sources.tables import in_time_order, load
 from callsift.streaming.runtime import StreamSettings
 
+Job = Callable[[SparkSession, StreamSettings], StreamingQuery]
+
+
+@contextmanager
+def rehearsal(
+    spark: SparkSession, start_job: Job
+) -> Iterator[tuple[str, Callable[[DataFrame], None]]]:
+    """A new output folder for a job, and a function that delivers rows to it as files.
+
+    After each delivery the job is started from its saved progress, takes it as one batch and stops.
+    """
+    work = new_folder(spark, "replay")
+    with temporary_folder(spark, "arrivals") as source:
+        settings = StreamSettings(source, f"{work}/output", f"{work}/progress")
+
+        def deliver(rows: DataFrame) -> None:
+            rows.write.mode("append").parquet(source)
+            start_job(spark, settings).awaitTermination()
+
+        yield settings.output, deliver
+
 
 def replay(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    start_job: Callable[[SparkSession, StreamSettings], StreamingQuery],
+    start_job: Job,
     *,
     deliveries: int = 3,
     arrival: str = "stored_at",
 ) -> str:
-    """Deliver a table's rows unchanged, in order of ``arrival``, and return the output folder.
-
-    After each delivery of files the job is started from its saved progress, takes them as one
-    batch and stops.
-    """
-    work = new_folder(spark, "replay")
-    with temporary_folder(spark, "arrivals") as source:
-        settings = StreamSettings(source, f"{work}/output", f"{work}/progress")
+    """Deliver a table's rows unchanged, in order of ``arrival``, and return the output folder."""
+    with rehearsal(spark, start_job) as (output, deliver):
         for delivery in in_time_order(load(spark, data_dir, table), arrival, deliveries):
-            delivery.write.mode("append").parquet(source)
-            start_job(spark, settings).awaitTermination()
-    return settings.output
+            deliver(delivery)
+    return output

@@ -7,12 +7,10 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from callsift.functions.times import micros
-from callsift.sources.files import Folder
+from callsift.sources.files import RETENTION
 from callsift.sources.scratch import cached
 
 # Takes a batch and its number. After a crash it gets the last batch again under the same number.
@@ -27,6 +25,10 @@ class StreamSettings:
 
     ``interval`` is the time between batches; without one the job takes what has arrived and stops.
     ``batch_bytes`` caps the input of one batch.
+
+    Jobs combine their stored results as batches pile up, and keep what that replaces for
+    ``retention``, which is how long a reader may take. The two answering jobs do so only for files
+    of less than ``file_bytes``; without that, ``sinks.compact`` can do it beside them.
     """
 
     source: str
@@ -34,6 +36,8 @@ class StreamSettings:
     progress: str
     interval: timedelta | None = None
     batch_bytes: int | None = None
+    retention: timedelta = RETENTION
+    file_bytes: int | None = None
 
 
 def arriving(spark: SparkSession, settings: StreamSettings, schema: str) -> DataFrame:
@@ -67,30 +71,3 @@ def for_each_batch(
             store(batch, number)
 
     return start(rows.writeStream.foreachBatch(store_cached if cache else store), settings)
-
-
-def batch_folder(output: str, table: str, number: int) -> str:
-    """Where a batch writes its part of a table. A batch that comes again replaces it."""
-    return f"{output}/{table}/batch={number}"
-
-
-def publish_batch(spark: SparkSession, output: str, number: int) -> None:
-    """Show a batch to readers, in all its tables at once."""
-    # Two notes take turns, so that one of them is always whole.
-    Folder(spark, output).write_note(f"_published/{number % 2}", {"batch": number})
-
-
-def published_batches(spark: SparkSession, output: str) -> range:
-    """The numbers of the batches whose tables are all complete."""
-    notes = (Folder(spark, output).read_note(f"_published/{turn}") for turn in range(2))
-    return range(max((note["batch"] + 1 for note in notes if note), default=0))
-
-
-def read_batches(
-    spark: SparkSession, output: str, table: str, schema: str, batches: range | None = None
-) -> DataFrame:
-    """A table's rows from the published batches."""
-    batches = published_batches(spark, output) if batches is None else batches
-    reader = spark.read.schema(f"{schema}, batch bigint")
-    rows = reader.parquet(f"{output}/{table}") if batches else reader.parquet()
-    return rows.where(F.col("batch") < batches.stop).select(StructType.fromDDL(schema).names)

@@ -46,8 +46,8 @@ def start_subject_sessions(
 
     def store(batch: DataFrame, number: int) -> None:
         sessions = sessionize(batch, ["sub"], gap, _measures())
-        table = _sessions(batch.sparkSession, settings.output)
-        table.append(sessions.withColumn("gap_us", F.lit(micros(gap)).cast("bigint")), number)
+        sessions = sessions.withColumn("gap_us", F.lit(micros(gap)).cast("bigint"))
+        _sessions(batch.sparkSession, settings.output).append(sessions, number, settings.retention)
 
     return for_each_new_batch(requests, settings, ["request_id"], "ts", store)
 

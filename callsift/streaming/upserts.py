@@ -27,7 +27,7 @@ def start_object_upserts(spark: SparkSession, settings: StreamSettings) -> Strea
         rejected = distinct_invocations(batch.where(~is_decoded()), "client_error", "error_detail")
         together(
             batch.sparkSession,
-            lambda: merge_changes(batch, f"{settings.output}/objects"),
+            lambda: merge_changes(batch, f"{settings.output}/objects", settings.retention),
             lambda: write_table(rejected, f"{settings.output}/rejected/batch={number}"),
         )
 

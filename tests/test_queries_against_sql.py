@@ -21,6 +21,8 @@ INEXACT = {
     "error_message_templates",
     "route_rule_suggestions",
 }
+# It also counts files, which no SQL can; test_stream_upkeep compares its other columns.
+EXACT = [name for name in QUERIES if name not in {*INEXACT, "compact_stream_outputs"}]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,7 @@ def results(spark, folders, request):
 
 
 @pytest.mark.parametrize("data", ["recorded", "awkward"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
+@pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(results, folders, name, data):
     expected_columns, expected = sql_result(name, folders[data])
     columns, rows = results[name, data].result()

@@ -2,6 +2,7 @@
 
 import shutil
 from contextlib import contextmanager
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -82,6 +83,42 @@ def test_parts_are_folded_and_their_folders_used_again(folded, one, tmp_path, mo
     assert len(list(tmp_path.glob("_commits/*"))) == folded_table.KEPT_COMMITS
 
 
+def test_a_slow_reader_is_safe_for_the_retention_and_no_longer(folded, one, tmp_path, monkeypatch):
+    clock = SimpleNamespace(time=lambda: 0)
+    monkeypatch.setattr(folded_table, "time", clock)
+    monkeypatch.setattr(folded_table, "FAN_IN", 3)
+    folded.append(one("a", 5))
+    slow_reader = folded.read()
+    for _ in range(11):
+        folded.append(one("a", 1), retention=timedelta(hours=1))
+    assert bag(slow_reader) == {("a", 5, 1): 1}
+
+    folders, clock.time = set(tmp_path.glob("part-*")), lambda: 3600
+    for _ in range(6):
+        folded.append(one("a", 1), retention=timedelta(hours=1))
+    assert set(tmp_path.glob("part-*")) == folders and bag(folded.read()) == {("a", 22, 1): 1}
+
+
+def test_an_append_that_stops_has_happened_whole_or_not_at_all(spark, table, tmp_path):
+    rows = [("a", 1, 1), ("b", 1, 2)]
+    with stopping(Folder, "write_note"):
+        table.append(spark.createDataFrame([("lost", 1, 1)], SCHEMA))
+    assert table.read().isEmpty()
+    with stopping(Folder, "move"):
+        table.append(spark.createDataFrame(rows, SCHEMA))
+    assert bag(table.read()) == bag(rows)
+    table.append(spark.createDataFrame(rows[:1], SCHEMA))
+    assert bag(table.read()) == bag(rows + rows[:1]) and not table.strays()
+
+
+def test_only_what_this_process_made_can_be_removed(spark, tmp_path):
+    (tmp_path / "theirs").touch()
+    for name in "theirs", ".":
+        with pytest.raises(PermissionError):
+            Folder(spark, str(tmp_path)).remove(name)
+    assert (tmp_path / "theirs").exists()
+
+
 def test_untouched_partitions_are_not_rewritten(table, add, tmp_path):
     assert table.read().isEmpty()
     add(("a", 1, 1), ("b", 1, 2))

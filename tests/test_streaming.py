@@ -217,3 +217,29 @@ def test_a_continuous_job_takes_routes_and_a_handler(spark, settings):
         query.stop()
     stored = answers.read_request_responses(spark, settings.output)
     assert b.in_order(stored, "request_id", "response_body") == ["1", "2"]
+
+
+def test_the_build_in_force_decides_what_a_routes_failure_shows(spark, frame, settings):
+    def hook(request):
+        raise ValueError("no such hook")
+
+    builds = [(1, b.at(10), True), (3, b.at(20), False), (2, b.at(20), True), (4, b.at(30), None)]
+    names = "deployment_id", "deployed_at", "debug_build", "function_name"
+    rows = [b.request(second, b.at(second), path="/hook") for second in (9, 10, 19, 20, 30)]
+    rows += [b.request(40, b.at(15), path="/ping"), b.request(41, b.at(15), path="/other")]
+    deliver(settings, "requests", rows)
+    answers.start_requests(
+        spark,
+        settings,
+        frame("route_rules", [b.rule(1, f"/{name}", route_id=name) for name in ("hook", "ping")]),
+        handler={"hook": hook, "ping": lambda request: (200, "pong")},
+        deployments=frame("deployments", [dict(zip(names, [*one, "orders"])) for one in builds]),
+    ).awaitTermination()
+
+    stored = answers.read_request_responses(spark, settings.output)
+    replies = b.in_order(stored, "request_id", "status_code", "response_body")
+    assert [status for status, _ in replies] == [500, 500, 500, 500, 500, 200, 404]
+    assert ["no such hook" in body for _, body in replies[:5]] == [False, True, True, False, False]
+    assert [body for _, body in replies[3:6]] == ["", "", '"pong"']
+    failures = answers.read_handler_failures(spark, settings.output).where("stack LIKE '%hook%'")
+    assert b.in_order(failures, "request_id", "request_id") == [9, 10, 19, 20, 30]

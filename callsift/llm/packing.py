@@ -3,12 +3,14 @@
 An example has three sizes: its tokens, its one segment and its loss-bearing tokens. A sequence is
 filled by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, 2011): of the examples
 that still fit, it takes the one whose sizes point most in the direction of the room that is left.
-Tasks pack their own rows a pool at a time, so nothing is shuffled.
+Where examples may be cut, the start of another then fills what is left. Tasks pack their own rows a
+pool at a time, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,12 +31,16 @@ from callsift.llm.arrays import (
 )
 from callsift.llm.corpus import in_small_batches
 from callsift.llm.token_ids import TextEncoder
+from callsift.llm.turn_order import with_depth
 from callsift.llm.words import text_bytes
+from callsift.operators.lookup import join_by_size
+from callsift.sources.scratch import stored
 
 # The heuristic chooses among the pieces of about so many sequences, and no more pieces than this.
 POOL_SEQUENCES = 512
 POOL_PIECES = 4096
-TURNS_PER_EXAMPLE = 256
+# Only a task's last sequence need be padded; with so much text that is under 1% of its tokens.
+TASK_BYTES_PER_TOKEN = 512
 
 _SEQUENCES_PER_BATCH = 64
 _PIECES = (
@@ -44,10 +50,10 @@ _PIECES = (
 
 
 class Limits(NamedTuple):
-    """The most that one sequence may hold."""
+    """The most that one sequence may hold. By default only its tokens are limited in effect."""
 
     tokens: int = 4096
-    segments: int = 64
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -59,6 +65,14 @@ class _Piece(NamedTuple):
     ids: np.ndarray
     bears_loss: np.ndarray
 
+    def sizes(self) -> tuple[int, int, int]:
+        return len(self.ids), 1, np.count_nonzero(self.bears_loss)
+
+    def between(self, first: int, end: int) -> _Piece:
+        # Copies, or a piece that waits long would keep its whole chunk in memory.
+        ids, bears_loss = self.ids[first:end].copy(), self.bears_loss[first:end].copy()
+        return self._replace(start=self.start + first, ids=ids, bears_loss=bears_loss)
+
 
 def document_examples(docs: DataFrame) -> DataFrame:
     """One example per row, all of whose tokens bear loss."""
@@ -71,38 +85,51 @@ def document_examples(docs: DataFrame) -> DataFrame:
 def conversation_examples(
     turns: DataFrame,
     learnt_roles: Sequence[str] = ("assistant",),
-    turns_per_example: int = TURNS_PER_EXAMPLE,
+    turns_per_example: int = Limits().tokens,
 ) -> DataFrame:
-    """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of turns.
+    """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``, in that order.
 
-    Only ``learnt_roles`` bear loss. A long conversation continues in further parts, so that no
-    example is unbounded. Of the rows with one ``conv_id`` and ``turn``, the least by role and text
-    counts. A row that lacks either has no place in a conversation and is an example by itself.
+    Only ``learnt_roles`` bear loss. A repeated row counts once, and different rows under one turn
+    all count. A row without ``conv_id`` or ``turn`` has no place in a conversation and is an
+    example by itself. An empty table gives no examples.
+
+    So that no example is unbounded, a conversation continues in a further part after every
+    ``turns_per_example`` rows. Every turn takes a token, so pass the limit on tokens, and only
+    conversations that cannot fit a sequence anyway are divided.
     """
     placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
-    said = turns.select("conv_id", "turn", F.struct("role", "text").alias("said"))
-    bears_loss = F.coalesce(F.col("said.role").isin(*learnt_roles), F.lit(False))
-    turn = F.struct("turn", "said.text", bears_loss.alias("bears_loss"))
-    conversations = (
-        said.where(placed)
-        .groupBy("conv_id", "turn")
-        .agg(F.min("said").alias("said"))
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_example).alias("part"))
-        .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    )
+    said, order = turns.select("conv_id", "turn", "role", "text"), ["turn", "role", "text"]
+    bears_loss = F.coalesce(F.col("role").isin(*learnt_roles), F.lit(False))
+    turn = F.struct(*order, bears_loss.alias("bears_loss"))
+
+    rows, store = said.where(placed), partial(stored, label="long-conversations")
+    long = store(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_example))
+    parts = rows.withColumn("part", F.lit(0))
+    if not long.isEmpty():
+        marked = join_by_size(parts, long, "conv_id", order, "left")
+        numbered = with_depth(marked.dropna(subset="count").distinct(), order, store)
+        divided = numbered.withColumn("part", F.floor((F.col("depth") - 1) / turns_per_example))
+        parts = marked.where(F.col("count").isNull()).unionByName(divided.drop("depth"))
+    whole = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     strays = said.where(~placed).select("conv_id", F.lit(None), F.array(turn))
-    return conversations.union(strays).withColumnRenamed("conv_id", "example_id")
+    return whole.union(strays).withColumnRenamed("conv_id", "example_id")
 
 
 def pack(
-    examples: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits()
+    examples: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    cut_to_fill: bool = False,
 ) -> DataFrame:
     """Tokenize examples and place them in sequences; one row per piece.
 
     An example has an ``example_id``, a ``part`` and ``turns`` of ``text`` and ``bears_loss``. Each
     turn's ids are followed by ``end_id``; a null text is empty, and an example without turns has no
     piece. An example stays whole unless it exceeds a limit by itself; then it is cut into the
-    longest pieces that fit. Repeated rows are packed repeatedly, and a tie goes to the earlier row.
+    longest pieces that fit. With ``cut_to_fill``, a sequence that no whole example fits any more
+    also takes the start of one. Repeated rows are packed repeatedly, a tie goes to the earlier row,
+    and an empty table gives no pieces.
 
     A piece has its example's ``example_id``, ``part`` and ``example_tokens``; its ``start`` there,
     ``length`` and ``loss_tokens``; its ``sequence_id`` and ``offset``; its ``ids`` as little-endian
@@ -121,11 +148,14 @@ def pack(
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         pieces = _pieces(batches, shared.value["encoder"], end_id, limits)
         sequence_id = TaskContext.get().partitionId() << 32
-        for sequences in _packed_pools(pieces, limits):
+        for sequences in _packed_pools(pieces, limits, cut_to_fill):
             for start in range(0, len(sequences), _SEQUENCES_PER_BATCH):
                 yield _as_rows(sequences[start:][:_SEQUENCES_PER_BATCH], sequence_id + start)
             sequence_id += len(sequences)
 
+    if cut_to_fill:
+        size = examples.agg(F.sum(F.octet_length(F.array_join("turns.text", " ")) + 1)).first()[0]
+        examples = examples.coalesce(max((size or 0) // (TASK_BYTES_PER_TOKEN * limits.tokens), 1))
     turns = F.transform(
         "turns",
         lambda turn: F.struct(
@@ -140,10 +170,18 @@ def pack(
     )
 
 
-def fill_bins(sizes: np.ndarray, limits: Sequence[int]) -> list[list[int]]:
-    """The rows of ``sizes`` that go into each bin, by the dot-product heuristic."""
+def fill_bins(
+    sizes: np.ndarray,
+    limits: Sequence[int],
+    cut: Callable[[int, np.ndarray], tuple[int, Sequence[int]]] | None = None,
+) -> list[list[int]]:
+    """The rows of ``sizes`` that go into each bin, by the dot-product heuristic.
+
+    If a bin has room of every kind but no row fits, ``cut`` gets the best waiting row and that
+    room. It takes off what fits, and returns the number of that piece and the sizes of the rest.
+    """
     capacity = np.array(limits, float)
-    needs = np.ascontiguousarray(sizes.T, float)
+    needs = np.array(sizes.T, float, order="C")
     weights = needs / capacity[:, None] ** 2
     bins, waiting = [], np.ones(len(sizes), bool)
     while waiting.any():
@@ -155,6 +193,11 @@ def fill_bins(sizes: np.ndarray, limits: Sequence[int]) -> list[list[int]]:
             waiting[best] = fitting[best] = False
             for need, left in zip(needs, room):
                 fitting &= need <= left
+        if cut and room.all() and waiting.any():
+            best = int(((room @ weights) * waiting).argmax())
+            start, needs[:, best] = cut(best, room.astype(int))
+            weights[:, best] = needs[:, best] / capacity**2
+            chosen.append(start)
         bins.append(chosen)
     return bins
 
@@ -175,41 +218,50 @@ def _pieces(
             ends = bounds_of(lengths)[bounds_of(turn_counts[rows])].tolist()
             names = zip(chunk["example_id"].to_pylist(), chunk["part"].to_pylist())
             for name, first, end in zip(names, ends, ends[1:]):
-                for own in _cuts(bears_loss, first, end, limits):
-                    # Copies, or a piece that waits long would keep its whole chunk in memory.
-                    content = ids[own].copy(), bears_loss[own].copy()
-                    yield _Piece(*name, own.start - first, end - first, *content)
+                whole = _Piece(*name, 0, end - first, ids[first:end], bears_loss[first:end])
+                done = 0
+                while done < len(whole.ids):
+                    length = _longest_start(whole.bears_loss[done:], limits)
+                    yield whole.between(done, done + length)
+                    done += length
 
 
-def _cuts(bears_loss: np.ndarray, start: int, end: int, limits: Limits) -> Iterator[slice]:
-    while start < end:
-        length = min(end - start, limits.tokens)
-        if length > limits.loss_tokens:
-            running = np.cumsum(bears_loss[start : start + length])
-            length = int(np.searchsorted(running, limits.loss_tokens, "right"))
-        yield slice(start, start + length)
-        start += length
+def _longest_start(bears_loss: np.ndarray, room: Limits) -> int:
+    length = min(len(bears_loss), room.tokens)
+    if length <= room.loss_tokens:
+        return int(length)
+    return int(np.searchsorted(np.cumsum(bears_loss[:length]), room.loss_tokens, "right"))
 
 
-def _packed_pools(pieces: Iterable[_Piece], limits: Limits) -> Iterator[list[list[_Piece]]]:
+def _packed_pools(
+    pieces: Iterable[_Piece], limits: Limits, cut_to_fill: bool
+) -> Iterator[list[list[_Piece]]]:
     """The sequences of each pool. Its last ones, which had least choice, join the next pool."""
 
-    def packed(pool: list[_Piece]) -> list[list[_Piece]]:
-        sizes = [(len(piece.ids), 1, np.count_nonzero(piece.bears_loss)) for piece in pool]
-        return [[pool[row] for row in rows] for rows in fill_bins(np.array(sizes), limits)]
+    def cut(row: int, room: np.ndarray) -> tuple[int, Sequence[int]]:
+        piece = pool[row]
+        length = _longest_start(piece.bears_loss, Limits(*room))
+        pool.append(piece.between(0, length))
+        pool[row] = piece.between(length, len(piece.ids))
+        return len(pool) - 1, pool[row].sizes()
+
+    def packed() -> list[list[_Piece]]:
+        sizes = np.array([piece.sizes() for piece in pool])
+        bins = fill_bins(sizes, limits, cut if cut_to_fill else None)
+        return [[pool[row] for row in rows] for rows in bins]
 
     pool, tokens = [], 0
     for piece in pieces:
         pool.append(piece)
         tokens += len(piece.ids)
         if tokens >= POOL_SEQUENCES * limits.tokens or len(pool) >= POOL_PIECES + limits.segments:
-            sequences = packed(pool)
-            settled = len(sequences) - len(sequences) // 8
+            sequences = packed()
+            settled = len(sequences) - (1 if cut_to_fill else max(len(sequences) // 8, 1))
             yield sequences[:settled]
             pool = [left for sequence in sequences[settled:] for left in sequence]
             tokens = sum(len(left.ids) for left in pool)
     if pool:
-        yield packed(pool)
+        yield packed()
 
 
 def _as_rows(sequences: list[list[_Piece]], first_id: int) -> pa.RecordBatch:

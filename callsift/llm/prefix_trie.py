@@ -9,20 +9,20 @@ subtrees come from ``callsift.llm.centroids``.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import fingerprint
-from callsift.functions.totals import Total, of_rows, over_window
 from callsift.llm.centroids import TASK_LOAD, subtree_totals
 from callsift.llm.corpus import shuffles_released
+from callsift.llm.turn_order import running_totals, with_depth
 from callsift.operators.lookup import broadcast_if_small, join_by_size, join_on
 from callsift.sources.scratch import Store, scratch_tables, stored
 
@@ -68,10 +68,7 @@ def turn_steps(turns: DataFrame) -> DataFrame:
                 F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
             )
         )
-        order = ["turn", "tie_break", "row"]
-        ranged = described.repartitionByRange("conv_id", *order)
-        pieces = store(ranged.withColumn("piece", F.spark_partition_id()))
-        steps = _running(pieces, order, depth=(F.sum, F.lit(1)))
+        steps = with_depth(described, ["turn", "tie_break", "row"], store)
         depth = F.col("depth")
         own = F.struct(depth, "said", "n_words")
         start = F.struct(F.lit(0), F.lit(None), F.lit(0)).cast(steps.select(own).schema[0].dataType)
@@ -117,29 +114,6 @@ def ending_digests(ends: DataFrame) -> DataFrame:
     )
 
 
-def _running(pieces: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
-    """Add totals over each conversation's rows so far; no task sees more than a ``piece`` of it.
-
-    What the earlier pieces come to is put in front of a piece as one more row.
-    """
-    earlier = Window.partitionBy("conv_id").orderBy("piece")
-    inherited = (
-        pieces.groupBy("conv_id", "piece")
-        .agg(*of_rows(totals))
-        .withColumns(over_window(totals, earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        .dropna("all", subset=list(totals))
-    )
-    rows = pieces.withColumns({name: value for name, (_, value) in totals.items()})
-    so_far = Window.partitionBy("conv_id", "piece").orderBy("is_own", *order)
-    return (
-        rows.withColumn("is_own", F.lit(True))
-        .unionByName(inherited, allowMissingColumns=True)
-        .withColumns(over_window(totals, so_far.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("is_own")
-        .drop("is_own")
-    )
-
-
 def _piece(depth: Column) -> Column:
     return F.call_function("div", depth, F.lit(PIECE_TURNS))
 
@@ -157,7 +131,7 @@ def _paths(steps: DataFrame) -> DataFrame:
 
     parent = key(F.col(half).bitwiseXOR(own) for half, own in hashes.items())
     return (
-        _running(pieces, ["depth"], **{half: (F.bit_xor, own) for half, own in hashes.items()})
+        running_totals(pieces, ["depth"], **{half: (F.bit_xor, hashes[half]) for half in hashes})
         .join(lengths, ["conv_id", "piece"])
         .select(
             *("conv_id", "depth", "length", "n_words"),

@@ -147,7 +147,8 @@ def prefix_report(steps: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces of documents, with their ``ids`` and a checksum of those."""
-    pieces = packing.pack(packing.document_examples(docs), _tokenizer_file(tokenizer_dir), END_ID)
+    examples = packing.document_examples(docs)
+    pieces = packing.pack(examples, _tokenizer_file(tokenizer_dir), END_ID, cut_to_fill=True)
     return pieces.select(
         F.col("example_id").alias("doc_id"),
         "start",

@@ -3,7 +3,7 @@
 import os
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -12,7 +12,12 @@ from tokenizers import Tokenizer
 from callsift.llm import packing, token_ids
 from callsift.llm.corpus import load
 from callsift.llm.packing import Limits, conversation_examples, document_examples, fill_bins, pack
-from callsift.llm.queries import INSTRUCTION_LIMITS, packed_conversations, packed_documents
+from callsift.llm.queries import (
+    INSTRUCTION_LIMITS,
+    pack_documents,
+    packed_conversations,
+    packed_documents,
+)
 from callsift.llm.token_ids import TextEncoder
 from tests.builders import bag
 from tests.llm import corpora as c
@@ -111,3 +116,84 @@ def test_the_corpus_is_packed_with_little_padding(spark, recorded, ids_of):
         ids = ids_of(texts[piece.doc_id])[piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert checked_sequences(packed_conversations(spark, folder).collect(), INSTRUCTION_LIMITS)
+
+
+def placed_plainly(masks, limits, cut_to_fill):
+    """Example, start, length and sequence of each piece, from the examples' loss flags."""
+
+    def sizes(mask):
+        return len(mask), 1, sum(mask)
+
+    def fits(mask):
+        return all(size <= left for size, left in zip(sizes(mask), room))
+
+    def worth(number):
+        return sum(a * b / c**2 for a, b, c in zip(sizes(waiting[number]), room, limits))
+
+    waiting, sequence, room = dict(enumerate(masks)), 0, limits
+    while waiting:
+        whole = [number for number, mask in waiting.items() if fits(mask)]
+        if not whole and not (cut_to_fill and all(room)):
+            sequence, room = sequence + 1, limits
+            continue
+        mask = waiting[best := max(whole or waiting, key=worth)]
+        length = max(end for end in range(len(mask) + 1) if fits(mask[:end]))
+        yield best, len(masks[best]) - len(mask), length, sequence
+        room = [left - size for size, left in zip(sizes(mask[:length]), room)]
+        waiting[best] = mask[length:]
+        waiting = {number: mask for number, mask in waiting.items() if mask}
+
+
+@pytest.mark.parametrize("cut_to_fill", [False, True])
+def test_placement_equals_a_plain_version_of_the_heuristic(table, rng, cut_to_fill):
+    turns = [[(rng.randrange(15), rng.random() < 0.5) for _ in range(2)] for _ in range(150)]
+    masks = [[flag for count, flag in own for _ in range(count + 1)] for own in turns]
+    rows = [(n, 0, [("a " * count, flag) for count, flag in own]) for n, own in enumerate(turns)]
+    schema = "example_id bigint, part int, turns array<struct<text:string,bears_loss:boolean>>"
+    limits = Limits(64, 8, 32)
+    pieces = pack(table(rows, schema).coalesce(1), tokenizer_file(), 2, limits, cut_to_fill)
+    placed = bag(pieces.select("example_id", "start", "length", "sequence_id"))
+    assert placed == bag(placed_plainly(masks, limits, cut_to_fill))
+    assert any(start for _, start, _, _ in placed) == cut_to_fill
+
+
+def test_the_heuristic_is_near_the_exhaustive_optimum():
+    random, limits, excess = np.random.default_rng(6), (100, 3, 60), []
+    assignments = np.array(list(product(*map(range, range(1, 9)))))
+    for _ in range(25):
+        tokens = random.integers(5, 70, 8)
+        sizes = np.stack([tokens, np.ones(8, int), tokens * random.integers(0, 80, 8) // 100], 1)
+        loads = (assignments[:, None, :] == np.arange(8)[:, None]) @ sizes
+        fewest = assignments[(loads <= limits).all(axis=(1, 2))].max(axis=1).min() + 1
+        excess.append(len(fill_bins(sizes, limits)) - fewest)
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.3
+
+
+@pytest.mark.parametrize("lengths", [[12] * 20_000, [2101] * 400, [3, 700, 2500, 4097, 9000] * 60])
+def test_padding_is_under_one_percent_whatever_the_lengths(documents, lengths):
+    docs = documents((n, "a " * (length - 1)) for n, length in enumerate(lengths)).repartition(30)
+    pieces = pack_documents(docs).drop("ids").collect()
+    assert sum(piece.length for piece in pieces) == sum(lengths)
+    assert sum(lengths) > 0.99 * 4096 * len(checked_sequences(pieces, Limits()))
+
+
+def test_cut_documents_survive_the_round_trip(documents, rng, ids_of, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_SEQUENCES", 3)
+    texts = [None, "", *(c.prose(rng, rng.choice([90, 500, 3000])) for _ in range(80))]
+    pieces, found = pack_documents(documents(enumerate(texts))).collect(), defaultdict(list)
+    checked_sequences(pieces, Limits())
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(found[piece.doc_id]) and piece.length > 0
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == dict(enumerate(map(ids_of, texts)))
+
+
+def test_no_turn_is_lost_and_turn_numbers_divide_nothing(table):
+    rows = [(1, 255, "user", "why"), (1, 256, "assistant", "so"), (1, 10**12, "user", "ah")]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, None, "c"), (2, 0, "user", "a")]
+    rows += [(3, 7, "user", text) for text in "edcbaa"]
+    examples = conversation_examples(table(rows, TURNS), turns_per_example=3)
+    assert bag(examples.select("example_id", "part", "turns.text")) == bag(
+        [(1, 0, ("why", "so", "ah")), (2, 0, (*"cab",)), (3, 0, (*"abc",)), (3, 1, (*"de",))]
+    )
+    assert conversation_examples(table([], TURNS)).isEmpty()

@@ -8,13 +8,13 @@ and does not depend on other texts; the language with the shortest code wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.text import byte_length
@@ -43,20 +43,22 @@ class Level(NamedTuple):
 
 
 class LanguageModels(NamedTuple):
-    """For each language, the levels of its context tree from the empty context up to ``order``."""
+    """For each language, the levels of its context tree from the empty context up to ``order``.
+
+    ``strays`` are the labels that only one document has, unless all are such.
+    """
 
     order: int
     trees: dict[str, list[Level]]
+    strays: frozenset[str] = frozenset()
 
 
-def train_languages(
-    docs: DataFrame, order: int = 4, sample_bytes: int = 2**25, max_grams: int = 2_000_000
-) -> LanguageModels:
+def train_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 2**25) -> LanguageModels:
     """Learn a context tree for each ``lang`` from ``text``; nulls and empty texts teach nothing.
 
-    The languages share ``sample_bytes`` equally. One that has more than its share is learnt from
-    whole documents chosen by hash, at least one. They also share ``max_grams``, which bounds what
-    is collected and broadcast: a tree with more leaves than its share keeps the most frequent.
+    The languages share ``sample_bytes`` equally, and pass on what they do not use. One that has
+    more than its share is learnt from whole documents chosen by hash, at least one. Every context
+    of that sample counts, so it alone bounds what is collected and broadcast.
     """
     if not 0 <= order <= 7:
         raise ValueError("order must be from 0 to 7")
@@ -66,15 +68,15 @@ def train_languages(
         byte_length(F.col("text")).alias("bytes"),
         (F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52).alias("lot"),
     ).where(F.col("lang").isNotNull() & (F.col("bytes") > 0))
-    sizes = labelled.groupBy("lang").agg(F.sum("bytes"), F.min("lot")).take(MAX_LANGUAGES + 1)
+    per_language = labelled.groupBy("lang").agg(F.sum("bytes"), F.min("lot"), F.count("*"))
+    sizes = per_language.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
         return LanguageModels(order, {})
-    shares = F.map_from_arrays(
-        F.lit([lang for lang, _, _ in sizes]),
-        F.lit([max(sample_bytes / len(sizes) / size, least) for _, size, least in sizes]),
-    )
+    share = _fair_share([size for _, size, _, _ in sizes], sample_bytes)
+    rates = {lang: max(share / size, least) for lang, size, least, _ in sizes}
+    shares = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -84,32 +86,30 @@ def train_languages(
                 columns = [pa.repeat(lang, len(grams)), grams.view(np.int64), counts]
                 yield pa.record_batch(columns, ["lang", "gram", "count"])
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     rows = (
         labelled.where(F.col("lot") <= shares[F.col("lang")])
         .select("lang", "text")
         .mapInArrow(count_grams, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("place", place)
-        .where(F.col("place") <= max(max_grams // len(sizes), 1))
-        .drop("place")
         .toArrow()
     )
     trees = {}
-    for lang in sorted(lang for lang, _, _ in sizes):
+    for lang in sorted(rates):
         own = rows.filter(pc.equal(rows["lang"], lang))
         trees[lang] = _tree(own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy(), order)
-    return LanguageModels(order, trees)
+    strays = frozenset(lang for lang, _, _, documents in sizes if documents == 1)
+    return LanguageModels(order, trees, strays if len(strays) < len(trees) else frozenset())
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """For every row: ``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte``.
 
     ``score`` is the winner's probability if all languages are equally likely beforehand, and
-    ``bits_per_byte`` its mean code length. A tie goes to the first language by name. A text that
-    is null or has no letter, or any text if nothing was learnt, is ``und`` with a score of 0 and no
-    code length. Repeated rows are answered repeatedly.
+    ``bits_per_byte`` its mean code length. A stray label can win, but casts no doubt on another. A
+    tie goes to the first language by name. A text that is null or has no letter, or any text if
+    nothing was learnt, is ``und`` with a score of 0 and no code length. Repeated rows are answered
+    repeatedly, and an empty table gives no rows.
     """
     verdict = _verdict(docs.sparkSession, models, F.col("text"))
     return texts_of(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -145,16 +145,25 @@ def code_lengths(models: LanguageModels, texts: list[bytes]) -> np.ndarray:
     )
 
 
+def _fair_share(sizes: Sequence[int], budget: int) -> float:
+    """The most that each may take of its size so that all together keep within the budget."""
+    for served, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - served) > budget:
+            return budget / (len(sizes) - served)
+        budget -= size
+    return max(sizes)
+
+
 def _verdict(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
-    order = models.order
+    order, strays = models.order, models.strays
     shared = spark.sparkContext.broadcast(
         {lang: list(map(tuple, tree)) for lang, tree in models.trees.items()}
     )
 
     def identify(texts: pa.Array) -> pa.Array:
         trees = {lang: [Level(*level) for level in tree] for lang, tree in shared.value.items()}
-        chunks = in_chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_judge(LanguageModels(order, trees), c["text"]) for c in chunks])
+        own, chunks = LanguageModels(order, trees, strays), [pa.record_batch({"text": texts})]
+        return pa.concat_arrays([_judge(own, chunk["text"]) for chunk in in_chunks(chunks)])
 
     udf = F.arrow_udf(identify, "lang_pred string, score double, bits_per_byte double")
     # Keeps a filter on the verdict from being given a second evaluation of its own.
@@ -170,7 +179,9 @@ def _judge(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
         chosen = text_bytes(texts.filter(judged))
         bits = code_lengths(models, chosen)
         names[judged] = np.array(list(models.trees), object)[bits.argmin(axis=0)]
-        scores[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+        counted = np.arange(len(bits))[:, None] == bits.argmin(axis=0)
+        counted[[lang not in models.strays for lang in models.trees]] = True
+        scores[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0, where=counted)
         bits_per_byte[judged] = bits.min(axis=0) / [len(text) for text in chosen]
     return pa.StructArray.from_arrays(
         [pa.array(names, pa.string()), pa.array(scores), pa.array(bits_per_byte, mask=~judged)],

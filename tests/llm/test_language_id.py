@@ -63,8 +63,8 @@ def test_code_lengths_are_exact_and_chances_sum_to_one(table, labelled, rng, ord
 def test_odd_texts_and_rejections(table, documents, labelled, rng):
     unlabelled = [(1, "zzz", None), (2, None, "cc"), (3, "", "cc")]
     training = c.with_clashing_columns(table(labelled + unlabelled, LABELLED))
-    models = train_languages(training, sample_bytes=10_000, max_grams=1000)
-    assert [len(tree[-1].grams) for tree in models.trees.values()] == [500, 500]
+    models = train_languages(training, sample_bytes=10_000)
+    assert list(models.trees) == ["aa", "bb"]
     late_turn = c.prose(rng, 20_000, LANGUAGES["aa"]) + c.prose(rng, 150_000, LANGUAGES["bb"])
     clear = [(None, c.prose(rng, 9, LANGUAGES["aa"]))] * 2 + [(1, late_turn)]
     unclear = [(2, None), (3, ""), (4, "12 …"), (5, base64.b64encode(rng.randbytes(99)).decode())]
@@ -90,3 +90,21 @@ def test_held_out_accuracy(spark, recorded):
     docs = spark.read.parquet(f"{recorded('sf0.01')}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, recorded("sf0.01")).join(docs, "doc_id").toPandas()
     assert (found.lang == found.lang_pred)[found.held_out].mean() > 0.99
+
+
+def test_small_languages_pass_on_their_share_and_every_context_counts(table, rng):
+    rows = [(n, c.prose(rng, 12), "large") for n in range(3000)]
+    rows += [(n, c.prose(rng, 2), f"small {n}") for n in range(200)]
+    models = train_languages(table(rows, LABELLED), sample_bytes=100_000)
+    counted = {lang: [level.counts.sum() for level in tree] for lang, tree in models.trees.items()}
+    assert counted.pop("large") == pytest.approx([97_000] * 5, rel=0.1)
+    assert counted == {lang: [len(text.encode())] * 5 for _, text, lang in rows[3000:]}
+
+
+def test_a_thousand_stray_labels_cost_no_document_its_place(spark, recorded):
+    docs = spark.read.parquet(f"{recorded('sf0.001')}/documents.parquet")
+    strays = docs.selectExpr("doc_id", "left(text, 300) AS text", "explode(sequence(1, 5)) AS n")
+    strays = strays.selectExpr("doc_id", "text", "concat(doc_id, '/', n) AS lang")
+    models = train_languages(docs.select(strays.columns).union(strays))
+    assert len(models.strays) == 1000
+    assert keep_identified(docs.repartition(8), models).count() == docs.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,6 @@ from callsift.llm.words import (
 )
 
 STEM_BYTES = (5, 6, 7, 8)
-MAX_CANDIDATES = 10_000
-MAX_TERMS = 1_000
 
 # A candidate is in so many marked texts, and so many times more frequent there than in the others.
 _MIN_TEXTS, _MIN_LIFT = 2, 25
@@ -45,7 +44,9 @@ def induce_terms(labelled: DataFrame) -> np.ndarray:
 
     Candidates are far more frequent in the marked texts than in the others. Of these, the term that
     is in most texts which earlier ones explain poorly, and in few unmarked ones, is taken again and
-    again. So the many rare words of one much copied text do not crowd out a small language's.
+    again. So the many rare words of one much copied text do not crowd out a small language's. It
+    stops when no term gains enough. A text is worth less with every term, so there can be only a
+    few terms per marked text.
     """
     candidates = _candidates(labelled).sort_by("term")
     terms, costs = candidates["term"].to_numpy(), candidates["other_texts"].to_numpy()
@@ -57,21 +58,35 @@ def induce_terms(labelled: DataFrame) -> np.ndarray:
             places, wanted = find(terms, found)
             order = np.lexsort((places[wanted], owners[wanted]))
             bounds = np.searchsorted(owners[wanted][order], np.arange(chunk.num_rows + 1))
-            yield pa.record_batch({"terms": as_lists(places[wanted][order].astype("i2"), bounds)})
+            yield pa.record_batch({"terms": as_lists(places[wanted][order].astype("i4"), bounds)})
 
     marked = labelled.where(F.col("label") == 1).select("text")
-    rows = marked.mapInArrow(locate, "terms array<smallint>").toArrow()
+    rows = marked.mapInArrow(locate, "terms array<int>").toArrow()
     places, bounds = from_lists(rows["terms"])
-    owners, worth = np.repeat(np.arange(rows.num_rows), np.diff(bounds)), np.ones(rows.num_rows)
-    chosen: list[int] = []
-    while len(chosen) < min(MAX_TERMS, len(terms)):
-        gains = np.bincount(places, worth[owners], len(terms)).round(6) - _MIN_GAIN * np.sqrt(costs)
-        gains[chosen] = 0
-        if gains.max() < _MIN_GAIN:
-            break
-        chosen.append(((gains >= _MIN_GAIN) * gains / np.sqrt(1 + costs)).argmax())
-        worth[owners[places == chosen[-1]]] *= _DISCOUNT
-    return terms[chosen].view(np.uint64)
+    order = np.argsort(places, kind="stable")
+    owners = np.repeat(np.arange(rows.num_rows), np.diff(bounds))[order]
+    holders = np.split(owners, np.searchsorted(places[order], np.arange(1, len(terms))))
+    return terms[_choose(holders, costs, rows.num_rows)].view(np.uint64)
+
+
+def _choose(holders: list[np.ndarray], costs: np.ndarray, text_count: int) -> list[int]:
+    """Greedy choice among terms that are in these marked texts, and in so many others.
+
+    Gains only fall, so a term is looked at again only when it comes to the top of the queue.
+    """
+    worth, chosen = np.ones(text_count), []
+    queue = [(-np.inf, term) for term in range(len(costs))]
+    while queue:
+        expected, term = heapq.heappop(queue)
+        gain = worth[holders[term]].sum().round(6) - _MIN_GAIN * np.sqrt(costs[term])
+        if gain < _MIN_GAIN:
+            continue
+        if (actual := -gain / np.sqrt(1 + costs[term])) == expected:
+            chosen.append(term)
+            worth[holders[term]] *= _DISCOUNT
+        else:
+            heapq.heappush(queue, (actual, term))
+    return chosen
 
 
 def _terms_by_text(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +119,5 @@ def _candidates(labelled: DataFrame) -> pa.Table:
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in tallies])
         .where((F.col("texts") >= _MIN_TEXTS) & (F.col("uses") >= _MIN_LIFT * expected))
-        .orderBy(F.desc("texts"), "term")
-        .limit(MAX_CANDIDATES)
         .toArrow()
     )

@@ -1,4 +1,9 @@
-"""Lexicon and pattern voters on toxicity. Each fires or abstains, and none is reliable alone."""
+"""Lexicon and pattern voters on toxicity. Each fires or abstains, and none is reliable alone.
+
+The lexicons vote on every window of a text that starts at an abusive word, and the text gets the
+votes of its worst one. So calm text around a passage does not hide it, and the listed words that a
+long text has here and there do not add up. Patterns and courtesy count wherever they stand.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from callsift.llm.arrays import bounds_of, find, sums_between
+from callsift.llm.arrays import bounds_of, find, places_within, run_bounds, sums_between
 from callsift.llm.lexicons import word_terms
 from callsift.llm.words import ALPHANUMERIC, split_words, text_bytes
 
@@ -33,10 +38,9 @@ PATTERNS = {
 
 LEARNT_LEXICONS = 4
 HASHED_WORDS = 2**16
-# Abusive words count as dense from one in so many words, and as close within so many.
-_DENSE_WORDS, _CLOSE_WORDS, _ADDRESS_WORDS = 150, 50, 3
-# A long text has some listed words by chance, so its findings count per so many words.
-_PAGE_WORDS = 1000
+WINDOW_WORDS = 200
+# A window is dense from so many abusive words on, and two are close within so many words.
+DENSE_USES, CLOSE_WORDS, ADDRESS_WORDS = 3, 50, 3
 
 
 class Reading(NamedTuple):
@@ -70,7 +74,11 @@ class Voters:
         return np.minimum(votes[:, : len(self._abusive)].sum(axis=1) / 2, 1)
 
     def read(self, texts: pa.Array) -> Reading:
-        """The votes on each text. Its features are those, how much abuse it has, and its words."""
+        """The votes on each text. Its features are those, and the abuse and words of its window.
+
+        The worst window has most votes, then most abusive words, and then comes first. A text
+        without abusive words is a single window.
+        """
         words = split_words(text_bytes(texts), ALPHANUMERIC)
         (terms, kinds), owners = word_terms(words), words.owners()
         places, known = find(self._terms, terms)
@@ -82,31 +90,42 @@ class Voters:
         def uses(*lexicons: str) -> np.ndarray:
             return listed[listings[listed] & sum(self._bits[name] for name in lexicons) > 0]
 
-        def per_text(found: np.ndarray) -> np.ndarray:
-            return np.bincount(owners[found], minlength=len(texts))
-
-        def per_page(found: np.ndarray) -> np.ndarray:
-            return per_text(found) / np.maximum(words.counts / _PAGE_WORDS, 1)
-
-        def following(earlier: np.ndarray, reach: int) -> np.ndarray:
-            start = np.maximum(abuse - reach, words.bounds[owners[abuse]])
-            return abuse[np.searchsorted(earlier, abuse) > np.searchsorted(earlier, start)]
-
-        abuse = uses(*self._abusive)
-        _, firsts = np.unique(owners[abuse] * len(terms) + kinds[abuse], return_index=True)
-        varied = np.minimum(per_text(abuse[firsts]), per_page(abuse))
-        density = per_text(abuse) / np.maximum(words.counts, 1)
-        votes = {name: per_page(uses(name)) >= 1 for name in self._abusive}
-        votes["varied"], votes["dense"] = varied >= 2, density * _DENSE_WORDS >= 1
-        votes["clustered"] = per_page(following(abuse, _CLOSE_WORDS)) >= 1
-        votes["addressed"] = per_text(following(uses("second_person"), _ADDRESS_WORDS)) > 0
-        votes["courteous"] = (per_text(uses("courtesy")) > 0) & (varied == 0)
+        abuse, you = uses(*self._abusive), uses("second_person")
+        ends = np.minimum(abuse + WINDOW_WORDS, words.bounds[owners[abuse] + 1])
+        reach = np.searchsorted(abuse, ends)
+
+        def per_window(marked: np.ndarray, skipped: int = 0) -> np.ndarray:
+            so_far = bounds_of(marked)
+            return so_far[reach] - so_far[np.arange(len(abuse)) + skipped]
+
+        earliest = np.maximum(abuse - ADDRESS_WORDS, words.bounds[owners[abuse]])
+        is_addressed = np.searchsorted(you, abuse) > np.searchsorted(you, earliest)
+        amount = reach - np.arange(len(abuse))
+        changes = per_window(np.diff(kinds[abuse], prepend=0) != 0, skipped=1)
+        found = {name: per_window(listings[abuse] == self._bits[name]) for name in self._abusive}
+        found["varied"], found["dense"] = changes, amount >= DENSE_USES
+        found["clustered"] = per_window(np.diff(abuse, prepend=0) <= CLOSE_WORDS, skipped=1)
+        found["addressed"] = per_window(is_addressed)
+
+        order = np.lexsort((-amount, -sum(count > 0 for count in found.values()), owners[abuse]))
+        worst = order[run_bounds(owners[abuse])[:-1]]
+
+        def of_worst(values: np.ndarray, otherwise: np.ndarray | int = 0) -> np.ndarray:
+            per_text = np.full(len(texts), otherwise)
+            per_text[owners[abuse[worst]]] = values[worst]
+            return per_text
+
+        votes = {name: of_worst(count) > 0 for name, count in found.items()}
+        is_courteous = np.bincount(owners[uses("courtesy")], minlength=len(texts)) > 0
+        votes["courteous"] = is_courteous & (of_worst(amount) == 0)
         for name, pattern in PATTERNS.items():
             votes[name] = np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False))
 
-        amounts = np.log1p(varied), np.log1p(np.minimum(density * _DENSE_WORDS, 4))
-        cues = np.stack([*votes.values(), *amounts], axis=1)
-        return Reading(votes, *_features(cues, words.hashes, owners))
+        firsts = of_worst(abuse, words.bounds[:-1])
+        lengths = of_worst(ends, words.bounds[1:]) - firsts
+        inside = np.repeat(firsts, lengths) + places_within(lengths)
+        cues = np.stack([*votes.values(), *np.log1p([of_worst(changes), of_worst(amount)])], axis=1)
+        return Reading(votes, *_features(cues, words.hashes[inside], owners[inside]))
 
 
 def _hashes(words: str) -> np.ndarray:

@@ -79,7 +79,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id`` and a ``score`` from 0 to 1 that depends on its text alone.
 
-    A null text scores like an empty one. Repeated rows are answered repeatedly.
+    The score is that of the text's worst window. A null text scores like an empty one, repeated
+    rows are answered repeatedly, and an empty table gives no rows. A model that was learnt from no
+    documents is undecided, and gives every text 0.5.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

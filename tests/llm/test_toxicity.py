@@ -1,11 +1,18 @@
 """Weak supervision judged on held-out labels. The abusive texts are made up for the test."""
 
+import math
+import re
+from itertools import pairwise, product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.llm import toxic_voters as tv
 from callsift.llm.corpus import in_fold, load
 from callsift.llm.label_model import fit_label_model
+from callsift.llm.lexicons import induce_terms
 from callsift.llm.queries import toxicity_scores
 from callsift.llm.soft_regression import fit_soft_labels, sigmoid
 from callsift.llm.toxicity import score_toxicity, train_toxicity
@@ -89,3 +96,80 @@ def test_held_out_labels_are_met_and_have_no_influence(spark, recorded, tmp_path
     load(spark, folder, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     again = in_order(toxicity_scores(spark, str(tmp_path)), "doc_id", "score")
     assert again == pytest.approx(in_order(scores, "doc_id", "score"), abs=1e-6)
+
+
+def voted_plainly(text):
+    words = [word.decode() for word in c.alphanumeric_words(text)]
+    lexicon_of = {word: name for name, own in tv.SEED_LEXICONS.items() for word in own.split()}
+    abuse, windows = [n for n, word in enumerate(words) if word in lexicon_of], []
+    for start in abuse:
+        inside = [n for n in abuse if start <= n < start + tv.WINDOW_WORDS]
+        before = {word for n in inside for word in words[max(n - tv.ADDRESS_WORDS, 0) : n]}
+        votes = {
+            **{lexicon_of[words[n]]: True for n in inside},
+            "varied": len({words[n] for n in inside}) > 1,
+            "dense": len(inside) >= tv.DENSE_USES,
+            "clustered": any(b - a <= tv.CLOSE_WORDS for a, b in pairwise(inside)),
+            "addressed": not before.isdisjoint(tv.SECOND_PERSON.split()),
+        }
+        windows.append(((sum(votes.values()), len(inside), -start), set(filter(votes.get, votes))))
+    calm = {"courteous"} if set(words) & set(tv.COURTESY.split()) else set()
+    patterns = {name for name, regex in tv.PATTERNS.items() if re.search(regex, text or "")}
+    return max(windows, default=(0, calm))[1] | patterns
+
+
+def test_votes_are_those_of_a_loop_over_the_windows(rng):
+    notable = ["idiot", "Moron!", "vile", "scum", "shit", "you", "thanks", "shut up", "sh*t"]
+    parts, texts = [*notable, "AA BB CC DD", "calm"], [None, "", "idiot " * 900]
+    for _ in range(400):
+        weights = [1] * (len(parts) - 1) + [rng.choice([5, 300, 2000])]
+        texts.append(" ".join(rng.choices(parts, weights, k=rng.choice([4, 150, 1500]))))
+    votes = tv.Voters(np.array([], np.uint64)).read(pa.array(texts)).votes
+    found = [{name for name, own in votes.items() if own[row]} for row in range(len(texts))]
+    assert found == list(map(voted_plainly, texts))
+
+
+def test_posteriors_are_those_of_bayes_rule():
+    patterns = np.array(list(product([False, True], repeat=4)))
+    counts = np.random.default_rng(8).integers(1, 99, len(patterns))
+    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), patterns.mean(axis=1))
+
+    def joint(votes, label):
+        given = [int(parent >= 0 and votes[parent]) for parent in model.parents]
+        chances = [model.firing[voter, label, given[voter]] for voter in range(4)]
+        prior = model.prior if label else 1 - model.prior
+        return prior * math.prod(p if vote else 1 - p for p, vote in zip(chances, votes))
+
+    assert sum(joint(votes, label) for votes in patterns for label in (0, 1)) == pytest.approx(1)
+    expected = [joint(votes, 1) / (joint(votes, 0) + joint(votes, 1)) for votes in patterns]
+    assert model.posteriors(patterns) == pytest.approx(expected)
+
+
+def test_only_their_gain_limits_the_terms(table):
+    rows = [(f"w{n // 2:03x} {'ab'[n % 2]}", 1) for n in range(8000)]
+    rows += [(" ".join(f"{letter}{n:03x}" for letter in "xyz" for n in range(4000)), 1)] * 3
+    rows += [("a b " * 500, 0)] * 3000
+    assert 4000 < len(induce_terms(table(rows, "text string, label int"))) < 4010
+
+
+def test_calm_text_neither_hides_abuse_nor_adds_up_to_it(spark, recorded, documents, rng):
+    docs, labels = (load(spark, recorded("sf0.1"), name) for name in ("documents", "labels"))
+    model = train_toxicity(docs, labels.where(~in_fold(0, 5)))
+    held_out = docs.join(labels.where(in_fold(0, 5)), "doc_id").orderBy("doc_id").collect()
+
+    def flagged(texts):
+        scores = score_toxicity(documents(enumerate(texts)), model)
+        return np.array(in_order(scores, "doc_id", "score")) >= 0.5
+
+    def calm(lang):
+        own = [row.text for row in held_out if row.lang == lang and not row.toxic]
+        return " ".join(" ".join(rng.sample(own, len(own))).split()[:10_000])
+
+    alone = flagged(row.text for row in held_out)
+    toxic = [row for row, is_flagged in zip(held_out, alone) if is_flagged and row.toxic]
+    assert len(toxic) > 0.85 * sum(row.toxic for row in held_out) and alone.sum() - len(toxic) < 5
+    # A few texts with plain abuse are labelled clean, and are no filler.
+    held_out = [row for row, is_flagged in zip(held_out, alone) if not is_flagged]
+    assert flagged(f"{row.text} {calm(row.lang)}" for row in toxic).mean() >= 0.9
+    assert flagged(f"{calm(row.lang)} {row.text}" for row in toxic).mean() >= 0.9
+    assert flagged(calm(row.lang) for row in held_out[:400]).mean() < 0.01

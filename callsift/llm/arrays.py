@@ -82,6 +82,20 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.asarray(pc.list_flatten(lists)), bounds_of(np.asarray(pc.list_value_length(lists)))
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each group of consecutive values."""
+    offsets, data = (bounds * values.strides[0]).astype(np.int32), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), data])
+
+
+def from_binaries(binaries: pa.Array | pa.ChunkedArray, kind: np.typing.DTypeLike) -> np.ndarray:
+    """The values in all binaries, none of them null, one after the other."""
+    whole = pa.chunked_array([binaries]) if isinstance(binaries, pa.Array) else binaries
+    parts = whole.cast(pa.large_binary()).combine_chunks()
+    as_one = pa.LargeListArray.from_arrays([0, len(parts)], parts)
+    return np.frombuffer(pc.binary_join(as_one, pa.scalar(b"", parts.type))[0].as_buffer(), kind)
+
+
 def slices_of(sizes: np.ndarray, total: int) -> list[slice]:
     """Cut rows of these sizes into runs that exceed ``total`` by less than their last row."""
     cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // total, prepend=-1))

@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from callsift.llm.arrays import (
     GOLDEN,
+    as_binaries,
     bounds_of,
+    byte_lengths,
     distinct,
     find,
+    from_binaries,
     in_chunks,
     mix,
     places_within,
+    run_bounds,
     sums_between,
 )
 from callsift.llm.corpus import in_small_batches, shuffles_released, texts_of
@@ -35,9 +39,13 @@ from callsift.sources.scratch import scratch_tables, stored, stored_briefly
 BLOCK_BYTES = 4 * 2**20
 SHARD_BYTES = 8 * 2**20
 BROADCAST_LIMIT_BYTES = 192 * 2**20
+# A larger model is probed in slices of so many bytes, each copy of which answers so many blocks.
+SLICE_BYTES = 8 * 2**20
+BLOCKS_PER_COPY = 8
 
 # Shuffled probes take several times the disk of their texts, so these are scored in turns.
 _WAVES = 4
+_KEYS_AT_ONCE = 2**18
 _END = GOLDEN
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -95,8 +103,8 @@ def train_ngram_model(
             yield _by_shard(shard_count, keys, counts=counts.astype(np.uint32))
 
     def build(parts: pa.Table) -> pa.Table:
-        keys, places = np.unique(_unpacked(parts["keys"], np.uint64), return_inverse=True)
-        counts = np.bincount(places, _unpacked(parts["counts"], np.uint32)).astype(np.int64)
+        keys, places = np.unique(from_binaries(parts["keys"], np.uint64), return_inverse=True)
+        counts = np.bincount(places, from_binaries(parts["counts"], np.uint32)).astype(np.int64)
         cells = fill_shard(keys, settings.scale.levels(counts), settings.bits_per_entry)
         is_token = keys & 1 == 1
         arrays = {"cells": cells, "tokens": keys[is_token], "counts": counts[is_token]}
@@ -130,7 +138,7 @@ def score_texts(
     of tokens seen in training. A model of no texts gives 0 for all three.
 
     A model of up to ``broadcast_limit`` bytes is broadcast, and no text moves. Of a larger one each
-    shard answers the probes that are sent to it, with the same result.
+    slice of shards answers the probes that are sent to it, with the same result.
     """
     if model.size_bytes <= broadcast_limit:
         return _score_with_broadcast(texts_of(docs), model)
@@ -185,34 +193,25 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _score_blocks(blocks: DataFrame, block_count: int, model: NgramModel) -> DataFrame:
-    """Each block of texts sends its distinct keys to their shards, and is scored by the answers."""
+    """Each block of texts sends its distinct keys to their slices, and is scored by the answers."""
     settings, totals, shard_count = model.settings, model.totals, model.shard_count
-    # With far more text than the model was learnt from, several copies of a shard share its probes.
-    copies = block_count // (2 * shard_count) + 1
+    span = min(max(SLICE_BYTES * shard_count // model.size_bytes, 1), shard_count)
+    copies = block_count * span // (BLOCKS_PER_COPY * shard_count) + 1
 
     def ask(block: pa.Table) -> pa.Table:
         keys, _ = np.unique(_ngrams(block["text"], settings.order)[0], return_counts=True)
-        asked = pa.table(_by_shard(shard_count, keys))
+        asked = pa.table(_by_shard(shard_count, keys, span))
         return asked.append_column("block", pa.repeat(block["block"][0], asked.num_rows))
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        cells = _unpacked(shard["cells"], np.uint64) if shard.num_rows else np.zeros(1, np.uint64)
-        exact = _unpacked(shard["tokens"], np.uint64), _unpacked(shard["counts"], np.int64)
-        whole = cells, np.array([0, len(cells)]), *exact
-        found = [
-            _look_up(np.frombuffer(keys, np.uint64), settings.scale, *whole)
-            for keys in asked["keys"].to_pylist()
-        ]
-        levels = pa.array([levels.tobytes() for levels, _ in found], pa.binary())
-        counts = pa.array([counts.tobytes() for _, counts in found], pa.binary())
-        answers = asked.select(["block", "shard"]).append_column("levels", levels)
-        return answers.append_column("counts", counts)
+    def answer(key: tuple, asked: pa.Table, shards: pa.Table) -> pa.Table:
+        own = range(key[0].as_py(), key[0].as_py() + span)
+        return _answer(asked, shards.sort_by("shard"), own, shard_count, settings.scale)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams, lengths = _ngrams(block["text"], settings.order)
         answers, (_, places) = answers.sort_by("shard"), distinct(grams)
-        levels = _unpacked(answers["levels"], np.int16)[places]
-        exact = _unpacked(answers["counts"], np.int64)[places]
+        levels = from_binaries(answers["levels"], np.int16)[places]
+        exact = from_binaries(answers["counts"], np.int64)[places]
         scores = _scores(lengths, levels, exact, settings, totals)
         return pa.table({"doc_id": block["doc_id"], **scores})
 
@@ -221,15 +220,40 @@ def _score_blocks(blocks: DataFrame, block_count: int, model: NgramModel) -> Dat
         .applyInArrow(ask, "shard int, keys binary, block bigint")
         .withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
     )
-    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    slices = model.shards.select(
+        "*",
+        (F.col("shard") - F.col("shard") % span).alias("first"),
+        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+    )
     answers = (
         asked.groupBy("shard", "copy")
-        .cogroup(shards.groupBy("shard", "copy"))
+        .cogroup(slices.groupBy("first", "copy"))
         .applyInArrow(answer, "block bigint, shard int, levels binary, counts binary")
     )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
+def _answer(
+    asked: pa.Table, shards: pa.Table, own: range, shard_count: int, scale: Scale
+) -> pa.Table:
+    """The answers of a slice. The keys of all rows are probed together, however few a row has."""
+    cells = [np.zeros(1, np.uint64)] * len(own)
+    for shard, filled in zip(shards["shard"].to_pylist(), shards["cells"]):
+        cells[shard - own.start] = np.frombuffer(filled.as_buffer(), np.uint64)
+    exact = from_binaries(shards["tokens"], np.uint64), from_binaries(shards["counts"], np.int64)
+    whole = np.concatenate(cells), bounds_of(list(map(len, cells))), *exact
+
+    keys = from_binaries(asked["keys"], np.uint64)
+    levels, counts = np.empty(len(keys), np.int16), np.empty(len(keys), np.int64)
+    for start in range(0, len(keys), _KEYS_AT_ONCE):
+        some = slice(start, start + _KEYS_AT_ONCE)
+        places = shard_of(keys[some], shard_count) - own.start
+        levels[some], counts[some] = _look_up(keys[some], scale, *whole, places)
+    bounds = bounds_of(byte_lengths(asked["keys"]) // keys.itemsize)
+    answers = asked.select(["block", "shard"]).append_column("levels", as_binaries(levels, bounds))
+    return answers.append_column("counts", as_binaries(counts, bounds))
+
+
 def _total_bytes() -> Column:
     return F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 1))
 
@@ -249,18 +273,14 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), lengths
 
 
-def _by_shard(shard_count: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard of these sorted keys, with its keys and their values as bytes."""
-    shards, starts = np.unique(shard_of(keys, shard_count), return_index=True)
-    packed = {
-        name: [part.tobytes() for part in np.split(array, starts[1:])]
-        for name, array in {"keys": keys, **values}.items()
-    }
-    return pa.record_batch({"shard": shards.astype(np.int32), **packed})
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _by_shard(
+    shard_count: int, keys: np.ndarray, span: int = 1, **values: np.ndarray
+) -> pa.RecordBatch:
+    """Sorted keys and their values as bytes, in a row for the first of every ``span`` shards."""
+    shards = shard_of(keys, shard_count) // span * span
+    bounds = run_bounds(shards)
+    packed = {name: as_binaries(array, bounds) for name, array in {"keys": keys, **values}.items()}
+    return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int32), **packed})
 
 
 def _look_up(
@@ -270,12 +290,13 @@ def _look_up(
     bounds: np.ndarray,
     tokens: np.ndarray,
     counts: np.ndarray,
+    shards: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each key's level in the filter, and its exact count if it is a single token."""
     singles, exact = np.flatnonzero(keys & 1), np.zeros(len(keys), np.int64)
     places, known = find(tokens, keys[singles])
     exact[singles[known]] = counts[places[known]]
-    return probe(cells, bounds, keys, scale), exact
+    return probe(cells, bounds, keys, scale, shards), exact
 
 
 def _scores(

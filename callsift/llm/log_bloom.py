@@ -50,9 +50,19 @@ def fill_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.
     return cells
 
 
-def probe(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray, scale: Scale) -> np.ndarray:
-    """The level of each key in the shards that lie one after the other between ``bounds``."""
-    shards = shard_of(keys, len(bounds) - 1)
+def probe(
+    cells: np.ndarray,
+    bounds: np.ndarray,
+    keys: np.ndarray,
+    scale: Scale,
+    shards: np.ndarray | None = None,
+) -> np.ndarray:
+    """The level of each key in the shards that lie one after the other between ``bounds``.
+
+    If those are not all of the filter's, ``shards`` says in which of them each key is.
+    """
+    if shards is None:
+        shards = shard_of(keys, len(bounds) - 1)
     starts, sizes = bounds[shards], np.diff(bounds).astype(np.uint64)[shards]
     levels, present = np.zeros(len(keys), np.int16), np.arange(len(keys))
     for level in range(1, len(scale.floors()) + 1):

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.llm.arrays import bounds_of, in_pools, release_memory, run_bounds
+from callsift.llm.arrays import (
+    as_binaries,
+    bounds_of,
+    byte_lengths,
+    from_binaries,
+    in_pools,
+    release_memory,
+    run_bounds,
+)
 from callsift.llm.corpus import in_few_files, in_small_batches, shuffles_released
 from callsift.llm.words import LETTERS, split_words, text_bytes
 from callsift.operators.lookup import lookup
@@ -96,7 +104,8 @@ def _tally(docs: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     data = b" ".join([*texts, b""]).lower()
     inside = np.frombuffer(data.translate(LETTERS), bool)
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
-    spelt = pc.dictionary_encode(_strings(np.frombuffer(data, np.uint8)[inside], ends - starts))
+    letters = np.frombuffer(data, np.uint8)[inside]
+    spelt = pc.dictionary_encode(as_binaries(letters, bounds_of(ends - starts)))
     per_text = np.diff(np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts])))
 
     uses = spelt.indices.to_numpy().astype(np.int64) << 32
@@ -113,16 +122,17 @@ def _packed(
     """One row per bucket: the terms of its tallies, each followed by a space, and their numbers."""
     space, nothing = (pa.scalar(text, distinct.type) for text in (b" ", b""))
     distinct = pc.binary_join_element_wise(distinct, nothing, space)
-    hashes = split_words([_characters(distinct).tobytes()], LETTERS, fold_case=False).hashes
+    hashes = split_words([from_binaries(distinct, np.uint8).tobytes()], LETTERS).hashes
     buckets = (hashes % np.uint64(bucket_count)).astype(np.int64)[terms]
     order = np.argsort(buckets, kind="stable")
     bounds, spelt = run_bounds(buckets[order]), distinct.take(terms[order])
+    offsets = bounds_of(byte_lengths(spelt))
     return pa.record_batch(
         {
             "lang": pa.repeat(lang, len(bounds) - 1),
             "bucket": buckets[order[bounds[:-1]]],
-            "terms": _strings(_characters(spelt), np.diff(_offsets(spelt)[bounds])),
-            "numbers": _strings(numbers[order], np.diff(bounds) * 4 * len(_NUMBERS)),
+            "terms": as_binaries(from_binaries(spelt, np.uint8), offsets[bounds]),
+            "numbers": as_binaries(numbers[order], bounds),
         }
     )
 
@@ -137,10 +147,11 @@ def _merge_bucket(batches: Iterable[pa.RecordBatch], min_documents: int) -> pa.R
 
     tables: list[pa.Table] = []
     for batch in batches:
-        spelt = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.uint8)
+        spelt = from_binaries(batch["terms"], np.uint8)
         is_space = spelt == ord(" ")
-        terms = _strings(spelt[~is_space], np.diff(np.flatnonzero(is_space), prepend=-1) - 1)
-        numbers = np.frombuffer(b"".join(batch["numbers"].to_pylist()), "<u4")
+        lengths = np.diff(np.flatnonzero(is_space), prepend=-1) - 1
+        terms = as_binaries(spelt[~is_space], bounds_of(lengths))
+        numbers = from_binaries(batch["numbers"], "<u4")
         columns = numbers.reshape(-1, len(_NUMBERS)).T.astype(np.int64, order="C")
         tables.append(pa.table([terms, *columns], ["term", *_NUMBERS]))
         if sum(map(len, tables[1:])) > max(len(tables[0]), _MERGED_FROM_TALLIES):
@@ -161,16 +172,3 @@ def _merge_bucket(batches: Iterable[pa.RecordBatch], min_documents: int) -> pa.R
             "counts": pa.ListArray.from_arrays(bounds.astype(np.int32), counts.to_struct_array()),
         }
     )
-
-
-def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    offsets = pa.py_buffer(bounds_of(lengths).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(data)])
-
-
-def _offsets(strings: pa.BinaryArray) -> np.ndarray:
-    return bounds_of(np.asarray(pc.binary_length(strings)))
-
-
-def _characters(strings: pa.BinaryArray) -> np.ndarray:
-    return np.frombuffer(strings.buffers()[2] or b"", np.uint8)[: _offsets(strings)[-1]]

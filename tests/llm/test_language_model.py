@@ -67,6 +67,18 @@ def test_shards_answer_as_the_broadcast_does(documents, texts, monkeypatch, lear
     assert bag(score_texts(docs, model, broadcast_limit=0)) == bag(score_texts(docs, model))
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 3000])
+def test_probes_are_batched_however_many_shards(spark, documents, texts, monkeypatch, slice_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", slice_bytes)
+    docs, calls = documents(texts), spark.sparkContext.accumulator(0)
+    model = train_ngram_model(docs, shard_bytes=20 if slice_bytes > 1 else 5000)
+    expected = bag(score_texts(docs, model))
+    monkeypatch.setattr(language_model, "probe", lambda *given: calls.add(1) or probe(*given))
+    assert bag(score_texts(docs, model, broadcast_limit=0)) == expected
+    assert 20 < calls.value < 60
+
+
 @pytest.mark.parametrize("chosen", [None, "false"])
 def test_training_and_scoring_leave_the_shuffle_setting_as_it_was(spark, chosen):
     session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

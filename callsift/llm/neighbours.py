@@ -2,20 +2,22 @@
 
 Vectors are rows of ``vec_id`` and ``embedding``. Those that are null, all zero or hold a null or
 non-finite component take no part, nor do rows without an id. Vectors of different lengths are never
-neighbours. An id that has several rows counts once, with its nearest.
+neighbours. An id that has several rows counts once, with its nearest. An empty table gives an empty
+index, in which nothing is found.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.llm.arrays import as_lists, bounds_of, from_lists, places_within
+from callsift.llm.arrays import as_lists, bounds_of, from_lists, places_within, run_bounds
 from callsift.llm.pruned_graph import (
     Graph,
     GraphSettings,
@@ -25,10 +27,15 @@ from callsift.llm.pruned_graph import (
 )
 from callsift.sources.scratch import stored
 
+# The size of a graph decides its recall. Memory decides how many of them a task searches, as one
+# shelf, and for how many queries, as one block with their neighbours so far.
 SHARD_ROWS = 16_384
-QUERY_BLOCK_ROWS = 16_384
-_SEARCH_BATCH = 256
+SHELF_BYTES = 128 * 2**20
+BLOCK_BYTES = 128 * 2**20
 
+_SEARCH_BATCH = 256
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND_BYTES = 24
 _NODES = "shard int, node int, ids array<bigint>, embedding {}, edges array<int>, is_entry boolean"
 
 # The nodes of a graph that may be among the k nearest to each target, padded with -1.
@@ -77,12 +84,13 @@ def search(
     queries: DataFrame,
     k: int = 10,
     beam: int = 128,
-    block_rows: int = QUERY_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest other ids that a beam search of every shard finds.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and, as ``score``, the distance in
-    double precision. Ties go to the smaller id. A task holds one shard and one block of queries.
+    double precision. Ties go to the smaller id. A task holds one shelf of shards and one block of
+    queries, and keeps only each query's ``k`` best before anything is shuffled.
     """
 
     def propose(graph: Graph, targets: np.ndarray, count: int) -> np.ndarray:
@@ -92,7 +100,7 @@ def search(
 
 
 def search_exhaustively(
-    index: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = QUERY_BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, k: int = 10, block_rows: int | None = None
 ) -> DataFrame:
     """Like ``search``, but from the distance to every vector: the truth to measure recall by."""
 
@@ -131,24 +139,48 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return from_lists(rows["embedding"])[0].astype(float).reshape(rows.num_rows, -1)
 
 
+def _bytes(vectors: DataFrame) -> Column:
+    return F.size("embedding") * (4 if dict(vectors.dtypes)["embedding"] == "array<float>" else 8)
+
+
 def _nearest(
-    index: DataFrame, queries: DataFrame, k: int, block_rows: int, propose: _Proposer
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int | None, propose: _Proposer
 ) -> DataFrame:
-    usable = _usable(queries).distinct()
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = math.ceil(usable.count() / block_rows) or 1
+    usable, cores = _usable(queries).distinct(), index.sparkSession.sparkContext.defaultParallelism
+    last, size = index.agg(F.max("shard"), F.sum(_bytes(index) + 4 * F.size("edges"))).first()
+    shelves = min(max(math.ceil((size or 0) / SHELF_BYTES), cores), (last or 0) + 1)
+    count, size = usable.agg(F.count("*"), F.sum(_bytes(usable) + k * _FOUND_BYTES)).first()
+    blocks = math.ceil(count / block_rows if block_rows else (size or 0) / BLOCK_BYTES) or 1
 
     def answer(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_shard(nodes.sort_by("node"), asked, k, propose)
-
-    tile = "shard", "block", "dimensions"
+        order, best = np.lexsort((nodes["node"], nodes["shard"])), _FOUND.empty_table()
+        for first, end in pairwise(run_bounds(nodes["shard"].to_numpy()[order])):
+            found = _search_shard(nodes.take(order[first:end]), asked, k, propose)
+            best = _best_of_each([best, found], k)
+        return best
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, pending = _FOUND.empty_table(), []
+        for batch in batches:
+            pending.append(pa.table(batch))
+            if sum(map(len, pending)) > len(best):
+                best, pending = _best_of_each([best, *pending], k), []
+            if best.nbytes > BLOCK_BYTES:
+                yield from best.to_batches()
+                best = _FOUND.empty_table()
+        yield from _best_of_each([best, *pending], k).to_batches()
+
+    tile, schema = ("block", "shelf", "dimensions"), "query_id bigint, vec_id bigint, score double"
     nodes = index.select("*", _each(blocks).alias("block"), F.size("embedding").alias("dimensions"))
-    asked = usable.select("*", _dealt(blocks).alias("block"), _each(shards).alias("shard"))
+    asked = usable.select("*", _dealt(blocks).alias("block"), _each(shelves).alias("shelf"))
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        nodes.groupBy(*tile)
+        nodes.withColumn("shelf", F.col("shard") % shelves)
+        .groupBy(*tile)
         .cogroup(asked.groupBy(*tile))
-        .applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
+        .applyInArrow(answer, schema)
+        .mapInArrow(combine, schema)
+        .repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -156,9 +188,17 @@ def _nearest(
     )
 
 
+def _best_of_each(tables: Iterable[pa.Table], k: int) -> pa.Table:
+    """Each query's ``k`` nearest distinct ids in tables of what was found."""
+    found = pa.concat_tables(tables).group_by(["query_id", "vec_id"], use_threads=False)
+    found = found.aggregate([("score", "min")]).rename_columns(_FOUND.names)
+    found = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    return found.filter(places_within(np.diff(run_bounds(found["query_id"].to_numpy()))) < k)
+
+
 def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, propose: _Proposer) -> pa.Table:
     parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if nodes.num_rows and asked.num_rows:
+    if asked.num_rows:
         edges = from_lists(nodes["edges"])[0].reshape(nodes.num_rows, -1)
         graph = Graph(_matrix(nodes), edges, np.flatnonzero(nodes["is_entry"].to_numpy()))
         (ids, id_bounds), all_targets = from_lists(nodes["ids"]), _matrix(asked)
@@ -173,7 +213,7 @@ def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, propose: _Proposer)
                 counts = id_counts[near]
                 found = ids[np.repeat(id_bounds[near], counts) + places_within(counts)]
                 parts.append(_best(query_ids[row], found, np.repeat(np.sqrt(squares), counts), k))
-    return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "vec_id", "score"])
+    return pa.table(list(map(np.concatenate, zip(*parts))), schema=_FOUND)
 
 
 def _best(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -32,6 +32,17 @@ def test_recall_over_shards_and_blocks_with_a_dense_cluster(table):
     assert recall(found.where("rank <= 5"), truth) == pytest.approx(0.5, abs=0.02)
 
 
+def test_a_task_sends_on_only_the_best_of_all_its_shards(table, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(1200, 6)).astype(np.float32)
+    vectors = table(enumerate(points.tolist()), VECTORS)
+    index, shuffled, frame = build_index(vectors, shard_rows=30), [], type(vectors)
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda *a: shuffled.append(a[0]) or repartition(*a))
+    found = search(index, vectors.where("vec_id % 100 = 0"))
+    assert bag(found) == bag(row for n in range(0, 1200, 100) for row in true_neighbours(points, n))
+    assert set(bag(shuffled[0].selectExpr("spark_partition_id()", "query_id")).values()) == {10}
+
+
 def test_odd_vectors_ties_and_repeated_rows(table):
     rows = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), (4, [0.0, -1.0]), (4, [0.0, -1.0]), (4, [9.0, 9.0])]
     rows += [(3, [1.0, 0.0]), (6, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (7, None), (8, [])]

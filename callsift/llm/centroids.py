@@ -25,8 +25,9 @@ from callsift.llm.corpus import in_few_files
 from callsift.operators.lookup import lookup, salt_count
 from callsift.sources.scratch import Store
 
-# A component with at most this load, and so with at most so many nodes, is finished in a task.
-TASK_LOAD = 2**15
+# A component is finished in a task if its load is at most a partition's share of all, and between
+# these. It has no more nodes than load.
+MIN_TASK_LOAD, TASK_LOAD = 2**9, 2**15
 
 # Takes nodes with their ``address`` and ``centroid``, and a table of all centroids. It adds to each
 # node its ``branch``: the child of its centroid in whose subtree it is, or null if there is none.
@@ -49,6 +50,9 @@ def subtree_totals(
     nodes = forest.select("node", "parent", "top", "load", "address", *values)
     nodes = nodes.withColumns({_gained(name): F.lit(0).cast("long") for name in values})
     large, left_to_tasks = _centroids(nodes, 0, store), []
+    partitions = int(forest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole_load = large.agg(F.sum("top_load")).first()[0] or 0
+    task_load = min(max(whole_load // partitions, MIN_TASK_LOAD), task_load)
     while True:
         nodes = store(_split(nodes, large, values, with_branch, store))
         large = _centroids(nodes, task_load, store)

@@ -46,6 +46,7 @@ OPENINGS = (
 )
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "LicenseRef-Unknown"
 
 _BSD_CONDITIONS = """\
 Redistribution and use in source and binary forms, with or without modification, are permitted

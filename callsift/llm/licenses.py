@@ -1,20 +1,25 @@
 """Recognise licences by the digest of their canonical text. Everything here is built-in Spark.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, punctuation, white space,
-list markers, copyright lines and equivalent spellings. A digest matches all of a text or nothing,
-so "not licensed under the MIT License" is no finding. Each document is looked up as a whole, and
-then paragraph by paragraph and line by line, which finds the notices in longer texts.
+list markers, copyright lines, the holder's name and equivalent spellings. A digest matches all of a
+text or nothing, so "not licensed under the MIT License" is no finding. Each document is looked up
+as a whole, and then paragraph by paragraph and line by line, which finds the notices in it.
+
+A full licence inside a longer document spans many paragraphs. Trying every run of them would be
+quadratic, so the catalogue also knows how each full text ends and how long it is. Where a paragraph
+has such an ending, the text of that length before it is digested and looked up too.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.corpus import DOC_KEY, keyed_texts
-from callsift.llm.license_texts import known_texts
+from callsift.llm.license_texts import RESERVED, UNKNOWN, known_texts
+from callsift.llm.long_licenses import known_digests
 from callsift.operators.columns import computed_once
 from callsift.operators.lookup import join_by_size, join_on
 from callsift.sources.scratch import stored
@@ -58,51 +63,162 @@ _LINE_START = rf"\n[^\p{{L}}\p{{N}}©\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 # Any run of what is neither letter, digit nor line break, except for a single space.
 _SEPARATOR = r"(?:[^a-z \n\p{L}\p{N}]| [^a-z\n\p{L}\p{N}])[^a-z\n\p{L}\p{N}]*+"
 _RESERVATION = "all rights reserved"
+# The words before and after the places where BSD, MIT and similar licences name their holder.
+_HOLDER_PLACES = (
+    ("neither the name", "may be used to endorse"),
+    ("software is provided by", "as is and any"),
+    ("in no event shall", "be liable"),
+)
+# Words by which a text grants a licence, known or not.
+_GRANTS = (
+    "hereby grant",
+    "permission is granted",
+    "permission to use copy",
+    "redistribution and use",
+)
+
+# A canonical text of so many bytes is a full licence or header; its ending has so many characters.
+FULL_TEXT_BYTES = 150
+ENDING_LENGTH = 32
+# Endings are sieved by a hash with so many values, which bounds the sieve for any catalogue.
+_SIEVE_VALUES = 2**20
+_ENTRY = "license_id string, text string, digest string, size bigint, ending string"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as rows of ``license_id`` and ``text``; add your own with a union."""
-    pairs = F.explode(F.from_json(F.lit(json.dumps(known_texts())), "array<array<string>>"))
-    rows = spark.range(1).select(pairs.alias("pair"))
-    return rows.select(F.col("pair")[0].alias("license_id"), F.col("pair")[1].alias("text"))
+    """The built-in catalogue: each ``license_id`` with a ``text`` or its ``described`` columns.
 
+    Add your own texts with ``unionByName(..., allowMissingColumns=True)``.
+    """
+    entries = [{"license_id": name, "text": text} for name, text in known_texts()]
+    parsed = F.from_json(F.lit(json.dumps(entries + known_digests())), f"array<struct<{_ENTRY}>>")
+    return spark.range(1).select(F.inline(parsed))
 
-def license_digests(catalogue: DataFrame) -> DataFrame:
-    """Each ``digest`` with its sorted ``license_ids``; nulls and wordless texts are left out."""
+
+def described(catalogue: DataFrame) -> DataFrame:
+    """Each ``license_id`` with the ``digest``, ``size`` and ``ending`` of its canonical text.
+
+    Rows that have these already keep them. Null ids and wordless texts are left out.
+    """
     lines = _with_canonical_lines(catalogue.select("license_id", "text").dropna())
-    digests = lines.select(_digest(_running_text(F.col("lines"))).alias("digest"), "license_id")
+    whole = F.col("whole")
+    entries = lines.withColumn("whole", _running_text(F.col("lines"))).select(
+        "license_id",
+        _digest(whole).alias("digest"),
+        F.octet_length(whole).cast("long").alias("size"),
+        _ending(whole).alias("ending"),
+    )
+    if set(entries.dtypes) <= set(catalogue.dtypes):
+        entries = entries.union(catalogue.where(F.col("text").isNull()).select(entries.columns))
+    return entries.dropna()
+
+
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """Each ``digest`` with its ``size``, its ``ending`` and its sorted ``license_ids``."""
     license_ids = F.sort_array(F.collect_set("license_id")).alias("license_ids")
-    return digests.dropna().groupBy("digest").agg(license_ids)
+    return described(catalogue).groupBy("digest", "size", "ending").agg(license_ids)
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, the canonical ``digest`` of its text, and its licences.
 
-    ``licenses`` are the sorted ids of all that the text, a paragraph or a line is. Of these,
-    ``whole_text_license`` is the first that the entire text is. A text that is null or has no words
-    has no digest and no licence. Repeated rows are answered repeatedly.
+    ``licenses`` are the sorted ids of all that the text, a paragraph or a line is, and of the full
+    texts that start anywhere in it and end with a paragraph. Of these, ``whole_text_license`` is
+    the first that the entire text is. "All rights reserved" is no finding beside a full text, and
+    counts as an unknown licence if it is the only one in a text that grants rights.
+
+    A text that is null or has no words has no digest and no licence. Repeated rows are answered
+    repeatedly, and an empty table gives no rows.
     """
     digests = stored(license_digests(catalogue), "license-digests")
-    units = _with_canonical_lines(keyed_texts(docs)).select(
-        *DOC_KEY, F.posexplode(_units(F.col("lines"))).alias("place", "unit")
-    )
-    is_whole = F.col("place") == 0
-    units = units.select(*DOC_KEY, "place", _digest(F.col("unit")).alias("digest"))
+    endings = digests.where(F.col("size") >= FULL_TEXT_BYTES).select("ending", "size").distinct()
+    digests, is_whole = digests.drop("ending"), F.col("place") == 0
     looked_up = stored(
-        join_by_size(units, digests, "digest", [*DOC_KEY, "place"], "left")
+        join_by_size(_units(docs, endings), digests, "digest", [*DOC_KEY, "place"], "left")
         .where(is_whole | F.col("license_ids").isNotNull()),
         "license-matches",
     )
+    runs = _runs(looked_up.dropna(subset="paragraphs"), endings)
     found = (
-        looked_up.select(*DOC_KEY, F.explode("license_ids").alias("license_id"))
+        join_by_size(runs, digests, "digest", DOC_KEY)
+        .unionByName(looked_up, allowMissingColumns=True)
+        .select(*DOC_KEY, "size", F.explode("license_ids").alias("license_id"))
         .groupBy(*DOC_KEY)
-        .agg(F.sort_array(F.collect_set("license_id")).alias("licenses"))
+        .agg(F.sort_array(F.collect_set("license_id")).alias("found"), F.max("size").alias("most"))
+    )
+    licenses = (
+        F.when(F.col("most") >= FULL_TEXT_BYTES, F.array_remove("found", RESERVED))
+        .when(F.col("grants") & (F.col("found") == F.lit([RESERVED])), F.lit([UNKNOWN]))
+        .otherwise(F.coalesce("found", F.array()))
     )
     return join_on(looked_up.where(is_whole), found, DOC_KEY).select(
         "doc_id",
         "digest",
         F.get("license_ids", 0).alias("whole_text_license"),
-        F.coalesce("licenses", F.array()).alias("licenses"),
+        licenses.alias("licenses"),
+    )
+
+
+def _units(docs: DataFrame, endings: DataFrame) -> DataFrame:
+    """The ``digest`` of each whole text, at ``place`` 0, and of its paragraphs and lines.
+
+    The whole text's row says if it ``grants`` rights, and has its ``paragraphs`` if one of them may
+    end a full licence.
+    """
+
+    def sieved(ending: Column) -> Column:
+        return F.pmod(F.hash(ending), F.lit(_SIEVE_VALUES))
+
+    def unit(text: Column, grants: Column | None = None, own: Column | None = None) -> Column:
+        further = F.lit(grants).alias("grants"), F.lit(own).alias("paragraphs")
+        return F.struct(_digest(text).alias("digest"), *further)
+
+    lines, whole, paragraphs = F.col("lines"), F.col("read.whole"), F.col("read.paragraphs")
+    blocks = F.split(F.btrim(F.array_join(lines, "\n"), F.lit("\n")), "\n{2,}")
+    running = F.transform(blocks, lambda block: _running_text(F.split(block, "\n")))
+    read = F.struct(
+        _running_text(lines).alias("whole"),
+        F.array_remove(F.array_remove(running, ""), _RESERVATION).alias("paragraphs"),
+    )
+    sieve = endings.agg(F.collect_set(sieved(F.col("ending")))).scalar()
+    may_end = F.arrays_overlap(F.transform(_endings(paragraphs), sieved), sieve)
+    grants = F.array_contains(lines, _RESERVATION) & whole.rlike("|".join(_GRANTS))
+    parts = F.array_remove(F.array_remove(F.concat(paragraphs, lines), ""), whole)
+    first = unit(whole, grants, F.when(may_end, paragraphs))
+    units = F.concat(F.array(first), F.transform(parts, lambda text: unit(text)))
+    return (
+        _with_canonical_lines(keyed_texts(docs))
+        .withColumn("read", computed_once(read))
+        .select(*DOC_KEY, F.posexplode(units).alias("place", "unit"))
+        .select(*DOC_KEY, "place", "unit.*")
+    )
+
+
+def _runs(suspects: DataFrame, endings: DataFrame) -> DataFrame:
+    """The ``digest`` of each run of text that ends like a full licence and is as long as that."""
+    texts = suspects.select(*DOC_KEY, "paragraphs").distinct()
+    with_endings = F.arrays_zip("paragraphs", _endings(F.col("paragraphs")).alias("ending"))
+    so_far = Window.partitionBy(*DOC_KEY).orderBy("place")
+    end = F.sum(F.octet_length("one.paragraphs") + 1).over(so_far)
+    ends = texts.select(*DOC_KEY, F.posexplode(with_endings).alias("place", "one"))
+    ends = ends.select(*DOC_KEY, "one.ending", end.alias("end"))
+    spans = (
+        join_by_size(ends, endings, "ending", DOC_KEY)
+        .where(F.col("size") < F.col("end"))
+        .groupBy(*DOC_KEY)
+        .agg(F.collect_list(F.struct("end", "size")).alias("spans"))
+    )
+
+    def digest(span: Column) -> Column:
+        # With the byte before it, which goes only if the run starts with a word.
+        run = F.substr(F.col("running"), span["end"] - span["size"], span["size"] + 1)
+        return _digest(F.ltrim(run.cast("string")))
+
+    running = F.concat(F.lit(" "), F.array_join("paragraphs", " ")).cast("binary")
+    return (
+        join_on(texts, spans, DOC_KEY, "inner")
+        .withColumn("running", computed_once(running))
+        .select(*DOC_KEY, F.explode(F.transform("spans", digest)).alias("digest"))
     )
 
 
@@ -113,6 +229,9 @@ def _with_canonical_lines(texts: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit("\n ")), _SEPARATOR, " ")
     for variant, kept in EQUIVALENTS.items():
         text = F.replace(text, F.lit(f" {variant}"), F.lit(f" {kept}"))
+    for before, after in _HOLDER_PLACES:
+        named = rf"(?s){before}.{{1,200}}? {after}".replace(" ", r"\s++")
+        text = F.regexp_replace(text, named, f"{before} holder {after}")
     lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     return texts.withColumn("lines", computed_once(lines)).drop("text")
 
@@ -125,13 +244,19 @@ def _running_text(lines: Column) -> Column:
     )
 
 
-def _units(lines: Column) -> Column:
-    """The whole text, then its paragraphs if it has several, then its lines."""
-    paragraphs = F.split(F.btrim(F.array_join(lines, "\n"), F.lit("\n")), "\n{2,}")
-    running = F.transform(paragraphs, lambda paragraph: _running_text(F.split(paragraph, "\n")))
-    has_gap = F.array_contains(F.slice(lines, 2, F.size(lines)), "")
-    several = F.when(has_gap, running).otherwise(F.array())
-    return F.concat(F.array(_running_text(lines)), several, F.array_remove(lines, ""))
+def _ending(canonical: Column) -> Column:
+    return F.right(canonical, F.lit(ENDING_LENGTH))
+
+
+def _endings(paragraphs: Column) -> Column:
+    """How the text up to each paragraph ends; for a short one, that begins in earlier ones."""
+
+    def ending(text: Column, place: Column) -> Column:
+        before = F.least(place, F.lit(ENDING_LENGTH // 2))
+        joined = F.array_join(F.slice(paragraphs, place - before + 1, before + 1), " ")
+        return _ending(F.when(F.length(text) < ENDING_LENGTH, joined).otherwise(text))
+
+    return F.transform(paragraphs, ending)
 
 
 def _digest(canonical: Column) -> Column:

@@ -1,12 +1,22 @@
 """Licences are recognised however they are laid out, and only if no word differs."""
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from callsift.llm.license_texts import RESERVED, TEXTS
-from callsift.llm.licenses import known_licenses, license_digests, scan_licenses
+from callsift.llm.license_texts import RESERVED, TEXTS, UNKNOWN
+from callsift.llm.licenses import (
+    EQUIVALENTS,
+    described,
+    known_licenses,
+    license_digests,
+    scan_licenses,
+)
+from callsift.llm.long_licenses import known_digests
 from callsift.llm.queries import document_licenses
 from callsift.operators import lookup
 from tests.builders import bag, in_order
@@ -15,6 +25,41 @@ from tests.llm import corpora as c
 CATALOGUE = "license_id string, text string"
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
 
+# Where Debian keeps the published texts, and the licence that each file is.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+}
+needs_published = pytest.mark.skipif(not PUBLISHED.is_dir(), reason=f"no texts in {PUBLISHED}")
+
+
+def published_forms():
+    """Each long licence whole and as its terms alone, as published and with a paragraph a line."""
+    for name, license_id in FILES.items():
+        text = (PUBLISHED / name).read_text()
+        terms = re.findall(r"(?s)TERMS AND CONDITIONS.*END OF TERMS AND CONDITIONS", text)
+        for part in text, *terms:
+            yield license_id, part
+            yield license_id, re.sub(r"(?<=\S) *\n *(?=[a-z]|\d+[.)]  [A-Z])", " ", part)
+
+
+def canonical_plainly(text):
+    lines = []
+    for line in (text or "").lower().replace(" & ", " and ").split("\n"):
+        line = re.sub(r"^(?:[^\w©]|_)*", "", line)
+        if not re.match(r"copyright[\s:]*(\(c\)|©|\d{4}|[\[<{])|©|c\)\s*\d{4}", line):
+            line = re.sub(r"^(\d\d?|[a-z]|[ivx]{2,4})[.)](?=\s+\D|\s*$)", "", line)
+            lines.append("".join(f" {word}" for word in re.findall(r"[^\W_]+", line)))
+    for variant, kept in EQUIVALENTS.items():
+        lines = [line.replace(f" {variant}", f" {kept}") for line in lines if line]
+    whole = "".join(line for line in lines if len(lines) == 1 or line != " all rights reserved")
+    whole = re.sub("(neither the name).{1,200}?( may be used to endorse)", r"\1 holder\2", whole)
+    whole = re.sub("(software is provided by).{1,200}?( as is and any)", r"\1 holder\2", whole)
+    return re.sub("(in no event shall).{1,200}?( be liable)", r"\1 holder\2", whole).strip()
+
 
 def test_whole_texts_paragraphs_and_lines(spark, documents, rng):
     # The copyright holders are made up for the test.
@@ -76,3 +121,53 @@ def test_every_notice_in_the_corpus_is_found(spark, recorded):
     ]
     found = document_licenses(spark, recorded("sf0.01")).select("doc_id", "licenses")
     assert bag(found) == bag(expected)
+
+
+@needs_published
+def test_the_built_in_digests_are_those_of_the_published_texts(table):
+    computed = described(table(published_forms(), CATALOGUE)).distinct()
+    assert bag(computed) == bag([own[name] for name in computed.columns] for own in known_digests())
+
+
+@needs_published
+def test_long_licences_are_found_alone_and_inside_other_text(spark, documents, rng):
+    files = {**FILES, "BSD": "BSD-3-Clause"}
+    texts, expected = {files[name]: (PUBLISHED / name).read_text() for name in files}, {}
+    # Two of the texts reserve all rights, and one quotes its own standard header.
+    when_edited = {"BSD-3-Clause": [UNKNOWN], "MPL-1.1": [UNKNOWN], "MPL-2.0": ["MPL-2.0"]}
+    for license_id, text in texts.items():
+        expected[text] = license_id, [license_id]
+        expected[textwrap.indent(text, "// ", bool)] = license_id, [license_id]
+        expected[f"{c.prose(rng, 500)}\n\n{text}\n{c.prose(rng, 9)}"] = None, [license_id]
+        expected[re.sub("(?i) any ", " some ", text)] = None, when_edited.get(license_id, [])
+    expected["\n".join(texts.values())] = None, sorted(texts)
+    expected[texts["Apache-2.0"].partition("APPENDIX")[0]] = None, ["Apache-2.0"]
+    expected[texts["GPL-2.0-only"].replace("Franklin", "Another")] = None, ["GPL-2.0-only"]
+    scanned = scan_licenses(documents(enumerate(expected)), known_licenses(spark))
+    assert in_order(scanned, "doc_id", "whole_text_license", "licenses") == list(expected.values())
+
+
+def test_any_holder_and_any_words_before_a_full_text(spark, documents):
+    # The copyright holders are made up for the test.
+    named = BSD.replace("the copyright holder nor", "Nobody & Sons,\nInc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "NOBODY")
+    named = named.replace("THE COPYRIGHT HOLDER OR\nCONTRIBUTORS", "NOBODY OR ITS SONS")
+    spaced = MIT.replace(":\nThe", ":\n\nThe").replace(".\nTHE", ".\n\nTHE")
+    expected = {
+        f"Copyright 2031 Nobody\n\nAll rights reserved.\n\n{named}\nSome code.": ["BSD-3-Clause"],
+        f"Our código is free.\n{spaced}": ["MIT"],
+        f"Our code is free. {spaced}\n{named}": ["BSD-3-Clause", "MIT"],
+        f"No{spaced}": [],
+        f"All rights reserved.\n{spaced.replace('free of charge', 'for a fee')}": [UNKNOWN],
+    }
+    scanned = scan_licenses(documents([*enumerate(expected)] * 2), known_licenses(spark))
+    assert bag(scanned.select("doc_id", "licenses")) == bag([*enumerate(expected.values())] * 2)
+
+
+def test_digests_are_those_of_a_plain_canonical_form(spark, documents, recorded):
+    texts = pq.read_table(f"{recorded('sf0.01')}/documents.parquet")["text"].to_pylist()
+    texts += [*TEXTS.values(), *(file.read_text() for file in PUBLISHED.glob("*")), None]
+    scanned = scan_licenses(documents(enumerate(texts)), known_licenses(spark))
+    forms = [canonical_plainly(text).encode() for text in texts]
+    expected = [hashlib.sha256(form).hexdigest() if form else None for form in forms]
+    assert in_order(scanned, "doc_id", "digest") == expected

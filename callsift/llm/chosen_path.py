@@ -5,8 +5,9 @@ again by another. Small buckets are compared pair by pair. Two sets stay togethe
 chance that equals their similarity, so runs are repeated until a pair at the threshold has met with
 the wanted recall. Every link is confirmed on the full sets, so none is false.
 
-Equal sets take part as one node. Buckets that no split makes small hold near copies of one text;
-``callsift.llm.crowds`` counts their links without listing them.
+Equal sets take part as one node. Buckets that a few splits do not make small hold variants of one
+text. ``callsift.llm.crowds`` goes on splitting them on what sets them apart from that text, and
+counts their links without listing them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from callsift.llm.arrays import as_lists, bounds_of, in_chunks
 from callsift.llm.corpus import DOC_KEY, in_few_files, keep_winners, keyed_texts
-from callsift.llm.crowds import TILE_MEMBERS, is_similar, links_in_crowds
+from callsift.llm.crowds import TILE_MEMBERS, both_ways, is_similar, links_in_crowds
 from callsift.llm.shingles import sampled_tokens, shingle_sets
 from callsift.llm.words import text_bytes
 from callsift.operators.components import connected_components
@@ -70,7 +71,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     Two rows are linked if their ``shingle_sets`` reach the threshold; repeated rows are linked to
     each other. A class is all that links connect, and its id is its least ``doc_id`` that is not
-    null. A null or empty text is a class by itself, without links.
+    null. A null or empty text is a class by itself, without links. An empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession, "chosen-paths") as store:
         classes = _classified(docs, settings, store).drop("text_hash", "is_first")
@@ -149,17 +150,18 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings, store: Sto
 
     others = sets.select("node", "copies", "shingles").toDF("other", "other_copies", "others")
     shared = F.size(F.array_intersect("shingles", "others"))
-    both_ways = F.stack(F.lit(2), "node", "other", "other_copies", "other", "node", "copies")
     links = (
         pairs.join(sets, "node")
         .join(others, "other")
         .where(is_similar(shared, F.size("shingles") + F.size("others"), settings.threshold))
-        .select(both_ways.alias("node", "other", "links"))
+        .select(both_ways())
     )
     if crowds.isEmpty():
         return links
     members = sets.where(F.col("crowd").isNotNull())
-    return links.union(links_in_crowds(members, settings.threshold, store, settings.tile_members))
+    return links.union(
+        links_in_crowds(members, settings.threshold, store, settings.tile_members, settings.recall)
+    )
 
 
 def _buckets(nodes: DataFrame, settings: JoinSettings, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -1,70 +1,99 @@
-"""Count the links inside large groups of similar sets exactly, without listing them.
+"""Count the links inside large groups of similar sets without listing them.
 
 A crowd's members are written as their differences from its consensus, the shingles that most of
-them have. That makes them short, and it shows which are so close to the consensus that any two of
-them must be linked: the core. Members with too many shingles of their own, like pages that share
-only boilerplate, can have no link and are left out. All other pairs are compared in tiles of
-bounded size, each of which returns one row per member.
+them have. A member's *excess* is by how much its difference is larger than its share of what two
+linked sets may differ in. Two are linked if their differences share half the sum of their excess.
+
+- Members without excess are the *core*, and any two of them are linked.
+- A shingle that few members have is a small bucket, whose pairs are compared one by one. For all
+  other pairs it is as good as a member's own.
+- Members that could share enough with hardly any other, like pages that have only boilerplate in
+  common, are compared with just those few.
+- Those *far* from the consensus of a large crowd meet in the buckets of ``crowd_paths``.
+- All other pairs are compared in tiles of bounded size, each of which returns a row per member.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import find, from_lists
 from callsift.llm.corpus import in_few_files
+from callsift.llm.crowd_paths import likeness, plan_paths, with_buckets
 from callsift.operators.lookup import broadcast_if_small, join_by_size, join_splitting_hot_keys
 from callsift.sources.scratch import Store
 
 # About the most members, and the most shingles of difference, on one side of a tile.
 TILE_MEMBERS = 1024
 TILE_SHINGLES = 2**20
+# With few pairs in all, tiles shrink down to this so that every partition gets some.
+MIN_TILE_MEMBERS = 128
+# In a crowd of more than one tile, a shingle is rare if at most so many members have it.
+RARE_HOLDERS = 16
+# "Hardly any" are fewer than so many.
+FEW_MEMBERS = 256
+
 _SLAB_COLUMNS = 2048
+_ROUNDING = 1e-6
+# Within a bucket, all pairs are compared but those of two members of the core, or of two far ones.
+_ORDINARY, _CORE, _FAR = _KINDS = range(3)
+_COMPARED = ("node", "copies", "size", "own", "difference")
 
 
 def links_in_crowds(
-    members: DataFrame, threshold: float, store: Store, tile_members: int = TILE_MEMBERS
+    members: DataFrame,
+    threshold: float,
+    store: Store,
+    tile_members: int = TILE_MEMBERS,
+    recall: float = 0.999,
 ) -> DataFrame:
     """Summarise the links among stored rows of ``crowd``, ``node``, ``copies`` and ``shingles``.
 
     Summed over its rows, a ``node`` has as many ``links`` as the members that are similar to it
     have copies. Joining every row's ``node`` to its ``other`` connects just what the links connect.
+    A link between two far members is found with at least this ``recall``, and all others always.
     """
-    members = store(_as_differences(members, threshold, store))
-    in_core, weight = F.col("in_core"), F.size("difference") / TILE_SHINGLES + 1 / tile_members
+    members, rare = _without_rare(_as_differences(members, threshold, store), tile_members, store)
+    in_core, excess, shared = F.col("kind") == _CORE, F.col("excess"), F.size("difference")
+    allowed = (1 - threshold) / (1 + threshold) * F.col("size") + _ROUNDING
+    members = store(
+        members.withColumn("excess", F.col("own") + shared - allowed)
+        .withColumn("kind", F.when(excess < -2 * _ROUNDING, _CORE).otherwise(_ORDINARY))
+        .withColumn("likeness", likeness(excess, F.col("difference")))
+        # The most excess that a member's partner can have.
+        .withColumn("reach", shared - F.col("own") + allowed)
+    )
+    by_rare_shingles = _links_by_rare_shingles(members, rare, threshold)
+
+    reach = F.col("reach")
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy(reach.desc()))
+    widest = members.withColumn("place", place).where(F.col("place") <= FEW_MEMBERS)
     crowds = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(~in_core, weight).otherwise(0))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(in_core, weight).otherwise(0))).alias("core_blocks"),
+        F.count_if(~in_core).alias("outer"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("core_head"),
     )
-    members = join_by_size(members, store(in_few_files(crowds)), "crowd", ["node"])
+    crowds = crowds.join(widest.groupBy("crowd").agg(F.min(reach).alias("usual_reach")), "crowd")
+    members = join_by_size(members, crowds := store(in_few_files(crowds)), "crowd", ["node"])
     within_core = members.where(in_core).select(
         "node", F.col("core_head").alias("other"), F.col("core_copies") - F.col("copies")
     )
+    is_large = F.col("outer") > tile_members
+    to_split = None if crowds.where(is_large).isEmpty() else is_large
+    rows = _in_buckets(members.where(F.col("outer") > 0), to_split, recall, store)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    outer, core, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    block = F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    within_tiles = (
-        members.where(outer > 0)
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(
-            *("crowd", "node", "copies", "size", "difference", "block"),
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        )
-        .groupBy("crowd", "low", "high")
-        .applyInArrow(compare, "node bigint, other bigint, links bigint")
-    )
-    return within_tiles.union(within_core)
+    tiles = _in_tiles(rows, tile_members, store).groupBy("bucket", "low", "high")
+    within_tiles = tiles.applyInArrow(compare, "node bigint, other bigint, links bigint")
+    return within_tiles.union(within_core).union(by_rare_shingles)
 
 
 def is_similar(shared: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
@@ -72,7 +101,14 @@ def is_similar(shared: np.ndarray, sizes: np.ndarray, threshold: float) -> np.nd
     return shared / (sizes - shared) >= threshold
 
 
+def both_ways() -> Column:
+    """A linked ``node`` and ``other``, with ``copies`` and ``other_copies``, as rows of links."""
+    ways = F.stack(F.lit(2), "node", "other", "other_copies", "other", "node", "copies")
+    return ways.alias("node", "other", "links")
+
+
 def _as_differences(members: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """What each member is ``lacking`` and has ``added``, unless too much of it is its own."""
     headcounts = store(in_few_files(members.groupBy("crowd").agg(F.count("*").alias("headcount"))))
     holders = members.withColumn("shingle", F.explode("shingles")).groupBy("crowd", "shingle")
     holders = holders.agg(F.count("*").alias("count"), F.min("node").alias("node"))
@@ -80,40 +116,141 @@ def _as_differences(members: DataFrame, threshold: float, store: Store) -> DataF
     # One row for each member with shingles of its own, and one without a node for the shared ones.
     tallies = store(
         join_by_size(holders, headcounts, "crowd", ["shingle"])
-        .groupBy("crowd", F.when(F.col("count") == 1, F.col("node")).alias("node"))
+        .groupBy("crowd", "headcount", F.when(F.col("count") == 1, F.col("node")).alias("node"))
         .agg(F.count("*").alias("own"), F.collect_list(common).alias("consensus"))
         .transform(in_few_files)
     )
-    consensus = tallies.where(F.col("node").isNull()).select("crowd", "consensus")
-    size, lacking, added = F.size("shingles"), F.col("lacking"), F.col("added")
+    consensus = tallies.where(F.col("node").isNull()).select("crowd", "headcount", "consensus")
+    size = F.size("shingles")
     sharable = size - F.zeroifnull("own")
-    return (
+    return store(
         members.join(broadcast_if_small(tallies.select("node", "own").dropna()), "node", "left")
         .where(is_similar(sharable, size + sharable, threshold))
         .transform(join_splitting_hot_keys, consensus, "crowd", ["node"], "inner")
-        .withColumn("lacking", F.array_except("consensus", "shingles"))
-        .withColumn("added", F.array_except("shingles", "consensus"))
         .select(
-            *("crowd", "node", "copies"),
+            *("crowd", "headcount", "node", "copies"),
             size.alias("size"),
-            F.concat(lacking, added).alias("difference"),
-            _is_core(F.size(lacking), F.size(added), F.size("consensus"), threshold),
+            F.array_except("consensus", "shingles").alias("lacking"),
+            F.array_except("shingles", "consensus").alias("added"),
         )
     )
 
 
-def _is_core(lacking: Column, added: Column, consensus: Column, threshold: float) -> Column:
-    """Two members share the consensus but for what either lacks, of that and what either adds."""
-    return (lacking + threshold * added < (1 - threshold) * consensus / 2 - 1e-6).alias("in_core")
+def _without_rare(members: DataFrame, large: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Members with their rare shingles only counted, as their ``own``; and who holds those."""
+    held = members.select("crowd", "headcount", "node", F.explode("added").alias("shingle"))
+    held = held.withColumn("key", F.xxhash64("crowd", "shingle"))
+    few = F.when(F.col("headcount") > large, RARE_HOLDERS).otherwise(1)
+    keys = held.groupBy("key", "headcount").count().where(F.col("count") <= few).drop("headcount")
+    rare = join_by_size(held, store(in_few_files(keys)), "key", ["node"])
+    own = F.coalesce("rare", F.array())
+    lists = rare.groupBy("node").agg(F.collect_list("shingle").alias("rare"))
+    return members.join(lists, "node", "left").select(
+        *("crowd", "node", "copies", "size"),
+        F.size(own).alias("own"),
+        F.concat("lacking", F.array_except("added", own)).alias("difference"),
+    ), rare.where(F.col("count") > 1)
+
+
+def _links_by_rare_shingles(members: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """The links that there are only thanks to rare shingles, and that are thus found just here."""
+
+    def with_both(pairs: DataFrame, **columns: Column) -> DataFrame:
+        own = members.select("node", *[value.alias(name) for name, value in columns.items()])
+        others = own.toDF("other", *[f"other_{name}" for name in columns])
+        return pairs.join(own, "node").join(others, "other")
+
+    later, in_rare = F.slice("nodes", F.col("place") + 2, RARE_HOLDERS), F.col("count")
+    at_most = in_rare + F.least("length", "other_length")
+    sizes = F.col("size") + F.col("other_size")
+    apart = F.expr("own + other_own + length + other_length")
+    shared = (sizes - apart) / 2 + F.size(F.array_intersect("difference", "other_difference"))
+    return (
+        rare.groupBy("key")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .select("nodes", F.posexplode("nodes").alias("place", "node"))
+        .select("node", F.explode(later).alias("other"))
+        .groupBy("node", "other")
+        .count()
+        .transform(with_both, excess=F.col("excess"), length=F.size("difference"))
+        .where(2 * at_most >= F.col("excess") + F.col("other_excess"))
+        .transform(with_both, **{name: F.col(name) for name in _COMPARED[1:]})
+        .where(is_similar(shared + in_rare, sizes, threshold))
+        .where(~is_similar(shared, sizes, threshold))
+        .select(both_ways())
+    )
+
+
+def _in_buckets(
+    members: DataFrame, to_split: Column | None, recall: float, store: Store
+) -> DataFrame:
+    """Each member in every ``bucket`` where it is compared, with its ``kind`` there."""
+
+    def placed(some: DataFrame, bucket: str, kind: Column) -> DataFrame:
+        named = F.xxhash64("crowd", F.lit(bucket)).alias("bucket"), kind.alias("kind")
+        return some.select(*_COMPARED, *named, F.array().cast("array<bigint>").alias("earlier"))
+
+    reaches_further, kind = F.col("reach") > F.col("usual_reach"), F.col("kind")
+    is_remote = ~reaches_further & (F.col("excess") > F.greatest("usual_reach", F.lit(0)))
+    remote = members.where(is_remote | reaches_further)
+    rows = placed(remote, "remote", F.when(is_remote, _FAR).otherwise(_CORE))
+    members = members.where(~is_remote)
+    if to_split is not None:
+        plans = store(in_few_files(plan_paths(members.where(to_split), recall)))
+        members = join_by_size(members, plans, "crowd", ["node"], "left")
+        is_far = F.col("likeness") >= F.col("least_likeness")
+        rows = rows.union(store(with_buckets(members.where(is_far), store).select(rows.columns)))
+        kind = F.when(is_far, _FAR).otherwise(kind)
+    return rows.union(placed(members, "whole", kind))
+
+
+def _in_tiles(rows: DataFrame, tile_members: int, store: Store) -> DataFrame:
+    """Deal each kind of a ``bucket`` into blocks, and copy a row to the tiles of its ``block``."""
+    kind = F.col("kind")
+
+    def per_kind(amount: Column) -> Column:
+        return F.array(*[F.sum(F.when(kind == one, amount).otherwise(0.0)) for one in _KINDS])
+
+    amounts = per_kind(F.lit(1)).alias("members"), per_kind(F.size("difference")).alias("shingles")
+    buckets, n = store(in_few_files(rows.groupBy("bucket").agg(*amounts))), F.col("members")
+    pairs = n[_ORDINARY] * (n[_ORDINARY] / 2 + n[_CORE] + n[_FAR]) + n[_CORE] * n[_FAR]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = math.sqrt((buckets.agg(F.sum(pairs)).first()[0] or 0) / partitions)
+    side = min(max(side, MIN_TILE_MEMBERS), tile_members)
+
+    counts = F.zip_with(n, "shingles", lambda a, b: F.ceil(a / side + b / TILE_SHINGLES))
+    buckets, n = buckets.select("bucket", counts.alias("blocks")), F.col("blocks")
+    bounds = F.array(F.lit(0), n[0], n[0] + n[1], n[0] + n[1] + n[2])
+    first, end, partner = F.get(bounds, kind), F.get(bounds, kind + 1), F.col("partner")
+    return (
+        join_by_size(rows, buckets, "bucket", ["node"])
+        .withColumn("block", first + F.pmod(F.xxhash64("node"), end - first))
+        .withColumn("skipped", F.when(kind == _ORDINARY, 0).otherwise(end - first))
+        .where(F.col("skipped") < bounds[3])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), bounds[3] - F.col("skipped") - 1)))
+        .withColumn("partner", partner + F.when(partner >= first, F.col("skipped")).otherwise(0))
+        .select(
+            *("bucket", "block", "earlier", *_COMPARED),
+            F.least("block", partner).alias("low"),
+            F.greatest("block", partner).alias("high"),
+        )
+    )
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     rows = tile.filter(pc.equal(tile["block"], tile["low"]))
     columns = tile.filter(pc.equal(tile["block"], tile["high"]))
     on_diagonal = tile["low"][0] == tile["high"][0]
-    sizes = rows["size"].to_numpy()[:, None].astype(float) + columns["size"].to_numpy()
-    shared = (sizes - _distances(rows["difference"], columns["difference"])) / 2
+    sizes, own = (np.add.outer(rows[name], columns[name], dtype=float) for name in ("size", "own"))
+    shared = (sizes - own - _distances(rows["difference"], columns["difference"])) / 2
     linked = is_similar(shared, sizes, threshold)
+    # A pair counts in the first run in which it meets.
+    runs = len(tile["earlier"][0])
+    earlier = (from_lists(one["earlier"])[0].reshape(len(one), runs).T for one in (rows, columns))
+    for of_rows, of_columns in zip(*earlier):
+        linked &= of_rows[:, None] != of_columns
+    if on_diagonal:
+        np.fill_diagonal(linked, True)
     row_leaders, column_leaders = _leaders(linked)
     if on_diagonal:
         np.fill_diagonal(linked, False)
@@ -148,7 +285,7 @@ def _distances(rows: pa.ChunkedArray, columns: pa.ChunkedArray) -> np.ndarray:
         slabs = []
         for (owners, places), own in zip(incidences, lengths):
             inside = (places >= first) & (places < first + _SLAB_COLUMNS)
-            slabs.append(np.zeros((len(own), _SLAB_COLUMNS), np.float32))
+            slabs.append(np.zeros((len(own), min(len(on_both), _SLAB_COLUMNS)), np.float32))
             slabs[-1][owners[inside], places[inside] - first] = 1
         distances -= 2 * (slabs[0] @ slabs[1].T)
     return distances

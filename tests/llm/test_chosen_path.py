@@ -2,7 +2,9 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callsift.llm import crowds
 from callsift.llm.chosen_path import JoinSettings, keep_one_per_class, similarity_classes
@@ -89,3 +91,48 @@ def test_near_copies_and_mere_boilerplate_need_no_comparisons(spark, monkeypatch
 def test_more_recall_takes_more_runs():
     assert [JoinSettings(recall=recall).runs for recall in (0.9, 0.999)] == [5, 14]
     assert 0.5 < JoinSettings().least_agreement / JoinSettings().samples < 0.6
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairs in the tiles of each join so far."""
+    counts, in_tiles = [], crowds._in_tiles
+
+    def counted(*arguments):
+        tiles = in_tiles(*arguments)
+        pairs = "count_if(block = low) * count_if(block = high) / if(low = high, 2, 1) AS pairs"
+        per_tile = tiles.groupBy("bucket", "low", "high").agg(F.expr(pairs))
+        counts.append(per_tile.agg(F.sum("pairs")).first()[0])
+        return tiles
+
+    monkeypatch.setattr(crowds, "_in_tiles", counted)
+    return counts
+
+
+def multiplied_out(texts):
+    """Each text's class and number of links, from the product of all their shingle sets."""
+    holders = {}
+    for row, text in enumerate(texts):
+        for shingle in shingles(text):
+            holders.setdefault(shingle, []).append(row)
+    sizes = np.bincount(np.concatenate(list(holders.values()))).astype(np.float32)
+    common = [np.bincount(rows, minlength=len(texts)) for rows in holders.values() if rows[99:]]
+    shared = np.array(common, np.float32).T @ np.array(common, np.float32)
+    for rows in holders.values():
+        if 1 < len(rows) < 100:
+            shared[np.ix_(rows, rows)] += 1
+    np.fill_diagonal(shared, 0)
+    one, other = np.nonzero(9 * shared >= 4 * (sizes[:, None] + sizes))
+    classes = np.arange(len(texts))
+    while (classes[one] != classes[other]).any():
+        np.minimum.at(classes, one, classes[other])
+    return zip(range(len(texts)), classes, np.bincount(one, minlength=len(texts)))
+
+
+def test_the_pages_of_a_template_are_linked_with_few_comparisons(documents, rng, comparisons):
+    template = c.words(rng, 200)
+    texts = [" ".join(edited(rng, template, 5)) for _ in range(10_000)]
+    texts += [" ".join(edited(rng, text.split(), 1)) for text in texts[:20] + texts[:1] * 40]
+    found = similarity_classes(documents(enumerate(texts))).drop("class_size")
+    assert bag(found) == bag(multiplied_out(texts))
+    assert comparisons[0] < len(texts) ** 2 / 2 / 20

@@ -61,7 +61,8 @@ def find_contamination(
 
     The result has ``doc_id``, ``n_words``, the ascending ``hit_words`` (places from 0) and the
     ``item_ids`` found, as sorted strings. Items with the same id count as one; an item with a null
-    id hits words but is not listed. Repeated document rows are answered repeatedly.
+    id hits words but is not listed. Repeated document rows are answered repeatedly. Without
+    documents there are no rows, and without items no hits.
     """
     with scratch_tables(docs.sparkSession, "winnowing") as store:
         scanned, hits = _scan(docs, items, window, gram, store)

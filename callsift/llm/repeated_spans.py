@@ -83,7 +83,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     A sentence goes if it lies in a span that also occurs earlier, in the same document or in one
     with a smaller id. Null ids come last, and texts under one id are ordered by their hash. Rows
     with the same id and text are one document, and all get its result. A text that loses nothing
-    is returned as it is, null included; one that loses everything becomes empty.
+    is returned as it is, null included; one that loses everything becomes empty. An empty table
+    gives no rows.
     """
     return _with_cuts(texts_of(docs), rule).select("doc.doc_id", "cut.*")
 

@@ -71,7 +71,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Of the entries active at the time, that with the longest host decides, then that with the
     longest path; then a block goes before an allow, and lists go by name. A capture without a host
-    or a time meets no entry, and is not blocked. Repeated rows are answered repeatedly.
+    or a time meets no entry, and is not blocked. Repeated rows are answered repeatedly. Without
+    captures there are no rows, and without entries nothing is blocked.
     """
     captures = captures.select("page_id", "url", "fetched_at")
     rules = stored(_in_cells(validity_intervals(entries)), "url-rules")

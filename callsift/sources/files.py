@@ -101,9 +101,9 @@ class Folder:
         _made.discard(self._address(name))
 
     def remove_data_file(self, name: str) -> None:
-        """``remove`` a file, and the folders that were made for it once they hold no data."""
+        """``remove`` a file, and the folder that was made for it once that holds no data."""
         self.remove(name)
-        while (made := self._made_around(name)) and not self.has_data(made):
+        if not self.has_data(made := self._made_around(name)):
             self.remove(made)
             if self.was_made_here(marker := marker_of(made)):
                 self.remove(marker)

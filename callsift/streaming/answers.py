@@ -28,9 +28,6 @@ from callsift.streaming import runtime, sinks
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
-# A job with ``file_bytes`` combines its files after every so many batches.
-UPKEEP_BATCHES = 8
-
 _RESPONSE = (
     "ts timestamp_ntz, outcome string, status_code int, content_type string, response_body string"
 )
@@ -55,7 +52,7 @@ def start_requests(
     if handler is not None:
         check_handlers(handler)
 
-    def store(batch: DataFrame, folder: Callable[[str], str]) -> None:
+    def store(batch: DataFrame, folder: sinks.Folders) -> None:
         answered, shown = process_requests(batch, routes, policy), F.lit(debug)
         if handler is not None:
             if deployments is not None:
@@ -123,7 +120,7 @@ def start_invocations(
     if handler is not None:
         check_handlers(handler)
 
-    def store(batch: DataFrame, folder: Callable[[str], str]) -> None:
+    def store(batch: DataFrame, folder: sinks.Folders) -> None:
         answered = answer_calls(batch, handler, context, debug, fields)
         store_answers(answered, folder("responses"), folder("function_log"), log_errors)
 
@@ -157,19 +154,12 @@ def stream_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _start(
     calls: DataFrame,
     settings: StreamSettings,
-    store: Callable[[DataFrame, Callable[[str], str]], None],
+    store: Callable[[DataFrame, sinks.Folders], None],
     tables: Sequence[str],
 ) -> StreamingQuery:
     """Start a job whose ``store`` writes a batch into the folders that it gets for ``tables``."""
-    spark, output = calls.sparkSession, settings.output
 
     def store_once(batch: DataFrame, number: int) -> None:
-        # After a crash a published batch may come again, and upkeep may have combined it by then.
-        if number not in sinks.published_batches(spark, output):
-            store(batch, partial(sinks.batch_folder, output, number=number))
-            sinks.publish_batch(spark, output, number)
-        if settings.file_bytes is not None and (number + 1) % UPKEEP_BATCHES == 0:
-            for table in tables:
-                sinks.compact(spark, output, table, settings.file_bytes, settings.retention)
+        sinks.store_batch(calls.sparkSession, settings, number, tables, partial(store, batch))
 
     return runtime.for_each_batch(calls, settings, store_once, cache=False)

@@ -20,7 +20,7 @@ from callsift.operators.router import process_requests
 from callsift.sources import schemas
 from callsift.sources.folded_table import FoldedTable
 from callsift.sources.tables import together, write_table
-from callsift.streaming import runtime
+from callsift.streaming import runtime, sinks
 from callsift.streaming.copies import for_each_new_batch
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
@@ -58,11 +58,14 @@ def start_outcome_windows(spark: SparkSession, settings: StreamSettings) -> Stre
     def store(batch: DataFrame, number: int) -> None:
         table = _outcome_windows(batch.sparkSession, settings.output)
         counts = _by_window(batch.where(~too_late).withColumn("requests", F.lit(1)))
-        late_ids = batch.where(too_late).select("request_id")
+
+        def set_aside(folder: sinks.Folders) -> None:
+            write_table(batch.where(too_late).select("request_id"), folder("too_late"))
+
         together(
             batch.sparkSession,
             lambda: table.append(counts, number, settings.retention),
-            lambda: write_table(late_ids, f"{settings.output}/too_late/batch={number}"),
+            lambda: sinks.store_batch(spark, settings, number, ["too_late"], set_aside),
         )
 
     return for_each_new_batch(requests, settings, ["request_id"], "stored_at", store)
@@ -73,6 +76,11 @@ def read_outcome_windows(spark: SparkSession, output: str) -> DataFrame:
     return _outcome_windows(spark, output).read().drop("day")
 
 
+def read_too_late(spark: SparkSession, output: str) -> DataFrame:
+    """The id of each request that ``start_outcome_windows`` has set aside."""
+    return sinks.read_batches(spark, output, "too_late", "request_id bigint")
+
+
 def stream_outcome_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts after all recorded requests have passed through ``start_outcome_windows``."""
     return read_outcome_windows(spark, replay(spark, data_dir, "requests", start_outcome_windows))

@@ -27,8 +27,8 @@ class StreamSettings:
     ``batch_bytes`` caps the input of one batch.
 
     Jobs combine their stored results as batches pile up, and keep what that replaces for
-    ``retention``, which is how long a reader may take. The two answering jobs do so only for files
-    of less than ``file_bytes``; without that, ``sinks.compact`` can do it beside them.
+    ``retention``, which is how long a reader may take. Tables of plain rows, such as responses and
+    logs, are combined only with ``file_bytes``; without it, ``sinks.compact`` can do that apart.
     """
 
     source: str

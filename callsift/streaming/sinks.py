@@ -1,4 +1,4 @@
-"""The tables that the answering streams append to, and the upkeep that keeps their files few.
+"""The tables that streams append rows to, and the upkeep that keeps their files few.
 
 A batch writes the folder ``batch=N`` of each table, and is then published by one note. Upkeep
 combines small files into folders with negative numbers, and commits each with a note of its own.
@@ -12,11 +12,12 @@ from __future__ import annotations
 import re
 import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.sources.files import RETENTION, Folder
-from callsift.sources.tables import together, write_table
+from callsift.sources.tables import write_table
+from callsift.streaming.runtime import StreamSettings
 
 FILE_BYTES = 8 * 2**20
 # Upkeep leaves at most so many small files in a table, or in each of its splits.
 MAX_SMALL_FILES = 4
+# A stream with ``file_bytes`` does its own upkeep after every so many batches.
+UPKEEP_BATCHES = 8
+
+# Gives the folder to which a batch writes its part of the named table.
+Folders = Callable[[str], str]
 
 _LISTING_ATTEMPTS = 5
 # The end of a data file's path: its folder, its split such as ``status_code=200/``, and its name.
@@ -67,6 +74,23 @@ class _Upkeep(NamedTuple):
         return next((some for some in self.replaced if some.holds(file)), None)
 
 
+def store_batch(
+    spark: SparkSession,
+    settings: StreamSettings,
+    number: int,
+    tables: Sequence[str],
+    write: Callable[[Folders], object],
+) -> None:
+    """Let a batch ``write`` its part of some ``tables``, exactly once, and see to their upkeep."""
+    # After a crash a published batch may come again, and upkeep may have combined it by then.
+    if number not in published_batches(spark, settings.output):
+        write(partial(batch_folder, settings.output, number=number))
+        publish_batch(spark, settings.output, number)
+    if settings.file_bytes is not None and (number + 1) % UPKEEP_BATCHES == 0:
+        for table in tables:
+            compact(spark, settings.output, table, settings.file_bytes, settings.retention)
+
+
 def batch_folder(output: str, table: str, number: int) -> str:
     """Where a batch writes its part of a table. Until it is published, it may do so again."""
     return f"{output}/{table}/batch={number}"
@@ -114,7 +138,7 @@ def files_under(spark: SparkSession, output: str, table: str, size: int) -> list
     if not Folder(spark, output).has(table):
         return []
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    small = listing.load(f"{output}/{table}").where(F.col("length") < size)
+    small = listing.load(f"{output}/{table}").where(F.col("_metadata.file_size") < size)
     found = ((re.search(_PLACE, path), n) for path, n in small.select("path", "length").collect())
     return [DataFile(place[1], int(place[2]), place[3], n) for place, n in found if place]
 
@@ -147,9 +171,7 @@ def compact(
         if not due:
             break
 
-        target = f"batch={-state.folders - 1}"
-        combine = partial(_combine, spark, f"{output}/{table}", target, file_bytes)
-        together(spark, *[partial(combine, own) for own in due])
+        _combine(spark, f"{output}/{table}", due, -state.folders - 1, file_bytes)
         reach = -state.folders, batches.stop - 1, time.time()
         replaced = [_Replaced(own[0].split, own[-1].size + 1, *reach) for own in due]
         state = _commit(spark, output, table, state, [*state.replaced, *replaced], new_folders=1)
@@ -200,12 +222,21 @@ def _worth_combining(files: list[DataFile]) -> list[DataFile]:
 
 
 def _combine(
-    spark: SparkSession, path: str, target: str, file_bytes: int, files: list[DataFile]
+    spark: SparkSession, path: str, splits: list[list[DataFile]], number: int, file_bytes: int
 ) -> None:
-    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    rows = reader.parquet(*[f"{path}/{file.name}" for file in files])
-    count = max(sum(file.size for file in files) // (2 * file_bytes), 1)
-    write_table(rows.coalesce(count), f"{path}/{target}/{files[0].split}")
+    """Write all splits at once, which replaces whatever a stopped run wrote under that number."""
+
+    def combined(files: list[DataFile]) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        rows = reader.parquet(*[f"{path}/{file.name}" for file in files])
+        rows = rows.coalesce(max(sum(file.size for file in files) // (2 * file_bytes), 1))
+        return rows.withColumns(columns_of(files[0].split))
+
+    def columns_of(split: str) -> dict[str, Column]:
+        return {name: F.lit(unquote(value)) for name, value in re.findall("(.+)=(.+)/", split)}
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(combined, splits))
+    write_table(rows, f"{path}/batch={number}", split_by=list(columns_of(splits[0][0].split)))
 
 
 def _read(

@@ -10,8 +10,8 @@ from callsift.operators.copies import distinct_invocations
 from callsift.operators.objects import decode_triggers
 from callsift.plans.triggers.objects import merge_changes, read_objects
 from callsift.sources import schemas
-from callsift.sources.tables import read_table, together, write_table
-from callsift.streaming import runtime
+from callsift.sources.tables import together, write_table
+from callsift.streaming import runtime, sinks
 from callsift.streaming.replay import replay
 from callsift.streaming.runtime import StreamSettings
 
@@ -25,10 +25,14 @@ def start_object_upserts(spark: SparkSession, settings: StreamSettings) -> Strea
 
     def store(batch: DataFrame, number: int) -> None:
         rejected = distinct_invocations(batch.where(~is_decoded()), "client_error", "error_detail")
+
+        def set_aside(folder: sinks.Folders) -> None:
+            write_table(rejected, folder("rejected"))
+
         together(
             batch.sparkSession,
             lambda: merge_changes(batch, f"{settings.output}/objects", settings.retention),
-            lambda: write_table(rejected, f"{settings.output}/rejected/batch={number}"),
+            lambda: sinks.store_batch(spark, settings, number, ["rejected"], set_aside),
         )
 
     triggers = decode_triggers(runtime.arriving(spark, settings, schemas.INVOCATIONS))
@@ -43,7 +47,7 @@ def read_object_upserts(spark: SparkSession, output: str) -> DataFrame:
 def read_rejected_calls(spark: SparkSession, output: str) -> DataFrame:
     """Each call that ``start_object_upserts`` could not decode, once, with the reason."""
     schema = "invocation_id bigint, client_error string, error_detail string"
-    return read_table(spark, f"{output}/rejected", schema).distinct()
+    return sinks.read_batches(spark, output, "rejected", schema).distinct()
 
 
 def stream_object_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

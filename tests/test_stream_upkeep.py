@@ -11,7 +11,7 @@ import pytest
 from callsift.cli import main
 from callsift.sources.files import Folder
 from callsift.sources.tables import write_table
-from callsift.streaming import answers, sinks
+from callsift.streaming import answers, counts, sinks
 from callsift.streaming.compaction import compact_stream_outputs
 from callsift.streaming.runtime import StreamSettings
 from tests import builders as b
@@ -104,6 +104,16 @@ def test_a_stopped_upkeep_can_be_repeated(sink, step):
     assert sink.is_whole() and len(sink.files()) <= 4
 
 
+def test_what_a_stopped_upkeep_wrote_never_counts(sink):
+    sink.add(5, rows=1000)
+    sink.add(9, rows=1)
+    with stopping(Folder, "write_note"):
+        sink.compact()
+    # With this size only the even numbers have enough small files.
+    sink.compact(file_bytes=1500, retention=AT_ONCE)
+    assert sink.is_whole() and len(sink.files()) == 10 + 4 + 1
+
+
 def test_a_reader_that_opens_during_upkeep_looks_again(sink, monkeypatch):
     def overtaken(*arguments):
         monkeypatch.undo()
@@ -138,7 +148,7 @@ def test_the_files_stay_few_over_a_hundred_batches(sink):
 
 
 def test_a_stream_combines_its_tables_and_resumes_within_them(spark, settings, monkeypatch):
-    monkeypatch.setattr(answers, "UPKEEP_BATCHES", 5)
+    monkeypatch.setattr(sinks, "UPKEEP_BATCHES", 5)
     settings = replace(settings, batch_bytes=1, file_bytes=2**20, retention=AT_ONCE)
     for number in range(5):
         deliver(settings, "invocations", [b.invocation(number)])
@@ -154,6 +164,17 @@ def test_a_stream_combines_its_tables_and_resumes_within_them(spark, settings, m
     assert b.bag(stored.select("invocation_id", "log_records")) == b.bag((n, 1) for n in range(6))
 
 
+def test_rows_that_a_stream_sets_aside_are_combined_too(spark, settings, monkeypatch):
+    monkeypatch.setattr(sinks, "UPKEEP_BATCHES", 2)
+    monkeypatch.setattr(sinks, "MAX_SMALL_FILES", 1)
+    settings = replace(settings, batch_bytes=1, file_bytes=2**20, retention=AT_ONCE)
+    for number in range(2):
+        deliver(settings, "requests", [b.request(number, stored_at=b.at(9999))])
+    counts.start_outcome_windows(spark, settings).awaitTermination()
+    assert len(list(Path(settings.output, "too_late").rglob("*.parquet"))) == 1
+    assert b.bag(counts.read_too_late(spark, settings.output)) == b.bag([(0,), (1,)])
+
+
 def test_the_rehearsal_equals_its_sql(spark, recorded):
     result = compact_stream_outputs(spark, recorded("sf0.01"))
     columns, expected = sql_result("stored_response_copies", recorded("sf0.01"))

@@ -20,9 +20,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.totals import of_rows, of_totals
 from callsift.llm.arrays import find, from_lists
 from callsift.llm.corpus import in_few_files
 from callsift.llm.crowd_paths import likeness, plan_paths, with_buckets
@@ -36,7 +37,7 @@ TILE_SHINGLES = 2**20
 MIN_TILE_MEMBERS = 128
 # In a crowd of more than one tile, a shingle is rare if at most so many members have it.
 RARE_HOLDERS = 16
-# "Hardly any" are fewer than so many.
+# "Hardly any" are about so many.
 FEW_MEMBERS = 256
 
 _SLAB_COLUMNS = 2048
@@ -71,16 +72,8 @@ def links_in_crowds(
     )
     by_rare_shingles = _links_by_rare_shingles(members, rare, threshold)
 
-    reach = F.col("reach")
-    place = F.row_number().over(Window.partitionBy("crowd").orderBy(reach.desc()))
-    widest = members.withColumn("place", place).where(F.col("place") <= FEW_MEMBERS)
-    crowds = members.groupBy("crowd").agg(
-        F.count_if(~in_core).alias("outer"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("node"))).alias("core_head"),
-    )
-    crowds = crowds.join(widest.groupBy("crowd").agg(F.min(reach).alias("usual_reach")), "crowd")
-    members = join_by_size(members, crowds := store(in_few_files(crowds)), "crowd", ["node"])
+    crowds = store(in_few_files(_summaries(members)))
+    members = join_by_size(members, crowds, "crowd", ["node"])
     within_core = members.where(in_core).select(
         "node", F.col("core_head").alias("other"), F.col("core_copies") - F.col("copies")
     )
@@ -181,6 +174,25 @@ def _links_by_rare_shingles(members: DataFrame, rare: DataFrame, threshold: floa
     )
 
 
+def _summaries(members: DataFrame) -> DataFrame:
+    """Each crowd's ``outer`` members, its core, and the ``usual_reach`` that hardly any exceed.
+
+    That is the median of the greatest reaches in random lots of the members.
+    """
+    in_core = F.col("kind") == _CORE
+    totals = {
+        "outer": (F.sum, (~in_core).cast("long")),
+        "core_copies": (F.sum, F.when(in_core, F.col("copies"))),
+        "core_head": (F.min, F.when(in_core, F.col("node"))),
+    }
+    return (
+        members.groupBy("crowd", F.pmod(F.xxhash64("node"), F.lit(FEW_MEMBERS)))
+        .agg(*of_rows(totals), F.max("reach").alias("reach"))
+        .groupBy("crowd")
+        .agg(*of_totals(totals), F.median("reach").alias("usual_reach"))
+    )
+
+
 def _in_buckets(
     members: DataFrame, to_split: Column | None, recall: float, store: Store
 ) -> DataFrame:

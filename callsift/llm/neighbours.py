@@ -27,9 +27,10 @@ from callsift.llm.pruned_graph import (
 )
 from callsift.sources.scratch import stored
 
-# The size of a graph decides its recall. Memory decides how many of them a task searches, as one
-# shelf, and for how many queries, as one block with their neighbours so far.
+# A shard has at most so many rows, for the sake of recall, and so many bytes of vectors. A task
+# searches a shelf of shards for a block of queries, which it holds with their neighbours so far.
 SHARD_ROWS = 16_384
+SHARD_BYTES = 64 * 2**20
 SHELF_BYTES = 128 * 2**20
 BLOCK_BYTES = 128 * 2**20
 
@@ -51,7 +52,8 @@ def build_index(
     more than the others. Within a shard, equal vectors are one node with all their ``ids``.
     """
     usable = _usable(vectors)
-    shards = math.ceil(usable.count() / shard_rows) or 1
+    count, size = usable.agg(F.count("*"), F.sum(_bytes(usable))).first()
+    shards = math.ceil(max(count / shard_rows, (size or 0) / SHARD_BYTES)) or 1
 
     def build(rows: pa.Table) -> pa.Table:
         points, firsts, owners = np.unique(

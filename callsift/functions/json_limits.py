@@ -77,7 +77,8 @@ def restored_string(string: Column, text: Column) -> Column:
 
 def restored_strings(strings: Column, text: Column) -> Column:
     """``restored_string`` for each element of an array."""
-    return F.transform(strings, lambda string: restored_string(string, text))
+    restored = F.transform(strings, lambda string: restored_string(string, text))
+    return F.when(_may_have_stand_ins(text), restored).otherwise(strings)
 
 
 def restored_key(key: Column, text: Column) -> Column:

@@ -1,9 +1,9 @@
 """Recognise licences by the digest of their canonical text. Everything here is built-in Spark.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, punctuation, white space,
-list markers, copyright lines, the holder's name and equivalent spellings. A digest matches all of a
-text or nothing, so "not licensed under the MIT License" is no finding. Each document is looked up
-as a whole, and then paragraph by paragraph and line by line, which finds the notices in it.
+list markers, copyright lines, the holder's name and equivalent spellings, wherever lines break. A
+digest matches all of a text or nothing, so "not licensed under the MIT License" is no finding. Each
+document is looked up as a whole, and then by paragraph and by line, which finds the notices in it.
 
 A full licence inside a longer document spans many paragraphs. Trying every run of them would be
 quadratic, so the catalogue also knows how each full text ends and how long it is. Where a paragraph
@@ -13,6 +13,7 @@ has such an ending, the text of that length before it is digested and looked up
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,11 +59,25 @@ EQUIVALENTS = {
 
 # A line that claims a copyright; one that only happens to begin with the word has no sign or year.
 _COPYRIGHT_LINE = r"(?:copyright[\s:]*+(?:\(c\)|©|\d{4}|[\[<{])|©|c\)\s*+\d{4})[^\n]*+"
-_LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\s+\D)"
+# Before a number, "v." names a version.
+_LIST_MARKER = r"(?!v\.\W++\d)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\s\D|\s?\z)"
 _LINE_START = rf"\n[^\p{{L}}\p{{N}}©\n]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+# Wrapping can move a list marker into a line, and a mention of a section to the start of one. So
+# neither counts inside a line either: in brackets, after punctuation, or after one of these words.
+_BEFORE_MENTIONS = ("and", "article", "clause", "exhibit", "or", "paragraph", "section", "through")
+_INNER_MARKER = (
+    rf" (?=\(?+{_LIST_MARKER})"
+    rf"(?:\(|(?<=(?:[^v]\.|[,;: ]|{'|'.join(_BEFORE_MENTIONS)}) ))\w++"
+)
 # Any run of what is neither letter, digit nor line break, except for a single space.
 _SEPARATOR = r"(?:[^a-z \n\p{L}\p{N}]| [^a-z\n\p{L}\p{N}])[^a-z\n\p{L}\p{N}]*+"
 _RESERVATION = "all rights reserved"
+# A line break inside that, or inside a spelling of several words.
+_BREAK_IN_PHRASE = r"\n(?:%s)" % "|".join(
+    rf"(?<= {before}\n)(?= {after})"
+    for phrase in (*EQUIVALENTS, _RESERVATION)
+    for before, after in pairwise(phrase.split())
+)
 # The words before and after the places where BSD, MIT and similar licences name their holder.
 _HOLDER_PLACES = (
     ("neither the name", "may be used to endorse"),
@@ -226,7 +241,9 @@ def _with_canonical_lines(texts: DataFrame) -> DataFrame:
     """The rows with their ``text`` replaced by its ``lines``, of words with one space between."""
     text = F.lower(F.concat(F.lit("\n"), F.coalesce("text", F.lit(""))))
     text = F.replace(F.regexp_replace(text, _LINE_START, "\n"), F.lit(" & "), F.lit(" and "))
-    text = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit("\n ")), _SEPARATOR, " ")
+    text = F.replace(F.regexp_replace(text, _INNER_MARKER, " "), F.lit("\n"), F.lit("\n "))
+    text = F.replace(F.regexp_replace(text, _SEPARATOR, " "), F.lit(" \n"), F.lit("\n"))
+    text = F.regexp_replace(text, _BREAK_IN_PHRASE, "")
     for variant, kept in EQUIVALENTS.items():
         text = F.replace(text, F.lit(f" {variant}"), F.lit(f" {kept}"))
     for before, after in _HOLDER_PLACES:
@@ -237,11 +254,11 @@ def _with_canonical_lines(texts: DataFrame) -> DataFrame:
 
 
 def _running_text(lines: Column) -> Column:
-    """Lines as one text. Among others, the line that often follows a copyright does not count."""
-    filled = F.array_remove(lines, "")
-    return F.array_join(
-        F.when(F.size(filled) > 1, F.array_remove(filled, _RESERVATION)).otherwise(filled), " "
-    )
+    """Lines as one text. Among others, the words that often follow a copyright do not count."""
+    joined = F.concat_ws(" ", F.lit(""), F.array_remove(lines, ""))
+    says_more = F.exists(lines, lambda line: ~line.isin("", _RESERVATION))
+    without = F.ltrim(F.replace(joined, F.lit(f" {_RESERVATION}")))
+    return F.when(says_more, without).otherwise(F.array_max(lines))
 
 
 def _ending(canonical: Column) -> Column:

@@ -1,8 +1,7 @@
 """The long licences of the built-in catalogue, known by what ``licenses.described`` gives for them.
 
 A licence has an entry for its whole published text, and one for its terms without title, preamble
-and appendix, which projects often edit. Each has a second entry if the published line breaks put a
-number or numeral at the start of a line, where it reads as a list marker.
+and appendix, which projects often edit.
 """
 
 from __future__ import annotations
@@ -10,52 +9,49 @@ from __future__ import annotations
 # By the ending of the canonical text: SPDX identifier, its size in bytes, and its SHA-256.
 DIGESTS = {
     "lity end of terms and conditions": """
-        Apache-2.0 8775 1443f4193376413d0b8aa043ff4b008b8dd3f55f141f2a669219dae69a0f6bfa
+        Apache-2.0 8766 63d62d0a6de84096f8f691c3a21896d65d9e19cb77dd03d50e818ce8f7c31773
     """,
     "nd limitations under the license": """
-        Apache-2.0 9860 f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2
+        Apache-2.0 9851 23e39ff3f48b6cbfd561928dfcb02eea5de7fffa2b943a1ea32c4158a9d95a6f
     """,
     "for a particular purpose the end": """
         Artistic-1.0-Perl 5796 b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49
     """,
     "t to this cc0 or use of the work": """
-        CC0-1.0 6655 fc3b7547cd22a69f533f8dc61ce0b9bba032990bd8d72935ddd5cf7045643f54
-        CC0-1.0 6679 0f1121bb33e59c794ba46228dbef00d7a21b4b1b188567826b6e89d418704676
+        CC0-1.0 6625 1ed636e12cf722e6c9b6e716475802baa60f4dc12bd171ccc5aef9ade5ca9c2e
     """,
     "ermit their use in free software": """
-        GFDL-1.2-only 19525 11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550
-        GFDL-1.3-only 21955 cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a
+        GFDL-1.2-only 19517 acec3597763489be8ef21cf2e96b3ed208cb48bcddc6c598aff3724672e280f0
+        GFDL-1.3-only 21941 96126db0aa4a0e77dd3344ee5c1afb9c7243997a829d69325ebcb1448f7264e3
     """,
     "ages end of terms and conditions": """
-        GPL-1.0-only 7181 765a5b393d9888604604b9c8c97520805200e91cda7897261473d82f53fe78ff
-        GPL-2.0-only 11752 2548f91a80ffa0a3fbb2fa030ad244a32aabc72cc126da16fce68b46868a8828
-        LGPL-2.0-only 17117 91ed08353ca978d9f37f3cbcf8cc4c4cd309e19a2636e854aa00fb37ebc45b25
-        LGPL-2.1-only 17578 c69eed007f1fa681b268a9bd8e80ef065d71e5e222f98475b7c34ddb82ea6e19
+        GPL-1.0-only 7179 a85f32ee6eb3c678440b723c091de895eaf08ca306871a44fc5054e3534e912f
+        GPL-2.0-only 11750 7ddc5b37431b418a1ce4fbe062d587b1ddf70be4be3b5d4f629d49449ab7dd01
+        LGPL-2.0-only 17113 705c7045f75c7576645d077c9f5669321744d9e72226073dbcadd0955dbcc19f
+        LGPL-2.1-only 17570 cbe0ebab86c8c5b2c49b2bc0b4d9da43031f64e9376be7da8845a45c561ad2b2
     """,
     "f vice that s all there is to it": """
-        GPL-1.0-only 11724 c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b
-        LGPL-2.0-only 24067 62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f
-        LGPL-2.1-only 25152 b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b
+        GPL-1.0-only 11720 24428747da5f6b009ab1f6f40c7b294f616376be5f950c57cddc780f784a319c
+        LGPL-2.0-only 24059 e3320b0735f02e7844613fcdbac0b85180577f6be7c2fa0a125580d7768eaef5
+        LGPL-2.1-only 25140 8af9e66a26153d73af584ba1d0597c8667a788aba9fd08837c3f7a6571c9fdf3
     """,
     " license instead of this license": """
-        GPL-2.0-only 17072 900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b
+        GPL-2.0-only 17066 8749bf3bc8d64b7b01f56e6146d2212fce3f355b4dc5c247753f8b96071c7894
     """,
     " fee end of terms and conditions": """
-        GPL-3.0-only 27529 851e3255d9eb70a9f30761b90246f5df216e824a72b665081fde0c6bbcfe0503
-        GPL-3.0-only 27531 23bb5385fdbef0545cf0ab516b3a8c93b1f0579916af9397e8edb3f338884a3a
+        GPL-3.0-only 27490 cc2a5761dc227055812224e00b5c693c14a7315c8d6a2d341474499661649e4e
     """,
     "u org licenses why not lgpl html": """
-        GPL-3.0-only 33326 819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf
-        GPL-3.0-only 33328 0223807ebbf41fe4dcebeefd6b7bcd15690c7a0583515e5df3c048e03db4ae12
+        GPL-3.0-only 33283 78aa23ce656f8a21031b020b4bae1939f1744d60cfeea294bdd8249729cdfc5c
     """,
     "ose that version for the library": """
-        LGPL-3.0-only 7064 cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45
+        LGPL-3.0-only 7060 6a1e21cb1f0adda77c68071a8eeadb804a92ffdcaa150c17f976711652333fa0
     """,
     "urce code for your modifications": """
-        MPL-1.1 22381 1c85bd9fce28a9b0073be5f8e540b66f8079d1f62092c698ea7369263ac53721
+        MPL-1.1 22323 859c11e6852c7be156c7a4e01d4e1cdf09a1f8c7342ccdb0df67cb116192a4a3
     """,
     "the mozilla public license v 2 0": """
-        MPL-2.0 14299 2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b
+        MPL-2.0 14282 cda31a97738db03089dc39a39c66ef593b6efe7ef676526cf5f5ae083db7cdc2
     """,
 }
 

@@ -46,16 +46,40 @@ def published_forms():
             yield license_id, re.sub(r"(?<=\S) *\n *(?=[a-z]|\d+[.)]  [A-Z])", " ", part)
 
 
+def rewrapped(text, width):
+    """Each paragraph filled anew, with its lists run together. Copyright lines stay as they are."""
+    parts = re.split(r"(\n\s*\n|(?im:^ *copyright [(\[].*\n))", text)
+    parts[::2] = [
+        textwrap.fill(" ".join(part.split()), width, break_long_words=False) + "\n"
+        for part in parts[::2]
+    ]
+    return "".join(parts)
+
+
+def without_inner_markers(line):
+    leads = (*".,;: ", *"and article clause exhibit or paragraph section through".split())
+
+    def kept(marker):
+        before = line[max(marker.start() - 9, 0) : marker.start()]
+        goes = marker[1] or before.endswith(leads) and not before.endswith("v.")
+        return "" if goes else marker[0]
+
+    return re.sub(r" (\(?)(\d\d?|[a-z]|[ivx]{2,4})[.)](?=\s\D|\s?$)", kept, line)
+
+
 def canonical_plainly(text):
     lines = []
     for line in (text or "").lower().replace(" & ", " and ").split("\n"):
         line = re.sub(r"^(?:[^\w©]|_)*", "", line)
         if not re.match(r"copyright[\s:]*(\(c\)|©|\d{4}|[\[<{])|©|c\)\s*\d{4}", line):
             line = re.sub(r"^(\d\d?|[a-z]|[ivx]{2,4})[.)](?=\s+\D|\s*$)", "", line)
+            line = without_inner_markers(line)
             lines.append("".join(f" {word}" for word in re.findall(r"[^\W_]+", line)))
+    whole = "".join(line or "\n" for line in lines)
     for variant, kept in EQUIVALENTS.items():
-        lines = [line.replace(f" {variant}", f" {kept}") for line in lines if line]
-    whole = "".join(line for line in lines if len(lines) == 1 or line != " all rights reserved")
+        whole = whole.replace(f" {variant}", f" {kept}")
+    whole = whole.replace("\n", "")
+    whole = whole.replace(" all rights reserved", "") or whole
     whole = re.sub("(neither the name).{1,200}?( may be used to endorse)", r"\1 holder\2", whole)
     whole = re.sub("(software is provided by).{1,200}?( as is and any)", r"\1 holder\2", whole)
     return re.sub("(in no event shall).{1,200}?( be liable)", r"\1 holder\2", whole).strip()
@@ -147,6 +171,31 @@ def test_long_licences_are_found_alone_and_inside_other_text(spark, documents, r
     assert in_order(scanned, "doc_id", "whole_text_license", "licenses") == list(expected.values())
 
 
+@needs_published
+def test_long_licences_are_found_wherever_their_lines_break(spark, documents, rng):
+    expected = {}
+    for name, license_id in {**FILES, "BSD": "BSD-3-Clause"}.items():
+        text = (PUBLISHED / name).read_text()
+        for width in *range(40, 121, 7), 10_000:
+            expected[rewrapped(text, width)] = license_id, [license_id]
+        comment = textwrap.indent(rewrapped(text, 72), " * ")
+        expected[f"{c.prose(rng, 50)}\n{comment}\n{c.prose(rng, 9)}"] = None, [license_id]
+    scanned = scan_licenses(documents(enumerate(expected)), known_licenses(spark))
+    assert in_order(scanned, "doc_id", "whole_text_license", "licenses") == list(expected.values())
+
+
+def test_a_line_may_break_between_any_two_words(table, documents):
+    # The licence is made up for the test.
+    text = (
+        "Version 2. The copyright owner allows (a) non-commercial use; b) a sub-licence under "
+        "section 7. Pay 5 per cent within 30 days. All rights reserved. That is all."
+    )
+    broken = [f"{text[:at]}\n{text[at + 1 :]}" for at, sign in enumerate(text) if sign == " "][1:]
+    edited = [text.replace("2.", "3."), text.replace("30", "60"), text.replace("5", "6")]
+    scanned = scan_licenses(documents(enumerate(broken + edited)), table([("A", text)], CATALOGUE))
+    assert in_order(scanned, "doc_id", "whole_text_license") == ["A"] * len(broken) + [None] * 3
+
+
 def test_any_holder_and_any_words_before_a_full_text(spark, documents):
     # The copyright holders are made up for the test.
     named = BSD.replace("the copyright holder nor", "Nobody & Sons,\nInc. nor")

@@ -33,13 +33,15 @@ _ROUTE_COLUMNS = ("route_id", "route_param", "requires_token", "method_allowed")
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the loaded requests that is safe to share: header names and sizes only."""
     requests = tables.read_requests(spark, tables.table_path(data_dir, "requests"))
+    # Unlike array_compact and array_sort, which are lambdas, these stay in generated code.
+    names = F.sort_array(F.array_except("headers.name", F.array(F.lit(None))))
     return requests.select(
         "request_id",
         "ts",
         "function_name",
         "method",
         "path",
-        F.array_sort(F.array_distinct(F.array_compact("headers.name"))).alias("header_names"),
+        names.alias("header_names"),
         byte_length(F.col("body")).alias("body_bytes"),
         "body_read_error",
     )

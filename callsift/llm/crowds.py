@@ -84,7 +84,7 @@ def links_in_crowds(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = _in_tiles(rows, tile_members, store).groupBy("bucket", "low", "high")
+    tiles = _in_tiles(rows, tile_members, store).groupBy("tile", "bucket", "low", "high")
     within_tiles = tiles.applyInArrow(compare, "node bigint, other bigint, links bigint")
     return within_tiles.union(within_core).union(by_rare_shingles)
 
@@ -217,7 +217,11 @@ def _in_buckets(
 
 
 def _in_tiles(rows: DataFrame, tile_members: int, store: Store) -> DataFrame:
-    """Deal each kind of a ``bucket`` into blocks, and copy a row to the tiles of its ``block``."""
+    """Deal each kind of a ``bucket`` into blocks, and copy a row to the tiles of its ``block``.
+
+    The tiles are laid out in random order and cut into partitions of equally many rows. Dealing
+    about one tile per partition by hash would leave a third of them idle, and give some several.
+    """
     kind = F.col("kind")
 
     def per_kind(amount: Column) -> Column:
@@ -246,6 +250,8 @@ def _in_tiles(rows: DataFrame, tile_members: int, store: Store) -> DataFrame:
             F.least("block", partner).alias("low"),
             F.greatest("block", partner).alias("high"),
         )
+        .withColumn("tile", F.xxhash64("bucket", "low", "high"))
+        .repartitionByRange("tile")
     )
 
 

@@ -88,6 +88,20 @@ def test_near_copies_and_mere_boilerplate_need_no_comparisons(spark, monkeypatch
         assert bag(links.toDF("node", "other", "links").drop("node")) == {(0, 39_998): 20_000}
 
 
+def test_no_task_gets_two_tiles_while_others_are_idle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    rows = session.range(1000).selectExpr(
+        *("0L AS bucket", "0 AS kind", "id AS node", "1L AS copies", "9 AS size", "0 AS own"),
+        *("array(id) AS difference", "array(id) AS earlier"),
+    )
+    with scratch_tables(session, "tiles") as store:
+        tiles = crowds._in_tiles(rows, crowds.TILE_MEMBERS, store)
+        placed = set(tiles.select("low", "high", F.spark_partition_id().alias("task")).collect())
+    assert len(placed) == len({tile.task for tile in placed}) == 36
+
+
 def test_more_recall_takes_more_runs():
     assert [JoinSettings(recall=recall).runs for recall in (0.9, 0.999)] == [5, 14]
     assert 0.5 < JoinSettings().least_agreement / JoinSettings().samples < 0.6

@@ -14,6 +14,8 @@ from callsift.functions.totals import Total, of_rows, over_window
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 # More parts than both this and the cluster's cores would only multiply the other side.
 ENOUGH_SALTS = 1024
+# A sieve of so many 64-bit words takes a few MB as a broadcast, however many keys it holds.
+SIEVE_WORDS = 2**16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -100,6 +102,22 @@ def join_by_size(
     return join_splitting_hot_keys(many, one, key, spread_by, how)
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``key`` may be in ``keys``, and those whose key surely is not.
+
+    Only a Bloom sieve of bounded size is broadcast, and no row moves. The first part still needs an
+    exact join; the more keys there are, the more needless rows it holds. The key must have the same
+    type on both sides.
+    """
+    word = salt([key], SIEVE_WORDS)
+    places = (F.hash(key, F.lit(seed)).bitwiseAND(63) for seed in range(3))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), ones)
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(sieve, is_set, "semi"), rows.join(sieve, is_set, "anti")
+
+
 def with_key_totals(
     df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:

@@ -12,11 +12,11 @@ from callsift.functions.text import byte_length, string_array
 from callsift.functions.times import day_of, time_literal
 from callsift.operators.bearer import claim, validate_bearer
 from callsift.operators.bodies import decode_bodies
-from callsift.operators.lookup import broadcast_if_small, join_by_size
+from callsift.operators.lookup import join_by_size, sift
 from callsift.operators.router import process_requests
 from callsift.sources import schemas
 from callsift.sources.files import Folder
-from callsift.sources.merged_table import MergedTable, partitions_of
+from callsift.sources.merged_table import MergedTable, is_scattered, partitions_of
 from callsift.sources.scratch import new_folder, scratch_tables
 from callsift.sources.tables import in_time_order, load, together
 
@@ -46,14 +46,16 @@ def archive_table(spark: SparkSession, archive: str, name: str) -> MergedTable:
 
 def archive_calls(calls: DataFrame, archive: str, name: str) -> None:
     """Add recorded ``requests`` or ``invocations`` to an archive."""
-    archive_table(calls.sparkSession, archive, name).append(calls.withColumn("day", _day()))
+    _append(calls, archive, name, is_scattered(calls, _day()))
 
 
 def archive_responses(requests: DataFrame, archive: str) -> None:
     """Add the router's response to each of these requests to an archive."""
     size = byte_length(F.col("response_body")).cast("long")
     measures = {"expired": F.lit(None).cast("long"), "response_bytes": size}
-    archive_calls(process_requests(requests).withColumns(measures), archive, "responses")
+    responses = process_requests(requests).withColumns(measures)
+    # Responses lie where their requests do, and those can be measured without the router.
+    _append(responses, archive, "responses", is_scattered(requests, _day()))
 
 
 def daily_totals(spark: SparkSession, archive: str) -> DataFrame:
@@ -129,10 +131,14 @@ def erase(subjects: DataFrame, archive: str, ticket: str) -> dict[str, int]:
         requests = store(_requests_of(tables["requests"].read(), subjects))
         invocations = store(_invocations_of(tables["invocations"].read(), subjects))
         going = {"responses": requests, "requests": requests, "invocations": invocations}
-        ids = {name: broadcast_if_small(calls.drop("day")) for name, calls in going.items()}
 
         def matched(name: str, rows: DataFrame, how: str) -> DataFrame:
-            return rows.join(ids[name], _ARCHIVE[name][1], how)
+            # Stored ids look small enough to broadcast, but take many times that room in memory.
+            return rows.join(going[name].drop("day").hint("merge"), _ARCHIVE[name][1], how)
+
+        def staying(name: str, rows: DataFrame) -> DataFrame:
+            suspects, others = sift(rows, going[name], _ARCHIVE[name][1])
+            return others.unionByName(matched(name, suspects, "anti").hint("rebalance", "day"))
 
         receipt = receipts.read_note(f"{ticket}.json") or {
             "erased": {name: matched(name, tables[name].read(), "semi").count() for name in tables}
@@ -141,7 +147,7 @@ def erase(subjects: DataFrame, archive: str, ticket: str) -> dict[str, int]:
         # Responses go first, because only their requests say whose they are.
         for name, table in tables.items():
             days = partitions_of(going[name], "day")
-            table.merge(lambda _: days, lambda rows: matched(name, rows, "anti"))
+            table.merge(lambda _: days, lambda rows: staying(name, rows), rebalance=False)
     if strays := [path for table in tables.values() for path in table.strays()]:
         raise FileExistsError(f"erased rows may remain in {', '.join(strays)}")
     receipts.write_note(f"{ticket}.json", {**receipt, "done": True})
@@ -174,6 +180,11 @@ def _day() -> Column:
     return day_of(F.col("ts"))
 
 
+def _append(rows: DataFrame, archive: str, name: str, rebalance: bool) -> None:
+    table = archive_table(rows.sparkSession, archive, name)
+    table.append(rows.withColumn("day", _day()), rebalance)
+
+
 def _requests_of(requests: DataFrame, subjects: DataFrame) -> DataFrame:
     claimed = validate_bearer(requests).select("request_id", "day", claim("sub").alias("subject"))
     return join_by_size(claimed, subjects, "subject", ["request_id"]).drop("subject").distinct()
@@ -185,22 +196,26 @@ def _invocations_of(invocations: DataFrame, subjects: DataFrame) -> DataFrame:
     def bytewise(value: Column) -> Column:
         return F.decode(value.cast("binary"), "ISO-8859-1")
 
-    decoded = decode_bodies(invocations, {"user_id": JsonField("data.user_id")})
-    body, user, subject = F.col("body"), F.col("user_id"), F.col("subject")
-    pieces = F.array_append(F.split(body, '"'), F.substring_index(user, '"', 1))
-    calls = decoded.select(
-        "invocation_id", "day", bytewise(body).alias("body"), bytewise(user).alias("user_id")
-    )
-    wanted = subjects.select(bytewise(subject).alias("subject"))
-    suspects = join_by_size(
-        calls.select("invocation_id", F.explode(F.array_distinct(pieces)).alias("piece")),
-        wanted.withColumn("piece", F.substring_index(subject, '"', 1)),
-        "piece",
-        ["invocation_id"],
+    body, pieces, subject = F.col("body"), F.col("pieces"), F.col("subject")
+    calls = decode_bodies(invocations, {"user_id": JsonField("data.user_id")}).select(
+        "invocation_id", "day", bytewise(body).alias("body"), "user_id"
     )
-    return (
-        calls.join(suspects.select("invocation_id", subject).distinct(), "invocation_id")
-        .where((user == subject) | body.contains(F.concat(F.lit('"'), subject, F.lit('"'))))
-        .select("invocation_id", "day")
-        .distinct()
+    quoted = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+    names = F.array_distinct(F.array_append(quoted, bytewise(F.col("user_id"))))
+    named = calls.withColumn("pieces", F.split(body, '"')).select(
+        "invocation_id", "day", F.explode(names).alias("name")
     )
+    wanted = subjects.select(bytewise(subject).alias("subject"))
+    found = join_by_size(named, wanted.toDF("name"), "name", ["invocation_id"]).drop("name")
+
+    # A subject with a quote of its own spans pieces: it is sought where its first one occurs.
+    spanning = wanted.where(subject.contains('"'))
+    if not spanning.isEmpty():
+        starts = spanning.withColumn("name", F.substring_index(subject, '"', 1))
+        suspects = join_by_size(named, starts, "name", ["invocation_id"])
+        found = found.unionByName(
+            calls.join(suspects.select("invocation_id", subject).distinct(), "invocation_id")
+            .where(body.contains(F.concat(F.lit('"'), subject, F.lit('"'))))
+            .select("invocation_id", "day")
+        )
+    return found.distinct()

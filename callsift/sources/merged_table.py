@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from callsift.sources.files import Folder
 from callsift.sources.tables import claimed, read_table, together
 
+# Files that average fewer rows than this are small enough to be worth a shuffle.
+FILE_ROWS = 10_000
+# Each write under way holds a thread, a plan and its buffers in the memory of the Spark driver.
+WRITES_AT_ONCE = 4
+
 _STAGED, _PENDING = "_merge/rows", "_merge/pending"
 
 
@@ -21,6 +26,13 @@ def partitions_of(df: DataFrame, partition: Column | str) -> set[date | int]:
     return {row[0] for row in df.select(partition).distinct().collect()}
 
 
+def is_scattered(df: DataFrame, partition: Column | str) -> bool:
+    """Whether ``df`` would make small files if each task wrote one for each day or bucket."""
+    files = df.select(F.spark_partition_id(), partition).toDF("task", "partition")
+    mean_rows = files.groupBy(*files.columns).count().agg(F.avg("count")).first()[0]
+    return (mean_rows or 0) < FILE_ROWS
+
+
 class MergedTable:
     """A plain Parquet table, split by a date or integer column, that one writer merges into.
 
@@ -31,7 +43,8 @@ class MergedTable:
     So even a killed run leaves rows in two places only: in the staging folder, which the next write
     replaces, and in a partition that the next write publishes again.
 
-    A merge writes rows twice; for frequent small loads see ``FoldedTable``.
+    A merge writes rows twice; for frequent small loads see ``FoldedTable``. A write shuffles its
+    rows into few files; rows that already lie together by partition can do without ``rebalance``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
@@ -69,16 +82,17 @@ class MergedTable:
         found = filter(self._folder.has_data, [*beside, *within])
         return sorted(f"{self._path}/{name}" for name in found)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows, all or none, without rewriting any."""
         self._begin()
-        self._stage(rows)
+        self._stage(rows, rebalance)
         self._commit(replaced=[])
 
     def merge(
         self,
         touched: Callable[[DataFrame], Collection[date | int]],
         rewrite: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
     ) -> None:
         """Replace the partitions ``touched(table)`` with ``rewrite(their rows)``."""
         self._begin()
@@ -87,7 +101,7 @@ class MergedTable:
         if not partitions and not self._folder.has(_STAGED):
             return
 
-        self._stage(rewrite(table.where(F.col(self._partition).isin(partitions))))
+        self._stage(rewrite(table.where(F.col(self._partition).isin(partitions))), rebalance)
         if outside := self._staged_partitions() - set(map(str, partitions)):
             raise ValueError(f"rows fall outside the touched partitions: {outside}")
         self._commit(replaced=list(map(str, partitions)))
@@ -105,8 +119,9 @@ class MergedTable:
     def _staged_partitions(self) -> set[str]:
         return {name.partition("=")[2] for name in self._folder.list(_STAGED) if "=" in name}
 
-    def _stage(self, rows: DataFrame) -> None:
-        sized = rows.select(self._schema.names).hint("rebalance", self._partition)
+    def _stage(self, rows: DataFrame, rebalance: bool) -> None:
+        rows = rows.select(self._schema.names)
+        sized = rows.hint("rebalance", self._partition) if rebalance else rows
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(self._partition).parquet(f"{self._path}/{_STAGED}")
         self._folder.note_made(_STAGED)
@@ -118,7 +133,8 @@ class MergedTable:
 
     def _publish(self) -> None:
         replaced = [f"{self._partition}={value}" for value in self._pending()]
-        together(self._spark, *[partial(self._overwrite, name) for name in replaced])
+        writes = [partial(self._overwrite, name) for name in replaced]
+        together(self._spark, *writes, at_once=WRITES_AT_ONCE)
         for value in () if replaced else self._staged_partitions():
             name = f"{self._partition}={value}"
             for file in self._folder.list(f"{_STAGED}/{name}"):

@@ -102,8 +102,10 @@ def claimed(spark: SparkSession, path: str) -> str:
     return path
 
 
-def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def together(
+    spark: SparkSession, *actions: Callable[[], T], at_once: int = ACTIONS_AT_ONCE
+) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks leave no core idle."""
-    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -3,9 +3,11 @@
 import json
 import shutil
 import time
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from callsift.operators import lookup
 from callsift.plans.answers import upkeep
@@ -78,6 +80,49 @@ def test_an_erasure_takes_exactly_the_listed_users(spark, frame, tmp_path, monke
     assert set(upkeep.erase(subjects, archive, "T2").values()) == {0}
 
 
+def many_invocations(spark, count):
+    """Calls of one day in two tasks; every tenth is bob's, and the others are ann's."""
+    return spark.range(0, count, 1, 2).selectExpr(
+        "id * 1000003 - 5000000 AS invocation_id",
+        "TIMESTAMP_NTZ '2025-03-09' AS ts",
+        "TIMESTAMP_NTZ '2025-03-09' AS stored_at",
+        "'orders' AS function_name",
+        "bigint(null) AS parent_id",
+        """binary(if(id % 10 = 0, '["bob"]', '["ann"]')) AS body""",
+        "string(null) AS body_read_error",
+    )
+
+
+def test_the_ids_of_a_busy_user_are_not_broadcast(spark, tmp_path, monkeypatch):
+    upkeep.archive_calls(many_invocations(spark, 100_000), str(tmp_path), "invocations")
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sizes.append(df.count()) or broadcast(df))
+
+    assert erase_user(spark, tmp_path, "ann")["invocations"] == 90_000
+    assert max(sizes) <= 2**16
+    staying = [n * 1000003 - 5000000 for n in range(0, 100_000, 10)]
+    assert ids_in_files(tmp_path, "invocation_id") == staying
+
+
+@pytest.mark.parametrize(("count", "shuffled"), [(100, True), (100_000, False)])
+def test_a_load_is_shuffled_only_to_avoid_small_files(spark, tmp_path, count, shuffled):
+    upkeep.archive_calls(many_invocations(spark, count), str(tmp_path), "invocations")
+    files = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert files == ([count] if shuffled else [count // 2] * 2)
+
+
+def test_a_subject_counts_only_between_two_quotes(spark, frame, tmp_path):
+    bodies = ["".join(text) for size in range(7) for text in product('"ab', repeat=size)]
+    calls = [b.invocation(n, body.encode()) for n, body in enumerate(bodies)]
+    calls.append(b.invocation(-1, rb'{"data":{"user_id":"b\"a"}}'))
+    upkeep.archive_calls(frame("invocations", calls), str(tmp_path), "invocations")
+
+    listed = ["", "a", 'b"a', '"b']
+    upkeep.erase(spark.createDataFrame(zip(listed), "subject string"), str(tmp_path), "T1")
+    staying = [n for n, body in enumerate(bodies) if not any(f'"{s}"' in body for s in listed)]
+    assert ids_in_files(tmp_path, "invocation_id") == staying
+
+
 def copy_in_mid_write(spark, monkeypatch, archive, copy, folder):
     """Copy the archive as a killed job would leave it, during the first write to a folder.
 
